@@ -93,7 +93,7 @@ def plan_runs(rounds: DataFrame) -> Timeline:
 def track_progress(rounds: DataFrame, rules: Mapping[str, StopRule], timeline: Timeline) -> DataFrame:
     """Add the running `n_rounds`, `n_collected` and `n_idle` to rounds that have no repeats."""
     counted = timeline.through(rounds, n_rounds=total(F.lit(1)), n_collected=total(F.col("n_new")))
-    is_idle = switch(F.col("site"), rules, lambda rule: rule.is_idle())
+    is_idle = switch(F.col("site"), rules, lambda rule: rule.is_idle()).cast("boolean")
     marked = timeline.through(counted, last_busy=highest(F.when(is_idle, 0).otherwise(F.col("n_rounds"))))
     return marked.withColumn("n_idle", F.col("n_rounds") - F.col("last_busy")).drop("last_busy")
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from platewise.collection.sites import NAVERMAP, only_sites
 from platewise.functions.review_fields import VISIT_COLUMNS
-from platewise.reviews import rating_model, ratings, texts
+from platewise.reviews import rating_model, ratings, texts, topics
 from platewise.reviews.current import current_reviews
 from platewise.reviews.site_effects import fit_effects
+from platewise.sources.folders import empty_frame
 from platewise.sources.tables import read_table
 from platewise.workspace import materialize, output_folder, scratch_scope
 
@@ -86,5 +87,16 @@ def predict_review_ratings(
     return predictions
 
 
+def review_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_topics: int = 8) -> DataFrame:
+    """Discover what the reviews are about, and write each restaurant's mix of topics to `place_topics`."""
+    with scratch_scope(spark):
+        documents = materialize(topics.review_words(_reviews(spark, data_dir)))
+        if documents.isEmpty():
+            mixes = empty_frame(spark, topics.MIX_SCHEMA)
+        else:
+            mixes = topics.TopicModel.fit(documents, n_topics).place_mixes(documents)
+        return (output_folder(spark, out_dir) / "place_topics").write(mixes)
+
+
 def _reviews(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return current_reviews(read_table(spark, data_dir, "saved_reviews"), keep)

@@ -22,7 +22,7 @@ _FILE_NAME = r"\A(-?[0-9]+)_(-?[0-9]+)\.html\z"
 def scan_page_files(folder: Folder, site: str | None = None, streaming: bool = False) -> DataFrame:
     """One snapshot per file, with its whole text as `html`. Choosing a site skips the others' files."""
     reader = folder.spark.readStream if streaming else folder.spark.read
-    files = reader.schema("value string, site string, shard int").text(
+    files = reader.schema("value string, site string, shard string").text(
         folder.path, wholetext=True, pathGlobFilter="*_*.html"
     )
     name = F.col("_metadata.file_name")
