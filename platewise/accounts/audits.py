@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from platewise.accounts.changes import command_counts
 from platewise.accounts.commands import DELETE, LOGIN, UPDATE_PASSWORD, is_op
 from platewise.accounts.replay import replay, succeeded
-from platewise.functions.text import lower_ascii
-from platewise.operators.skew import HotKeys
+from platewise.functions.core import computed_once
+from platewise.functions.text import lower_ascii, strip
+from platewise.operators.skew import HotKeys, salted_join
 from platewise.operators.timeline import highest
 
 
@@ -74,6 +75,26 @@ def case_collisions(users: DataFrame, commands: DataFrame) -> DataFrame:
     )
 
 
+def guessable_passwords(users: DataFrame, min_length: int = 8) -> DataFrame:
+    """The accounts whose password is blank, short, one of their own names or shared, with these `weaknesses`."""
+    password = F.col("password")
+    uses = users.groupBy("password").agg(F.count("*").alias("n_sharing")).where(F.col("n_sharing") > 1)
+    own_names = [lower_ascii(name) for name in ("username", "email", F.substring_index("email", "@", 1))]
+    tests = {
+        "blank": strip(password) == "",
+        "short": F.length(password) < min_length,
+        "own_name": lower_ascii(password).isin(own_names),
+        "shared": F.col("n_sharing") > 1,
+    }
+    weaknesses = F.array_compact(F.array(*[F.when(applies, name) for name, applies in tests.items()]))
+    return (
+        salted_join(users, uses, ["password"], spread_by=["email"], how="left")
+        .fillna({"n_sharing": 1})
+        .select("email", computed_once(weaknesses).alias("weaknesses"), "n_sharing")
+        .where(F.size("weaknesses") > 0)
+    )
+
+
 def busy_emails(commands: DataFrame, min_share: float = 0.001, max_error: float = 0.0001) -> DataFrame:
     """The emails with at least `min_share` of all logins, from one frequent-items sketch.
 

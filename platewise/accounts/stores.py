@@ -24,7 +24,7 @@ def audit_stores(entries: DataFrame) -> DataFrame:
 
     counts = entries.groupBy("file_id", "file_status").agg(
         *[count(F.col("state") == state).alias(f"n_{state}") for state in ("live", "absent", "bad")],
-        count(F.col("n_written") > 1).alias("n_repeated_keys"),
+        count(F.col("is_repeated")).alias("n_repeated_keys"),
     )
     status = F.when(F.col("n_bad") > 0, "bad_entries").otherwise(F.col("file_status"))
     return counts.withColumn("file_status", status).withColumnRenamed("file_status", "status")

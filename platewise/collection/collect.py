@@ -137,9 +137,12 @@ def final_pages(pages: DataFrame, ends: DataFrame, sites: Sequence[Site], on_err
     stops = only_sites(ends, sites).select(*RUN_KEY, F.col("stop_seq").alias("snapshot_seq"), "reason")
     chosen = only_sites(pages, sites).select(*PAGE_KEY, "place_id", "items").dropDuplicates(PAGE_KEY)
     chosen = chosen.join(stops, PAGE_KEY)
+    error = F.when(F.col("reason") == "failed", "failed")
     if on_error == "drop_row":
+        # Blanked rather than removed, so that the other items keep their positions.
         chosen = chosen.withColumn("items", F.transform("items", lambda item: F.when(error_of(item).isNull(), item)))
-    error = F.when(F.col("reason") == "failed", "failed").otherwise(first_present(F.transform("items", error_of)))
+    else:
+        error = error.otherwise(first_present(F.transform("items", error_of)))
     return chosen.withColumn("error", error).drop("reason")
 
 

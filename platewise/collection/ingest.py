@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.collection.sites import BUILT_IN_SITES
+from platewise.collection.sites import BUILT_IN_SITES, fetch_specs
 from platewise.collection.stop_rules import RUN_KEY
 from platewise.functions.text import or_empty
 from platewise.operators.skew import HotKeys
@@ -31,7 +31,8 @@ def archive_snapshots(delivery: DataFrame, crawl_runs: DataFrame, site_specs: Da
     keys = delivery.select(*_KEY, "site")
     new_keys = keys.groupBy(*keys.columns).agg(F.count("*").alias("n_copies")).join(read_archive(archive), _KEY, "anti")
     started = crawl_runs.select(*RUN_KEY, F.lit(True).alias("is_started"))
-    is_known = F.col("site").isin([site.name for site in BUILT_IN_SITES]) | F.col("site").isin(site_specs.select("site"))
+    known_sites = [site.name for site in BUILT_IN_SITES] + [spec.site for spec in fetch_specs(site_specs)]
+    is_known = F.col("site").isin(known_sites)
     verdicts = (
         HotKeys.find(keys, RUN_KEY)
         .join(new_keys, started, spread_by=["snapshot_seq"], how="left")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
-from platewise.collection.markup import Page
+from platewise.collection.markup import Context, Fragment
 
 
 @dataclass(frozen=True)
@@ -19,7 +19,8 @@ class Layout:
         marker: what a healthy page has, with or without reviews.
         more: the control that loads more reviews; the first match decides.
         more_label: if given, any match of `more` whose text holds this label is such a control.
-        reading: how an element's text nodes are joined; see the text methods of `Page`.
+        reading: how an element's text nodes are joined; see the text methods of `Fragment`.
+        seam: the end tag that usually ends an item. It speeds up reading and never changes the result.
     """
 
     item: str
@@ -33,43 +34,86 @@ class Layout:
     tag_value: str | None = None
     marker: str | None = None
     more: str | None = None
-    more_label: str | None = None
+    more_label: str = ""
     reading: Literal["raw", "stripped", "rendered"] = "stripped"
+    seam: str = ""
 
     def selectors(self) -> set[str]:
-        given = {value for name, value in vars(self).items() if name not in ("more_label", "reading")}
+        given = {value for name, value in vars(self).items() if name not in ("more_label", "reading", "seam")}
         return (given | {"br"} if self.reading == "rendered" else given) - {None}
 
-    def facts(self, page: Page) -> tuple[bool, int, bool | None]:
-        """Whether the page has the marker, its number of items, and whether the more control shows."""
-        controls = page.found[self.more]
-        if self.more_label is not None:
-            shows = any(self.more_label in page.raw_text(*link) and page.is_visible(link[0]) for link in controls)
-        else:
-            shows = page.is_visible(controls[0][0]) if controls else None
-        return bool(page.found[self.marker or self.item]), len(page.found[self.item]), shows
 
-    def items(self, page: Page) -> list[tuple]:
-        """Per item: its rating texts, date texts, content text and visit tags."""
-        inside, text = page.inside, getattr(page, f"{self.reading}_text")
+class _Part(NamedTuple):
+    """What one fragment holds. `context` is None if the page can't be cut after it."""
 
-        def texts(item: list[int], selector: str | None, within: str | None) -> list[str]:
+    context: Context | None
+    has_marker: bool
+    controls: list[bool]
+    items: list[tuple]
+
+
+class PageReader:
+    """Reads pages of one layout.
+
+    Each page of a run repeats the reviews of the one before. So pages are cut at the layout's
+    seams, and a fragment that was read before in the same context isn't read again. A reader
+    remembers all it has met, so use a new one for each batch of pages.
+    """
+
+    def __init__(self, layout: Layout) -> None:
+        self._layout = layout
+        self._root = Context.root(layout.selectors())
+        self._known: dict[tuple[int, str], _Part] = {}
+
+    def read(self, html: str) -> tuple[bool, int, bool | None, list[tuple]]:
+        """Whether the page has the marker, its number of items, whether the more control shows, and the items."""
+        seam, context, start, end = self._layout.seam, self._root, 0, 0
+        has_marker, controls, items = False, [], []
+        while start < len(html):
+            # A fragment that ended in the middle of something is at least doubled, which keeps this linear.
+            cut = html.find(seam, 2 * end - start) if seam else -1
+            end = len(html) if cut < 0 else cut + len(seam)
+            key = id(context), html[start:end]
+            part = self._known.get(key) or self._known.setdefault(key, self._read_part(key[1], context))
+            if part.context is not None or end == len(html):
+                context, start = part.context, end
+                has_marker |= part.has_marker
+                controls += part.controls
+                items += part.items
+        more_visible = any(controls) if self._layout.more_label else next(iter(controls), None)
+        return has_marker, len(items), more_visible, items
+
+    def _read_part(self, html: str, context: Context) -> _Part:
+        layout, fragment = self._layout, Fragment(html, context)
+        found = fragment.found
+        is_whole = fragment.ending == layout.seam and not fragment.leaves_open(layout.item, layout.more)
+        controls = [control for control in found[layout.more] if layout.more_label in fragment.raw_text(*control)]
+        return _Part(
+            fragment.context if is_whole else None,
+            bool(found[layout.marker or layout.item]),
+            [fragment.is_visible(start) for start, _ in controls],
+            [self._read_item(fragment, item) for item in found[layout.item]],
+        )
+
+    def _read_item(self, fragment: Fragment, item: list[int]) -> tuple:
+        """An item's rating texts, date texts, content text and visit tags."""
+        layout, inside = self._layout, fragment.inside
+        text = getattr(fragment, f"{layout.reading}_text")
+
+        def texts(selector: str | None, within: str | None) -> list[str]:
             scopes = inside(item, within) if within else [item]
             return [text(*match) for match in inside(scopes[0], selector)] if scopes else []
 
         def first_text(scope: list[int], selector: str | None, without: str | None = None) -> str | None:
-            for start, end in inside(scope, selector):
-                for cut_start, cut_end in inside([start, end], without) if without else ():
-                    return text(start, cut_start) + text(cut_end, end)
-                return text(start, end)
-            return None
-
-        return [
-            (
-                texts(item, self.rating, self.rating_within),
-                texts(item, self.date, self.date_within),
-                first_text(item, self.content, self.content_without),
-                [(text(*tag), first_text(tag, self.tag_value)) for tag in inside(item, self.tag)] if self.tag else [],
-            )
-            for item in page.found[self.item]
-        ]
+            matches = inside(scope, selector)
+            if not matches:
+                return None
+            (start, end), gaps = matches[0], without and inside(matches[0], without)
+            return text(start, gaps[0][0]) + text(gaps[0][1], end) if gaps else text(start, end)
+
+        return (
+            texts(layout.rating, layout.rating_within),
+            texts(layout.date, layout.date_within),
+            first_text(item, layout.content, layout.content_without),
+            [(text(*tag), first_text(tag, layout.tag_value)) for tag in inside(item, layout.tag)],
+        )

@@ -83,10 +83,11 @@ class Context(dict):
     almost every tag costs one lookup.
     """
 
-    __slots__ = ("parent", "name", "labels", "pending", "hidden", "children")
+    __slots__ = ("parent", "name", "labels", "pending", "hidden", "within", "children")
 
     def __init__(self, parent: Context | None, name: str, labels: frozenset, pending: frozenset, hidden: bool):
         self.parent, self.name, self.labels, self.pending, self.hidden = parent, name, labels, pending, hidden
+        self.within = labels if parent is None else labels | parent.within
         self.children: dict[tuple, Context] = {}
 
     @classmethod
@@ -152,27 +153,35 @@ def _decode(text: str) -> str:
         return unescape(re.sub(r"&#[0-9]{100,}", "&#xFFFD", text))
 
 
-class Page:
-    """The text nodes of a page and its matched elements, each a range [start, end) of those nodes."""
+class Fragment:
+    """The text nodes of a piece of a page and its matched elements, each a range [start, end) of those nodes.
 
-    def __init__(self, html: str, root: Context) -> None:
+    `context` tells which elements are open at its end, and `ending` is its last tag with any text after it.
+    """
+
+    def __init__(self, html: str, context: Context) -> None:
         parts = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n") if "\r" in html else html)
-        self.texts = texts = [_decode(text) if "&" in text else text for text in parts[::3]]
+        self.texts = texts = list(map(_decode, parts[::3])) if "&" in html else parts[::3]
         self.found = found = defaultdict(list)
-        context, unclosed, page_end = root, [], len(texts)
+        unclosed, fragment_end = [], len(texts)
         for position, markup in enumerate(parts[1::3], 1):
             context, n_ended, labels, stays_open = context[markup]
-            while n_ended:
+            while n_ended and unclosed:
                 unclosed.pop()[1] = position
                 n_ended -= 1
             if labels:
-                element = [position, page_end if stays_open else position]
+                element = [position, fragment_end if stays_open else position]
                 if stays_open:
                     unclosed.append(element)
                 for label in labels:
                     found[label].append(element)
         for position, _ in reversed(found[_STRAY]):
             texts[position - 1 : position + 1] = texts[position - 1] + texts[position], ""
+        self.context, self.ending = context, "".join(parts[-3::2]) if len(parts) > 1 else None
+
+    def leaves_open(self, *selectors: str | None) -> bool:
+        """Whether the fragment ends inside a hidden element or a match of one of the selectors."""
+        return self.context.hidden or not self.context.within.isdisjoint(selectors)
 
     def inside(self, element: list[int], selector: str | None) -> list[list[int]]:
         """The matches of a selector among an element's descendants, in document order."""

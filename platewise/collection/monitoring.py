@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.collection.items import ITEM_KEY
+from platewise.collection.items import ITEM_KEY, ITEM_ORDER
+from platewise.collection.stop_rules import RUN_KEY
 from platewise.functions.core import fingerprint
 from platewise.functions.dates import seconds_between, week_start
 from platewise.functions.review_fields import visit_tag_target
 from platewise.functions.text import or_empty, strip
 from platewise.operators.picks import last_by
+from platewise.operators.skew import HotKeys
 from platewise.operators.timeline import Timeline, total
 from platewise.workspace import materialize
 
@@ -31,6 +34,42 @@ def review_counts(crawl_runs: DataFrame, saved_reviews: DataFrame) -> DataFrame:
     return runs.join(counts, "run_id", "left").fillna(0, ["n_reviews", "n_rated"])
 
 
+def trace_runs(crawl_runs: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per run that was started or left rows: the `tables` that hold them, and whether the two agree."""
+    mentions = crawl_runs.select(*RUN_KEY, F.lit(None).cast("string").alias("table"))
+    for name, table in tables.items():
+        mentions = mentions.union(table.select(*RUN_KEY, F.lit(name)))
+    runs = mentions.groupBy(*RUN_KEY).agg(
+        F.sort_array(F.collect_set("table")).alias("found_in"), F.bool_or(F.col("table").isNull()).alias("is_started")
+    )
+    status = F.when(~F.col("is_started"), "not_started").when(F.size("found_in") == 0, "no_rows").otherwise("ok")
+    return runs.select("site", "run_id", status.alias("status"), "found_in")
+
+
+def unstable_reviews(sightings: DataFrame, items: DataFrame) -> DataFrame:
+    """The reviews whose rating changed during their run, or that its last page no longer showed.
+
+    `sightings` are the cleaned `items` of a cumulative site. Collection keeps the first sighting,
+    so these are the rows that were out of date by the time they were saved.
+    """
+    seen = F.struct(*ITEM_ORDER, "rating")
+    reviews = sightings.groupBy("run_id", "date", "content").agg(F.min(seen).alias("first"), F.max(seen).alias("last"))
+    run_ends = items.groupBy("run_id").agg(F.max("snapshot_seq").alias("final_seq"))
+    return (
+        HotKeys.find(items, ["run_id"])
+        .join(reviews, run_ends, spread_by=["first"])
+        .select(
+            *("run_id", "date", "content"),
+            F.col("first.snapshot_seq").alias("first_seq"),
+            F.col("last.snapshot_seq").alias("last_seq"),
+            F.col("first.rating").alias("first_rating"),
+            F.col("last.rating").alias("last_rating"),
+            (F.col("last.snapshot_seq") < F.col("final_seq")).alias("vanished"),
+        )
+        .where(F.col("vanished") | (F.col("first_rating") != F.col("last_rating")))
+    )
+
+
 def field_drift(
     review_items: DataFrame, baseline_days: int = 7, min_items: int = 10, min_rise: Fraction = Fraction(3, 10)
 ) -> DataFrame:
@@ -69,24 +108,18 @@ def field_drift(
 
 def tag_vocabulary(review_items: DataFrame) -> DataFrame:
     """Per distinct visit tag: the column it goes to, its use, and how often a later tag overrides it."""
-
-    def describe(tag: Column) -> Column:
-        return F.struct(
-            or_empty(strip(tag["span_text"])).alias("span_text"),
-            or_empty(strip(tag["em_text"])).alias("em_text"),
-            F.coalesce(visit_tag_target(tag), F.lit("none")).alias("target"),
-        )
-
     tags = (
         review_items.select(*ITEM_KEY, "place_id", "visit_tags")
         .where(F.array_size("visit_tags") > 0)
         .distinct()
-        .select("place_id", F.transform(F.array_compact("visit_tags"), describe).alias("tags"))
-        .select("place_id", F.col("tags.target").alias("targets"), F.posexplode("tags").alias("index", "tag"))
+        .withColumn("targets", F.transform("visit_tags", visit_tag_target))
+        .select("place_id", "targets", F.posexplode("visit_tags").alias("index", "tag"))
+        .where(F.col("tag").isNotNull())
     )
-    later_targets = F.slice("targets", F.col("index") + 2, F.size("targets"))
-    overridden = (F.col("tag.target") != "none") & F.array_contains(later_targets, F.col("tag.target"))
-    return tags.groupBy("tag.span_text", "tag.em_text", "tag.target").agg(
+    target = F.get("targets", F.col("index"))
+    overridden = F.array_contains(F.slice("targets", F.col("index") + 2, F.size("targets")), target)
+    texts = [or_empty(strip(F.col("tag")[name])).alias(name) for name in ("span_text", "em_text")]
+    return tags.groupBy(*texts, F.coalesce(target, F.lit("none")).alias("target")).agg(
         F.count("*").alias("n_tags"),
         F.count_distinct("place_id").alias("n_places"),
         F.count_if(overridden).alias("n_overridden"),

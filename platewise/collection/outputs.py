@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from platewise.collection.collect import Collection, OnError
-from platewise.collection.items import ITEM_ORDER, columns_of
-from platewise.collection.sites import Site, only_sites
+from platewise.collection.items import ITEM_ORDER, columns_of, union_reviews
+from platewise.collection.sites import ALL_COLUMNS, Site, only_sites
 from platewise.operators.parallel import side_by_side
 from platewise.sources.folders import Folder
 from platewise.sources.review_csv import csv_folder, write_site_csv
@@ -32,12 +32,14 @@ def collect_reviews(
     out = output_folder(spark, out_dir)
     with scratch_scope(spark):
         collection = Collection(snapshots, sites, on_error)
-        reviews = collection.reviews().select("site", "run_id", *ITEM_ORDER, "place_id", *columns_of(sites))
-        side_by_side(spark, *[partial(_save_site, collection, reviews, site, out) for site in sites])
-    return only_sites((out / "reviews").read(reviews.schema), sites).select(*reviews.columns)
+        reviews = collection.reviews()
+        # All partitions of the table get the same columns, whichever sites are collected together.
+        reviews = reviews.withColumns({name: F.lit("") for name in ALL_COLUMNS if name not in reviews.columns})
+        saved = side_by_side(spark, *[partial(_save_site, collection, reviews, site, out) for site in sites])
+    return union_reviews(saved or [reviews.limit(0)]).select("site", "run_id", *ITEM_ORDER, "place_id", *columns_of(sites))
 
 
-def _save_site(collection: Collection, reviews: DataFrame, site: Site, out: Folder) -> None:
+def _save_site(collection: Collection, reviews: DataFrame, site: Site, out: Folder) -> DataFrame:
     def save(table: str, rows: DataFrame) -> DataFrame:
         saved = (out / table).partition("site", site.name).write(rows.drop("site"))
         return saved.withColumn("site", F.lit(site.name))
@@ -57,7 +59,8 @@ def _save_site(collection: Collection, reviews: DataFrame, site: Site, out: Fold
     save_csv = partial(write_site_csv, kept, out, site.name, site.columns, order=["run_id", *ITEM_ORDER])
     counts, _ = side_by_side(out.spark, save_runs, save_csv)
     if counts["n_suspect"]:
-        log.warning("%s: %d runs start on a page without the review markup; see %s", site.name, counts["n_suspect"], out / "runs")
+        log.warning("%s: %d runs start on a page without the review markup", site.name, counts["n_suspect"])
     if counts["n_lost"]:
         log.warning("%s: %d runs are lost; see %s", site.name, counts["n_lost"], out / "lost_runs")
     log.info("%s: saved %d reviews to %s", site.name, counts["n_reviews"], csv_folder(out, site.name))
+    return kept

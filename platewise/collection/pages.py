@@ -7,7 +7,7 @@ from dataclasses import replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -45,19 +45,21 @@ def parse_pages(
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column("site").to_pylist()
-            # A context remembers every distinct tag it meets, so each batch starts afresh.
-            roots = {name: markup.Context.root(layout_of[name].selectors()) for name in set(names)}
-            parsed = []
-            for name, html in zip(names, batch.column("html")):
-                layout, page = layout_of[name], markup.Page(html.as_py() or "", roots[name])
-                parsed.append((*layout.facts(page), layout.items(page)) if with_items else layout.facts(page))
+            readers = {name: layouts.PageReader(layout_of[name]) for name in set(names)}
+            pages = zip(names, batch.column("html"))
+            parsed = [readers[name].read(html.as_py() or "")[: len(added_type)] for name, html in pages]
             result = batch.drop_columns("html")
             for field, column in zip(added_type, pa.array(parsed, added_type).flatten()):
                 result = result.append_column(field, column)
             yield result
 
     schema = StructType(chosen.drop("html").schema.fields + added.fields)
-    return use_all_cores(chosen, "run_id", "snapshot_seq").mapInArrow(parse, schema)
+    return chosen.mapInArrow(parse, schema)
+
+
+def spread_pages(scan: DataFrame) -> DataFrame:
+    """A scan of snapshots that uses all cores. Adjacent pages of a run stay together, being much alike."""
+    return use_all_cores(scan, "run_id", F.shiftright("snapshot_seq", 6))
 
 
 def explode_items(pages: DataFrame) -> DataFrame:

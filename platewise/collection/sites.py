@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from platewise.collection.layouts import Layout
@@ -102,6 +102,7 @@ KAKAOMAP = Site(
         content_without="span.btn_more",
         marker="ul.list_review",
         reading="stripped",
+        seam="</li>",
     ),
     fields=_kakaomap_fields,
     stop_rule=UntilGrown(),
@@ -123,6 +124,7 @@ NAVERMAP = Site(
         more="a",
         more_label=fields.MORE,
         reading="raw",
+        seam="</li>",
     ),
     columns=ALL_COLUMNS,
     fields=_navermap_fields,
@@ -140,6 +142,7 @@ DININGCODE = Site(
         marker="#div_more_review",
         more="#div_more_review",
         reading="rendered",
+        seam="</div>",
     ),
     fields=_diningcode_fields,
     item_error=_diningcode_error,
@@ -167,16 +170,18 @@ def choose_sites(name: str | None, all_sites: bool, known: Sequence[Site] = BUIL
     return list(known) if all_sites else named
 
 
-def register_sites(site_specs: DataFrame) -> tuple[list[Site], dict[str, str]]:
-    """The sites that a table of specs describes, and for each refused spec the reason.
-
-    Specs are hand-written settings that every task needs, so a table too large for that is an error.
-    """
+def fetch_specs(site_specs: DataFrame) -> list[Row]:
+    """The specs. They are hand-written settings that every task needs, so a huge table is an error."""
     specs = site_specs.orderBy("site").take(MAX_SPECS + 1)
     if len(specs) > MAX_SPECS:
         raise ValueError(f"More than {MAX_SPECS} site specs; collect them in several jobs.")
+    return specs
+
+
+def register_sites(site_specs: DataFrame) -> tuple[list[Site], dict[str, str]]:
+    """The sites that a table of specs describes, and for each refused spec the reason."""
     sites, refused = [], {}
-    for spec in specs:
+    for spec in fetch_specs(site_specs):
         layout = Layout(spec.item_selector, spec.content_selector, spec.rating_selector, spec.date_selector)
         dedup_keys = tuple(column for column in BASIC_COLUMNS if column in (spec.dedup_keys or ()))
         try:

@@ -129,25 +129,20 @@ def compare_patiences(
     def measure(rule: StopRule) -> Column:
         return F.col("n_collected") if isinstance(rule, UntilGrown) else F.greatest("n_items", F.lit(0))
 
-    gained = switch(F.col("site"), rules, measure)
-
-    def end_under(patience: int) -> Column:
-        reason = switch(F.col("site"), rules, lambda rule: replace(rule, patience=patience).reason())
-        end = F.struct(F.lit(patience).alias("patience"), reason.alias("reason"), "n_rounds", gained.alias("gained"))
-        return F.min_by(end, _end_rank(reason))
-
+    reason = switch(F.col("site"), rules, lambda rule: replace(rule, patience=F.col("patience")).reason())
+    at_round = {
+        "n_target": reason.eqNullSafe("target").cast("int"),
+        "n_stalled": reason.eqNullSafe("stalled").cast("int"),
+        "total_rounds": F.col("n_rounds"),
+        "total_yield": switch(F.col("site"), rules, measure),
+    }
     return (
-        progress.groupBy(*RUN_KEY)
-        .agg(F.array(*map(end_under, range(1, max_patience + 1))).alias("ends"))
-        .select("site", F.inline("ends"))
+        progress.withColumn("patience", F.explode(F.sequence(F.lit(1), F.lit(max_patience))))
+        .withColumns({**at_round, "rank": _end_rank(reason)})
+        .groupBy(*RUN_KEY, "patience")
+        .agg(*[F.min_by(name, "rank").alias(name) for name in at_round])
         .groupBy("site", "patience")
-        .agg(
-            F.count("*").alias("n_runs"),
-            F.count_if(F.col("reason") == "target").alias("n_target"),
-            F.count_if(F.col("reason") == "stalled").alias("n_stalled"),
-            F.sum("n_rounds").alias("total_rounds"),
-            F.sum("gained").alias("total_yield"),
-        )
+        .agg(F.count("*").alias("n_runs"), *[F.sum(name).alias(name) for name in at_round])
     )
 
 

@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 # '2024.09.05.', '2024. 9. 5.' and '2024년 9월 5일'; 년 is "year" and 월 is "month".
 _LEADING_DATE = r"\A(?!0000)[0-9]{4}[.년] *[0-9]{1,2}[.월] *[0-9]{1,2}(?![0-9])"
+# '9월 5일', where 일 is "day".
+_YEARLESS_DATE = r"\A[0-9]{1,2}월 *[0-9]{1,2}(?=일)"
+# '3일 전' is "3 days ago", 오늘 "today" and 어제 "yesterday".
+_DAYS_AGO = r"\A([0-9]{1,3})일 *전\z"
+_TODAY = "오늘"
+_YESTERDAY = "어제"
 
 
 def review_day(date_text: Column | str) -> Column:
@@ -14,6 +20,22 @@ def review_day(date_text: Column | str) -> Column:
     return F.translate(F.regexp_extract(date_text, _LEADING_DATE, 0), ".년월 ", "---").try_cast("date")
 
 
+def relative_day(date_text: Column, today: Column) -> Column:
+    """The date meant by "today", "yesterday" or "n days ago"; null for other texts."""
+    days_ago = F.regexp_extract(date_text, _DAYS_AGO, 1).try_cast("int")
+    return F.date_sub(today, F.when(date_text == _TODAY, 0).when(date_text == _YESTERDAY, 1).otherwise(days_ago))
+
+
+def yearless_day(date_text: Column, today: Column) -> Column:
+    """The date in the year up to `today` that has a text's month and day; null for other texts."""
+    month_and_day = F.translate(F.regexp_extract(date_text, _YEARLESS_DATE, 0), "월 ", "-")
+
+    def years_back(years: int) -> Column:
+        return F.format_string("%04d-%s", F.year(today) - years, month_and_day).try_cast("date")
+
+    return F.when(month_and_day == "", None).when(years_back(0) <= today, years_back(0)).otherwise(years_back(1))
+
+
 def week_start(moment: Column | str) -> Column:
     """The Monday on or before a date or timestamp."""
     return F.trunc(F.to_date(moment), "week")

@@ -51,6 +51,23 @@ def member(members: Column, key: str) -> Column:
     return last_where(members, lambda candidate: candidate["key"] == key)
 
 
+def distinct_members(members: Column) -> Column:
+    """The last member for each key, with `is_repeated` for whether it replaced another."""
+
+    def keep_last(by_key: Column) -> Column:
+        def describe(entry: Column, index: Column) -> Column:
+            before, after = (F.get(by_key, index + step)["key"].eqNullSafe(entry["key"]) for step in (-1, 1))
+            described = F.struct(entry["key"].alias("key"), entry["value"].alias("value"), before.alias("is_repeated"))
+            return F.when(~after, described)
+
+        return F.array_compact(F.transform(by_key, describe))
+
+    def number(entry: Column, index: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), index.alias("index"), entry["value"].alias("value"))
+
+    return let(F.sort_array(F.transform(members, number)), keep_last)
+
+
 def as_string(value: Column) -> Column:
     """The decoded text of a member value that is a JSON string; else null."""
     return F.when(value.startswith(_TAG), _untag(value))

@@ -85,9 +85,10 @@ def salted_join(
     return HotKeys.find(rows, keys).join(rows, lookup, spread_by, how)
 
 
-def use_all_cores(scan: DataFrame, *spread_by: str) -> DataFrame:
-    """Shuffle a scan ahead of costly work per row, but only if it has too few splits for the cores."""
+def use_all_cores(scan: DataFrame, *spread_by: Column | str) -> DataFrame:
+    """Shuffle a scan ahead of costly work per row, but only if it has too few splits for the cores.
+
+    Pass nothing that holds a shuffle: counting its partitions would run it.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, *spread_by)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *spread_by)

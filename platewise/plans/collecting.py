@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from platewise.collection.collect import Collection, OnError, last_snapshots
 from platewise.collection.outputs import collect_reviews
+from platewise.collection.pages import spread_pages
 from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, KAKAOMAP, NAVERMAP, choose_sites, register_sites
 from platewise.collection.stop_rules import UntilExhausted, UntilGrown, UntilLoaded
+from platewise.sources.folders import Folder
+from platewise.sources.local import small_frame
+from platewise.sources.page_files import scan_page_files
 from platewise.sources.tables import read_table
 from platewise.workspace import output_folder
 
@@ -27,7 +31,7 @@ def kakaomap_reviews(
 ) -> DataFrame:
     """Save each infinite-scroll run's distinct, non-empty reviews, up to the page at which it stops."""
     site = replace(KAKAOMAP, stop_rule=UntilGrown(target, patience))
-    return collect_reviews(read_table(spark, data_dir, "snapshots"), [site], out_dir).drop("site")
+    return collect_reviews(_snapshots(spark, data_dir), [site], out_dir).drop("site")
 
 
 def navermap_reviews(
@@ -35,7 +39,7 @@ def navermap_reviews(
 ) -> DataFrame:
     """Save the non-empty reviews, with their visit tags, of the page at which each click-for-more run ends."""
     site = replace(NAVERMAP, stop_rule=UntilLoaded(min_count, patience))
-    return collect_reviews(read_table(spark, data_dir, "snapshots"), [site], out_dir).drop("site")
+    return collect_reviews(_snapshots(spark, data_dir), [site], out_dir).drop("site")
 
 
 def diningcode_reviews(
@@ -47,7 +51,7 @@ def diningcode_reviews(
 ) -> DataFrame:
     """Save every review of each expand-all run's final page, with a numeric score, and list the lost runs."""
     site = replace(DININGCODE, stop_rule=UntilExhausted(max_clicks))
-    reviews = collect_reviews(read_table(spark, data_dir, "snapshots"), [site], out_dir, on_error)
+    reviews = collect_reviews(_snapshots(spark, data_dir), [site], out_dir, on_error)
     return reviews.withColumn("rating", F.col("rating").cast("double")).drop("site")
 
 
@@ -56,7 +60,7 @@ def collect_sites(
 ) -> DataFrame:
     """Save the reviews of one built-in site, or of all. Asking for all overrides naming one."""
     sites = choose_sites(site, all_sites)
-    return collect_reviews(read_table(spark, data_dir, "snapshots"), sites, out_dir)
+    return collect_reviews(_snapshots(spark, data_dir), sites, out_dir)
 
 
 def collect_all_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,6 +68,11 @@ def collect_all_sites(spark: SparkSession, data_dir: str, out_dir: str | None =
     return collect_sites(spark, data_dir, out_dir, all_sites=True)
 
 
+def collect_page_files(spark: SparkSession, pages_dir: str, out_dir: str, site: str | None = None) -> DataFrame:
+    """Save the reviews in a folder of HTML files, laid out as scan_snapshot_files writes it."""
+    return collect_reviews(scan_page_files(Folder(spark, pages_dir)), choose_sites(site, site is None), out_dir)
+
+
 def registered_site_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the reviews on the last page of each run of the sites described in site_specs.
 
@@ -74,7 +83,7 @@ def registered_site_reviews(spark: SparkSession, data_dir: str, out_dir: str | N
     sites, refused = register_sites(read_table(spark, data_dir, "site_specs"))
     for name, problem in refused.items():
         log.warning("The spec of site %r is refused: %s", name, problem)
-    (out / "refused_specs").write(spark.createDataFrame(list(refused.items()), "site string, problem string"))
+    (out / "refused_specs").write(small_frame(spark, refused.items(), "site string, problem string"))
 
     described = [*(site.name for site in (*BUILT_IN_SITES, *sites)), *refused]
     strays = snapshots.where(~F.col("site").isin(described)).groupBy("site")
@@ -86,11 +95,15 @@ def registered_site_reviews(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every captured run where and why it ended, and how many reviews it keeps."""
-    collection = Collection(read_table(spark, data_dir, "snapshots"), BUILT_IN_SITES)
+    collection = Collection(_snapshots(spark, data_dir), BUILT_IN_SITES)
     return collection.runs(collection.reviews()).drop("error", "first_page_ok")
 
 
 def snapshot_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each infinite-scroll page its items, its new reviews and the run's total so far."""
-    progress = Collection(read_table(spark, data_dir, "snapshots"), [KAKAOMAP]).progress()
+    progress = Collection(_snapshots(spark, data_dir), [KAKAOMAP]).progress()
     return progress.select("run_id", "snapshot_seq", "n_items", "n_new", "n_collected")
+
+
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_pages(read_table(spark, data_dir, "snapshots"))

@@ -19,6 +19,12 @@ def dedup_kakaomap_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.count_sightings(reviews.select(*items.ITEM_KEY, *KAKAOMAP.columns), KAKAOMAP.dedup_keys).drop("site")
 
 
+def unstable_kakaomap_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the reviews that were re-rated or vanished while their run was still scrolling."""
+    raw = only_sites(read_table(spark, data_dir, "review_items"), [KAKAOMAP])
+    return monitoring.unstable_reviews(items.stored_reviews(raw, KAKAOMAP), raw)
+
+
 def clean_navermap_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean click-for-more items, sort their visit tags into columns and drop those without text."""
     reviews = items.stored_reviews(read_table(spark, data_dir, "review_items"), NAVERMAP)

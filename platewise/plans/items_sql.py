@@ -55,6 +55,18 @@ SELECT run_id, snapshot_seq, item_pos, rating, date, content, count(*) OVER revi
 FROM kakaomap_items WINDOW review AS (PARTITION BY run_id, date, content)
 QUALIFY row_number() OVER (review ORDER BY snapshot_seq, item_pos) = 1"""
 
+UNSTABLE_KAKAOMAP_REVIEWS = f"""
+WITH {KAKAOMAP_ITEMS}, spans AS (
+    SELECT run_id, date, content, min(snapshot_seq) AS first_seq, max(snapshot_seq) AS last_seq,
+           first(rating ORDER BY snapshot_seq, item_pos) AS first_rating,
+           last(rating ORDER BY snapshot_seq, item_pos) AS last_rating
+    FROM kakaomap_items GROUP BY ALL
+), run_ends AS (
+    SELECT run_id, max(snapshot_seq) AS final_seq FROM review_items WHERE site = 'kakaomap' GROUP BY run_id
+)
+SELECT spans.*, last_seq < final_seq AS vanished
+FROM spans JOIN run_ends USING (run_id) WHERE vanished OR first_rating <> last_rating"""
+
 _TAG_TARGET = """
 CASE WHEN contains(t.em_text, '방문') THEN 'visit_time' WHEN contains(t.em_text, '예약') THEN 'reservation'
      WHEN contains(t.span_text, '대기') THEN 'wait_time' ELSE 'none' END"""

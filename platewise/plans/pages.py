@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.collection.ingest import archive_snapshots, read_archive
-from platewise.collection.pages import check_pages, raw_items
+from platewise.collection.pages import check_pages, raw_items, spread_pages
 from platewise.collection.sites import BUILT_IN_SITES, only_sites
 from platewise.sources.page_files import scan_page_files, write_page_files
 from platewise.sources.tables import read_table, read_tables
@@ -43,10 +43,10 @@ def scan_snapshot_files(
 
 def extract_review_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every page into its review elements with their raw texts, so that cleaning can be redone."""
-    return raw_items(read_table(spark, data_dir, "snapshots"), BUILT_IN_SITES)
+    return raw_items(spread_pages(read_table(spark, data_dir, "snapshots")), BUILT_IN_SITES)
 
 
 def check_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the pages that lack their site's review markup, such as blocked or redesigned ones."""
-    pages = check_pages(read_table(spark, data_dir, "snapshots"), BUILT_IN_SITES)
+    pages = check_pages(spread_pages(read_table(spark, data_dir, "snapshots")), BUILT_IN_SITES)
     return pages.select("site", "run_id", "snapshot_seq", "has_marker", "n_items", "more_visible")

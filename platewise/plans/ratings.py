@@ -14,7 +14,6 @@ from platewise.functions.review_fields import VISIT_COLUMNS
 from platewise.reviews import rating_model, ratings, texts, topics
 from platewise.reviews.current import current_reviews
 from platewise.reviews.site_effects import fit_effects
-from platewise.sources.folders import empty_frame
 from platewise.sources.tables import read_table
 from platewise.workspace import materialize, output_folder, scratch_scope
 
@@ -72,7 +71,7 @@ def predict_review_ratings(
     """
     out = output_folder(spark, out_dir)
     with scratch_scope(spark):
-        reviews = materialize(rating_model.with_roles(_reviews(spark, data_dir), date.fromisoformat(train_before)))
+        reviews = materialize(rating_model.prepare_reviews(_reviews(spark, data_dir), date.fromisoformat(train_before)))
         is_training = F.col("role") == "train"
         n_training, training_mean = reviews.where(is_training).agg(F.count("*"), F.avg("stars")).first()
         model = None
@@ -80,8 +79,9 @@ def predict_review_ratings(
             model_path = (out / "rating_model").path
             rating_model.train_model(reviews.where(is_training), n_training).write().overwrite().save(model_path)
             model = PipelineModel.load(model_path)
-        others = reviews.where(~is_training).select("site", "place_id", "date_text", "content", "role", "stars")
-        predictions = (out / "predicted_ratings").write(rating_model.predict_stars(others, model))
+        predicted = rating_model.predict_stars(reviews.where(~is_training), model)
+        columns = ["site", "place_id", "date_text", "content", "role", "stars", "predicted_stars"]
+        predictions = (out / "predicted_ratings").write(predicted.select(*columns))
     errors = (out / "rating_errors").write(rating_model.prediction_errors(predictions, training_mean)).first()
     log.info("RMSE on %d test reviews: %s, against %s for the training mean", *errors)
     return predictions
@@ -91,10 +91,7 @@ def review_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Discover what the reviews are about, and write each restaurant's mix of topics to `place_topics`."""
     with scratch_scope(spark):
         documents = materialize(topics.review_words(_reviews(spark, data_dir)))
-        if documents.isEmpty():
-            mixes = empty_frame(spark, topics.MIX_SCHEMA)
-        else:
-            mixes = topics.TopicModel.fit(documents, n_topics).place_mixes(documents)
+        mixes = topics.TopicModel.fit(documents, n_topics).place_mixes(documents)
         return (output_folder(spark, out_dir) / "place_topics").write(mixes)
 
 

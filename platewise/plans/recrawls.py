@@ -9,7 +9,7 @@ from platewise.collection.items import stored_reviews
 from platewise.collection.sites import KAKAOMAP, only_sites
 from platewise.functions.dates import epoch_micros
 from platewise.operators.batches import batch_limits, batch_number
-from platewise.reviews import recrawls
+from platewise.reviews import recrawls, repairs
 from platewise.reviews.current import with_types
 from platewise.sources.tables import read_table
 from platewise.workspace import output_folder
@@ -56,6 +56,16 @@ def typed_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return (output_folder(spark, out_dir) / "typed_reviews").write(typed, "site").fillna({"site": ""})
 
 
+def unreadable_review_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the saved ratings and dates that can't be typed by their shape, to show which formats cost most."""
+    return repairs.unreadable_formats(read_table(spark, data_dir, "saved_reviews"))
+
+
+def resolve_review_dates(spark: SparkSession, data_dir: str, site_zone: str = "Asia/Seoul") -> DataFrame:
+    """Give each saved row a calendar day, also where the site wrote "3 days ago" or left out the year."""
+    return repairs.resolve_dates(read_table(spark, data_dir, "saved_reviews"), site_zone)
+
+
 def _collected_and_saved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     collected = stored_reviews(read_table(spark, data_dir, "review_items"), KAKAOMAP)
     return collected, recrawls.saved_keys(only_sites(read_table(spark, data_dir, "saved_reviews"), [KAKAOMAP]))

@@ -44,3 +44,31 @@ SELECT run_id, row_no, site, place_id, stars, review_day,
        CASE WHEN date_text = '' THEN 'missing' WHEN review_day IS NULL THEN 'unreadable' ELSE 'ok' END AS date_status,
        content
 FROM saved"""
+
+UNREADABLE_REVIEW_VALUES = f"""
+WITH {SAVED_ROWS}, unreadable AS (
+    SELECT site, saved_at, 'rating' AS field, rating AS text FROM saved WHERE stars IS NULL
+    UNION ALL
+    SELECT site, saved_at, 'date_text', date_text FROM saved WHERE review_day IS NULL
+)
+SELECT site, field, translate(text, '012345678', '999999999') AS shape, count(*) AS n_rows, min(text) AS example,
+       min(saved_at) AS first_saved_at, max(saved_at) AS last_saved_at
+FROM unreadable WHERE text <> '' GROUP BY ALL"""
+
+RESOLVE_REVIEW_DATES = f"""
+WITH {SAVED_ROWS}, readings AS (
+    SELECT *, (saved_at + INTERVAL 9 HOURS)::DATE AS visit_day,
+           visit_day - CASE date_text WHEN '오늘' THEN 0 WHEN '어제' THEN 1
+               ELSE try_cast(regexp_extract(date_text, '^([0-9]{{1,3}})일 *전$', 1) AS INT) END AS counted_back,
+           regexp_extract(date_text, '^([0-9]{{1,2}})월 *([0-9]{{1,2}})일', ['m', 'd']) AS md
+    FROM saved
+), completed AS (
+    SELECT *, try_cast(concat_ws('-', year(visit_day), md.m, md.d) AS DATE) AS this_year,
+           if(this_year <= visit_day, this_year,
+              try_cast(concat_ws('-', year(visit_day) - 1, md.m, md.d) AS DATE)) AS with_year
+    FROM readings
+)
+SELECT run_id, row_no, site, place_id, date_text, coalesce(c.review_day, counted_back, with_year) AS review_day,
+       CASE WHEN c.review_day IS NOT NULL THEN 'full' WHEN counted_back IS NOT NULL THEN 'relative'
+            WHEN with_year IS NOT NULL THEN 'yearless' ELSE 'none' END AS basis
+FROM completed c"""

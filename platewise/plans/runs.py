@@ -44,6 +44,13 @@ def run_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.review_counts(*read_tables(spark, data_dir, "crawl_runs", "saved_reviews"))
 
 
+def trace_crawl_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell in which tables each run left rows, to find runs that vanished and rows that no run accounts for."""
+    names = ("export_files", "load_rounds", "review_items", "saved_reviews", "snapshots")
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    return monitoring.trace_runs(read_table(spark, data_dir, "crawl_runs"), tables)
+
+
 def recrawl_due_listings(spark: SparkSession, data_dir: str, max_age_days: int = 30) -> DataFrame:
     """Queue each site's listings that are due for another visit, the most reviewed first."""
     return monitoring.recrawl_queue(*read_tables(spark, data_dir, "crawl_runs", "saved_reviews"), max_age_days)

@@ -68,3 +68,18 @@ WITH last_runs AS (
 SELECT last_runs.*, coalesce(n, 0) AS n_reviews,
        row_number() OVER (PARTITION BY site ORDER BY coalesce(n, 0) DESC, days_since DESC, place_id) AS queue_pos
 FROM last_runs LEFT JOIN counts USING (site, place_id) WHERE days_since > 30"""
+
+TRACE_CRAWL_RUNS = """
+WITH mentions AS (
+    SELECT site, run_id, 'export_files' AS name FROM export_files
+    UNION SELECT site, run_id, 'load_rounds' FROM load_rounds
+    UNION SELECT site, run_id, 'review_items' FROM review_items
+    UNION SELECT site, run_id, 'saved_reviews' FROM saved_reviews
+    UNION SELECT site, run_id, 'snapshots' FROM snapshots
+), traces AS (
+    SELECT site, run_id, list(name ORDER BY name) AS holders FROM mentions GROUP BY ALL
+)
+SELECT site, run_id,
+       CASE WHEN started_at IS NULL THEN 'not_started' WHEN holders IS NULL THEN 'no_rows' ELSE 'ok' END AS status,
+       coalesce(holders, []) AS found_in
+FROM crawl_runs FULL JOIN traces USING (site, run_id)"""

@@ -14,6 +14,7 @@ from platewise.accounts.requests import email_spellings, parse_requests, validat
 from platewise.accounts.responses import request_outcomes, response_documents, to_responses
 from platewise.functions.emails import normalize_email
 from platewise.operators.parallel import side_by_side
+from platewise.operators.skew import use_all_cores
 from platewise.sources.tables import read_table
 from platewise.sources.user_store import write_store
 from platewise.workspace import materialize, output_folder
@@ -73,7 +74,7 @@ def normalize_international_emails(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "user_requests").select("seq", "op", "body")
+    return use_all_cores(read_table(spark, data_dir, "user_requests").select("seq", "op", "body"), "seq")
 
 
 def _refused(validated: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from platewise.accounts import stores
 from platewise.accounts.requests import validate_requests
 from platewise.operators.batches import batch_limits
 from platewise.operators.parallel import side_by_side
+from platewise.operators.skew import use_all_cores
 from platewise.sources import user_store
 from platewise.sources.tables import read_table
 from platewise.workspace import materialize, output_folder, scratch_scope
@@ -66,7 +67,7 @@ def resume_account_store(spark: SparkSession, data_dir: str, out_dir: str, n_bat
     with scratch_scope(spark):
         commands, limits = side_by_side(
             spark,
-            partial(materialize, validate_requests(pending).where("valid")),
+            partial(materialize, validate_requests(use_all_cores(pending, "seq")).where("valid")),
             partial(batch_limits, pending, F.col("seq"), n_batches),
         )
         for through_seq in limits[: stop_after or None]:

@@ -14,9 +14,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.collection.pages import spread_pages
 from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, KAKAOMAP, NAVERMAP, Site, only_sites
 from platewise.collection.stop_rules import UntilGrown
 from platewise.functions.dates import epoch_micros
+from platewise.operators.skew import use_all_cores
 from platewise.sources.folders import Folder
 from platewise.sources.tables import read_table, stream_table
 from platewise.streaming import accounts, reviews, runs, traffic
@@ -126,12 +128,20 @@ def _run(
     job = build_job(stream_table(spark, source.path, table), out)
     if inbox is None:
         history = read_table(spark, data_dir, table)
-        backfill(job, source, history if sites is None else only_sites(history, sites), _arrival_order(table))
+        history = history if sites is None else only_sites(history, sites)
+        backfill(job, source, _in_enough_files(history, table), _arrival_order(table))
     else:
         job.catch_up()
     return job.result()
 
 
+def _in_enough_files(history: DataFrame, table: str) -> DataFrame:
+    """Spread the tables whose rows are costly to parse, since a stream reads a small file in one task."""
+    if table == "snapshots":
+        return spread_pages(history)
+    return use_all_cores(history, "seq") if table == "user_requests" else history
+
+
 def _arrival_order(table: str) -> Column:
     """A number that rises in the order in which a table's rows reach its streams."""
     if table in ("snapshots", "review_items", "load_rounds"):

@@ -44,6 +44,11 @@ def email_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.case_collisions(*read_tables(spark, data_dir, *_INPUTS))
 
 
+def weak_password_accounts(spark: SparkSession, data_dir: str, min_length: int = 8) -> DataFrame:
+    """List the accounts with an easily guessed password, since the service accepts any, even an empty one."""
+    return audits.guessable_passwords(read_table(spark, data_dir, "user_accounts"), min_length)
+
+
 def approx_busy_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the emails that draw a thousandth or more of all login attempts, in bounded memory."""
     return audits.busy_emails(read_table(spark, data_dir, "user_commands"))

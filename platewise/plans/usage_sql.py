@@ -1,6 +1,7 @@
 """The exact reports of `usage` restated as plain DuckDB SQL over the input tables. The tests compare the two."""
 
 from platewise.plans.commands_sql import REPLAYED_LOG
+from platewise.plans.items_sql import SPACE
 
 DAILY_ACCOUNT_ACTIVITY = f"""
 WITH {REPLAYED_LOG}, days AS (
@@ -58,3 +59,18 @@ WITH accounts AS (
 SELECT email, folded_email, username, count(*) OVER alike AS n_accounts, n_commands,
        row_number() OVER (alike ORDER BY n_commands DESC, email) = 1 AS is_primary
 FROM accounts WINDOW alike AS (PARTITION BY folded_email) QUALIFY n_accounts > 1"""
+
+WEAK_PASSWORD_ACCOUNTS = f"""
+WITH accounts AS (
+    SELECT *, count(*) OVER (PARTITION BY password) AS n_sharing,
+           [translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            FOR text IN [password, username, email, split_part(email, '@', 1)]] AS folded
+    FROM user_accounts
+)
+SELECT email,
+       [flaw FOR flaw IN [if(regexp_full_match(password, '{SPACE}*'), 'blank', NULL),
+                          if(length(password) < 8, 'short', NULL),
+                          if(list_contains(folded[2:], folded[1]), 'own_name', NULL),
+                          if(n_sharing > 1, 'shared', NULL)] IF flaw IS NOT NULL] AS weaknesses,
+       n_sharing
+FROM accounts WHERE len(weaknesses) > 0"""

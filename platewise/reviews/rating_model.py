@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 from platewise.functions.text import words
 
 
-def with_roles(reviews: DataFrame, train_before: date) -> DataFrame:
-    """The current reviews that have text, with a `role`: train if rated and dated early, else test or unrated."""
-    role = F.when(F.col("stars").isNull(), "unrated").when(F.col("review_day") < train_before, "train").otherwise("test")
-    return reviews.where(F.col("content") != "").withColumn("role", role).drop("review_day")
+def prepare_reviews(reviews: DataFrame, train_before: date) -> DataFrame:
+    """The current reviews that have text, with the `terms` that the model sees and a `role`.
+
+    Rated reviews dated before `train_before` are for training, other rated ones for the test.
+    """
+    role = F.when(F.col("review_day") < train_before, "train").otherwise("test")
+    terms = F.array_append(F.array_distinct(words("content")), F.concat(F.lit("site="), "site"))
+    return reviews.where(F.col("content") != "").withColumns(
+        {"role": F.when(F.col("stars").isNull(), "unrated").otherwise(role), "terms": terms}
+    )
 
 
 def train_model(
@@ -30,7 +36,7 @@ def train_model(
             labelCol="stars", regParam=penalty / n_reviews, standardization=False, solver="l-bfgs", maxIter=max_passes
         ),
     ]
-    return Pipeline(stages=stages).fit(training.select(_terms().alias("terms"), "stars"))
+    return Pipeline(stages=stages).fit(training.select("terms", "stars"))
 
 
 def predict_stars(reviews: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -38,8 +44,7 @@ def predict_stars(reviews: DataFrame, model: PipelineModel | None) -> DataFrame:
     if model is None:
         return reviews.withColumn("predicted_stars", F.lit(None).cast("double"))
     on_scale = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(5.0))
-    predicted = model.transform(reviews.withColumn("terms", _terms()))
-    return predicted.select(*reviews.columns, F.round(on_scale, 4).alias("predicted_stars"))
+    return model.transform(reviews).select(*reviews.columns, F.round(on_scale, 4).alias("predicted_stars"))
 
 
 def prediction_errors(predictions: DataFrame, training_mean: float | None) -> DataFrame:
@@ -53,7 +58,3 @@ def prediction_errors(predictions: DataFrame, training_mean: float | None) -> Da
         error_of(F.col("predicted_stars")).alias("model_rmse"),
         error_of(F.lit(training_mean)).alias("mean_rmse"),
     )
-
-
-def _terms() -> Column:
-    return F.array_append(F.array_distinct(words("content")), F.concat(F.lit("site="), "site"))

@@ -14,10 +14,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.sources.local import small_frame
 from platewise.workspace import materialize
 
 MAX_SITES = 20_000
 
+_SITE_SCHEMA = "site string, n_rated bigint, effect double"
+
 
 class Effects(NamedTuple):
     places: DataFrame
@@ -66,9 +69,7 @@ def fit_effects(reviews: DataFrame, penalty: float = 5.0, tolerance: float = 1e-
             (F.col("all_stars") / F.col("n_rated")).alias("avg_stars"),
             (mean + place_effect).alias("adjusted_stars"),
         ),
-        reviews.sparkSession.createDataFrame(
-            list(zip(sites, map(int, counts), effects.tolist())), "site string, n_rated bigint, effect double"
-        ),
+        small_frame(reviews.sparkSession, zip(sites, map(int, counts), effects), _SITE_SCHEMA),
     )
 
 

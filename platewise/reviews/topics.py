@@ -1,21 +1,31 @@
-"""What the reviews are about, by latent Dirichlet allocation."""
+"""What the reviews are about.
+
+Reviews are too short, and too full of everyday words, for latent Dirichlet allocation to separate
+their subjects. Here a topic is a set of words that occur together more often than chance would
+have it (Yan et al., "Learning Topics in Short Texts by Non-negative Matrix Factorization on Term
+Correlation Matrix", SDM 2013). That takes three passes over all reviews: one for the vocabulary,
+one to sum a co-occurrence matrix of fixed size, and one to apply the topics found in it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.core import computed_once
 from platewise.functions.review_fields import remove_marker
 from platewise.functions.text import words
 
-MIX_SCHEMA = "place_id bigint, topic int, share double, n_reviews bigint, avg_stars double, top_words array<string>"
+# A word belongs to a topic if its loading is at least this share of the topic's strongest.
+_MIN_LOADING = 0.1
+_STEPS_PER_TOPIC = 50
 
 
 def review_words(reviews: DataFrame) -> DataFrame:
@@ -26,49 +36,104 @@ def review_words(reviews: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TopicModel:
-    vocabulary: CountVectorizerModel
-    allocation: LDAModel
+    """The commonest words, and how strongly each belongs to topics 1 to n. Topic 0 takes all other reviews."""
+
+    vocabulary: list[str]
+    loadings: np.ndarray
 
     @classmethod
-    def fit(cls, documents: DataFrame, n_topics: int, max_words: int = 50_000, n_steps: int = 20, seed: int = 0) -> TopicModel:
-        """Learn topics from `review_words` by online variational Bayes, in about four passes in all."""
-        vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=max_words).fit(documents)
-        # A review is short and about one thing, hence the sparse and fixed prior on its topics.
-        learner = LDA(
-            k=n_topics,
-            maxIter=n_steps,
-            subsamplingRate=min(1.0, 4 / n_steps),
-            learningOffset=1.0,
-            docConcentration=[0.1],
-            optimizeDocConcentration=False,
-            seed=seed,
-        )
-        return cls(vocabulary, learner.fit(vocabulary.transform(documents).select("features")))
+    def fit(cls, documents: DataFrame, n_topics: int, n_words: int = 1500, seed: int = 0) -> TopicModel:
+        """Learn from `review_words`. The model's size depends on `n_words` alone."""
+        counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+        vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(n_words)]
+        together = _cooccurrences(documents, vocabulary)
+        if not together.any():
+            return cls(vocabulary, np.zeros((len(vocabulary), 0)))
+        totals = together.sum(axis=1)
+        # The mean in the scale keeps the chance meetings of rare words from looking like topics.
+        scale = np.sqrt(totals + totals.mean())
+        excess = (together - np.outer(totals, totals) / totals.sum()) / np.outer(scale, scale)
+        np.fill_diagonal(excess, 0)
+        loadings = _factorize(excess, n_topics, np.random.default_rng(seed))
+        loadings[loadings < _MIN_LOADING * loadings.max(axis=0)] = 0
+        return cls(vocabulary, loadings[:, loadings.any(axis=0)])
+
+    def top_words(self, per_topic: int = 10) -> list[list[str]]:
+        """Each topic's typical words. For topic 0 these are simply the commonest."""
+        strongest = [[row for row in np.argsort(-topic)[:per_topic] if topic[row]] for topic in self.loadings.T]
+        return [self.vocabulary[:per_topic], *([self.vocabulary[row] for row in rows] for rows in strongest)]
 
-    def top_words(self, n_words: int = 10) -> list[list[str]]:
-        """Per topic, the words that are both frequent in it and rarer elsewhere."""
-        weights = self.allocation.topicsMatrix().toArray()
-        in_topic = weights / weights.sum(axis=0)
-        overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-        ranking = np.argsort(-in_topic * np.log(in_topic / overall), axis=0)[:n_words]
-        known = self.vocabulary.vocabulary
-        return [[known[index] for index in topic] for topic in ranking.T]
+    def mix_of(self, review: Column) -> Column:
+        """For a review's words, the share of each topic."""
+        row_of, loadings = {word: row for row, word in enumerate(self.vocabulary)}, self.loadings
+
+        @F.arrow_udf("array<double>")
+        def mix(reviews: pa.Array) -> pa.Array:
+            scores = np.zeros((len(reviews), 1 + loadings.shape[1]))
+            for score, used in zip(scores, reviews.to_pylist()):
+                score[1:] = loadings[[row_of[word] for word in used if word in row_of]].sum(axis=0)
+            scores[:, 0] = ~scores.any(axis=1)
+            return pa.array(list(scores / scores.sum(axis=1, keepdims=True)), pa.list_(pa.float64()))
+
+        return mix(review)
 
     def place_mixes(self, documents: DataFrame) -> DataFrame:
         """Per place and topic: its `share` of the reviews, the reviews it leads, and their weighted stars."""
         weight, stars = F.col("weight"), F.col("stars")
-        mixes = self.allocation.transform(self.vocabulary.transform(documents)).select(
-            "place_id", "stars", computed_once(vector_to_array(F.col("topicDistribution"))).alias("mix")
-        )
         leads = F.col("topic") + 1 == F.array_position("mix", F.array_max("mix"))
         return (
-            mixes.where(F.array_max("mix") > 0)
-            .select("*", F.posexplode("mix").alias("topic", "weight"))
+            documents.select("place_id", "stars", self.mix_of(F.col("words")).alias("mix"))
+            .select("*", F.posexplode_outer("mix").alias("topic", "weight"))
             .groupBy("place_id", "topic")
             .agg(
                 F.avg(weight).alias("share"),
                 F.count_if(leads).alias("n_reviews"),
                 F.try_divide(F.sum(weight * stars), F.sum(F.when(stars.isNotNull(), weight))).alias("avg_stars"),
             )
-            .withColumn("top_words", F.lit(self.top_words())[F.col("topic")])
+            .where(F.col("share") > 0)
+            .withColumn("top_words", F.lit(self.top_words()).cast("array<array<string>>")[F.col("topic")])
         )
+
+
+def _cooccurrences(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How often two words share a review. A review's weight grows with its length, not with its square."""
+    row_of, size = {word: row for row, word in enumerate(vocabulary)}, len(vocabulary)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, size))
+        for batch in batches:
+            for used in batch.column(0).to_pylist():
+                rows = np.array([row_of[word] for word in used if word in row_of])
+                if len(rows) > 1:
+                    sums[rows[:, None], rows] += 1 / (len(rows) - 1)
+        np.fill_diagonal(sums, 0)
+        yield pa.record_batch({"row": np.arange(size), "sums": pa.array(list(sums), pa.list_(pa.float64()))})
+
+    # Every task sends one matrix, so their number follows the cores rather than the data.
+    tasks = documents.select("words").coalesce(4 * documents.sparkSession.sparkContext.defaultParallelism)
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
+    table = tasks.mapInArrow(add_up, "row bigint, sums array<double>").groupBy("row").agg(total).toArrow()
+    matrix = np.zeros((size, size))
+    for row, sums in zip(table["row"].to_numpy(), table["sums"].to_numpy()):
+        matrix[row] = sums
+    return matrix
+
+
+def _factorize(matrix: np.ndarray, n_factors: int, random: np.random.Generator) -> np.ndarray:
+    """Non-negative H with H·Hᵀ close to `matrix`. Each factor is grown on what the others leave unexplained."""
+    factors = np.zeros((len(matrix), n_factors))
+
+    def improve(index: int) -> None:
+        factor = factors[:, index].copy()
+        factors[:, index] = 0
+        pull = np.maximum(matrix @ factor - factors @ (factors.T @ factor), 0)
+        if size := np.linalg.norm(pull) * np.linalg.norm(factor):
+            factors[:, index] = pull / np.sqrt(size)
+
+    for index in range(n_factors):
+        factors[:, index] = random.random(len(matrix))
+        for _ in range(_STEPS_PER_TOPIC):
+            improve(index)
+    for step in range(_STEPS_PER_TOPIC * n_factors):
+        improve(step % n_factors)
+    return factors

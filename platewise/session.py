@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A page can be 500 KB, so the usual 4,096 rows per batch could take 2 GB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # With a class loader per session, every start of a stream would compile all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

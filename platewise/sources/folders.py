@@ -10,6 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from platewise.sources.local import empty_frame
+
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -29,7 +33,7 @@ class Folder:
 
     def partition(self, column: str, value: str) -> Folder:
         """The subfolder that holds one value of a partition column."""
-        return self / f"{column}={escape_name(value)}"
+        return self / f"{column}={escape_name(value) or _EMPTY_PARTITION}"
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet table stored here, which is empty until it is first written."""
@@ -50,6 +54,12 @@ class Folder:
         system, path = self._resolve()
         system.mkdirs(path)
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes in each file here, by name, leaving out markers and hidden files as Spark does."""
+        system, path = self._resolve()
+        sizes = {found.getPath().getName(): found.getLen() for found in system.listStatus(path) if found.isFile()}
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
     def children_holding(self, file_name: str) -> list[str]:
         """Names of the subfolders that hold a file of this name."""
         system, pattern = (self / "*" / file_name)._resolve()
@@ -103,8 +113,3 @@ class ScratchFolder(Folder):
 def escape_name(text: str) -> str:
     """Text that is safe as part of one folder name, in the %XX form that Spark reads in partition values."""
     return re.sub(r"[^A-Za-z0-9_\x80-\U0010ffff-]", lambda unsafe: f"%{ord(unsafe[0]):02X}", text)
-
-
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """No rows, in a form that the optimizer prunes from joins and unions."""
-    return spark.createDataFrame([], schema).limit(0)

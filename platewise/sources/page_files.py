@@ -17,21 +17,20 @@ from platewise.operators.skew import use_all_cores
 from platewise.sources.folders import Folder
 
 _FILE_NAME = r"\A(-?[0-9]+)_(-?[0-9]+)\.html\z"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, site string, shard string"
 
 
 def scan_page_files(folder: Folder, site: str | None = None, streaming: bool = False) -> DataFrame:
     """One snapshot per file, with its whole text as `html`. Choosing a site skips the others' files."""
     reader = folder.spark.readStream if streaming else folder.spark.read
-    files = reader.schema("value string, site string, shard string").text(
-        folder.path, wholetext=True, pathGlobFilter="*_*.html"
-    )
+    files = reader.schema(_FILE_SCHEMA).load(folder.path, "binaryFile", pathGlobFilter="*_*.html")
     name = F.col("_metadata.file_name")
     snapshots = files.where(name.rlike(_FILE_NAME)).select(
         "site",
         F.regexp_extract(name, _FILE_NAME, 1).cast("bigint").alias("run_id"),
         F.regexp_extract(name, _FILE_NAME, 2).cast("int").alias("snapshot_seq"),
         F.lit(None).cast("bigint").alias("place_id"),
-        F.col("value").alias("html"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )
     return snapshots if site is None else snapshots.where(F.col("site") == site)
 

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions import json_text
-from platewise.operators.picks import last_by
+from platewise.functions.core import computed_once, let
 from platewise.sources.folders import Folder
 
 ACCOUNT_COLUMNS = ["email", "password", "username"]
 FILE_NOT_FOUND = "File not found"
 
+_DAMAGED = "Damaged store file %s: %s"
 _ENTRY_OVERHEAD_BYTES = 50
 
 
@@ -28,8 +29,8 @@ def write_store(accounts: DataFrame, store: Folder, shard_bytes: int = 8 << 20)
         entries = F.sort_array(F.collect_list(F.struct("email", F.struct(*ACCOUNT_COLUMNS))))
         body = F.to_json(F.map_from_entries(entries), {"writeNonAsciiCharacterAsCodePoint": "true"})
         n_shards = total_bytes // shard_bytes + 1
-        sharded = accounts.withColumn("shard", F.pmod(F.xxhash64("email"), n_shards).cast("int"))
-        bodies = sharded.repartitionByRange(n_shards, "shard").groupBy("shard").agg(body).drop("shard")
+        sharded = accounts.withColumn("shard", F.pmod(F.xxhash64("email"), n_shards)).repartition(n_shards, "shard")
+        bodies = sharded.groupBy("shard").agg(body).drop("shard")
     bodies.write.mode("overwrite").option("maxRecordsPerFile", 1).text(store.path)
 
 
@@ -39,13 +40,15 @@ def read_store(store: Folder) -> DataFrame:
     The store is what the service works from, so a damaged one fails the job that reads it rather
     than passing for one with fewer accounts.
     """
-    if not store.exists():
+    sizes = store.file_sizes() if store.exists() else {}
+    if not sizes:
         raise ValueError(FILE_NOT_FOUND)
+    # Spark would pass over a file that a crash has cut down to nothing.
+    if not all(sizes.values()):
+        raise ValueError(_DAMAGED % (min(sizes, key=sizes.get), "empty"))
     files = store.spark.read.text(store.path, wholetext=True)
-    if not files.inputFiles():
-        raise ValueError(FILE_NOT_FOUND)
     entries = parse_stores(files.select(F.col("_metadata.file_name").alias("file_id"), F.col("value").alias("body")))
-    damage = F.raise_error(F.format_string("Damaged store file %s: %s", "file_id", _defect()))
+    damage = F.raise_error(F.format_string(_DAMAGED, "file_id", _defect()))
     is_live = F.when(_defect().isNotNull(), damage).otherwise(F.col("state") == "live")
     return entries.where(is_live).select("store_key", *ACCOUNT_COLUMNS)
 
@@ -53,28 +56,25 @@ def read_store(store: Folder) -> DataFrame:
 def parse_stores(files: DataFrame) -> DataFrame:
     """One row per distinct key in the `body` of each file, and one with a null key for a file without.
 
-    `file_status` tells whether the body is a JSON object. A repeated key takes its last value, and
-    `n_written` counts them. `state` is *live* for an account whose email equals its key, *absent*
-    for null or `{}`, and *bad* for anything else. The other columns of `files` are kept.
+    `file_status` tells whether the body is a JSON object. A key that `is_repeated` takes its last
+    value. `state` is *live* for an account whose email equals its key, *absent* for null or `{}`,
+    and *bad* for anything else. The other columns of `files` are kept. No shuffle is needed.
     """
     kept = files.drop("body").columns
-    members = files.select(*kept, json_text.parse_object(F.col("body")).alias("store")).select(
-        *kept, F.col("store.status").alias("file_status"), F.posexplode_outer("store.members").alias("index", "member")
-    )
-    written = members.select(*kept, "file_status", "index", F.col("member.key").alias("store_key"), "member.value")
-    last_written = last_by(written, ["file_id", "store_key"], ["index"], n_written=F.count("store_key"))
-    account = {name: json_text.as_string(json_text.member(F.col("fields"), name)["value"]) for name in ACCOUNT_COLUMNS}
-    is_live = (F.col("email") == F.col("store_key")) & F.col("password").isNotNull() & F.col("username").isNotNull()
+    key, value = F.col("entry.key"), F.col("entry.value")
+    is_live = (F.col("account.email") == key) & F.col("account.password").isNotNull()
     state = (
-        F.when(F.col("store_key").isNull(), None)
-        .when(F.col("value").isNull() | (F.array_size("fields") == 0), "absent")
-        .when(is_live, "live")
+        F.when(key.isNull(), None)
+        .when(value.isNull() | value.rlike(r"\A\{\s*\}"), "absent")
+        .when(is_live & F.col("account.username").isNotNull(), "live")
         .otherwise("bad")
     )
     return (
-        last_written.withColumn("fields", json_text.as_members(F.col("value")))
-        .withColumns(account)
-        .select(*kept, "file_status", "store_key", "n_written", state.alias("state"), *ACCOUNT_COLUMNS)
+        files.withColumn("store", json_text.parse_object(F.col("body")))
+        .withColumn("file_status", F.col("store.status"))
+        .withColumn("entry", F.explode_outer(json_text.distinct_members(F.col("store.members"))))
+        .withColumn("account", computed_once(let(json_text.as_members(value), _account_fields)))
+        .select(*kept, "file_status", key.alias("store_key"), "entry.is_repeated", state.alias("state"), "account.*")
     )
 
 
@@ -87,6 +87,11 @@ def store_defects(entries: DataFrame) -> DataFrame:
     return entries.select("file_id", "store_key", _defect().alias("reason")).where(F.col("reason").isNotNull())
 
 
+def _account_fields(members: Column) -> Column:
+    fields = {name: json_text.member(members, name)["value"] for name in ACCOUNT_COLUMNS}
+    return F.struct(*[json_text.as_string(value).alias(name) for name, value in fields.items()])
+
+
 def _defect() -> Column:
     return (
         F.when(F.col("file_status") == "missing", FILE_NOT_FOUND)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platewise.operators.picks import last_by
-from platewise.sources.folders import Folder, empty_frame
+from platewise.sources.folders import Folder
+from platewise.sources.local import empty_frame
 
 DELETED = "is_deleted"
 
@@ -68,11 +69,14 @@ class AppendTable:
             return empty_frame(spark, self.schema)
         return spark.read.schema(self.schema).parquet(*[self.versions[version].path for version in versions])
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
-        """The `rows` whose `keys` are in no earlier version."""
-        if not self.versions.committed(before):
-            return rows
-        return rows.join(self.read(before), list(keys), "anti")
+    def read_near(self, rows: DataFrame, column: str, before: int) -> DataFrame:
+        """The rows of earlier versions whose `column` lies within its range in `rows`.
+
+        If that column rises over time, Parquet's statistics skip nearly all of the table.
+        """
+        versions = self.versions.committed(before)
+        low, high = rows.agg(F.min(column), F.max(column)).first() if versions else (None, None)
+        return self.read_versions(versions).where(F.col(column).between(low, high))
 
 
 class UpsertTable:

@@ -6,12 +6,14 @@ the same replay as a whole log does: in the JVM, and with a busy email spread ov
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.accounts import replay
 from platewise.accounts.commands import DELETE, REGISTER, UPDATE_PASSWORD, is_complete, is_op
 from platewise.accounts.requests import validate_requests
+from platewise.operators.parallel import side_by_side
+from platewise.operators.skew import use_all_cores
 from platewise.operators.timeline import lowest
 from platewise.sources.folders import Folder
 from platewise.sources.tables import SCHEMAS
@@ -33,17 +35,21 @@ def serve_requests(requests: DataFrame, out: Folder, users: DataFrame) -> Stream
     outcomes = AppendTable(out / "outcomes", f"{_OUTCOMES}, username string")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        fresh = materialize(outcomes.unseen(batch.distinct(), ["seq"], before=batch_no))
-        commands = fresh.where("valid").drop("valid")
+        unanswered = use_all_cores(batch, "seq").join(outcomes.read_near(batch, "seq", before=batch_no), "seq", "anti")
+        fresh = materialize(validate_requests(unanswered).distinct())
+        commands = fresh.where("valid").select(*replay.COMMAND_COLUMNS)
         stored = accounts.read(before=batch_no, matching=commands.select("email"))
-        answered = materialize(replay.apply_in_order(stored, commands, replay.plan_emails(commands)))
-        changes = answered.where(F.col("seq").isNotNull() & replay.succeeded(REGISTER, UPDATE_PASSWORD, DELETE))
-        accounts.upsert(_state_after(changes).withColumn(DELETED, F.col("password").isNull()), batch_no)
-        served = answered.where(F.col("seq").isNotNull()).withColumn("username", F.col("account.username"))
+        replayed = replay.apply_in_order(stored, commands, replay.plan_emails(commands))
+        answered = materialize(replayed.dropna(subset=["seq"]).withColumn("username", F.col("account.username")))
+        changed = _state_after(answered.where(_changes_account()))
         refused = fresh.where(~F.col("valid")).select("seq", "op", F.lit("invalid").alias("outcome"))
-        outcomes.append(served.unionByName(refused, allowMissingColumns=True), batch_no)
+        side_by_side(
+            out.spark,
+            lambda: accounts.upsert(changed.withColumn(DELETED, F.col("password").isNull()), batch_no),
+            lambda: outcomes.append(answered.unionByName(refused, allowMissingColumns=True), batch_no),
+        )
 
-    return for_each_batch(validate_requests(requests).select(*replay.COMMAND_COLUMNS, "valid"), out, apply, outcomes.read)
+    return for_each_batch(requests.select("seq", "op", "body"), out, apply, outcomes.read)
 
 
 def apply_on_arrival(commands: DataFrame, out: Folder, users: DataFrame) -> StreamJob:
@@ -60,7 +66,7 @@ def apply_on_arrival(commands: DataFrame, out: Folder, users: DataFrame) -> Stre
     def apply(batch: DataFrame, batch_no: int) -> None:
         timeline = replay.plan_emails(batch)
         stored = accounts.read(before=batch_no, matching=batch.select("email"))
-        fresh = outcomes.unseen(batch.distinct(), ["seq"], before=batch_no)
+        fresh = batch.distinct().join(outcomes.read_near(batch, "seq", before=batch_no), "seq", "anti")
         known = timeline.hot.join(fresh, stored.select("email", "last_seq"), spread_by=["seq"], how="left")
         overtaken = (F.col("seq") < F.col("last_seq")) | (F.col("next_arrival") < F.col("arrived_at"))
         judged = materialize(
@@ -72,9 +78,13 @@ def apply_on_arrival(commands: DataFrame, out: Folder, users: DataFrame) -> Stre
         on_time = judged.where(~F.col("is_late")).select(*replay.COMMAND_COLUMNS)
         existing = stored.dropna(subset=["password"])
         answered = materialize(replay.apply_in_order(existing, on_time, timeline))
-        accounts.upsert(_state_after(answered).dropna(subset=["last_seq"]), batch_no)
-        late_commands.append(late, batch_no)
-        outcomes.append(answered.dropna(subset=["seq"]).unionByName(late, allowMissingColumns=True), batch_no)
+        answers = answered.dropna(subset=["seq"]).unionByName(late, allowMissingColumns=True)
+        side_by_side(
+            out.spark,
+            lambda: accounts.upsert(_state_after(answered).dropna(subset=["last_seq"]), batch_no),
+            lambda: late_commands.append(late, batch_no),
+            lambda: outcomes.append(answers, batch_no),
+        )
 
     return for_each_batch(commands.where(is_complete()), out, apply, outcomes.read)
 
@@ -106,9 +116,13 @@ def _account_table(out: Folder, users: DataFrame) -> UpsertTable:
     return table
 
 
+def _changes_account() -> Column:
+    return replay.succeeded(REGISTER, UPDATE_PASSWORD, DELETE)
+
+
 def _state_after(answered: DataFrame) -> DataFrame:
     """Per email: its greatest `seq` as `last_seq`, and the account's fields, which are null without one."""
     left_behind = F.when(~is_op(DELETE), F.col("account")).alias("account")
-    change = F.when(replay.succeeded(REGISTER, UPDATE_PASSWORD, DELETE), F.struct("seq", left_behind))
+    change = F.when(_changes_account(), F.struct("seq", left_behind))
     states = answered.groupBy("email").agg(F.max(change).alias("change"), F.max("seq").alias("last_seq"))
     return states.select("email", "change.account.*", "last_seq")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from platewise.collection.collect import final_page_reviews, final_pages, first_sightings, page_rounds, up_to_end
 from platewise.collection.items import columns_of
-from platewise.collection.pages import parse_pages
+from platewise.collection.pages import parse_pages, spread_pages
 from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, KAKAOMAP, NAVERMAP, Site, stop_rules_of
 from platewise.collection.stop_rules import RUN_KEY, find_ends, logged_rounds, plan_runs, track_progress
+from platewise.operators.parallel import side_by_side
 from platewise.operators.timeline import Timeline
 from platewise.sources.folders import Folder
 from platewise.sources.versions import AppendTable, UpsertTable
@@ -79,12 +80,13 @@ def collect_while_loading(snapshots: DataFrame, out: Folder, site: Site = KAKAOM
     runs, reviews = RunStates(out, [site]), _review_table(out, [site])
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        parsed = materialize(parse_pages(batch, [site], keep=["place_id"]))
+        parsed = materialize(parse_pages(spread_pages(batch), [site], keep=["place_id"]))
         timeline = plan_runs(parsed)
         pages = runs.admit(parsed, timeline, batch_no)
         sightings = first_sightings(pages, [site])
         if site.dedup_keys:
-            sightings = reviews.unseen(sightings, [*RUN_KEY, *site.dedup_keys], before=batch_no)
+            seen = reviews.read_near(parsed, "run_id", before=batch_no)
+            sightings = sightings.join(seen, [*RUN_KEY, *site.dedup_keys], "anti")
         sightings = materialize(sightings)
         ends = runs.advance(page_rounds(pages, sightings), timeline, batch_no)
         reviews.append(up_to_end(sightings, ends, timeline), batch_no)
@@ -98,12 +100,15 @@ def collect_when_stopped(snapshots: DataFrame, out: Folder, sites: Sequence[Site
     lost_runs = AppendTable(out / "lost_runs", "site string, run_id bigint, snapshot_seq int, error string")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        pages = materialize(parse_pages(batch, sites, keep=["place_id"]))
+        pages = materialize(parse_pages(spread_pages(batch), sites, keep=["place_id"]))
         timeline = plan_runs(pages)
         ends = runs.advance(runs.admit(page_rounds(pages), timeline, batch_no), timeline, batch_no)
         last_pages = materialize(final_pages(pages, _stopped(ends), sites))
-        reviews.append(final_page_reviews(last_pages, sites), batch_no)
-        lost_runs.append(last_pages.where(F.col("error").isNotNull()), batch_no)
+        side_by_side(
+            out.spark,
+            lambda: reviews.append(final_page_reviews(last_pages, sites), batch_no),
+            lambda: lost_runs.append(last_pages.where(F.col("error").isNotNull()), batch_no),
+        )
 
     return for_each_batch(snapshots, out, apply, reviews.read)
 

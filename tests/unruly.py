@@ -30,7 +30,8 @@ RATINGS = [
 SCORES = ["5점", "4.5 점", " ３점\n", "-nan", "inf점", "2e23", "1.25e-7", "0.1234567890123456", "12345678", "1_0"]
 DATES = [
     *("2024.09.05.", "2024. 9. 5.", "2024년 10월 5일 토요일", "2024.11.30.", "2024.12.31.", "2025.01.01.", "2025.03.02."),
-    *("2024.02.29.", "2023.02.29.", "2024.1.123", "0000.01.01.", " 2024.09.05.", "3일  전", "", None),
+    *("2024.02.29.", "2023.02.29.", "2024.1.123", "0000.01.01.", "어제", "3월 12일", "2월29일"),
+    *(" 2024.09.05.", "3일  전", "", None),
 ]
 TAGS = [
     *(("점심에 방문", "점심에 방문"), ("예약 후 방문", " 예약 후 방문 "), ("예약 없이 이용", "예약 없이 이용")),
