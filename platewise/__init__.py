@@ -1,3 +1 @@
 """Spark jobs for restaurant reviews captured from web sites, and for the accounts of a login service."""
-
-__version__ = "0.1.0"

@@ -37,27 +37,29 @@ def weekly_retention(users: DataFrame, commands: DataFrame) -> DataFrame:
     """Per week of first registration: how many of its new users log in that week and in each later one."""
     replayed, _ = replay(users, commands, "issued_at")
     week = week_start("issued_at")
-    # An email keeps at most one entry per calendar week, and a cohort one per week since.
+    # The collections below hold at most one entry per calendar week.
     new_users = (
         replayed.groupBy("email")
         .agg(
-            F.min(F.when(succeeded(REGISTER), F.struct("seq", week.alias("week")))).alias("joined"),
+            F.min(F.when(succeeded(REGISTER), F.struct("seq", week.alias("cohort_week")))).alias("joined"),
             F.collect_set(F.when(succeeded(LOGIN), week)).alias("login_weeks"),
         )
         .where(F.col("joined.seq").isNotNull())
+        .select("joined.cohort_week", "login_weeks")
     )
+    # Every user is listed under the cohort's own week, so that week's count is the cohort's size.
     cohorts = (
-        new_users.select(F.col("joined.week").alias("cohort_week"), F.posexplode_outer("login_weeks").alias("index", "week"))
+        new_users.withColumn("week", F.explode(F.array_union(F.array("cohort_week"), "login_weeks")))
         .groupBy("cohort_week", "week")
-        .agg(F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("n_users"), F.count("week").alias("n_active"))
+        .agg(F.count("*").alias("n_listed"), F.count_if(F.array_contains("login_weeks", F.col("week"))).alias("n"))
         .groupBy("cohort_week")
         .agg(
-            F.sum("n_users").alias("n_users"),
-            F.map_from_entries(F.collect_list(F.when(F.col("week").isNotNull(), F.struct("week", "n_active")))).alias("active"),
+            F.max("n_listed").alias("n_users"),
+            F.map_from_entries(F.collect_list(F.struct("week", "n"))).alias("active"),
         )
     )
     last_week = commands.where(is_complete()).agg(F.max(week)).scalar()
-    n_active = F.coalesce(F.col("active")[F.col("week")], F.lit(0))
+    n_active = F.zeroifnull(F.col("active")[F.col("week")])
     return (
         cohorts.withColumn("weeks", F.sequence("cohort_week", last_week, F.expr("INTERVAL 7 DAYS")))
         .select("*", F.posexplode("weeks").alias("weeks_since", "week"))

@@ -42,7 +42,9 @@ def password_guessing(users: DataFrame, commands: DataFrame, min_failures: int =
     )
 
 
-def unauthenticated_changes(users: DataFrame, commands: DataFrame, grace: timedelta = timedelta(minutes=30)) -> DataFrame:
+def unauthenticated_changes(
+    users: DataFrame, commands: DataFrame, grace: timedelta = timedelta(minutes=30)
+) -> DataFrame:
     """The successful password changes and deletions with no successful login within `grace` before."""
     replayed, timeline = replay(users, commands, "issued_at")
     last_login = highest(F.when(succeeded(LOGIN), F.struct("seq", "issued_at")))

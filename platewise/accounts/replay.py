@@ -110,9 +110,10 @@ def mark_decisive(changes: DataFrame, timeline: Timeline) -> DataFrame:
 
 def settle_accounts(decisive: DataFrame) -> DataFrame:
     """Per email, from its decisive commands: whether the account `exists`, its fields and `last_seq`."""
+    update = F.struct("seq", F.col("new_password").alias("password"))
     ends = decisive.groupBy("email").agg(
         F.min(F.when(is_op(REGISTER), F.struct("seq", "password", "username"))).alias("created"),
-        F.max(F.when(is_op(UPDATE_PASSWORD), F.struct("seq", F.col("new_password").alias("password")))).alias("updated"),
+        F.max(F.when(is_op(UPDATE_PASSWORD), update)).alias("updated"),
     )
     last_change = F.greatest(F.struct("created.seq", "created.password"), "updated")
     return ends.select(

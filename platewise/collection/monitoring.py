@@ -89,11 +89,12 @@ def field_drift(
     with_baseline = daily.withColumns(
         {"past_items": F.sum("n_items").over(earlier), "past_missing": F.sum("n_missing").over(earlier)}
     )
-    # Cross-multiplied, because doubles would misjudge a rise of exactly `min_rise`.
+    # Cross-multiplied, because doubles would get a rise of exactly `min_rise` wrong.
     items, missing, past_items, past_missing = (
         F.col(name).cast("decimal(16, 0)") for name in ("n_items", "n_missing", "past_items", "past_missing")
     )
-    rose = (missing * past_items - past_missing * items) * min_rise.denominator > items * past_items * min_rise.numerator
+    rise = missing * past_items - past_missing * items
+    rose = rise * min_rise.denominator > items * past_items * min_rise.numerator
     return with_baseline.select(
         "site",
         "capture_day",

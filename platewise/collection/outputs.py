@@ -36,7 +36,8 @@ def collect_reviews(
         # All partitions of the table get the same columns, whichever sites are collected together.
         reviews = reviews.withColumns({name: F.lit("") for name in ALL_COLUMNS if name not in reviews.columns})
         saved = side_by_side(spark, *[partial(_save_site, collection, reviews, site, out) for site in sites])
-    return union_reviews(saved or [reviews.limit(0)]).select("site", "run_id", *ITEM_ORDER, "place_id", *columns_of(sites))
+    columns = ["site", "run_id", *ITEM_ORDER, "place_id", *columns_of(sites)]
+    return union_reviews(saved or [reviews.limit(0)]).select(*columns)
 
 
 def _save_site(collection: Collection, reviews: DataFrame, site: Site, out: Folder) -> DataFrame:

@@ -100,8 +100,8 @@ def track_progress(rounds: DataFrame, rules: Mapping[str, StopRule], timeline: T
 
 def find_ends(progress: DataFrame, rules: Mapping[str, StopRule], **aggregates: Column) -> DataFrame:
     """Per run: `stop_seq`, `reason`, the counts at that round, and `aggregates` over all its rounds."""
-    judged = progress.withColumn("reason", switch(F.col("site"), rules, lambda rule: rule.reason()))
-    return first_by(judged, RUN_KEY, [_end_rank(F.col("reason"))], **aggregates).select(
+    decided = progress.withColumn("reason", switch(F.col("site"), rules, lambda rule: rule.reason()))
+    return first_by(decided, RUN_KEY, [_end_rank(F.col("reason"))], **aggregates).select(
         *RUN_KEY,
         F.col("snapshot_seq").alias("stop_seq"),
         F.coalesce("reason", F.lit("open")).alias("reason"),

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 _WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 _KEYS_PER_BLOCK = 16
 
-FILTER_SCHEMA = ", ".join(f"{name} bigint" for name in ("n_blocks", "block", *_WORDS))
-
 
 def build_filter(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The blocks that summarise the 64-bit `key_hash` of all rows, sized to their distinct keys."""
@@ -31,7 +29,8 @@ def probe_filter(rows: DataFrame, key_hash: Column, blocks: DataFrame, result: s
     """Add the column `result`, which is true for every key in the filter and for very few others."""
     n_blocks = max((block.n_blocks for block in blocks.take(1)), default=1)
     hashed = rows.withColumn("key_hash", key_hash).withColumn("block", F.pmod("key_hash", n_blocks))
-    all_set = reduce(operator.and_, (F.col(word).bitwiseAND(mask) == mask for word, mask in _masks(F.col("key_hash")).items()))
+    masks = _masks(F.col("key_hash"))
+    all_set = reduce(operator.and_, (F.col(word).bitwiseAND(mask) == mask for word, mask in masks.items()))
     return hashed.join(blocks, "block", "left").select(*rows.columns, all_set.eqNullSafe(True).alias(result))
 
 

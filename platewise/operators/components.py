@@ -2,7 +2,7 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 The number of edges never grows, and the number of steps grows with the logarithm of a chain's
-length. Between steps each task also contracts the edges it happens to hold, which saves most of them.
+length. Between steps each task also collapses the edges it happens to hold, which saves most of them.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
 
     `edges` has two bigint columns. A task holds about `chunk_edges` of them in memory at a time.
     """
-    edges = _contract(_downward(edges), chunk_edges)
+    edges = _collapse(_downward(edges), chunk_edges)
     while not _is_star_forest(edges):
-        edges = _contract(_small_star(materialize(_large_star(edges))), chunk_edges)
+        edges = _collapse(_small_star(materialize(_large_star(edges))), chunk_edges)
     return edges.toDF("node", "root")
 
 
@@ -64,7 +64,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return around.where((F.col("least") < F.col("node")) & (F.col("least") != F.col("most"))).isEmpty()
 
 
-def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
+def _collapse(edges: DataFrame, chunk_edges: int) -> DataFrame:
     """Replace each chunk of edges by stars around the least nodes of the components within it."""
 
     def stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -80,7 +80,7 @@ def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
         is_leaf = nodes != nodes[parent]
         return pa.record_batch({"node": nodes[is_leaf], "neighbour": nodes[parent[is_leaf]]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk: list[pa.RecordBatch] = []
         for batch in batches:
             chunk.append(batch)
@@ -90,4 +90,4 @@ def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
         if chunk:
             yield stars(chunk)
 
-    return materialize(edges.mapInArrow(contract, "node bigint, neighbour bigint").distinct())
+    return materialize(edges.mapInArrow(collapse, "node bigint, neighbour bigint").distinct())

@@ -42,7 +42,8 @@ FROM user_commands LEFT JOIN user_accounts a USING (email) WHERE email IS NOT NU
 CHECK_LOGINS = f"""
 WITH {COMPLETE_COMMANDS}
 SELECT seq, email,
-       CASE WHEN a.email IS NULL THEN 'not_found' WHEN a.password = c.password THEN 'ok' ELSE 'bad_password' END AS outcome,
+       CASE WHEN a.email IS NULL THEN 'not_found' WHEN a.password = c.password THEN 'ok'
+            ELSE 'bad_password' END AS outcome,
        if(outcome = 'ok', a.username, NULL) AS username
 FROM complete c LEFT JOIN user_accounts a USING (email) WHERE op = 'login'"""
 
@@ -73,13 +74,15 @@ WITH {COMPLETE_COMMANDS}, records AS (
     SELECT * FROM complete WHERE op = 'register' QUALIFY seq = max(seq) OVER (PARTITION BY email)
 )
 SELECT email, coalesce(r.password, a.password) AS password, coalesce(r.username, a.username) AS username,
-       seq AS last_seq, CASE WHEN seq IS NULL THEN 'kept' WHEN a.email IS NULL THEN 'inserted' ELSE 'replaced' END AS change
+       seq AS last_seq,
+       CASE WHEN seq IS NULL THEN 'kept' WHEN a.email IS NULL THEN 'inserted' ELSE 'replaced' END AS change
 FROM records r FULL JOIN user_accounts a USING (email)"""
 
 REPLAY_USER_COMMANDS = f"""
 WITH {REPLAYED_LOG}
 SELECT DISTINCT seq, c.op, c.email, coalesce(r.outcome, 'invalid') AS outcome,
-       if(r.outcome = 'ok', account_password, NULL) AS password, if(r.outcome = 'ok', account_username, NULL) AS username
+       if(r.outcome = 'ok', account_password, NULL) AS password,
+       if(r.outcome = 'ok', account_username, NULL) AS username
 FROM user_commands c LEFT JOIN replayed r USING (seq)"""
 
 USERS_AFTER_COMMANDS = f"""

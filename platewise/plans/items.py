@@ -37,7 +37,7 @@ def clean_diningcode_items(spark: SparkSession, data_dir: str, out_dir: str | No
     malformed = checked.where(F.col("error").isNotNull()).select(*_POSITION, "error", "item.*")
     (output_folder(spark, out_dir) / "malformed_items").write(malformed.distinct())
     reviews = items.clean_items(checked.where(F.col("error").isNull()), [DININGCODE])
-    return reviews.select(*_POSITION, *DININGCODE.columns).distinct().withColumn("rating", F.col("rating").cast("double"))
+    return reviews.select(*_POSITION, F.col("rating").cast("double"), "date", "content").distinct()
 
 
 def reject_malformed_runs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

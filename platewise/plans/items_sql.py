@@ -31,7 +31,8 @@ items AS (
 KAKAOMAP_ITEMS = f"""{_ITEMS},
 kakaomap_items AS (
     SELECT run_id, snapshot_seq, item_pos, place_id, captured_at,
-           coalesce([{_strip("t")} FOR t IN rating_texts IF regexp_full_match({_strip("t")}, '{_FLOAT}')][1], '') AS rating,
+           coalesce([{_strip("t")} FOR t IN rating_texts
+                     IF regexp_full_match({_strip("t")}, '{_FLOAT}')][1], '') AS rating,
            coalesce({_strip("date_texts[1]")}, '') AS date,
            coalesce(list_aggr(
                [{_strip("n.node_text")} FOR n, i IN content_nodes IF i IS DISTINCT FROM button], 'string_agg', ''

@@ -40,7 +40,9 @@ def latest_reviews_per_place(spark: SparkSession, data_dir: str, per_place: int
     return ratings.latest_reviews(_reviews(spark, data_dir), per_place)
 
 
-def site_adjusted_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, penalty: float = 5.0) -> DataFrame:
+def site_adjusted_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, penalty: float = 5.0
+) -> DataFrame:
     """Rate restaurants net of each site's leniency, which is written to `site_effects`."""
     effects = fit_effects(_reviews(spark, data_dir), penalty)
     (output_folder(spark, out_dir) / "site_effects").write(effects.sites)

@@ -49,7 +49,8 @@ FROM reviews r WHERE site = 'navermap' GROUP BY CUBE (r.visit_time, r.reservatio
 LATEST_REVIEWS_PER_PLACE = f"""
 WITH {SAVED_ROWS}
 SELECT place_id,
-       (row_number() OVER (PARTITION BY place_id ORDER BY review_day DESC, site, content, date_text))::INT AS review_rank,
+       (row_number() OVER (PARTITION BY place_id ORDER BY review_day DESC, site, content, date_text))::INT
+           AS review_rank,
        site, review_day, stars, content
 FROM reviews WHERE content <> '' AND review_day IS NOT NULL QUALIFY review_rank <= 10"""
 

@@ -29,7 +29,9 @@ def approx_seen_reviews(spark: SparkSession, data_dir: str, out_dir: str | None
     return recrawls.screen_reviews(collected, summary)
 
 
-def merge_recrawled_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_loads: int = 3) -> DataFrame:
+def merge_recrawled_reviews(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_loads: int = 3
+) -> DataFrame:
     """Merge the saved rows, load by load, into `master_reviews`, which holds each review once."""
     master = recrawls.MasterTable(output_folder(spark, out_dir) / "master_reviews")
     saved = read_table(spark, data_dir, "saved_reviews")

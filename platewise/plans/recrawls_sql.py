@@ -9,7 +9,8 @@ SELECT place_id, date, content, rating, run_id, captured_at FROM kakaomap_items
 WHERE NOT EXISTS (
     SELECT 1 FROM saved_reviews s WHERE s.site = 'kakaomap' AND s.place_id = i.place_id
     AND coalesce(s.date_text, '') = i.date AND s.content = i.content)
-QUALIFY row_number() OVER (PARTITION BY place_id, date, content ORDER BY captured_at, run_id, snapshot_seq, item_pos) = 1"""
+QUALIFY row_number() OVER (PARTITION BY place_id, date, content
+                           ORDER BY captured_at, run_id, snapshot_seq, item_pos) = 1"""
 
 MERGE_RECRAWLED_REVIEWS = f"""
 WITH {SAVED_ROWS}

@@ -10,7 +10,7 @@ rounds AS (
            count(*) FILTER (n_new = 0) OVER (run ROWS 7 PRECEDING) = 8 AS no_growth,
            count(*) FILTER (more_visible IS NOT TRUE) OVER (run ROWS 2 PRECEDING) = 3 AS no_link
     FROM rounds WINDOW run AS (PARTITION BY site, run_id ORDER BY snapshot_seq)
-), judged AS (
+), decided AS (
     SELECT *, CASE site
         WHEN 'kakaomap' THEN CASE WHEN n_collected >= 500 THEN 'target' WHEN no_growth THEN 'stalled' END
         WHEN 'navermap' THEN CASE WHEN n_items >= 570 THEN 'target' WHEN no_link THEN 'stalled' END
@@ -20,7 +20,7 @@ rounds AS (
     FROM counted
 ), run_ends AS (
     SELECT site, run_id, snapshot_seq AS stop_seq, coalesce(stop, 'open') AS reason, n_items, n_collected, n_rounds
-    FROM judged WINDOW run AS (PARTITION BY site, run_id)
+    FROM decided WINDOW run AS (PARTITION BY site, run_id)
     QUALIFY snapshot_seq = coalesce(min(snapshot_seq) FILTER (stop IS NOT NULL) OVER run, max(snapshot_seq) OVER run)
 )"""
 

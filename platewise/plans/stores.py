@@ -41,7 +41,9 @@ def write_user_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return user_store.read_store(store)
 
 
-def account_store_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3) -> DataFrame:
+def account_store_restart(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
+) -> DataFrame:
     """Restore `working_store` from the saved stores, unless it exists, and work off the request log in batches.
 
     Unreadable files and bad entries go to `store_defects`. The job can be stopped at any moment and
@@ -57,7 +59,9 @@ def account_store_restart(spark: SparkSession, data_dir: str, out_dir: str | Non
     return resume_account_store(spark, data_dir, out.path, n_batches)
 
 
-def resume_account_store(spark: SparkSession, data_dir: str, out_dir: str, n_batches: int = 3, stop_after: int = 0) -> DataFrame:
+def resume_account_store(
+    spark: SparkSession, data_dir: str, out_dir: str, n_batches: int = 3, stop_after: int = 0
+) -> DataFrame:
     """Apply to an existing `working_store` the requests that it doesn't reflect yet, and return its accounts.
 
     A positive `stop_after` ends the job after that many batches, leaving the rest for the next start.

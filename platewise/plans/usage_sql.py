@@ -25,7 +25,8 @@ WITH {REPLAYED_LOG}, weekly AS (
     SELECT email, arg_min(monday, seq) AS cohort_week FROM weekly ANTI JOIN user_accounts USING (email)
     WHERE op = 'register' AND outcome = 'ok' GROUP BY email
 ), user_weeks AS (
-    SELECT *, unnest(range(((SELECT max(monday) FROM weekly) - cohort_week) // 7 + 1))::INT AS weeks_since FROM new_users
+    SELECT *, unnest(range(((SELECT max(monday) FROM weekly) - cohort_week) // 7 + 1))::INT AS weeks_since
+    FROM new_users
 ), logins AS (
     SELECT DISTINCT email, monday FROM weekly WHERE op = 'login' AND outcome = 'ok'
 )

@@ -95,7 +95,8 @@ def changes_between_crawls(saved_reviews: DataFrame) -> DataFrame:
     placed = HotKeys.find(rows, crawl).join(reviews, _adjacent_runs(saved_reviews), spread_by=["row_no"])
 
     def side(run: str, previous_run: str, is_new: bool) -> Column:
-        return F.struct(F.col(run).alias("run_id"), F.col(previous_run).alias("prev_run_id"), F.lit(is_new).alias("is_new"))
+        runs = F.col(run).alias("run_id"), F.col(previous_run).alias("prev_run_id")
+        return F.struct(*runs, F.lit(is_new).alias("is_new"))
 
     sides = F.array(side("run_id", "prev_run_id", True), side("next_run_id", "run_id", False))
     old, new = F.col("old_rating"), F.col("new_rating")
@@ -124,7 +125,10 @@ def estimate_review_counts(saved_reviews: DataFrame) -> DataFrame:
     return (
         listings.withColumn("site", F.explode(F.array("site", F.lit("all"))))
         .groupBy(*LISTING_KEY)
-        .agg(distinct_estimate(F.hll_union_agg("sketch")).alias("approx_reviews"), F.max("saved_at").alias("last_saved_at"))
+        .agg(
+            distinct_estimate(F.hll_union_agg("sketch")).alias("approx_reviews"),
+            F.max("saved_at").alias("last_saved_at"),
+        )
     )
 
 

@@ -17,7 +17,9 @@ def unreadable_formats(saved_reviews: DataFrame) -> DataFrame:
         text = F.col(field)
         return F.when(value.isNull() & (text != ""), F.struct(F.lit(field).alias("field"), text.alias("text")))
 
-    found = F.array(if_unreadable("rating", stars(F.col("rating"))), if_unreadable("date_text", review_day("date_text")))
+    found = F.array(
+        if_unreadable("rating", stars(F.col("rating"))), if_unreadable("date_text", review_day("date_text"))
+    )
     return (
         saved_reviews.select("run_id", "row_no", "site", "saved_at", F.inline_outer(found))
         .dropna(subset=["field"])

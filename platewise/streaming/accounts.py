@@ -69,13 +69,13 @@ def apply_on_arrival(commands: DataFrame, out: Folder, users: DataFrame) -> Stre
         fresh = batch.distinct().join(outcomes.read_near(batch, "seq", before=batch_no), "seq", "anti")
         known = timeline.hot.join(fresh, stored.select("email", "last_seq"), spread_by=["seq"], how="left")
         overtaken = (F.col("seq") < F.col("last_seq")) | (F.col("next_arrival") < F.col("arrived_at"))
-        judged = materialize(
+        decided = materialize(
             timeline.after(known, next_arrival=lowest(F.col("arrived_at"))).select(
                 *batch.columns, overtaken.eqNullSafe(True).alias("is_late")
             )
         )
-        late = judged.where("is_late").withColumn("outcome", F.lit("late"))
-        on_time = judged.where(~F.col("is_late")).select(*replay.COMMAND_COLUMNS)
+        late = decided.where("is_late").withColumn("outcome", F.lit("late"))
+        on_time = decided.where(~F.col("is_late")).select(*replay.COMMAND_COLUMNS)
         existing = stored.dropna(subset=["password"])
         answered = materialize(replay.apply_in_order(existing, on_time, timeline))
         answers = answered.dropna(subset=["seq"]).unionByName(late, allowMissingColumns=True)

@@ -68,4 +68,5 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], time_column: str, rem
     if remember_for is None:
         return stream.dropDuplicates(list(keys))
     timed = stream.withColumn("_event_time", F.col(time_column).cast("timestamp"))
-    return timed.withWatermark("_event_time", remember_for).dropDuplicatesWithinWatermark(list(keys)).drop("_event_time")
+    recent = timed.withWatermark("_event_time", remember_for)
+    return recent.dropDuplicatesWithinWatermark(list(keys)).drop("_event_time")

@@ -94,7 +94,9 @@ def collect_while_loading(snapshots: DataFrame, out: Folder, site: Site = KAKAOM
     return for_each_batch(snapshots, out, apply, reviews.read)
 
 
-def collect_when_stopped(snapshots: DataFrame, out: Folder, sites: Sequence[Site] = (NAVERMAP, DININGCODE)) -> StreamJob:
+def collect_when_stopped(
+    snapshots: DataFrame, out: Folder, sites: Sequence[Site] = (NAVERMAP, DININGCODE)
+) -> StreamJob:
     """Append the reviews of a run's final page to `reviews` when it stops, or the run to `lost_runs`."""
     runs, reviews = RunStates(out, sites), _review_table(out, sites)
     lost_runs = AppendTable(out / "lost_runs", "site string, run_id bigint, snapshot_seq int, error string")

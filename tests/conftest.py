@@ -85,7 +85,8 @@ def job_runs(request, spark, splitting_spark, table_sets):
     chosen = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
     ensure_callback_server_started(spark.sparkContext._gateway)
     pool = ThreadPoolExecutor(4)
-    yield {key: pool.submit(run, *key) for key in dict.fromkeys((params["job"], params["table_set"]) for params in chosen)}
+    runs = dict.fromkeys((params["job"], params["table_set"]) for params in chosen)
+    yield {key: pool.submit(run, *key) for key in runs}
     pool.shutdown(cancel_futures=True)
 
 

@@ -14,7 +14,9 @@ TAKES = {
     "update_password": ["email", "new_password"],
     "delete": ["email"],
 }
-ROLES = "abuse ftp hostmaster info marketing news noc postmaster sales security support usenet uucp webmaster www".split()
+ROLES = (
+    "abuse ftp hostmaster info marketing news noc postmaster sales security support usenet uucp webmaster www"
+).split()
 ACCOUNT = "email password username"
 NO_ACCOUNT = dict.fromkeys(ACCOUNT.split())
 
@@ -72,8 +74,10 @@ def examined_requests(tables):
 def serve(accounts, command):
     """Apply one command, and return its outcome and the account concerned."""
     op, email = command["op"], command["email"]
+    if op == "register" and email in accounts:
+        return "exists", NO_ACCOUNT
     if op == "register":
-        return ("exists", NO_ACCOUNT) if email in accounts else ("ok", accounts.setdefault(email, pick(command, ACCOUNT)))
+        accounts[email] = pick(command, ACCOUNT)
     if email not in accounts:
         return "not_found", NO_ACCOUNT
     if op == "login" and command["password"] != accounts[email]["password"]:
@@ -88,10 +92,11 @@ def by_email(rows):
 
 
 def served_requests(tables, accounts):
-    return [
-        (request, *(serve(accounts, {**request, "email": request["key"]}) if request["valid"] else ("invalid", NO_ACCOUNT)))
-        for request in examined_requests(tables)
-    ]
+    served = []
+    for request in examined_requests(tables):
+        answer = serve(accounts, {**request, "email": request["key"]}) if request["valid"] else ("invalid", NO_ACCOUNT)
+        served.append((request, *answer))
+    return served
 
 
 def parse_user_requests(tables):
@@ -125,7 +130,9 @@ def account_service(tables):
             "invalid": (422, None) if op in TAKES else (404, "Not Found"),
         }[outcome]
         status, message = ("success", greetings[op]) if outcome == "ok" else (None, None)
-        yield {**pick(request, "seq op"), "code": code, "status": status, "message": message, "detail": detail, **account}
+        yield {
+            **pick(request, "seq op"), "code": code, "status": status, "message": message, "detail": detail, **account
+        }
 
 
 def request_outcomes(tables):

@@ -49,11 +49,12 @@ def inspect(file):
 def audit_review_exports(tables):
     for file in tables["export_files"]:
         status, records = inspect(file)
+        n_bad_records = sum(len(record) != len(HEADERS[file["site"]]) for record in records or [])
         yield {
             **pick(file, "run_id site"),
             "status": status,
             "n_records": None if records is None else len(records),
-            "n_bad_records": None if records is None else sum(len(row) != len(HEADERS[file["site"]]) for row in records),
+            "n_bad_records": None if records is None else n_bad_records,
             "has_bom": (file["body"] or "").startswith(BOM),
         }
 

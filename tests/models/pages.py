@@ -23,7 +23,9 @@ REVIEW = "run_id snapshot_seq item_pos place_id rating date content"
 class Element:
     def __init__(self, tag, attributes, parent):
         self.tag, self.parent, self.children = tag, parent, []
-        self.names = {tag, f"#{attributes.get('id')}", *(f".{name}" for name in (attributes.get("class") or "").split())}
+        self.names = {
+            tag, f"#{attributes.get('id')}", *(f".{name}" for name in (attributes.get("class") or "").split())
+        }
         style = "".join((attributes.get("style") or "").lower().split()).split(";")
         self.hidden = bool(parent and parent.hidden) or "hidden" in attributes
         self.hidden |= "display:none" in style or "visibility:hidden" in style
@@ -150,7 +152,9 @@ def fields_of(site, item):
         }
     if site == "diningcode":
         score = as_float(ratings[0].rendered().removesuffix("점")) if ratings and dates else None
-        return score is not None and {"rating": as_text(score), "date": dates[0].rendered(), "content": content.rendered()}
+        if score is None:
+            return None
+        return {"rating": as_text(score), "date": dates[0].rendered(), "content": content.rendered()}
     fields = {
         "rating": re.search(r"\d+(\.\d+)?|$", ratings[0].raw())[0] if ratings else "",
         "date": next((date.raw().strip() for date in dates if {"년", "월"} <= set(date.raw())), ""),
@@ -236,7 +240,9 @@ def diningcode_reviews(tables):
 
 
 def stopped_final_page_reviews(tables):
-    stopped = [reviews for reviews, run in followed_runs(tables) if run["site"] != "kakaomap" and run["reason"] != "open"]
+    stopped = [
+        reviews for reviews, run in followed_runs(tables) if run["site"] != "kakaomap" and run["reason"] != "open"
+    ]
     return [review for reviews in stopped for review in reviews]
 
 
@@ -314,7 +320,9 @@ def ingest_snapshots(tables):
     runs = grouped(tables["crawl_runs"], "site run_id")
     for page in once_each(tables["snapshots"], "run_id snapshot_seq"):
         site, html = page["site"], page["html"]
-        flaws = {"unknown_site": site not in sites, "unknown_run": (site, page["run_id"]) not in runs, "no_html": not html}
+        flaws = {
+            "unknown_site": site not in sites, "unknown_run": (site, page["run_id"]) not in runs, "no_html": not html
+        }
         yield {
             **pick(page, "run_id snapshot_seq site"),
             "status": next((name for name, applies in flaws.items() if applies), "ok"),

@@ -52,7 +52,9 @@ def json_lines(folder):
 
 
 def command_log(spark, *commands):
-    return frame(spark, [{"seq": seq, "op": op, **fields} for seq, (op, fields) in enumerate(commands)], "user_commands")
+    return frame(
+        spark, [{"seq": seq, "op": op, **fields} for seq, (op, fields) in enumerate(commands)], "user_commands"
+    )
 
 
 def test_the_service_answers_each_request_and_stores_what_is_left(spark, data_dir, out):
@@ -85,11 +87,20 @@ def test_valid_requests_become_commands_with_account_keys(spark, data_dir, out):
 
 def test_registering_after_a_delete_starts_afresh(spark):
     users = frame(spark, [], "user_accounts")
-    steps = "register:a register:b login:b update_password:c login:c delete: delete: update_password:e register:d".split()
-    fields = [dict.fromkeys(["password", "username", "new_password"], step.split(":")[1]) for step in steps]
-    log = command_log(spark, *[(step.split(":")[0], {"email": "e", **values}) for step, values in zip(steps, fields)])
-    outcomes = [outcome for _, outcome in tuples_of(command_outcomes(users, log), "seq", "outcome")]
-    assert outcomes == "ok exists bad_password ok ok ok not_found not_found ok".split()
+    steps = [
+        ("register", "a", "ok"),
+        ("register", "b", "exists"),
+        ("login", "b", "bad_password"),
+        ("update_password", "c", "ok"),
+        ("login", "c", "ok"),
+        ("delete", "", "ok"),
+        ("delete", "", "not_found"),
+        ("update_password", "e", "not_found"),
+        ("register", "d", "ok"),
+    ]
+    texts = ["password", "username", "new_password"]
+    log = command_log(spark, *[(op, {"email": "e", **dict.fromkeys(texts, text)}) for op, text, _ in steps])
+    assert tuples_of(command_outcomes(users, log), "seq", "outcome") == list(enumerate(step[2] for step in steps))
     assert tuples_of(final_accounts(users, log)) == [("e", "d", "d", 8)]
 
 
@@ -103,7 +114,9 @@ def test_registering_after_a_delete_starts_afresh(spark):
 )
 def test_the_accounts_after_a_batch(spark, op, apply, expected):
     users = frame(spark, [ANN, {**ANN, "email": "Ann@example.com"}], "user_accounts")
-    log = command_log(spark, *[(op, {**who, "password": text, "new_password": text}) for text in ("1", "") for who in (ANN, BOB)])
+    log = command_log(
+        spark, *[(op, {**who, "password": text, "new_password": text}) for text in ("1", "") for who in (ANN, BOB)]
+    )
     assert tuples_of(apply(users, commands_of(log, op)).users, "email", "password") == expected
 
 

@@ -23,7 +23,9 @@ VISIT_TAGS = ["<em>점심에 방문</em>", "<em>예약 없이 이용</em>", "대
 GOOD, BAD = samples.diningcode_item("warm <br> bread"), samples.diningcode_item("cold", rating="4점점")
 SNAPSHOTS = [
     *samples.run_snapshots("kakaomap", 1, [None, samples.kakaomap_page([samples.kakaomap_item("warm <br> bread")])]),
-    *samples.run_snapshots("navermap", 2, [samples.navermap_page([samples.navermap_item("warm 더보기", tags=VISIT_TAGS)])]),
+    *samples.run_snapshots(
+        "navermap", 2, [samples.navermap_page([samples.navermap_item("warm 더보기", tags=VISIT_TAGS)])]
+    ),
     *samples.run_snapshots("diningcode", 3, [samples.diningcode_page([GOOD])]),
     *samples.run_snapshots("diningcode", 4, [samples.diningcode_page([BAD, GOOD])]),
     *samples.run_snapshots("diningcode", 5, [samples.diningcode_page([GOOD], more=None)]),
@@ -40,7 +42,9 @@ def data_dir(spark, tmp_path_factory):
     review_items = [{**item, "item_pos": 0}, {**item, "item_pos": 1, "date_texts": [None]}]
     runs = [{"run_id": 1, "site": "kakaomap"}]
     folder = tmp_path_factory.mktemp("tables")
-    return str(Tables.create(folder, snapshots=SNAPSHOTS, site_specs=specs, review_items=review_items, crawl_runs=runs).path)
+    return str(
+        Tables.create(folder, snapshots=SNAPSHOTS, site_specs=specs, review_items=review_items, crawl_runs=runs).path
+    )
 
 
 def csv_text(out, site):
@@ -92,7 +96,9 @@ def test_each_site_gets_its_own_outputs_which_only_its_own_job_replaces(spark, d
     assert {site: csv_text(out, site) for site in expected} == expected
     assert sorted(Path(out.path, "reviews_navermap").iterdir()) == other_files
     assert tuples_of(spark.read.parquet((out / "reviews").path), "site") == [(site,) for site in sorted(expected)]
-    assert tuples_of(spark.read.parquet((out / "lost_runs").path), "run_id", "error") == [(4, "bad_score"), (5, "failed")]
+    assert tuples_of(spark.read.parquet((out / "lost_runs").path), "run_id", "error") == [
+        (4, "bad_score"), (5, "failed")
+    ]
 
 
 def test_dropping_only_the_malformed_item_keeps_positions(spark):
@@ -124,7 +130,9 @@ def test_a_site_defined_in_code_is_collected_beside_a_built_in_one(spark, out):
     def fields(item):
         return {**plain_fields(item), "shout": F.upper(item["content_text"])}
 
-    notes = Site("notes", Layout("li", "q"), columns=("content", "shout"), fields=fields, cumulative=True, drop_empty=True)
+    notes = Site(
+        "notes", Layout("li", "q"), columns=("content", "shout"), fields=fields, cumulative=True, drop_empty=True
+    )
     impatient = replace(KAKAOMAP, stop_rule=UntilGrown(patience=1))
     collect_reviews(frame(spark, SNAPSHOTS * 2, "snapshots"), [notes, impatient], out.path)
     assert csv_text(out, "notes") == f"{BOM}content,shout\na,A\nb,B\nb,B\n"

@@ -37,13 +37,17 @@ def test_distinct_reviews(tables, result):
 
 @for_job("approx_active_emails")
 def test_active_emails(tables, result):
-    active = tables.query(f"WITH {COMPLETE_COMMANDS} SELECT DISTINCT issued_at::DATE AS activity_day, email FROM complete")
+    active = tables.query(
+        f"WITH {COMPLETE_COMMANDS} SELECT DISTINCT issued_at::DATE AS activity_day, email FROM complete"
+    )
     assert_same_keys(result, once_each(active, "activity_day"), "activity_day")
 
     def true_count(last_day, n_days):
         return len({row["email"] for row in active if 0 <= (last_day - row["activity_day"]).days < n_days})
 
-    assert_close_counts([(row[f"approx_{n}d"], true_count(row["activity_day"], n)) for row in result for n in (1, 7, 30)])
+    assert_close_counts(
+        [(row[f"approx_{n}d"], true_count(row["activity_day"], n)) for row in result for n in (1, 7, 30)]
+    )
 
 
 @for_job("approx_busy_emails")
@@ -139,7 +143,9 @@ def test_topic_shares_cover_each_place(tables, result):
         WHERE regexp_matches(replace(content, '더보기', ''), '[\p{{L}}\p{{Nd}}]') GROUP BY ALL"""
     )
     mixes = grouped(result, "place_id")
-    assert_same_rows([{"place_id": key[0], "n": sum(row["n_reviews"] for row in mix)} for key, mix in mixes.items()], worded)
+    assert_same_rows(
+        [{"place_id": key[0], "n": sum(row["n_reviews"] for row in mix)} for key, mix in mixes.items()], worded
+    )
     for mix in mixes.values():
         assert sum(row["share"] for row in mix) == pytest.approx(1)
         assert all(row["top_words"] and -1e-9 <= (row["avg_stars"] or 0) <= 5 + 1e-9 for row in mix)
@@ -149,5 +155,7 @@ def test_topic_shares_cover_each_place(tables, result):
 def test_international_keys_agree_with_plain_ones_on_ascii(tables, result):
     plain = accounts.normalize_emails(tables)
     assert_same_keys(result, plain, "raw_email n_requests")
-    assert_same_keys(*([row for row in rows if row["raw_email"].isascii()] for rows in (result, plain)), "raw_email email")
+    assert_same_keys(
+        *([row for row in rows if row["raw_email"].isascii()] for rows in (result, plain)), "raw_email email"
+    )
     assert all((row["email"] is None) != (row["error"] is None) for row in result)

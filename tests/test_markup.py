@@ -73,7 +73,9 @@ def test_selector_steps(item, n_items):
     assert len(contents(html, item=item)) == n_items
 
 
-@pytest.mark.parametrize("text", ["", " ", "*", "a,b", "a + b", "a ~ b", "a[href]", "li:first-child", "> a", "a >", "a >> b", ".1"])
+@pytest.mark.parametrize(
+    "text", ["", " ", "*", "a,b", "a + b", "a ~ b", "a[href]", "li:first-child", "> a", "a >", "a >> b", ".1"]
+)
 def test_other_selector_forms_are_refused(text):
     assert not is_selector(text)
 
@@ -81,7 +83,9 @@ def test_other_selector_forms_are_refused(text):
 def test_only_the_first_button_is_left_out():
     buttons = '<span class="btn_more">더<b>보기</b></span><span class="btn_more">접기</span>'
     page = samples.kakaomap_page([samples.kakaomap_item(f"warm <br> bread{buttons}")])
-    assert PageReader(KAKAOMAP.layout).read(page) == (True, 1, None, [(["별점", "4.0"], ["2025.07.03."], "warmbread접기", [])])
+    assert PageReader(KAKAOMAP.layout).read(page) == (
+        True, 1, None, [(["별점", "4.0"], ["2025.07.03."], "warmbread접기", [])]
+    )
 
 
 @pytest.mark.parametrize("more", [True, False, None])
@@ -93,13 +97,15 @@ def test_the_more_control(more):
 PIECES = [
     *(samples.kakaomap_item("a"), samples.navermap_item("b"), samples.diningcode_item("c"), '<ul class="list_review">'),
     *("<li>", "</li>", "</ul>", "<div>", "</div>", "<div hidden>", '<div id="div_more_review">', "<a>", "</a>", "더보기"),
-    *('<li class="place_apply_pui EjjAW latter-graph">', '<p class="desc_review review_contents">', " x ", "<br>", "\r"),
-    *("<!--", "-->", "<script>", "</script>", '<i title="', '">', "<", "&amp"),
+    *('<li class="place_apply_pui EjjAW latter-graph">', '<p class="desc_review review_contents">'),
+    *(" x ", "<br>", "\r", "<!--", "-->", "<script>", "</script>", '<i title="', '">', "<", "&amp"),
 ]
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=4), st.sampled_from(BUILT_IN_SITES))
+@given(
+    st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=4), st.sampled_from(BUILT_IN_SITES)
+)
 def test_seams_and_earlier_pages_never_change_a_result(pages, site):
     reader = PageReader(site.layout)
     for page in pages:

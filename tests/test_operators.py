@@ -38,14 +38,20 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_slices(spark):
 
 @pytest.mark.parametrize(
     "direction, start, end",
-    [("through", Window.unboundedPreceding, 0), ("before", Window.unboundedPreceding, -1), ("after", 1, Window.unboundedFollowing)],
+    [
+        ("through", Window.unboundedPreceding, 0),
+        ("before", Window.unboundedPreceding, -1),
+        ("after", 1, Window.unboundedFollowing),
+    ],
 )
 def test_sliced_folds_equal_a_plain_window(splitting_spark, direction, start, end):
     rows = skewed(splitting_spark, 600)
     timeline = Timeline.plan(rows, ["key"], ["position"])
     rows = rows.union(frame(splitting_spark, [(0, None, 7), (1, None, 8)], "key bigint, position bigint, value int"))
     value, window = F.col("value"), Window.partitionBy("key").orderBy("position").rowsBetween(start, end)
-    expected = rows.select("*", *[aggregate(value).over(window).alias(aggregate.__name__) for aggregate in (F.sum, F.max, F.min)])
+    expected = rows.select(
+        "*", *[aggregate(value).over(window).alias(aggregate.__name__) for aggregate in (F.sum, F.max, F.min)]
+    )
     folded = getattr(timeline, direction)(rows, sum=total(value), max=highest(value), min=lowest(value))
     assert len(timeline.cuts) > 5
     assert tuples_of(folded, *expected.columns) == tuples_of(expected)

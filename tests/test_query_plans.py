@@ -62,7 +62,8 @@ def test_filters_and_columns_reach_the_scan_through_the_choice_of_current_rows(p
 
 
 def test_the_latest_reviews_are_limited_before_the_shuffle(plan_of):
-    assert re.search(r"Exchange hashpartitioning\(place_id#\w+, \d+\).*\n.*WindowGroupLimit.*Partial", plan_of("latest_reviews_per_place"))
+    plan = plan_of("latest_reviews_per_place")
+    assert re.search(r"Exchange hashpartitioning\(place_id#\w+, \d+\).*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_filters_do_not_repeat_the_parsing_of_json(plan_of):

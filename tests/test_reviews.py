@@ -27,7 +27,8 @@ def test_loads_merge_in_any_order_and_a_broken_one_leaves_the_table(spark, out):
         MasterTable(out).merge(load)
     with pytest.raises(PySparkException):
         MasterTable(out).merge(early.repartition(2).withColumn("rating", F.raise_error("content").cast("string")))
-    assert tuples_of(MasterTable(out).read(), "content", "rating", "last_run_id", F.day("first_seen"), F.day("last_seen")) == [
+    seen = F.day("first_seen"), F.day("last_seen")
+    assert tuples_of(MasterTable(out).read(), "content", "rating", "last_run_id", *seen) == [
         ("a", "", 2, 2, 3),
         ("gone", "4", 1, 2, 2),
     ]
@@ -35,7 +36,9 @@ def test_loads_merge_in_any_order_and_a_broken_one_leaves_the_table(spark, out):
 
 def test_new_reviews_are_appended_only_once(spark, tmp_path, out):
     item = {"run_id": 9, "snapshot_seq": 0, "site": "kakaomap", "place_id": 1, "rating_texts": ["1"]}
-    items = [{**item, "item_pos": n, "content_nodes": [(text, "text")]} for n, text in enumerate(["known", "new", "new"])]
+    items = [
+        {**item, "item_pos": n, "content_nodes": [(text, "text")]} for n, text in enumerate(["known", "new", "new"])
+    ]
     Tables.create(tmp_path, review_items=items, saved_reviews=[saved(1, "known")])
     for _ in range(2):
         assert tuples_of(append_new_reviews(spark, str(tmp_path), out.path), "content") == [("new",)]
@@ -52,11 +55,19 @@ def test_a_lenient_site_does_not_flatter_its_places(spark, tmp_path, out):
 
 
 def test_predictions_ignore_test_ratings_and_report_their_error(spark, tmp_path, out):
-    training = [saved(n, f"{word} dish{n}", stars, date_text="2024.1.1.") for n, (word, stars) in enumerate([("good", "5"), ("bad", "1")] * 50)]
+    training = [
+        saved(n, f"{word} dish{n}", stars, date_text="2024.1.1.")
+        for n, (word, stars) in enumerate([("good", "5"), ("bad", "1")] * 50)
+    ]
     predictions = []
     for late_rating in ("1", "5"):
-        Tables.create(tmp_path, saved_reviews=[*training, saved(200, "good", late_rating, date_text="2025.1.1."), saved(201, "bad", "")])
-        predictions.append(dict(tuples_of(predict_review_ratings(spark, str(tmp_path), out.path), "role", "predicted_stars")))
+        Tables.create(
+            tmp_path,
+            saved_reviews=[*training, saved(200, "good", late_rating, date_text="2025.1.1."), saved(201, "bad", "")],
+        )
+        predictions.append(
+            dict(tuples_of(predict_review_ratings(spark, str(tmp_path), out.path), "role", "predicted_stars"))
+        )
     assert predictions[0] == predictions[1]
     assert predictions[0]["test"] > 4 and predictions[0]["unrated"] < 2
     (errors,) = rows_of(spark.read.parquet((out / "rating_errors").path))
@@ -75,7 +86,9 @@ def test_planted_topics_are_found_among_everyday_words_and_label_unseen_reviews(
         everyday = random.choices([f"word{n}" for n in range(60)], [1 / (n + 1) for n in range(60)], k=8)
         return subject, list({*everyday, *(f"{subject}{random.randrange(10)}" for _ in range(3))})
 
-    seen, unseen = (frame(spark, [review(s) for s in subjects * n], "subject string, words array<string>") for n in (300, 50))
+    seen, unseen = (
+        frame(spark, [review(s) for s in subjects * n], "subject string, words array<string>") for n in (300, 50)
+    )
     model = TopicModel.fit(seen, n_topics=4)
     found = [{word[:-1] for word in words} for words in model.top_words()[1:]]
     assert sorted(map(sorted, found)) == [[subject] for subject in subjects]

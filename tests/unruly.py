@@ -24,8 +24,8 @@ TEXTS = [
     *("Tasty BREAD 🍞", f"{WIDE_SPACE}warm \t bread\x1f", "더더보기보기", "Éclair ＯＫ 4,500원", "~", "\U0010fffd", "＠"),
 ]
 RATINGS = [
-    *("1", "2", "2.0", "3.5", "4", "4.0", "4.5", "5", "5.0", "0", "05", "", None, "nan", "-NaN", "-Infinity", "45", "4."),
-    *(".5", "４", "٤.٥", "1_0", "1__0", "4d", "0x1p2", "2e23", "1E-7", "4.5\n", " 3 ", "-0", "5점 만점에 4"),
+    *("1", "2", "2.0", "3.5", "4", "4.0", "4.5", "5", "5.0", "0", "05", "", None, "nan", "-NaN", "-Infinity", "45"),
+    *("4.", ".5", "４", "٤.٥", "1_0", "1__0", "4d", "0x1p2", "2e23", "1E-7", "4.5\n", " 3 ", "-0", "5점 만점에 4"),
 ]
 SCORES = ["5점", "4.5 점", " ３점\n", "-nan", "inf점", "2e23", "1.25e-7", "0.1234567890123456", "12345678", "1_0"]
 DATES = [
@@ -39,7 +39,8 @@ TAGS = [
 ]
 EMAILS = [*(f"user{n}@example.com" for n in range(12)), "User1@example.com", "USER1@example.com", "누구@example.org"]
 EMAIL_SPELLINGS = [
-    *("user1@EXAMPLE.com", f"{WIDE_SPACE}user2@example.com\n", '"Doe, J" < user3@example.com > ', "<user4@example.com>"),
+    *("user1@EXAMPLE.com", f"{WIDE_SPACE}user2@example.com\n", '"Doe, J" < user3@example.com > '),
+    *("<user4@example.com>", "Name <>", "user5@example.com>"),
     *("PostMaster@Example.com", "a..b@example.com", "a@host", "a@shop.TEST", "a@test.testing", "a@-b.com", "a@b-.com"),
     *("a@b.c0", "a@b.0c", "a@@b.com", "", "a b@example.com", "o'x+{y}@a.b.example", "a@bücher.example", "a@b.com."),
     *(f"{'a' * n}@example.com" for n in (64, 65)),
@@ -49,8 +50,8 @@ EMAIL_SPELLINGS = [
 PASSWORDS = ["pw-a", "pw-a", "PW-A", "", " pw-a", '"\\\n🔑']
 OPS = ["login"] * 12 + ["register"] * 4 + ["update_password"] * 2 + ["delete", "LOGIN"]
 BROKEN_JSON = [
-    *(None, "", " ", "null", "[]", '"text"', "12", "{", "{} {}", "{}]", '{},"end":{}', "{'a':1}", '{"a":1,}', '{"a":NaN}'),
-    *('{"a":01}', '{"a":"\t"}', '{"a":{"b":"\\q"}}', BOM + "{}", '{}},"x":{"y":1', " {\n} "),
+    *(None, "", " ", "null", "[]", '"text"', "12", "{", "{} {}", "{}]", '{},"end":{}', "{'a':1}"),
+    *('{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":{"b":"\\q"}}', BOM + "{}", '{}},"x":{"y":1', " {\n} "),
 ]
 
 
@@ -85,7 +86,9 @@ def _moment(random, days=12, step_minutes=30):
 def _marked_up(random):
     extras = ["<br>", " <br/> ", "<!-- <li> -->", "<b>bold </b>", "<span hidden>unseen<br></span>", "&nbsp;&amp;amp;"]
     extras += ['<span class="btn_more"> 더<i>보기</i></span>', "<script>'</p>'</script>", "<style>p>b{}</style>"]
-    return "".join(random.choice([escape(random.choice(TEXTS)), random.choice(extras)]) for _ in range(random.randrange(5)))
+    return "".join(
+        random.choice([escape(random.choice(TEXTS)), random.choice(extras)]) for _ in range(random.randrange(5))
+    )
 
 
 def _page(random, site, loaded):
@@ -101,7 +104,8 @@ def _page(random, site, loaded):
         score = random.choice(SCORES * 3 + [None, "4점점", ""])
         loaded.append(samples.diningcode_item(_marked_up(random) or None, random.choice([date] * 20 + [None]), score))
         return samples.diningcode_page(loaded, random.choice([True] * 6 + [False, False, None]))
-    loaded.append(f"<article><small>{date}</small><div><q>{_marked_up(random)}</q><article><q>x</q></article></div></article>")
+    body = f"<div><q>{_marked_up(random)}</q><article><q>x</q></article></div>"
+    loaded.append(f"<article><small>{date}</small>{body}</article>")
     return f'<main id="posts">{"".join(loaded)}</main>'
 
 
@@ -185,10 +189,14 @@ def _load_rounds(random):
 
 
 def _saved_reviews(random):
-    pasted = [f"a long text that is pasted {n}" for n in range(5)] + ["nineteen letters here!", "twenty letters are here"]
+    pasted = [f"a long text that is pasted {n}" for n in range(5)] + [
+        "nineteen letters here!", "twenty letters are here"
+    ]
     rows = []
     for run_id in range(90):
-        listing = {"site": random.choice(SITES * 5 + ["other"]), "place_id": random.choice([0, 0, 1, random.randrange(9)])}
+        listing = {
+            "site": random.choice(SITES * 5 + ["other"]), "place_id": random.choice([0, 0, 1, random.randrange(9)])
+        }
         saved_at = _moment(random, 12, 1440)
         for row_no in range(80 if run_id == 0 else random.randint(1, 12)):
             spaced = random.choice(pasted).replace(" ", random.choice(["", " ", "\n"]))
@@ -225,7 +233,8 @@ def _export_files(random):
 
     sites = random.choices(SITES * 5 + ["other"], k=120)
     files = [{"site": site, "body": body(site)} for site in sites]
-    files.append({"site": "kakaomap", "body": "rating,date,content\n" + f'5,,"{'a""\n' * 30_000}"\n' + "4,,b\n" * 5_000})
+    long_field = 'a""\n' * 30_000
+    files.append({"site": "kakaomap", "body": f'rating,date,content\n5,,"{long_field}"\n' + "4,,b\n" * 5_000})
     return [
         {**file, "run_id": n, "place_id": n % 4, "file_name": "f.csv", "written_at": _moment(random)}
         for n, file in enumerate(files)
@@ -259,7 +268,10 @@ def _user_store_files(random):
 
 
 def _fields(random, emails):
-    return {**_account(random, random.choice(emails + EMAILS[:1] * (len(emails) // 2))), "new_password": random.choice(PASSWORDS)}
+    return {
+        **_account(random, random.choice(emails + EMAILS[:1] * (len(emails) // 2))),
+        "new_password": random.choice(PASSWORDS),
+    }
 
 
 def _user_requests(random):
@@ -277,5 +289,7 @@ def _user_commands(random):
         issued_at = _moment(random, 1, 15) + timedelta(days=n // 75 * random.choice([3, 3, 3, 2]))
         arrived_at = datetime(2025, 3, 9) + timedelta(hours=n // 3 + random.choice([0] * 12 + [2, 200]))
         fields = {key: value for key, value in _fields(random, EMAILS).items() if random.random() > 0.02}
-        rows.append({"seq": n**3 - 1000, "issued_at": issued_at, "arrived_at": arrived_at, "op": random.choice(OPS), **fields})
+        rows.append(
+            {"seq": n**3 - 1000, "issued_at": issued_at, "arrived_at": arrived_at, "op": random.choice(OPS), **fields}
+        )
     return rows
