@@ -22,9 +22,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """Replace `body` with the op's fields, `errors` and `valid`. The email becomes the account key.
+    """Add the op's fields, `errors` and `valid`. The email becomes the account key.
 
-    There is one error for an unknown op or an unusable body, and else at most one per field.
+    There is one error for an unknown op or an unusable body, and else at most one per field. Only
+    refused requests keep their `body`.
     """
 
     def error_of(field: str) -> Column:
@@ -44,11 +45,17 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return (
         _with_members(requests)
         .withColumn("account_key", normalize_email(_string_of("email")))
-        .select(*requests.drop("body").columns, *map(value_of, FIELDS), computed_once(errors).alias("errors"))
+        .select(*requests.columns, *map(value_of, FIELDS), computed_once(errors).alias("errors"))
         .withColumn("valid", F.size("errors") == 0)
+        .withColumn("body", F.when(~F.col("valid"), F.col("body")))
     )
 
 
+def refused_requests(validated: DataFrame) -> DataFrame:
+    """The invalid requests as they came in, with their `errors`."""
+    return validated.where(~F.col("valid")).drop(*FIELDS, "valid")
+
+
 def email_spellings(requests: DataFrame) -> DataFrame:
     """Each distinct email text in the request bodies, whatever the op, with its number of requests."""
     emails = _with_members(requests).select("seq", computed_once(_string_of("email")).alias("raw_email"))

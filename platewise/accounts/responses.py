@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.accounts.commands import DELETE, FIELDS_OF, LOGIN, REGISTER, UPDATE_PASSWORD, is_op
@@ -33,7 +33,7 @@ def request_outcomes(users: DataFrame, validated: DataFrame) -> DataFrame:
 def to_responses(outcomes: DataFrame) -> DataFrame:
     """A success has a `status`, a `message` and the account. A failure has only a `detail`."""
 
-    def as_struct(code: int, text: str | None):
+    def as_struct(code: int, text: str | None) -> Column:
         return F.struct(F.lit(code).alias("code"), F.lit(text).cast("string").alias("text"))
 
     answer = F.when(~is_op(*FIELDS_OF), as_struct(*UNKNOWN_OP_ANSWER))

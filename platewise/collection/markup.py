@@ -10,8 +10,10 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 # Element classes of the HTML standard's parsing rules.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,6 +40,8 @@ _END_SHIELDS = {
     **dict.fromkeys(("table", "tbody", "tfoot", "thead", "tr"), {"table"}),
 }
 
+# Splitting at `_MARKUP` gives text, markup and the name of an opaque element in turn. Markup is an
+# end tag, a whole opaque element, a start tag, a comment or a declaration, and may be cut off.
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+>?"""
 _MARKUP = re.compile(
     rf"""(<(?:/[a-zA-Z]{_TAG_REST}
@@ -75,45 +79,63 @@ def _steps(selector: str) -> tuple:
     )
 
 
+class Effect(NamedTuple):
+    """What a tag does: it ends `n_ended` matched elements, and may start one that matches `labels`."""
+
+    context: Context
+    n_ended: int = 0
+    labels: Collection[str] = ()
+    stays_open: bool = False
+
+
+@dataclass(eq=False, repr=False)
 class Context(dict):
-    """A chain of open elements. It maps a tag to its effect there, worked out on first sight.
+    """A chain of open elements. It maps a tag to its `Effect` there, worked out on first sight.
 
-    An effect is the next context, the number of matched elements that end, the labels of a matched
-    element that starts, and whether that one stays open. A site repeats a few hundred chains, so
-    almost every tag costs one lookup.
+    A site repeats a few hundred chains, so almost every tag costs one lookup. `labels` are the
+    selectors that the innermost element matches, and `pending` the steps that its children may match.
     """
 
-    __slots__ = ("parent", "name", "labels", "pending", "hidden", "within", "children")
+    parent: Context | None
+    name: str
+    labels: frozenset[str]
+    pending: frozenset[tuple]
+    hidden: bool
 
-    def __init__(self, parent: Context | None, name: str, labels: frozenset, pending: frozenset, hidden: bool):
-        self.parent, self.name, self.labels, self.pending, self.hidden = parent, name, labels, pending, hidden
-        self.within = labels if parent is None else labels | parent.within
+    def __post_init__(self) -> None:
+        is_root = self.parent is None
+        self.open_names = set() if is_root else self.parent.open_names | {self.name}
+        self.open_labels = set() if is_root else self.parent.open_labels | self.labels
         self.children: dict[tuple, Context] = {}
 
     @classmethod
     def root(cls, selectors: Iterable[str]) -> Context:
         return cls(None, "", frozenset(), frozenset((selector, _steps(selector)) for selector in selectors), False)
 
-    def __missing__(self, markup: str) -> tuple:
+    def __missing__(self, markup: str) -> Effect:
         tag = _TAG.fullmatch(markup)
         if tag is None or re.fullmatch(_OPAQUE, name := tag[2].lower()):
-            return self, 0, (), False
-        if tag[1] and name != "br":
-            after, n_ended = self._end({name} - {"body", "html"}, _end_shields(name))
-            effect = after, n_ended, (_STRAY,) if after is self and name != "p" else (), False
-        else:
-            parent, n_implied = self._end(*_IMPLIED_ENDS[name]) if name in _IMPLIED_ENDS else (self, 0)
-            parent, n_paragraph = parent._end({"p"}, _end_shields("p")) if name in _BLOCKS else (parent, 0)
-            child = parent._child(name, tag[3])
-            stays_open = name not in _VOID and not (name in ("math", "svg") and markup.endswith("/>"))
-            effect = child if stays_open else parent, n_implied + n_paragraph, child.labels, stays_open
-        self[markup] = effect
-        return effect
+            return Effect(self)
+        self[markup] = self._end_tag(name) if tag[1] and name != "br" else self._start_tag(name, tag[3])
+        return self[markup]
+
+    def _start_tag(self, name: str, attribute_text: str) -> Effect:
+        parent, n_implied = self._end(*_IMPLIED_ENDS[name]) if name in _IMPLIED_ENDS else (self, 0)
+        parent, n_in_paragraph = parent._end({"p"}, _END_SHIELDS["p"]) if name in _BLOCKS else (parent, 0)
+        child = parent._child(name, attribute_text)
+        is_empty = name in _VOID or name in ("math", "svg") and attribute_text.endswith("/")
+        return Effect(parent if is_empty else child, n_implied + n_in_paragraph, child.labels, not is_empty)
+
+    def _end_tag(self, name: str) -> Effect:
+        shields = _END_SHIELDS.get(name, _SCOPES if name in _SPECIAL else _SPECIAL)
+        after, n_ended = self._end({name} - {"body", "html"}, shields)
+        is_stray = after is self and name != "p"
+        return Effect(after, n_ended, [_STRAY] if is_stray else ())
 
     def _end(self, names: set[str], shields: set[str]) -> tuple[Context, int]:
         """End the nearest open element with one of `names`, and all inside it, unless it is shielded."""
         context, n_matched = self, 0
-        while context.parent is not None:
+        while context.open_names & names:
             n_matched += bool(context.labels)
             if context.name in names:
                 return context.parent, n_matched
@@ -141,10 +163,6 @@ class Context(dict):
         return self.children.setdefault(kind, Context(self, *kind))
 
 
-def _end_shields(name: str) -> set[str]:
-    return _END_SHIELDS.get(name, _SCOPES if name in _SPECIAL else _SPECIAL)
-
-
 def _decode(text: str) -> str:
     try:
         return unescape(text)
@@ -181,7 +199,7 @@ class Fragment:
 
     def leaves_open(self, *selectors: str | None) -> bool:
         """Whether the fragment ends inside a hidden element or a match of one of the selectors."""
-        return self.context.hidden or not self.context.within.isdisjoint(selectors)
+        return self.context.hidden or not self.context.open_labels.isdisjoint(selectors)
 
     def inside(self, element: list[int], selector: str | None) -> list[list[int]]:
         """The matches of a selector among an element's descendants, in document order."""

@@ -12,7 +12,7 @@ from platewise.collection.items import ITEM_KEY, ITEM_ORDER
 from platewise.collection.stop_rules import RUN_KEY
 from platewise.functions.core import fingerprint
 from platewise.functions.dates import seconds_between, week_start
-from platewise.functions.review_fields import visit_tag_target
+from platewise.functions.review_fields import VISIT_COLUMNS, visit_tag_target
 from platewise.functions.text import or_empty, strip
 from platewise.operators.picks import last_by
 from platewise.operators.skew import HotKeys
@@ -109,16 +109,20 @@ def field_drift(
 
 def tag_vocabulary(review_items: DataFrame) -> DataFrame:
     """Per distinct visit tag: the column it goes to, its use, and how often a later tag overrides it."""
+    last_positions = [
+        (F.size("targets") - F.array_position(F.reverse("targets"), column)).alias(column) for column in VISIT_COLUMNS
+    ]
     tags = (
         review_items.select(*ITEM_KEY, "place_id", "visit_tags")
         .where(F.array_size("visit_tags") > 0)
         .distinct()
         .withColumn("targets", F.transform("visit_tags", visit_tag_target))
-        .select("place_id", "targets", F.posexplode("visit_tags").alias("index", "tag"))
+        .select("place_id", "visit_tags", *last_positions)
+        .select("place_id", *VISIT_COLUMNS, F.posexplode("visit_tags").alias("position", "tag"))
         .where(F.col("tag").isNotNull())
     )
-    target = F.get("targets", F.col("index"))
-    overridden = F.array_contains(F.slice("targets", F.col("index") + 2, F.size("targets")), target)
+    target = visit_tag_target(F.col("tag"))
+    overridden = target.isNotNull() & ~F.col("position").isin(*map(F.col, VISIT_COLUMNS))
     texts = [or_empty(strip(F.col("tag")[name])).alias(name) for name in ("span_text", "em_text")]
     return tags.groupBy(*texts, F.coalesce(target, F.lit("none")).alias("target")).agg(
         F.count("*").alias("n_tags"),

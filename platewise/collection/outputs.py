@@ -60,7 +60,8 @@ def _save_site(collection: Collection, reviews: DataFrame, site: Site, out: Fold
     save_csv = partial(write_site_csv, kept, out, site.name, site.columns, order=["run_id", *ITEM_ORDER])
     counts, _ = side_by_side(out.spark, save_runs, save_csv)
     if counts["n_suspect"]:
-        log.warning("%s: %d runs start on a page without the review markup", site.name, counts["n_suspect"])
+        message = "%s: %d runs start on a page without the review markup; see first_page_ok in %s"
+        log.warning(message, site.name, counts["n_suspect"], out / "runs")
     if counts["n_lost"]:
         log.warning("%s: %d runs are lost; see %s", site.name, counts["n_lost"], out / "lost_runs")
     log.info("%s: saved %d reviews to %s", site.name, counts["n_reviews"], csv_folder(out, site.name))

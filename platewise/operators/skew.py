@@ -35,24 +35,27 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Estimate the heavy keys from a sample of the key columns.
 
-        At most four keys per shuffle partition are fetched, whatever the size of the data. Any
-        other key then holds less than a quarter of one task's fair share.
+        A key is hot if it holds over a quarter of one task's fair share and isn't tiny. So there
+        are at most four per shuffle partition, whatever the size of the data.
         """
         settings = rows.sparkSession.conf
         min_rows = int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
         max_pieces = _PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
         fraction = min(1.0, _SAMPLES_PER_PIECE / min_rows)
-        heaviest = (
+        largest = (
             rows.select(F.xxhash64(*keys).alias("key_hash"))
             .sample(fraction, seed=0)
-            .groupBy("key_hash")
+            .rollup("key_hash")
             .agg((F.count("*") / fraction).alias("n_rows"))
             .where(F.col("n_rows") > min_rows)
             .orderBy(F.desc("n_rows"))
-            .take(max_pieces)
+            .take(max_pieces + 1)
         )
-        piece_rows = max(min_rows, sum(key.n_rows for key in heaviest) / max_pieces)
-        pieces = {key.key_hash: math.ceil(key.n_rows / piece_rows) for key in heaviest if key.n_rows > piece_rows}
+        sizes = dict(largest)
+        all_rows = sizes.pop(None, 0)
+        heavy = {key_hash: size for key_hash, size in sizes.items() if size > all_rows / max_pieces}
+        piece_rows = max(min_rows, sum(heavy.values()) / max_pieces)
+        pieces = {key_hash: math.ceil(size / piece_rows) for key_hash, size in heavy.items()}
         return cls(tuple(keys), pieces, piece_rows)
 
     def __bool__(self) -> bool:

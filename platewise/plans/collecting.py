@@ -70,7 +70,8 @@ def collect_all_sites(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def collect_page_files(spark: SparkSession, pages_dir: str, out_dir: str, site: str | None = None) -> DataFrame:
     """Save the reviews in a folder of HTML files, laid out as scan_snapshot_files writes it."""
-    return collect_reviews(scan_page_files(Folder(spark, pages_dir)), choose_sites(site, site is None), out_dir)
+    sites = choose_sites(site, all_sites=site is None)
+    return collect_reviews(scan_page_files(Folder(spark, pages_dir), site), sites, out_dir)
 
 
 def registered_site_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

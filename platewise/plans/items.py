@@ -31,9 +31,16 @@ def clean_navermap_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.select(*_POSITION, *NAVERMAP.columns).distinct()
 
 
-def clean_diningcode_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the well-formed expand-all items, and write the others to `malformed_items` with their error."""
+def clean_diningcode_items(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Clean the well-formed expand-all items, and write the others to `malformed_items` with their error.
+
+    If `strict`, a malformed item fails the job before it writes anything.
+    """
     checked = _checked_diningcode_items(spark, data_dir)
+    if strict:
+        items.fail_on_error(checked)
     malformed = checked.where(F.col("error").isNotNull()).select(*_POSITION, "error", "item.*")
     (output_folder(spark, out_dir) / "malformed_items").write(malformed.distinct())
     reviews = items.clean_items(checked.where(F.col("error").isNull()), [DININGCODE])

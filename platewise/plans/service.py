@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from platewise.accounts.commands import FIELDS
 from platewise.accounts.international import with_international_keys
-from platewise.accounts.replay import final_accounts
-from platewise.accounts.requests import email_spellings, parse_requests, validate_requests
-from platewise.accounts.responses import request_outcomes, response_documents, to_responses
+from platewise.accounts.requests import email_spellings, parse_requests, refused_requests, validate_requests
+from platewise.accounts.service import serve_log
 from platewise.functions.emails import normalize_email
 from platewise.operators.parallel import side_by_side
 from platewise.operators.skew import use_all_cores
-from platewise.sources.tables import read_table
-from platewise.sources.user_store import write_store
+from platewise.sources.folders import Folder
+from platewise.sources.tables import SCHEMAS, read_table
+from platewise.sources.user_store import read_store
 from platewise.workspace import materialize, output_folder
 
 
@@ -26,22 +26,22 @@ def account_service(
     """Answer the log of raw requests as the service would, and store the accounts that it leaves.
 
     Writes `responses` as JSON lines, `refused_requests` with their errors, and the JSON `store`.
-    The service echoes passwords in its responses; `hide_passwords` keeps them out of the files.
+    The service echoes passwords in its responses; `hide_passwords` keeps them out of those.
     """
-    out = output_folder(spark, out_dir)
     users = read_table(spark, data_dir, "user_accounts")
-    validated = materialize(validate_requests(_requests(spark, data_dir)))
+    return serve_log(_requests(spark, data_dir), users, output_folder(spark, out_dir), hide_passwords)
 
-    def respond() -> DataFrame:
-        responses = materialize(to_responses(request_outcomes(users, validated)))
-        response_documents(responses, not hide_passwords).write.mode("overwrite").json((out / "responses").path)
-        return responses
 
-    def replace_store() -> None:
-        write_store(materialize(final_accounts(users, validated.where("valid"))), out / "store")
+def serve_from_store(
+    spark: SparkSession, requests: str, store: str, out_dir: str, hide_passwords: bool = False
+) -> DataFrame:
+    """Like account_service, for a Parquet table of `requests` and the accounts in a JSON `store`.
 
-    set_aside = partial((out / "refused_requests").write, _refused(validated).distinct())
-    return side_by_side(spark, respond, replace_store, set_aside)[0]
+    The store may be the service's own file, or the folder that an earlier start left in `out_dir`.
+    """
+    users = materialize(read_store(Folder(spark, store)).drop("store_key"))
+    log = spark.read.schema(SCHEMAS["user_requests"]).parquet(requests)
+    return serve_log(use_all_cores(log, "seq"), users, Folder(spark, out_dir), hide_passwords)
 
 
 def parse_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def validate_user_requests(spark: SparkSession, data_dir: str, out_dir: str | No
     side_by_side(
         spark,
         partial((out / "commands").write, validated.where("valid").select("seq", "op", *FIELDS)),
-        partial((out / "refused_requests").write, _refused(validated)),
+        partial((out / "refused_requests").write, refused_requests(validated)),
     )
     return validated.select("seq", "op", "valid", "errors")
 
@@ -75,7 +75,3 @@ def normalize_international_emails(spark: SparkSession, data_dir: str) -> DataFr
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "user_requests").select("seq", "op", "body"), "seq")
-
-
-def _refused(validated: DataFrame) -> DataFrame:
-    return validated.where(~F.col("valid")).select("seq", "op", "errors")

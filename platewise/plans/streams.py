@@ -26,6 +26,8 @@ from platewise.streaming.backfill import backfill
 from platewise.streaming.jobs import StreamJob
 from platewise.workspace import output_folder
 
+_MAX_BATCH_BYTES = 8 << 30
+
 
 def stream_kakaomap_reviews(
     spark: SparkSession,
@@ -37,21 +39,22 @@ def stream_kakaomap_reviews(
 ) -> DataFrame:
     """Collect infinite-scroll reviews while pages arrive: each once, and none after its run has stopped."""
     job = partial(runs.collect_while_loading, site=replace(KAKAOMAP, stop_rule=UntilGrown(target, patience)))
-    return _run(spark, data_dir, out_dir, inbox, job, "snapshots", [KAKAOMAP]).drop("site")
+    return _run(spark, data_dir, out_dir, inbox, job, "snapshots", [KAKAOMAP], ordered=True).drop("site")
 
 
 def stream_final_page_reviews(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Publish the reviews of each click-for-more and expand-all run as soon as its stop rule is met."""
-    return _run(spark, data_dir, out_dir, inbox, runs.collect_when_stopped, "snapshots", [NAVERMAP, DININGCODE])
+    job = runs.collect_when_stopped
+    return _run(spark, data_dir, out_dir, inbox, job, "snapshots", [NAVERMAP, DININGCODE], ordered=True)
 
 
 def stream_run_cutoffs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Follow the loading log and signal once for each run that it should stop."""
-    return _run(spark, data_dir, out_dir, inbox, runs.signal_stops, "load_rounds")
+    return _run(spark, data_dir, out_dir, inbox, runs.signal_stops, "load_rounds", ordered=True)
 
 
 def stream_dedup_reviews(
@@ -80,7 +83,7 @@ def stream_account_service(
 ) -> DataFrame:
     """Serve raw account requests as they arrive, starting from the accounts table."""
     job = partial(accounts.serve_requests, users=read_table(spark, data_dir, "user_accounts"))
-    return _run(spark, data_dir, out_dir, inbox, job, "user_requests")
+    return _run(spark, data_dir, out_dir, inbox, job, "user_requests", ordered=True)
 
 
 def stream_late_commands(
@@ -88,7 +91,7 @@ def stream_late_commands(
 ) -> DataFrame:
     """Apply commands as they arrive, refusing those that a later one for the same email has overtaken."""
     job = partial(accounts.apply_on_arrival, users=read_table(spark, data_dir, "user_accounts"))
-    return _run(spark, data_dir, out_dir, inbox, job, "user_commands")
+    return _run(spark, data_dir, out_dir, inbox, job, "user_commands", ordered=True)
 
 
 def stream_user_table(
@@ -121,11 +124,12 @@ def _run(
     build_job: Callable[[DataFrame, Folder], StreamJob],
     table: str,
     sites: Sequence[Site] | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
     out = output_folder(spark, out_dir)
     source = out / "inbox" if inbox is None else Folder(spark, inbox)
     source.create()
-    job = build_job(stream_table(spark, source.path, table), out)
+    job = build_job(stream_table(spark, source.path, table, None if ordered else _MAX_BATCH_BYTES), out)
     if inbox is None:
         history = read_table(spark, data_dir, table)
         history = history if sites is None else only_sites(history, sites)

@@ -1,4 +1,4 @@
-"""Snapshots as plain HTML files: `site=<site>/shard=<n>/<run_id>_<snapshot_seq>.html`."""
+"""Snapshots as plain HTML files: `site=<site>/shard=<n>/<run_id>_<snapshot_seq>.html`, shards optional."""
 
 from __future__ import annotations
 
@@ -15,24 +15,28 @@ from pyspark.sql import functions as F
 
 from platewise.operators.skew import use_all_cores
 from platewise.sources.folders import Folder
+from platewise.sources.local import empty_frame
 
-_FILE_NAME = r"\A(-?[0-9]+)_(-?[0-9]+)\.html\z"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, site string, shard string"
+_PAGE_PATH = r"/site=([^/]*)/(?:shard=[^/]*/)?(-?[0-9]+)_(-?[0-9]+)\.html\z"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def scan_page_files(folder: Folder, site: str | None = None, streaming: bool = False) -> DataFrame:
-    """One snapshot per file, with its whole text as `html`. Choosing a site skips the others' files."""
-    reader = folder.spark.readStream if streaming else folder.spark.read
-    files = reader.schema(_FILE_SCHEMA).load(folder.path, "binaryFile", pathGlobFilter="*_*.html")
-    name = F.col("_metadata.file_name")
-    snapshots = files.where(name.rlike(_FILE_NAME)).select(
-        "site",
-        F.regexp_extract(name, _FILE_NAME, 1).cast("bigint").alias("run_id"),
-        F.regexp_extract(name, _FILE_NAME, 2).cast("int").alias("snapshot_seq"),
+    """One snapshot per file, with its whole text as `html`. Choosing a site doesn't even list the others."""
+    source = folder if site is None else folder / f"site={quote(site, safe='')}"
+    if not streaming and folder.exists() and not source.exists():
+        files = empty_frame(folder.spark, _FILE_SCHEMA)
+    else:
+        reader = folder.spark.readStream if streaming else folder.spark.read
+        files = reader.load(source.path, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.html", recursiveFileLookup=True)
+    site_name, run_id, snapshot_seq = (F.regexp_extract("path", _PAGE_PATH, group) for group in (1, 2, 3))
+    return files.where(F.col("path").rlike(_PAGE_PATH)).select(
+        F.url_decode(site_name).alias("site"),
+        run_id.cast("bigint").alias("run_id"),
+        snapshot_seq.cast("int").alias("snapshot_seq"),
         F.lit(None).cast("bigint").alias("place_id"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )
-    return snapshots if site is None else snapshots.where(F.col("site") == site)
 
 
 def write_page_files(snapshots: DataFrame, folder: Folder, n_shards: int = 16) -> None:

@@ -19,8 +19,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Just under the number of rows that a spreadsheet can hold.
-_MAX_FILE_RECORDS = 1_000_000
+_RUN_STRETCH = 50_000
 
 
 def csv_folder(out: Folder, site: str) -> Folder:
@@ -31,13 +30,15 @@ def csv_folder(out: Folder, site: str) -> Folder:
 def write_site_csv(reviews: DataFrame, out: Folder, site: str, columns: Sequence[str], order: Sequence[str]) -> None:
     """Replace the site's folder with its rows of `reviews`.
 
-    The part files, taken by name, hold the records in `order`, and each starts with the BOM and
-    the header. Without records there is one file with just these.
+    `order` is a run followed by integer positions in it. The part files, taken by name, hold the
+    records in that order, and only a huge run continues in the next file. Each file starts with
+    the BOM and the header. Without records there is one file with just these.
     """
-    header = [BOM + columns[0], *columns[1:]]
-    records = reviews.where(F.col("site") == site).orderBy(*order).select(*columns).toDF(*header)
-    writer = records.write.mode("overwrite").options(**_DIALECT, emptyValue="", maxRecordsPerFile=_MAX_FILE_RECORDS)
-    writer.csv(csv_folder(out, site).path)
+    run, *positions = order
+    stretch = [F.floor(F.col(position) / _RUN_STRETCH) for position in positions[:1]]
+    in_order = reviews.where(F.col("site") == site).repartitionByRange(run, *stretch).sortWithinPartitions(*order)
+    records = in_order.select(*columns).toDF(BOM + columns[0], *columns[1:])
+    records.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(csv_folder(out, site).path)
 
 
 def read_site_csv(out: Folder, site: str, columns: Sequence[str]) -> DataFrame:

@@ -57,10 +57,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, inbox: str, name: str, max_batch_bytes: int = 8 << 30) -> DataFrame:
+def stream_table(spark: SparkSession, inbox: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files of a table are delivered.
 
-    A backlog is worked off in batches of at most `max_batch_bytes`, oldest files first.
+    With `max_batch_bytes`, a backlog is worked off in pieces. That can split a delivery anywhere,
+    so it suits only the jobs that take their rows in any order.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(str(inbox), recursiveFileLookup=True)

@@ -21,7 +21,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="sf0.01,unruly,empty",
-        help="the sets of tables on which all jobs run: folders of TEST_DATA_DIR, 'unruly' and 'empty'",
+        help="the sets of tables on which all jobs run: folders of TEST_DATA_DIR, empty, and unruly or unruly<seed>",
     )
 
 
@@ -62,8 +62,11 @@ def out(spark, tmp_path):
 @pytest.fixture(scope="session")
 def table_sets(request, spark, tmp_path_factory):
     def open_set(name):
-        if name in ("unruly", "empty"):
-            return Tables.create(tmp_path_factory.mktemp(name), **(unruly_tables() if name == "unruly" else {}))
+        if name == "empty":
+            return Tables.create(tmp_path_factory.mktemp(name))
+        if name.startswith("unruly"):
+            seed = int(name.removeprefix("unruly") or 0)
+            return Tables.create(tmp_path_factory.mktemp("unruly"), **unruly_tables(seed))
         return Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
 
     return {name: open_set(name) for name in request.config.getoption("--tables").split(",")}
@@ -79,7 +82,7 @@ def job_runs(request, spark, splitting_spark, table_sets):
     """Start the jobs of all selected tests a few at a time, since one job on small tables leaves most cores idle."""
 
     def run(job, table_set):
-        session = splitting_spark if table_set == "unruly" else spark
+        session = splitting_spark if table_set.startswith("unruly") else spark
         return rows_of(JOBS[job](session, str(table_sets[table_set].path)))
 
     chosen = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]

@@ -11,7 +11,7 @@ from platewise.accounts import changes, stores
 from platewise.accounts.commands import commands_of
 from platewise.accounts.international import with_international_keys
 from platewise.accounts.replay import command_outcomes, final_accounts
-from platewise.plans.service import account_service, validate_user_requests
+from platewise.plans.service import account_service, serve_from_store, validate_user_requests
 from platewise.plans.stores import account_store_restart, read_user_stores, resume_account_store
 from tests.support import Tables, frame, tuples_of
 
@@ -75,10 +75,20 @@ def test_passwords_can_be_kept_out_of_the_responses(spark, data_dir, out):
     }
 
 
+def test_the_service_can_start_from_the_store_that_it_replaces(spark, data_dir, out):
+    (out / "store").create()
+    Path(out.path, "store", "users.json").write_text(json.dumps({ANN["email"]: ANN}))
+    responses = serve_from_store(spark, f"{data_dir}/user_requests.parquet", (out / "store").path, out.path)
+    assert dict(tuples_of(responses, "seq", "code")) == {seq: exchange[2] for seq, exchange in enumerate(EXCHANGES)}
+    assert json_lines(out / "store") == [{BOB["email"]: {**BOB, "password": "new"}}]
+
+
 def test_valid_requests_become_commands_with_account_keys(spark, data_dir, out):
     validate_user_requests(spark, data_dir, out.path)
     commands = spark.read.parquet((out / "commands").path)
     assert commands.count() == 9
+    refused = dict(tuples_of(spark.read.parquet((out / "refused_requests").path), "seq", "body"))
+    assert refused == {seq: json.dumps(EXCHANGES[seq][1]) for seq in (9, 10)}
     assert tuples_of(commands.where("seq IN (6, 7)")) == [
         (6, "register", "bob@example.com", "", "Bob", None),
         (7, "delete", "ann@example.com", None, None, None),

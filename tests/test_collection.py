@@ -109,6 +109,8 @@ def test_dropping_only_the_malformed_item_keeps_positions(spark):
 def test_strict_modes_fail_and_write_nothing(spark, data_dir, out):
     with pytest.raises(MalformedItemError, match="Run 4 .* bad_score"):
         collecting.diningcode_reviews(spark, data_dir, out.path, on_error="fail")
+    with pytest.raises(MalformedItemError, match="Run 1 .* no_date"):
+        items.clean_diningcode_items(spark, data_dir, out.path, strict=True)
     assert not out.exists()
     with pytest.raises(MalformedItemError, match="Run 1 .* no_date"):
         items.reject_malformed_runs(spark, data_dir, strict=True)

@@ -44,6 +44,10 @@ def test_pages_are_read_as_a_browser_reads_them(html, expected):
     assert contents(html) == expected
 
 
+def test_very_deep_nesting_is_read_in_linear_time():
+    assert contents("<div>" * 50_000 + "</i>" * 50_000 + "<li><p>a") == ["a"]
+
+
 def test_table_cells_end_each_other():
     assert contents("<table><tr><td>a<td>b<tr><td>c</table>d", item="tr", content="td") == ["a", "c"]
 

@@ -88,6 +88,7 @@ def test_page_files_hold_just_the_page(spark, out):
     assert sorted(file.read_bytes().decode() for file in files) == sorted(pages[:12])
     expected = sorted(((-7, seq, page) for seq, page in enumerate(pages[:12])), key=repr)
     assert tuples_of(scan_page_files(out, "kakaomap"), "run_id", "snapshot_seq", "html") == expected
+    assert scan_page_files(out, "diningcode").count() == 0
 
 
 def test_page_files_can_be_followed_as_a_stream(spark, out):
