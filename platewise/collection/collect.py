@@ -136,7 +136,8 @@ def final_pages(pages: DataFrame, ends: DataFrame, sites: Sequence[Site], on_err
 
     stops = only_sites(ends, sites).select(*RUN_KEY, F.col("stop_seq").alias("snapshot_seq"), "reason")
     chosen = only_sites(pages, sites).select(*PAGE_KEY, "place_id", "items").dropDuplicates(PAGE_KEY)
-    chosen = chosen.join(stops, PAGE_KEY)
+    # If the stops are few enough to broadcast, Spark runs the semi join before that shuffle.
+    chosen = chosen.join(stops, PAGE_KEY, "semi").join(stops, PAGE_KEY)
     error = F.when(F.col("reason") == "failed", "failed")
     if on_error == "drop_row":
         # Blanked rather than removed, so that the other items keep their positions.

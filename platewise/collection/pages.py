@@ -46,15 +46,15 @@ def parse_pages(
         for batch in batches:
             names = batch.column("site").to_pylist()
             readers = {name: layouts.PageReader(layout_of[name]) for name in set(names)}
-            pages = zip(names, batch.column("html"))
-            parsed = [readers[name].read(html.as_py() or "")[: len(added_type)] for name, html in pages]
+            pages = ((html.as_py() or b"").decode(errors="replace") for html in batch.column("html"))
+            parsed = [readers[name].read(page)[: len(added_type)] for name, page in zip(names, pages)]
             result = batch.drop_columns("html")
             for field, column in zip(added_type, pa.array(parsed, added_type).flatten()):
                 result = result.append_column(field, column)
             yield result
 
     schema = StructType(chosen.drop("html").schema.fields + added.fields)
-    return chosen.mapInArrow(parse, schema)
+    return chosen.withColumn("html", F.col("html").cast("binary")).mapInArrow(parse, schema)
 
 
 def spread_pages(scan: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def batch_limits(rows: DataFrame, position: Column, n_batches: int) -> list[int]
         raise ValueError("There must be at least one batch.")
     shares = [batch / n_batches for batch in range(1, n_batches + 1)]
     inner, last = rows.agg(F.percentile_approx(position, shares, 1000), F.max(position)).first()
-    return [] if last is None else sorted({*inner[:-1], last})
+    return [] if last is None else sorted({last, *(min(limit, last) for limit in inner[:-1])})
 
 
 def batch_number(position: Column, limits: list[int]) -> Column:

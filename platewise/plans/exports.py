@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from platewise.collection.items import union_reviews
 from platewise.collection.sites import ALL_COLUMNS, BUILT_IN_SITES, Site
 from platewise.operators.parallel import side_by_side
+from platewise.operators.skew import use_all_cores
 from platewise.sources.export_files import export_records, inspect_exports
 from platewise.sources.review_csv import read_site_csv, write_site_csv
 from platewise.sources.tables import read_table
@@ -35,7 +36,7 @@ def read_review_exports(spark: SparkSession, data_dir: str, out_dir: str | None
     """Load the sound CSV files into `exported_reviews`, and set the others aside in `damaged_exports`."""
     out = output_folder(spark, out_dir)
     with scratch_scope(spark):
-        files = materialize(inspect_exports(read_table(spark, data_dir, "export_files"), _HEADERS))
+        files = materialize(_inspected_files(spark, data_dir))
         damaged = files.where(F.col("status") != "ok").drop("records")
         records, _ = side_by_side(
             spark,
@@ -47,5 +48,9 @@ def read_review_exports(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def audit_review_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every exported CSV file whether it can be loaded, and if not, why."""
-    files = inspect_exports(read_table(spark, data_dir, "export_files"), _HEADERS)
+    files = _inspected_files(spark, data_dir)
     return files.select("run_id", "site", "status", "n_records", "n_bad_records", "has_bom")
+
+
+def _inspected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inspect_exports(use_all_cores(read_table(spark, data_dir, "export_files"), "run_id"), _HEADERS)

@@ -80,4 +80,4 @@ def resume_account_store(
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_store.parse_stores(read_table(spark, data_dir, "user_store_files"))
+    return user_store.parse_stores(use_all_cores(read_table(spark, data_dir, "user_store_files"), "file_id"))

@@ -126,24 +126,24 @@ def _run(
     sites: Sequence[Site] | None = None,
     ordered: bool = False,
 ) -> DataFrame:
+    """Run a job on a table's inbox or history. An `ordered` job must get each delivery in one piece."""
     out = output_folder(spark, out_dir)
-    source = out / "inbox" if inbox is None else Folder(spark, inbox)
-    source.create()
-    job = build_job(stream_table(spark, source.path, table, None if ordered else _MAX_BATCH_BYTES), out)
+    if inbox is None:
+        (out / "inbox").create()
+    stream = stream_table(spark, inbox or (out / "inbox").path, table, None if ordered else _MAX_BATCH_BYTES)
+    job = build_job(stream, out)
     if inbox is None:
         history = read_table(spark, data_dir, table)
         history = history if sites is None else only_sites(history, sites)
-        backfill(job, source, _in_enough_files(history, table), _arrival_order(table))
+        backfill(job, out / "inbox", _in_enough_files(history, table), _arrival_order(table))
     else:
         job.catch_up()
     return job.result()
 
 
 def _in_enough_files(history: DataFrame, table: str) -> DataFrame:
-    """Spread the tables whose rows are costly to parse, since a stream reads a small file in one task."""
-    if table == "snapshots":
-        return spread_pages(history)
-    return use_all_cores(history, "seq") if table == "user_requests" else history
+    """Spread a table by its leading columns, since a stream reads each small file in a single task."""
+    return spread_pages(history) if table == "snapshots" else use_all_cores(history, *history.columns[:2])
 
 
 def _arrival_order(table: str) -> Column:

@@ -9,11 +9,12 @@ one to sum a co-occurrence matrix of fixed size, and one to apply the topics fou
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -65,15 +66,17 @@ class TopicModel:
 
     def mix_of(self, review: Column) -> Column:
         """For a review's words, the share of each topic."""
-        row_of, loadings = {word: row for row, word in enumerate(self.vocabulary)}, self.loadings
+        look_up, loadings = _word_lookup(self.vocabulary), self.loadings
 
         @F.arrow_udf("array<double>")
         def mix(reviews: pa.Array) -> pa.Array:
+            review_nos, rows = look_up(reviews)
             scores = np.zeros((len(reviews), 1 + loadings.shape[1]))
-            for score, used in zip(scores, reviews.to_pylist()):
-                score[1:] = loadings[[row_of[word] for word in used if word in row_of]].sum(axis=0)
+            for topic, loading in enumerate(loadings.T, 1):
+                scores[:, topic] = np.bincount(review_nos, loading[rows], len(reviews))
             scores[:, 0] = ~scores.any(axis=1)
-            return pa.array(list(scores / scores.sum(axis=1, keepdims=True)), pa.list_(pa.float64()))
+            shares = scores / scores.sum(axis=1, keepdims=True)
+            return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, shares.shape[1]), shares.ravel())
 
         return mix(review)
 
@@ -95,15 +98,25 @@ class TopicModel:
         )
 
 
+def _word_lookup(vocabulary: list[str]) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives, for each known word in a batch of reviews, its review's number and its own row."""
+
+    def look_up(reviews: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        rows = pc.index_in(reviews.flatten(), pa.array(vocabulary, pa.string()))
+        return pc.list_parent_indices(reviews).filter(rows.is_valid()).to_numpy(), rows.drop_null().to_numpy()
+
+    return look_up
+
+
 def _cooccurrences(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
     """How often two words share a review. A review's weight grows with its length, not with its square."""
-    row_of, size = {word: row for row, word in enumerate(vocabulary)}, len(vocabulary)
+    look_up, size = _word_lookup(vocabulary), len(vocabulary)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((size, size))
         for batch in batches:
-            for used in batch.column(0).to_pylist():
-                rows = np.array([row_of[word] for word in used if word in row_of])
+            review_nos, all_rows = look_up(batch.column(0))
+            for rows in np.split(all_rows, np.flatnonzero(np.diff(review_nos)) + 1):
                 if len(rows) > 1:
                     sums[rows[:, None], rows] += 1 / (len(rows) - 1)
         np.fill_diagonal(sums, 0)

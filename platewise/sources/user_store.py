@@ -29,8 +29,9 @@ def write_store(accounts: DataFrame, store: Folder, shard_bytes: int = 8 << 20)
         entries = F.sort_array(F.collect_list(F.struct("email", F.struct(*ACCOUNT_COLUMNS))))
         body = F.to_json(F.map_from_entries(entries), {"writeNonAsciiCharacterAsCodePoint": "true"})
         n_shards = total_bytes // shard_bytes + 1
-        sharded = accounts.withColumn("shard", F.pmod(F.xxhash64("email"), n_shards)).repartition(n_shards, "shard")
-        bodies = sharded.groupBy("shard").agg(body).drop("shard")
+        sharded = accounts.withColumn("shard", F.pmod(F.xxhash64("email"), n_shards))
+        # By range, so that the first partition has a shard. Spark writes a file for it even if it is empty.
+        bodies = sharded.repartitionByRange(n_shards, "shard").groupBy("shard").agg(body).drop("shard")
     bodies.write.mode("overwrite").option("maxRecordsPerFile", 1).text(store.path)
 
 

@@ -23,5 +23,7 @@ def backfill(job: StreamJob, inbox: Folder, rows: DataFrame, position: Column, n
         numbered = rows.withColumn("batch", batch_number(position, limits))
         numbered.write.partitionBy("batch").parquet((staging / "rows").path)
         for number in range(len(limits)):
-            (staging / "rows" / f"batch={number}").move_to(inbox / f"{delivery}-{number}")
-            job.catch_up()
+            batch = (staging / "rows").partition("batch", str(number))
+            if batch.exists():
+                batch.move_to(inbox / f"{delivery}-{number}")
+                job.catch_up()

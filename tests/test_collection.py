@@ -11,6 +11,7 @@ from platewise.collection.collect import Collection
 from platewise.collection.items import MalformedItemError
 from platewise.collection.layouts import Layout
 from platewise.collection.outputs import collect_reviews
+from platewise.collection.pages import check_pages
 from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, KAKAOMAP, Site, choose_sites, plain_fields
 from platewise.collection.stop_rules import UntilExhausted, UntilGrown, UntilLoaded, cutoffs
 from platewise.plans import collecting, items, pages
@@ -69,6 +70,12 @@ def test_stop_rules(spark, rule, column, values, end):
     assert tuples_of(ends, "stop_seq", "reason", "n_collected") == [end]
 
 
+def test_a_page_cut_inside_a_character_is_still_read(spark):
+    cut_page = F.lit('<ul class="list_review"><li>빵'.encode()[:-1]).cast("string")
+    snapshots = frame(spark, SNAPSHOTS[:1], "snapshots").withColumn("html", cut_page)
+    assert tuples_of(check_pages(snapshots, [KAKAOMAP]), "has_marker", "n_items") == [(True, 1)]
+
+
 def test_choosing_sites():
     assert choose_sites("kakaomap", all_sites=False) == [KAKAOMAP]
     assert choose_sites("kakaomap", all_sites=True) == list(BUILT_IN_SITES)

@@ -66,6 +66,11 @@ def test_a_store_is_ascii_json_in_shards_and_is_replaced_whole(spark, out):
     assert read_store(out).count() == 0
 
 
+def test_a_store_with_more_shards_than_accounts_has_no_empty_file(spark, out):
+    write_store(frame(spark, [("a@example.com", "x" * 1000, "A")], "user_accounts"), out, shard_bytes=20)
+    assert [list(json.loads(shard)) for shard in texts_in(out)] == [["a@example.com"]]
+
+
 def test_a_missing_store_is_reported(out):
     with pytest.raises(ValueError, match="File not found"):
         read_store(out)
