@@ -35,8 +35,9 @@ def write_reviews_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 def read_review_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the sound CSV files into `exported_reviews`, and set the others aside in `damaged_exports`."""
     out = output_folder(spark, out_dir)
+    export_files = use_all_cores(read_table(spark, data_dir, "export_files"), "run_id")
     with scratch_scope(spark):
-        files = materialize(_inspected_files(spark, data_dir))
+        files = materialize(inspect_exports(export_files, _HEADERS))
         damaged = files.where(F.col("status") != "ok").drop("records")
         records, _ = side_by_side(
             spark,
@@ -48,9 +49,5 @@ def read_review_exports(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def audit_review_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every exported CSV file whether it can be loaded, and if not, why."""
-    files = _inspected_files(spark, data_dir)
+    files = inspect_exports(read_table(spark, data_dir, "export_files"), _HEADERS)
     return files.select("run_id", "site", "status", "n_records", "n_bad_records", "has_bom")
-
-
-def _inspected_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inspect_exports(use_all_cores(read_table(spark, data_dir, "export_files"), "run_id"), _HEADERS)

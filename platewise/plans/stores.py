@@ -26,7 +26,7 @@ def read_user_stores(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def audit_user_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every saved store for loss, corruption, bad entries and repeated keys."""
-    return stores.audit_stores(_entries(spark, data_dir))
+    return stores.audit_stores(user_store.parse_stores(read_table(spark, data_dir, "user_store_files")))
 
 
 def reconcile_user_stores(spark: SparkSession, data_dir: str) -> DataFrame:

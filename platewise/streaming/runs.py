@@ -35,13 +35,10 @@ class RunStates:
         self._table = UpsertTable(out / "runs", schema, RUN_KEY)
         self._rules = stop_rules_of(sites)
 
-    def admit(self, rows: DataFrame, timeline: Timeline, batch_no: int) -> DataFrame:
-        """The rows that continue a new or open run, with that run's state in `prior`."""
+    def priors(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """For the known runs among `rows`, their state before this batch as the struct `prior`."""
         states = self._table.read(before=batch_no, matching=rows.select(*RUN_KEY))
-        priors = states.select(*RUN_KEY, F.struct(*states.drop(*RUN_KEY).columns).alias("prior"))
-        continues = (F.col("prior.reason") == "open") & (F.col("snapshot_seq") > F.col("prior.stop_seq"))
-        joined = timeline.hot.join(rows, priors, spread_by=["snapshot_seq"], how="left")
-        return joined.where(F.col("prior").isNull() | continues)
+        return states.select(*RUN_KEY, F.struct(*states.drop(*RUN_KEY).columns).alias("prior"))
 
     def advance(self, rounds: DataFrame, timeline: Timeline, batch_no: int) -> DataFrame:
         """Store and return the state of each run after its admitted rounds, which have no repeats."""
@@ -66,7 +63,8 @@ def signal_stops(load_rounds: DataFrame, out: Folder, sites: Sequence[Site] = BU
 
     def apply(rounds: DataFrame, batch_no: int) -> None:
         timeline = plan_runs(rounds)
-        ends = runs.advance(runs.admit(rounds.distinct(), timeline, batch_no), timeline, batch_no)
+        admitted = _admit(rounds.distinct(), runs.priors(rounds, batch_no), timeline)
+        ends = runs.advance(admitted, timeline, batch_no)
         stops.append(_stopped(ends), batch_no)
 
     return for_each_batch(logged_rounds(load_rounds, stop_rules_of(sites)), out, apply, stops.read)
@@ -82,7 +80,7 @@ def collect_while_loading(snapshots: DataFrame, out: Folder, site: Site = KAKAOM
     def apply(batch: DataFrame, batch_no: int) -> None:
         parsed = materialize(parse_pages(spread_pages(batch), [site], keep=["place_id"]))
         timeline = plan_runs(parsed)
-        pages = runs.admit(parsed, timeline, batch_no)
+        pages = _admit(parsed, materialize(runs.priors(parsed, batch_no)), timeline)
         sightings = first_sightings(pages, [site])
         if site.dedup_keys:
             seen = reviews.read_near(parsed, "run_id", before=batch_no)
@@ -104,7 +102,8 @@ def collect_when_stopped(
     def apply(batch: DataFrame, batch_no: int) -> None:
         pages = materialize(parse_pages(spread_pages(batch), sites, keep=["place_id"]))
         timeline = plan_runs(pages)
-        ends = runs.advance(runs.admit(page_rounds(pages), timeline, batch_no), timeline, batch_no)
+        admitted = _admit(page_rounds(pages), runs.priors(pages, batch_no), timeline)
+        ends = runs.advance(admitted, timeline, batch_no)
         last_pages = materialize(final_pages(pages, _stopped(ends), sites))
         side_by_side(
             out.spark,
@@ -115,6 +114,13 @@ def collect_when_stopped(
     return for_each_batch(snapshots, out, apply, reviews.read)
 
 
+def _admit(rows: DataFrame, priors: DataFrame, timeline: Timeline) -> DataFrame:
+    """The rows that continue a new or open run, each with its run's `prior`."""
+    continues = (F.col("prior.reason") == "open") & (F.col("snapshot_seq") > F.col("prior.stop_seq"))
+    joined = timeline.hot.join(rows, priors, spread_by=["snapshot_seq"], how="left")
+    return joined.where(F.col("prior").isNull() | continues)
+
+
 def _stopped(ends: DataFrame) -> DataFrame:
     return ends.where(F.col("reason") != "open")
 
