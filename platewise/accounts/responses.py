@@ -52,8 +52,8 @@ def to_responses(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def response_documents(responses: DataFrame, include_password: bool = True) -> DataFrame:
+def response_documents(responses: DataFrame) -> DataFrame:
     """Responses in the shape of the service's JSON bodies, with the account nested as `data`."""
-    fields = ["email", "password", "username"] if include_password else ["email", "username"]
+    fields = [name for name in ("email", "password", "username") if name in responses.columns]
     data = F.when(F.col("status").isNotNull(), F.struct(*fields))
     return responses.select("seq", "code", "status", data.alias("data"), "message", "detail")

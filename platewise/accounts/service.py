@@ -17,13 +17,14 @@ def serve_log(requests: DataFrame, users: DataFrame, out: Folder, hide_passwords
     """Answer `requests` in order, starting from the accounts in `users`, and return the responses.
 
     Replaces `responses` (JSON lines), `refused_requests` and the JSON `store` below `out`. The
-    service echoes passwords in its responses; `hide_passwords` keeps them out of those files.
+    service echoes passwords in its responses; `hide_passwords` keeps them out.
     """
     validated = materialize(validate_requests(requests))
 
     def respond() -> DataFrame:
-        responses = materialize(to_responses(request_outcomes(users, validated)))
-        response_documents(responses, not hide_passwords).write.mode("overwrite").json((out / "responses").path)
+        responses = to_responses(request_outcomes(users, validated))
+        responses = materialize(responses.drop("password") if hide_passwords else responses)
+        response_documents(responses).write.mode("overwrite").json((out / "responses").path)
         return responses
 
     def replace_store() -> None:

@@ -37,9 +37,12 @@ class Versions:
         versions = sorted(int(name.removeprefix(_PREFIX)) for name in self.folder.children_holding(_MARKER))
         return [version for version in versions if before is None or version < before]
 
+    def has(self, version: int) -> bool:
+        return (self[version] / _MARKER).exists()
+
     def commit(self, version: int, write: Callable[[Folder], object], **notes: object) -> None:
         """Let `write` fill the version's folder and publish it together with `notes`, unless done before."""
-        if not (self[version] / _MARKER).exists():
+        if not self.has(version):
             write(self[version])
             self[version].put_text(_MARKER, json.dumps(notes))
 
@@ -96,6 +99,9 @@ class UpsertTable:
         """Set the rows that precede batch 0. A table that already has them is left alone."""
         self._copies.append(rows, -1)
 
+    def has(self, version: int) -> bool:
+        return self._changes.versions.has(version)
+
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Insert or replace `rows`, but delete those marked `is_deleted`. Returns them as stored."""
         is_deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)

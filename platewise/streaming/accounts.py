@@ -35,8 +35,8 @@ def serve_requests(requests: DataFrame, out: Folder, users: DataFrame) -> Stream
     outcomes = AppendTable(out / "outcomes", f"{_OUTCOMES}, username string")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        unanswered = use_all_cores(batch, "seq").join(outcomes.read_near(batch, "seq", before=batch_no), "seq", "anti")
-        fresh = materialize(validate_requests(unanswered).distinct())
+        validated = validate_requests(use_all_cores(batch, "seq")).distinct()
+        fresh = materialize(validated.join(outcomes.read_near(batch, "seq", before=batch_no), "seq", "anti"))
         commands = fresh.where("valid").select(*replay.COMMAND_COLUMNS)
         stored = accounts.read(before=batch_no, matching=commands.select("email"))
         replayed = replay.apply_in_order(stored, commands, replay.plan_emails(commands))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platewise.sources.folders import Folder
+from platewise.sources.versions import UpsertTable
 from platewise.workspace import scratch_scope
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -60,13 +63,42 @@ def for_each_batch(
     return StreamJob(stream.writeStream.outputMode("update").foreachBatch(run), out, result)
 
 
+def upsert_updates(aggregates: DataFrame, out: Folder, table: UpsertTable) -> StreamJob:
+    """A job that keeps `table` equal to a streaming aggregate."""
+
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        if table.has(batch_no):
+            # Spark's own state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        table.upsert(batch, batch_no)
+
+    return for_each_batch(aggregates, out, apply, table.read)
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str], time_column: str, remember_for: str | None) -> DataFrame:
     """Each key once. Keys are kept for ever unless `remember_for` is a span such as '7 days'.
 
     That bounds the state, but rows that are later still are lost, and a key may come out again.
     """
+    thinned = _drop_nearby_repeats(stream, list(keys))
     if remember_for is None:
-        return stream.dropDuplicates(list(keys))
-    timed = stream.withColumn("_event_time", F.col(time_column).cast("timestamp"))
+        return thinned.dropDuplicates(list(keys))
+    timed = thinned.withColumn("_event_time", F.col(time_column).cast("timestamp"))
     recent = timed.withWatermark("_event_time", remember_for)
     return recent.dropDuplicatesWithinWatermark(list(keys)).drop("_event_time")
+
+
+def _drop_nearby_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key once per Arrow batch.
+
+    Spark's streaming deduplication does nothing before its shuffle, so without this step a flood
+    of copies of one row would all go to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema)

@@ -17,7 +17,7 @@ from platewise.operators.picks import last_by
 from platewise.reviews.current import LISTING_KEY, recency, without_nulls
 from platewise.sources.folders import Folder
 from platewise.sources.versions import UpsertTable
-from platewise.streaming.jobs import StreamJob, first_arrivals, for_each_batch
+from platewise.streaming.jobs import StreamJob, first_arrivals, for_each_batch, upsert_updates
 
 # Stars are added and taken back batch after batch, which would let doubles drift.
 _EXACT = "decimal(28, 14)"
@@ -52,7 +52,7 @@ def watch_pages(
         )
         .withColumn("alert", 2 * F.col("n_no_marker") > F.col("n_pages"))
     )
-    return for_each_batch(days, out, table.upsert, table.read)
+    return upsert_updates(days, out, table)
 
 
 def rate_listings(saved_reviews: DataFrame, out: Folder) -> StreamJob:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.collection.collect import final_page_reviews, final_pages, first_sightings, page_rounds, up_to_end
-from platewise.collection.items import columns_of
+from platewise.collection.items import ITEM_ORDER, columns_of
 from platewise.collection.pages import parse_pages, spread_pages
 from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, KAKAOMAP, NAVERMAP, Site, stop_rules_of
 from platewise.collection.stop_rules import RUN_KEY, find_ends, logged_rounds, plan_runs, track_progress
@@ -35,19 +35,19 @@ class RunStates:
         self._table = UpsertTable(out / "runs", schema, RUN_KEY)
         self._rules = stop_rules_of(sites)
 
-    def priors(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """For the known runs among `rows`, their state before this batch as the struct `prior`."""
-        states = self._table.read(before=batch_no, matching=rows.select(*RUN_KEY))
-        return states.select(*RUN_KEY, F.struct(*states.drop(*RUN_KEY).columns).alias("prior"))
-
-    def advance(self, rounds: DataFrame, timeline: Timeline, batch_no: int) -> DataFrame:
-        """Store and return the state of each run after its admitted rounds, which have no repeats."""
+    def advance(self, runs: DataFrame, rounds: DataFrame, timeline: Timeline, batch_no: int) -> DataFrame:
+        """Apply a batch's distinct `rounds` to those of its `runs` that are new or open, and return their states."""
 
         def carried(count: str) -> Column:
             return F.col(count) + F.coalesce(F.col("prior")[count], F.lit(0))
 
+        states = self._table.read(before=batch_no, matching=runs.select(*RUN_KEY))
+        priors = states.select(*RUN_KEY, F.struct(*states.drop(*RUN_KEY).columns).alias("prior"))
+        continues = (F.col("prior.reason") == "open") & (F.col("snapshot_seq") > F.col("prior.stop_seq"))
+        with_priors = timeline.hot.join(rounds, priors, spread_by=["snapshot_seq"], how="left")
+        admitted = with_priors.where(F.col("prior").isNull() | continues)
         idle_throughout = F.col("n_idle") == F.col("n_rounds")
-        progress = track_progress(rounds, self._rules, timeline).withColumns(
+        progress = track_progress(admitted, self._rules, timeline).withColumns(
             {
                 "n_idle": F.when(idle_throughout, carried("n_idle")).otherwise(F.col("n_idle")),
                 "n_rounds": carried("n_rounds"),
@@ -59,12 +59,10 @@ class RunStates:
 
 def signal_stops(load_rounds: DataFrame, out: Folder, sites: Sequence[Site] = BUILT_IN_SITES) -> StreamJob:
     """Append one row to `stops` for each run, in the batch that brings the round that ends it."""
-    runs, stops = RunStates(out, sites), AppendTable(out / "stops", _END_SCHEMA)
+    states, stops = RunStates(out, sites), AppendTable(out / "stops", _END_SCHEMA)
 
     def apply(rounds: DataFrame, batch_no: int) -> None:
-        timeline = plan_runs(rounds)
-        admitted = _admit(rounds.distinct(), runs.priors(rounds, batch_no), timeline)
-        ends = runs.advance(admitted, timeline, batch_no)
+        ends = states.advance(rounds, rounds.distinct(), plan_runs(rounds), batch_no)
         stops.append(_stopped(ends), batch_no)
 
     return for_each_batch(logged_rounds(load_rounds, stop_rules_of(sites)), out, apply, stops.read)
@@ -75,18 +73,15 @@ def collect_while_loading(snapshots: DataFrame, out: Folder, site: Site = KAKAOM
 
     That table is also the memory of what each run has seen.
     """
-    runs, reviews = RunStates(out, [site]), _review_table(out, [site])
+    states, reviews = RunStates(out, [site]), _review_table(out, [site])
+    identity = [*RUN_KEY, *(site.dedup_keys or ITEM_ORDER)]
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        parsed = materialize(parse_pages(spread_pages(batch), [site], keep=["place_id"]))
-        timeline = plan_runs(parsed)
-        pages = _admit(parsed, materialize(runs.priors(parsed, batch_no)), timeline)
-        sightings = first_sightings(pages, [site])
-        if site.dedup_keys:
-            seen = reviews.read_near(parsed, "run_id", before=batch_no)
-            sightings = sightings.join(seen, [*RUN_KEY, *site.dedup_keys], "anti")
-        sightings = materialize(sightings)
-        ends = runs.advance(page_rounds(pages, sightings), timeline, batch_no)
+        pages = materialize(parse_pages(spread_pages(batch), [site], keep=["place_id"]))
+        timeline = plan_runs(pages)
+        seen = reviews.read_near(pages, "run_id", before=batch_no)
+        sightings = materialize(first_sightings(pages, [site]).join(seen, identity, "anti"))
+        ends = states.advance(pages, page_rounds(pages, sightings), timeline, batch_no)
         reviews.append(up_to_end(sightings, ends, timeline), batch_no)
 
     return for_each_batch(snapshots, out, apply, reviews.read)
@@ -96,14 +91,12 @@ def collect_when_stopped(
     snapshots: DataFrame, out: Folder, sites: Sequence[Site] = (NAVERMAP, DININGCODE)
 ) -> StreamJob:
     """Append the reviews of a run's final page to `reviews` when it stops, or the run to `lost_runs`."""
-    runs, reviews = RunStates(out, sites), _review_table(out, sites)
+    states, reviews = RunStates(out, sites), _review_table(out, sites)
     lost_runs = AppendTable(out / "lost_runs", "site string, run_id bigint, snapshot_seq int, error string")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         pages = materialize(parse_pages(spread_pages(batch), sites, keep=["place_id"]))
-        timeline = plan_runs(pages)
-        admitted = _admit(page_rounds(pages), runs.priors(pages, batch_no), timeline)
-        ends = runs.advance(admitted, timeline, batch_no)
+        ends = states.advance(pages, page_rounds(pages), plan_runs(pages), batch_no)
         last_pages = materialize(final_pages(pages, _stopped(ends), sites))
         side_by_side(
             out.spark,
@@ -114,13 +107,6 @@ def collect_when_stopped(
     return for_each_batch(snapshots, out, apply, reviews.read)
 
 
-def _admit(rows: DataFrame, priors: DataFrame, timeline: Timeline) -> DataFrame:
-    """The rows that continue a new or open run, each with its run's `prior`."""
-    continues = (F.col("prior.reason") == "open") & (F.col("snapshot_seq") > F.col("prior.stop_seq"))
-    joined = timeline.hot.join(rows, priors, spread_by=["snapshot_seq"], how="left")
-    return joined.where(F.col("prior").isNull() | continues)
-
-
 def _stopped(ends: DataFrame) -> DataFrame:
     return ends.where(F.col("reason") != "open")
 

@@ -11,7 +11,7 @@ from platewise.accounts.commands import FIELDS_OF, LOGIN, is_complete, is_op
 from platewise.accounts.requests import validate_requests
 from platewise.sources.folders import Folder
 from platewise.sources.versions import DELETED, UpsertTable
-from platewise.streaming.jobs import StreamJob, first_arrivals, for_each_batch
+from platewise.streaming.jobs import StreamJob, first_arrivals, for_each_batch, upsert_updates
 from platewise.workspace import materialize
 
 _SESSION_COUNTS = ("n_commands", "n_logins", "n_changes")
@@ -31,7 +31,7 @@ def watch_requests(
         .agg(F.count("*").alias("n_requests"), F.count_if(~F.col("valid")).alias("n_invalid"))
         .withColumns({"window_start": F.col("window.start"), "invalid_share": F.col("n_invalid") / F.col("n_requests")})
     )
-    return for_each_batch(rates, out, table.upsert, table.read)
+    return upsert_updates(rates, out, table)
 
 
 def track_sessions(

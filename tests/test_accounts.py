@@ -69,7 +69,7 @@ def test_the_service_answers_each_request_and_stores_what_is_left(spark, data_di
 
 
 def test_passwords_can_be_kept_out_of_the_responses(spark, data_dir, out):
-    account_service(spark, data_dir, out.path, hide_passwords=True)
+    assert "password" not in account_service(spark, data_dir, out.path, hide_passwords=True).columns
     assert {tuple(response["data"]) for response in json_lines(out / "responses") if "data" in response} == {
         ("email", "username")
     }

@@ -1,16 +1,18 @@
 """Streams across restarts, crashes, late rows and repeats. All pages and accounts are made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from platewise.collection.sites import KAKAOMAP
 from platewise.plans import streams
 from platewise.sources.tables import stream_table
 from platewise.sources.versions import Versions
-from platewise.streaming import reviews, traffic
+from platewise.streaming import reviews, runs, traffic
 from tests import markup_samples as samples
 from tests.support import Tables, tuples_of, write_rows
 
@@ -72,6 +74,16 @@ def test_seen_reviews_and_the_stall_count_survive_restarts(deliver):
     assert tuples_of(feed(run), "snapshot_seq", "content") == [(0, "a"), (2, "b")]
 
 
+def test_a_repeated_page_adds_nothing_on_a_site_without_a_duplicate_key(spark, tmp_path, out):
+    run = samples.run_snapshots("kakaomap", 1, [samples.kakaomap_page([samples.kakaomap_item("a")])] * 2)
+    for n_pages in (1, 2):
+        write_rows(tmp_path / "inbox" / f"{n_pages}.parquet", "snapshots", run[:n_pages])
+        snapshots = stream_table(spark, tmp_path / "inbox", "snapshots")
+        job = runs.collect_while_loading(snapshots, out, replace(KAKAOMAP, dedup_keys=()))
+        job.catch_up()
+    assert tuples_of(job.result(), "snapshot_seq", "content") == [(0, "a"), (1, "a")]
+
+
 def test_a_run_is_published_or_lost_when_it_stops(spark, deliver, out):
     feed = partial(deliver, streams.stream_final_page_reviews, "snapshots")
     item = samples.diningcode_item("a")
@@ -121,10 +133,19 @@ def test_an_older_crawl_that_arrives_late_does_not_replace_a_rating(deliver, cra
     assert tuples_of(feed(crawl(1, a="1", c="2"))) == [("s", 1, 3, 2, 3.5, NOON + timedelta(days=3))]
 
 
-def test_a_late_command_joins_two_sessions(deliver):
+def test_window_counts_survive_a_crash_between_the_write_and_the_checkpoint(deliver, crash_after_commit):
+    feed = partial(deliver, streams.stream_request_rates, "user_requests")
+    log = [{"seq": seq, "op": "login", "received_at": NOON} for seq in range(3)]
+    feed(log[:1])
+    crash_after_commit("request_rates", lambda: feed(log[:2]))
+    assert tuples_of(feed(log), "n_requests") == [(3,)] * 4
+
+
+def test_a_late_command_joins_two_sessions(deliver, crash_after_commit):
     feed = partial(deliver, streams.stream_account_sessions, "user_commands")
     apart = [command(1, "login"), command(2, "delete", minute=60), command(3, "login", minute=91)]
     assert feed(apart).count() == 3
+    crash_after_commit("sessions", lambda: feed([command(4, "login", minute=30)]))
     joined = feed([apart[0], command(4, "login", minute=30), command(5, "login", minute=-30)])
     assert tuples_of(joined, "n_commands", "n_changes", "started_at") == [
         (1, 0, NOON + timedelta(minutes=91)),
@@ -149,3 +170,15 @@ def test_a_row_repeated_after_a_restart_counts_once(spark, tmp_path, out, build,
         job.catch_up()
         results.append(tuples_of(job.result(), counted))
     assert results[0] == results[1] and set(results[0]) == {(1,)}
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path, out):
+    item = {"run_id": 1, "site": "kakaomap", "content_nodes": [("a", "text")]}
+    write_rows(tmp_path / "inbox" / "flood.parquet", "review_items", [item] * 30_000)
+    job = reviews.dedup_items(stream_table(spark, tmp_path / "inbox", "review_items"), out)
+    query = job.start(every="1 second")
+    query.processAllAvailable()
+    query.stop()
+    (state,) = query.recentProgress[0].stateOperators
+    assert job.result().count() == 1
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
