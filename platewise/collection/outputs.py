@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.collection.collect import Collection, OnError
@@ -42,27 +42,29 @@ def collect_reviews(
 
 def _save_site(collection: Collection, reviews: DataFrame, site: Site, out: Folder) -> DataFrame:
     def save(table: str, rows: DataFrame) -> DataFrame:
-        saved = (out / table).partition("site", site.name).write(rows.drop("site"))
+        saved = (out / table).partition("site", site.name).write(only_sites(rows, [site]).drop("site"))
         return saved.withColumn("site", F.lit(site.name))
 
-    def save_runs() -> dict[str, int]:
-        totals = Observation()
-        runs = only_sites(collection.runs(kept), [site]).observe(
-            totals,
-            F.zeroifnull(F.sum("n_reviews")).alias("n_reviews"),
-            F.count_if("lost").alias("n_lost"),
-            F.count_if(~F.col("first_page_ok")).alias("n_suspect"),
-        )
-        save("lost_runs", save("runs", runs).where("lost").select("run_id", "stop_seq", "error"))
-        return totals.get
+    kept = save("reviews", reviews)
+    runs, _ = side_by_side(
+        out.spark,
+        lambda: save("runs", collection.runs(kept)),
+        lambda: write_site_csv(kept, out, site.name, site.columns, order=["run_id", *ITEM_ORDER]),
+    )
+    side_by_side(
+        out.spark,
+        lambda: save("lost_runs", runs.where("lost").select("site", "run_id", "stop_seq", "error")),
+        lambda: _report(runs, site, out),
+    )
+    return kept
+
 
-    kept = save("reviews", only_sites(reviews, [site]))
-    save_csv = partial(write_site_csv, kept, out, site.name, site.columns, order=["run_id", *ITEM_ORDER])
-    counts, _ = side_by_side(out.spark, save_runs, save_csv)
-    if counts["n_suspect"]:
+def _report(runs: DataFrame, site: Site, out: Folder) -> None:
+    totals = runs.agg(F.sum("n_reviews"), F.count_if("lost"), F.count_if(~F.col("first_page_ok")))
+    n_reviews, n_lost, n_suspect = totals.first()
+    if n_suspect:
         message = "%s: %d runs start on a page without the review markup; see first_page_ok in %s"
-        log.warning(message, site.name, counts["n_suspect"], out / "runs")
-    if counts["n_lost"]:
-        log.warning("%s: %d runs are lost; see %s", site.name, counts["n_lost"], out / "lost_runs")
-    log.info("%s: saved %d reviews to %s", site.name, counts["n_reviews"], csv_folder(out, site.name))
-    return kept
+        log.warning(message, site.name, n_suspect, out / "runs")
+    if n_lost:
+        log.warning("%s: %d runs are lost; see %s", site.name, n_lost, out / "lost_runs")
+    log.info("%s: saved %d reviews to %s", site.name, n_reviews or 0, csv_folder(out, site.name))

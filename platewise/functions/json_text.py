@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from platewise.functions.core import last_where, let
 
 _TAG = "s"
-_STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"?'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _MEMBERS = "map<string, string>"
 
@@ -78,8 +78,15 @@ def as_members(value: Column) -> Column:
     return F.when(value.startswith("{"), _untag_keys(F.from_json(value, _MEMBERS)))
 
 
+def as_json(value: Column) -> Column:
+    """A member value as plain JSON text again."""
+    untagged = F.regexp_replace(value, f'(?s)"{_TAG}({_STRING_REST})', '"$1')
+    quoted = F.regexp_extract(F.to_json(F.array(as_string(value))), r"(?s)\[(.*)\]", 1)
+    return F.when(~value.startswith(_TAG), untagged).otherwise(quoted)
+
+
 def _read_in_envelope(text: Column, value_type: str) -> Column:
-    tagged = F.regexp_replace(text, _STRING_LITERAL, f'"{_TAG}$1')
+    tagged = F.regexp_replace(text, f'(?s)"({_STRING_REST})', f'"{_TAG}$1')
     enveloped = F.concat(F.lit('{"document":{"value":'), tagged, F.lit(',"end":{}}}'))
     return F.from_json(enveloped, f"document map<string, {value_type}>, broken string", _STRICT)
 

@@ -37,11 +37,14 @@ def serve_from_store(
 ) -> DataFrame:
     """Like account_service, for a Parquet table of `requests` and the accounts in a JSON `store`.
 
-    The store may be the service's own file, or the folder that an earlier start left in `out_dir`.
+    The store may be the service's own file, or the folder that an earlier start wrote elsewhere.
     """
+    out = Folder(spark, out_dir)
+    if (out / "store").holds(Folder(spark, store)):
+        raise ValueError("Choose another out_dir: a failed write there would lose the only copy of the accounts.")
     users = materialize(read_store(Folder(spark, store)).drop("store_key"))
     log = spark.read.schema(SCHEMAS["user_requests"]).parquet(requests)
-    return serve_log(use_all_cores(log, "seq"), users, Folder(spark, out_dir), hide_passwords)
+    return serve_log(use_all_cores(log, "seq"), users, out, hide_passwords)
 
 
 def parse_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from platewise.workspace import materialize, output_folder, scratch_scope
 
 
 def read_user_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the saved stores into rows, and list unreadable files and bad entries in `store_defects`."""
+    """Read the saved stores into rows, and set unreadable files and bad entries aside in `store_defects`."""
     entries = materialize(_entries(spark, data_dir))
     (output_folder(spark, out_dir) / "store_defects").write(user_store.store_defects(entries))
     return user_store.live_entries(entries).select("file_id", *user_store.ACCOUNT_COLUMNS, "saved_at")

@@ -50,6 +50,11 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
+    def holds(self, other: Folder) -> bool:
+        """Whether `other` is this folder or lies somewhere below it."""
+        outer, inner = (system.makeQualified(path).toString() for system, path in (self._resolve(), other._resolve()))
+        return f"{inner}/".startswith(f"{outer}/")
+
     def create(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)

@@ -59,7 +59,8 @@ def parse_stores(files: DataFrame) -> DataFrame:
 
     `file_status` tells whether the body is a JSON object. A key that `is_repeated` takes its last
     value. `state` is *live* for an account whose email equals its key, *absent* for null or `{}`,
-    and *bad* for anything else. The other columns of `files` are kept. No shuffle is needed.
+    and *bad* for anything else. `rejected` has the text of an unreadable file or a bad entry. The
+    other columns of `files` are kept. No shuffle is needed.
     """
     kept = files.drop("body").columns
     key, value = F.col("entry.key"), F.col("entry.value")
@@ -70,12 +71,15 @@ def parse_stores(files: DataFrame) -> DataFrame:
         .when(is_live & F.col("account.username").isNotNull(), "live")
         .otherwise("bad")
     )
+    rejected = F.when(F.col("state") == "bad", json_text.as_json(value)).otherwise(F.col("body")).alias("rejected")
     return (
         files.withColumn("store", json_text.parse_object(F.col("body")))
         .withColumn("file_status", F.col("store.status"))
+        .withColumn("body", F.when(F.col("file_status") != "ok", F.col("body")))
         .withColumn("entry", F.explode_outer(json_text.distinct_members(F.col("store.members"))))
         .withColumn("account", computed_once(let(json_text.as_members(value), _account_fields)))
-        .select(*kept, "file_status", key.alias("store_key"), "entry.is_repeated", state.alias("state"), "account.*")
+        .withColumn("state", state)
+        .select(*kept, "file_status", key.alias("store_key"), "entry.is_repeated", "state", "account.*", rejected)
     )
 
 
@@ -84,8 +88,8 @@ def live_entries(entries: DataFrame) -> DataFrame:
 
 
 def store_defects(entries: DataFrame) -> DataFrame:
-    """The unreadable files (with a null `store_key`) and the bad entries, each with its `reason`."""
-    return entries.select("file_id", "store_key", _defect().alias("reason")).where(F.col("reason").isNotNull())
+    """The unreadable files (with a null `store_key`) and the bad entries, with `reason` and `rejected` text."""
+    return entries.select("file_id", "store_key", _defect().alias("reason"), "rejected").dropna(subset=["reason"])
 
 
 def _account_fields(members: Column) -> Column:

@@ -75,10 +75,12 @@ def test_passwords_can_be_kept_out_of_the_responses(spark, data_dir, out):
     }
 
 
-def test_the_service_can_start_from_the_store_that_it_replaces(spark, data_dir, out):
-    (out / "store").create()
-    Path(out.path, "store", "users.json").write_text(json.dumps({ANN["email"]: ANN}))
-    responses = serve_from_store(spark, f"{data_dir}/user_requests.parquet", (out / "store").path, out.path)
+def test_the_service_starts_from_a_store_file_but_never_overwrites_its_input(spark, data_dir, tmp_path, out):
+    requests, store = f"{data_dir}/user_requests.parquet", tmp_path / "users.json"
+    store.write_text(json.dumps({ANN["email"]: ANN}))
+    responses = serve_from_store(spark, requests, str(store), out.path)
+    with pytest.raises(ValueError, match="another out_dir"):
+        serve_from_store(spark, requests, f"file:{out / 'store'}/", out.path)
     assert dict(tuples_of(responses, "seq", "code")) == {seq: exchange[2] for seq, exchange in enumerate(EXCHANGES)}
     assert json_lines(out / "store") == [{BOB["email"]: {**BOB, "password": "new"}}]
 
@@ -133,7 +135,11 @@ def test_the_accounts_after_a_batch(spark, op, apply, expected):
 def test_defective_stores_are_listed(spark, data_dir, out):
     read_user_stores(spark, data_dir, out.path)
     defects = tuples_of(spark.read.parquet((out / "store_defects").path))
-    assert defects == [(0, "x", "bad_entry"), (1, None, "File not found"), (2, None, "malformed")]
+    assert defects == [
+        (0, "x", "bad_entry", json.dumps(BOB, separators=(",", ":"))),
+        (1, None, "File not found", None),
+        (2, None, "malformed", "{"),
+    ]
 
 
 def test_resuming_needs_a_working_store(spark, data_dir, out):

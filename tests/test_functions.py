@@ -1,5 +1,6 @@
 """Column expressions against Python's own reading of the same texts. All inputs are made up for the tests."""
 
+import json
 import struct
 from datetime import date
 from random import Random
@@ -82,6 +83,14 @@ def test_json_strings_are_decoded_and_other_values_are_not_strings(evaluate):
     assert evaluate(field, texts) == ["", None, None, "s\n", None, '"x' * 100_000]
 
 
+def test_member_values_turn_back_into_json(evaluate):
+    def member_text(value):
+        return json_text.as_json(json_text.member(json_text.parse_object(value)["members"], "a")["value"])
+
+    values = [None, 1, True, "", 's"s\n]', ["s", {"s": '"s', "t": None}]]
+    assert list(map(json.loads, evaluate(member_text, [json.dumps({"a": value}) for value in values]))) == values
+
+
 def test_csv_is_strict(evaluate):
     def records(value):
         return F.when(csv_text.is_well_quoted(value), F.transform(csv_text.split_records(value), csv_text.split_fields))
