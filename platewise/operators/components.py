@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators.skew import salted_join
-from platewise.workspace import materialize
+from platewise.workspace import iterate, materialize
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
@@ -23,10 +23,13 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
 
     `edges` has two bigint columns. A task holds about `chunk_edges` of them in memory at a time.
     """
-    edges = _collapse(_downward(edges), chunk_edges)
-    while not _is_star_forest(edges):
-        edges = _collapse(_small_star(materialize(_large_star(edges))), chunk_edges)
-    return edges.toDF("node", "root")
+
+    def step(current: DataFrame) -> DataFrame | None:
+        if _is_star_forest(current):
+            return None
+        return _collapse(_small_star(materialize(_large_star(current))), chunk_edges)
+
+    return iterate(_collapse(_downward(edges), chunk_edges), step).toDF("node", "root")
 
 
 def _downward(edges: DataFrame) -> DataFrame:
@@ -90,4 +93,4 @@ def _collapse(edges: DataFrame, chunk_edges: int) -> DataFrame:
         if chunk:
             yield stars(chunk)
 
-    return materialize(edges.mapInArrow(collapse, "node bigint, neighbour bigint").distinct())
+    return edges.mapInArrow(collapse, "node bigint, neighbour bigint").distinct()

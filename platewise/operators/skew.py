@@ -32,14 +32,14 @@ class HotKeys:
     piece_rows: float
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    def find(cls, rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> HotKeys:
         """Estimate the heavy keys from a sample of the key columns.
 
-        A key is hot if it holds over a quarter of one task's fair share and isn't tiny. So there
-        are at most four per shuffle partition, whatever the size of the data.
+        A key is hot if it holds over a quarter of one task's fair share and more than `min_rows`.
+        So there are at most four per shuffle partition, whatever the size of the data.
         """
         settings = rows.sparkSession.conf
-        min_rows = int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+        min_rows = min_rows or int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
         max_pieces = _PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
         fraction = min(1.0, _SAMPLES_PER_PIECE / min_rows)
         largest = (

@@ -6,6 +6,7 @@ import os
 import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,18 @@ from platewise.sources.local import empty_frame
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Hadoop's schemes that PyArrow can open too, with its names for them.
+_ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -55,6 +68,17 @@ class Folder:
         outer, inner = (system.makeQualified(path).toString() for system, path in (self._resolve(), other._resolve()))
         return f"{inner}/".startswith(f"{outer}/")
 
+    def task_uri(self) -> str:
+        """The URI by which Python tasks reach this existing folder through `pyarrow.fs`.
+
+        Hadoop resolves the default file system and any mount table first, so it is the place that Spark reads.
+        """
+        system, path = self._resolve()
+        uri = system.resolvePath(path).toUri()
+        if uri.getScheme() not in _ARROW_SCHEMES:
+            raise ValueError(f"Python tasks can't open {uri.toString()}. Use one of: {', '.join(_ARROW_SCHEMES)}.")
+        return f"{_ARROW_SCHEMES[uri.getScheme()]}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+
     def create(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)

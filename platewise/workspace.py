@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.sources.folders import Folder, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _open_scope: ContextVar[ScratchFolder | None] = ContextVar("open_scope", default=None)
 
@@ -46,11 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     size and lets each reader skip the columns it doesn't need. It lasts until the enclosing
     `scratch_scope` ends, or else until the application does.
     """
-    scratch = _open_scope.get()
-    if scratch is None:
-        scratch = ScratchFolder(shared_folder(rows.sparkSession))
-        scratch.remove_on_exit()
-    return (scratch / uuid.uuid4().hex).write(rows, mode="errorifexists")
+    return _new_table(rows.sparkSession).write(rows, mode="errorifexists")
 
 
 @contextmanager
@@ -63,3 +60,54 @@ def scratch_scope(spark: SparkSession, within: Folder | None = None) -> Iterator
     finally:
         _open_scope.reset(token)
         scratch.remove()
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A scratch scope for the steps towards one table. Yields `keep`, which materializes that table outside it."""
+    result = _new_table(spark)
+    with scratch_scope(spark):
+        yield lambda rows: result.write(rows, mode="errorifexists")
+
+
+def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Apply `step` until it returns None, and return the last state, materialized.
+
+    Each state is stored before the next step and removed after it, as is whatever the step materializes.
+    """
+    spark = start.sparkSession
+    result = _new_table(spark)
+    with scratch_scope(spark) as states:
+        held = ScratchFolder(states)
+        state = held.write(start, mode="append")
+        while True:
+            with scratch_scope(spark):
+                following = step(state)
+                if following is None:
+                    held.move_to(result)
+                    return result.read(state.schema)
+                superseded, held = held, ScratchFolder(states)
+                state = held.write(following, mode="append")
+            superseded.remove()
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, instead of at some later garbage collection.
+
+    A job whose steps are materialized then needs the disk of its largest step, not of all together.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _new_table(spark: SparkSession) -> Folder:
+    scratch = _open_scope.get()
+    if scratch is None:
+        scratch = ScratchFolder(shared_folder(spark))
+        scratch.remove_on_exit()
+    return scratch / uuid.uuid4().hex
