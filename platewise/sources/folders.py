@@ -57,7 +57,7 @@ class Folder:
     def write(self, rows: DataFrame, *partition_by: str, mode: str = "overwrite") -> DataFrame:
         """Store `rows` here as a Parquet table and return the table as read back."""
         rows.write.mode(mode).partitionBy(*partition_by).parquet(self.path)
-        return self.read(rows.schema).select(*rows.columns)
+        return self.read(rows.schema).select(*[f"`{name.replace('`', '``')}`" for name in rows.columns])
 
     def exists(self) -> bool:
         system, path = self._resolve()
