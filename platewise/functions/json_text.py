@@ -7,6 +7,10 @@ gets a tag in front before `from_json` reads the text. A *member value* is then
 * the tag followed by a decoded string,
 * null for JSON null,
 * the JSON text of any other value, whose own strings are still tagged.
+
+As the RFC allows, Spark's reader has limits: about 1,000 levels of nesting, 1,000 digits in a number,
+50,000 characters in a key and 20 million in a string. A text beyond them counts as `malformed`, and the
+jobs set it aside whole.
 """
 
 from __future__ import annotations

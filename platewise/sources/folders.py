@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 
 from platewise.sources.local import empty_frame
 
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 # Hadoop's schemes that PyArrow can open too, with its names for them.
 _ARROW_SCHEMES = {
     "file": "file",
@@ -45,8 +43,13 @@ class Folder:
         return self.path
 
     def partition(self, column: str, value: str) -> Folder:
-        """The subfolder that holds one value of a partition column."""
-        return self / f"{column}={escape_name(value) or _EMPTY_PARTITION}"
+        """The subfolder that holds one value of a partition column, named as Spark names it."""
+        naming = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return self / naming.getPartitionPathString(column, value)
+
+    def with_suffix(self, suffix: str) -> Folder:
+        """A folder beside this one."""
+        return Folder(self.spark, self.path.rstrip("/") + suffix)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet table stored here, which is empty until it is first written."""
@@ -89,6 +92,12 @@ class Folder:
         sizes = {found.getPath().getName(): found.getLen() for found in system.listStatus(path) if found.isFile()}
         return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
+    def children(self) -> list[str]:
+        """Names of the subfolders, in order. A folder that doesn't exist has none."""
+        system, path = self._resolve()
+        listed = system.listStatus(path) if system.exists(path) else []
+        return sorted(found.getPath().getName() for found in listed if found.isDirectory())
+
     def children_holding(self, file_name: str) -> list[str]:
         """Names of the subfolders that hold a file of this name."""
         system, pattern = (self / "*" / file_name)._resolve()
@@ -120,7 +129,7 @@ class Folder:
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 class ScratchFolder(Folder):

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -16,9 +14,11 @@ from pyspark.sql import functions as F
 from platewise.operators.skew import use_all_cores
 from platewise.sources.folders import Folder
 from platewise.sources.local import empty_frame
+from platewise.sources.tables import ANY_FILE_AGE
 
 _PAGE_PATH = r"/site=([^/]*)/(?:shard=[^/]*/)?(-?[0-9]+)_(-?[0-9]+)\.html\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_TASKS_VERIFIED = 100
 
 
 def scan_page_files(folder: Folder, site: str | None = None, streaming: bool = False) -> DataFrame:
@@ -27,7 +27,7 @@ def scan_page_files(folder: Folder, site: str | None = None, streaming: bool = F
     if not streaming and folder.exists() and not source.exists():
         files = empty_frame(folder.spark, _FILE_SCHEMA)
     else:
-        reader = folder.spark.readStream if streaming else folder.spark.read
+        reader = folder.spark.readStream.options(**ANY_FILE_AGE) if streaming else folder.spark.read
         files = reader.load(source.path, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.html", recursiveFileLookup=True)
     site_name, run_id, snapshot_seq = (F.regexp_extract("path", _PAGE_PATH, group) for group in (1, 2, 3))
     return files.where(F.col("path").rlike(_PAGE_PATH)).select(
@@ -44,22 +44,26 @@ def write_page_files(snapshots: DataFrame, folder: Folder, n_shards: int = 16) -
 
     Spark's text writer would add a line end, so the tasks write the files themselves. Each is moved
     into place when complete, so repeated rows and retried tasks just replace it with its equal.
+    It is an error if the tasks can't reach the folder, or if Spark doesn't find there what they wrote.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", folder.path) if urlsplit(folder.path).scheme else os.path.abspath(folder.path)
+    folder.create()
+    uri = folder.task_uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
         draft_name, made = f".{uuid.uuid4().hex}", set()
         for batch in batches:
             for site, shard, name, page in zip(*batch.columns):
-                parent = f"{root}/site={quote(site.as_py(), safe='')}/shard={shard.as_py()}"
+                parent = f"site={quote(site.as_py(), safe='')}/shard={shard.as_py()}"
                 if parent not in made:
-                    system.create_dir(parent)
+                    system.create_dir(f"{root}/{parent}")
                     made.add(parent)
-                with system.open_output_stream(f"{parent}/{draft_name}") as file:
+                with system.open_output_stream(f"{root}/{parent}/{draft_name}") as file:
                     file.write(page.as_buffer())
-                system.move(f"{parent}/{draft_name}", f"{parent}/{name.as_py()}")
-            yield batch.select(["name"])
+                written = f"{parent}/{name.as_py()}"
+                system.move(f"{root}/{parent}/{draft_name}", f"{root}/{written}")
+        if made:
+            yield pa.record_batch({"file": [written]})
 
     pages = use_all_cores(snapshots.where(F.col("html") != ""), "run_id", "snapshot_seq").select(
         "site",
@@ -67,5 +71,7 @@ def write_page_files(snapshots: DataFrame, folder: Folder, n_shards: int = 16) -
         F.format_string("%d_%d.html", "run_id", "snapshot_seq").alias("name"),
         "html",
     )
-    folder.create()
-    pages.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    last_of_tasks = pages.mapInArrow(write, "file string").orderBy(F.hash("file")).take(_TASKS_VERIFIED)
+    for (file,) in last_of_tasks:
+        if not (folder / file).exists():
+            raise OSError(f"A task wrote {file}, but it isn't in {folder}. Choose a folder that all executors share.")

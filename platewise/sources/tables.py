@@ -30,11 +30,15 @@ SCHEMAS = {
     "user_accounts": "email string, password string, username string",
     "user_store_files": "file_id bigint, saved_at timestamp_ntz, body string",
     "user_requests": "seq bigint, received_at timestamp_ntz, op string, body string",
+    "intl_requests": "seq bigint, received_at timestamp_ntz, op string, body string",
     "user_commands": """
         seq bigint, issued_at timestamp_ntz, arrived_at timestamp_ntz, op string,
         email string, password string, username string, new_password string""",
 }
 
+# By default a file stream skips, without a word, files dated over a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = False) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema.
@@ -63,7 +67,7 @@ def stream_table(spark: SparkSession, inbox: str, name: str, max_batch_bytes: in
     With `max_batch_bytes`, a backlog is worked off in pieces. That can split a delivery anywhere,
     so it suits only the jobs that take their rows in any order.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(str(inbox), recursiveFileLookup=True)

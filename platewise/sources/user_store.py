@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from platewise.functions import json_text
 from platewise.functions.core import computed_once, let
-from platewise.sources.folders import Folder
+from platewise.sources.folders import Folder, ScratchFolder
 
 ACCOUNT_COLUMNS = ["email", "password", "username"]
 FILE_NOT_FOUND = "File not found"
 
 _DAMAGED = "Damaged store file %s: %s"
 _ENTRY_OVERHEAD_BYTES = 50
+_REPLACED = ".replaced"
 
 
 def write_store(accounts: DataFrame, store: Folder, shard_bytes: int = 8 << 20) -> None:
     """Replace the store with `accounts`, as ASCII-only files of roughly `shard_bytes` each.
 
     Emails are unique and spread by hash, so no shard outgrows the others. No accounts give `{}`.
+    The new store is written aside and swapped in when complete. The old one then lies in
+    `<store>.replaced`, where it is left to the storage's retention rules.
     """
     entry_bytes = F.octet_length(F.concat("email", *ACCOUNT_COLUMNS)) + _ENTRY_OVERHEAD_BYTES
     total_bytes = accounts.agg(F.sum(entry_bytes)).first()[0]
@@ -32,15 +35,27 @@ def write_store(accounts: DataFrame, store: Folder, shard_bytes: int = 8 << 20)
         sharded = accounts.withColumn("shard", F.pmod(F.xxhash64("email"), n_shards))
         # By range, so that the first partition has a shard. Spark writes a file for it even if it is empty.
         bodies = sharded.repartitionByRange(n_shards, "shard").groupBy("shard").agg(body).drop("shard")
-    bodies.write.mode("overwrite").option("maxRecordsPerFile", 1).text(store.path)
+    drafts = ScratchFolder(store / "..")
+    try:
+        bodies.write.option("maxRecordsPerFile", 1).text((drafts / "store").path)
+        if store.exists():
+            replaced = store.with_suffix(_REPLACED)
+            replaced.create()
+            store.move_to(replaced / f"{max(map(int, replaced.children()), default=0) + 1:08d}")
+        (drafts / "store").move_to(store)
+    finally:
+        drafts.remove()
 
 
 def read_store(store: Folder) -> DataFrame:
     """The accounts of a store, a file or a folder, each with its `store_key`.
 
     The store is what the service works from, so a damaged one fails the job that reads it rather
-    than passing for one with fewer accounts.
+    than passing for one with fewer accounts. If a swap broke off halfway, the old store is read.
     """
+    replaced = store.with_suffix(_REPLACED)
+    if not store.exists() and replaced.children():
+        store = replaced / replaced.children()[-1]
     sizes = store.file_sizes() if store.exists() else {}
     if not sizes:
         raise ValueError(FILE_NOT_FOUND)

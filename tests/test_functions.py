@@ -74,6 +74,14 @@ def test_json_is_strict(evaluate):
     assert statuses == [accounts.read_json(value)[0] for value in texts]
 
 
+def test_json_beyond_the_stated_limits_counts_as_malformed(evaluate):
+    def documents(size):
+        return [f'{{"a":{"[" * size}{"]" * size}}}', f'{{"a":{"1" * size}}}', f'{{"{"k" * 50 * size}":1}}']
+
+    statuses = evaluate(lambda value: json_text.parse_object(value)["status"], documents(990) + documents(1010))
+    assert statuses == ["ok"] * 3 + ["malformed"] * 3
+
+
 def test_json_strings_are_decoded_and_other_values_are_not_strings(evaluate):
     def field(value):
         return json_text.as_string(json_text.member(json_text.parse_object(value)["members"], "a")["value"])
