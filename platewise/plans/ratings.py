@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from platewise.collection.sites import NAVERMAP, only_sites
 from platewise.functions.review_fields import VISIT_COLUMNS
 from platewise.reviews import rating_model, ratings, texts, topics
-from platewise.reviews.current import current_reviews
+from platewise.reviews.current import current_ratings, current_reviews
+from platewise.reviews.similar_places import most_similar_places
 from platewise.reviews.site_effects import fit_effects
 from platewise.sources.tables import read_table
 from platewise.workspace import materialize, output_folder, scratch_scope
@@ -22,17 +23,17 @@ log = logging.getLogger(__name__)
 
 def place_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each restaurant's review counts and ratings across the built-in sites, with a total."""
-    return ratings.summarize_places(only_sites(_reviews(spark, data_dir)))
+    return ratings.summarize_places(only_sites(_ratings(spark, data_dir)))
 
 
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each restaurant's review volume and rating month by month."""
-    return ratings.monthly_trend(_reviews(spark, data_dir))
+    return ratings.monthly_trend(_ratings(spark, data_dir))
 
 
 def visit_tag_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how ratings differ by visit time, reservation and waiting time, singly and combined."""
-    return ratings.ratings_by_visit_tags(only_sites(_reviews(spark, data_dir, *VISIT_COLUMNS), [NAVERMAP]))
+    return ratings.ratings_by_visit_tags(only_sites(_ratings(spark, data_dir, *VISIT_COLUMNS), [NAVERMAP]))
 
 
 def latest_reviews_per_place(spark: SparkSession, data_dir: str, per_place: int = 10) -> DataFrame:
@@ -43,10 +44,17 @@ def latest_reviews_per_place(spark: SparkSession, data_dir: str, per_place: int
 def site_adjusted_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, penalty: float = 5.0
 ) -> DataFrame:
-    """Rate restaurants net of each site's leniency, which is written to `site_effects`."""
-    effects = fit_effects(_reviews(spark, data_dir), penalty)
-    (output_folder(spark, out_dir) / "site_effects").write(effects.sites)
-    return effects.places
+    """Rate restaurants net of each site's leniency. Writes `adjusted_ratings` and `site_effects`."""
+    out = output_folder(spark, out_dir)
+    with scratch_scope(spark):
+        effects = fit_effects(_ratings(spark, data_dir), penalty)
+        (out / "site_effects").write(effects.sites)
+        return (out / "adjusted_ratings").write(effects.places)
+
+
+def similar_places(spark: SparkSession, data_dir: str, per_place: int = 5) -> DataFrame:
+    """Recommend for each restaurant the others that reviewers describe in the most similar words."""
+    return most_similar_places(_reviews(spark, data_dir), per_place)
 
 
 def cross_site_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +100,14 @@ def predict_review_ratings(
 def review_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_topics: int = 8) -> DataFrame:
     """Discover what the reviews are about, and write each restaurant's mix of topics to `place_topics`."""
     with scratch_scope(spark):
-        documents = materialize(topics.review_words(_reviews(spark, data_dir)))
+        documents = topics.review_words(_reviews(spark, data_dir))
         mixes = topics.TopicModel.fit(documents, n_topics).place_mixes(documents)
         return (output_folder(spark, out_dir) / "place_topics").write(mixes)
 
 
-def _reviews(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    return current_reviews(read_table(spark, data_dir, "saved_reviews"), keep)
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_reviews(read_table(spark, data_dir, "saved_reviews"))
+
+
+def _ratings(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    return current_ratings(read_table(spark, data_dir, "saved_reviews"), keep)

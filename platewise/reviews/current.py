@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.core import fingerprint
 from platewise.functions.dates import review_day
 from platewise.functions.numbers import stars
 from platewise.functions.review_fields import VISIT_COLUMNS
@@ -41,6 +42,12 @@ def current_reviews(saved_reviews: DataFrame, keep: Sequence[str] = ()) -> DataF
     )
 
 
+def current_ratings(saved_reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`current_reviews` without `content`, for which a digest stands in during the shuffle."""
+    digested = without_nulls(saved_reviews).withColumn("content", fingerprint("content"))
+    return current_reviews(digested, keep).drop("content")
+
+
 def with_types(saved_reviews: DataFrame) -> DataFrame:
     """Each saved row once, with `stars` and `review_day`, and for both whether the text was readable."""
 

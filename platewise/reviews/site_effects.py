@@ -2,24 +2,18 @@
 
 The model is stars = mean + place effect + site effect, fitted by ridge regression. Given the site
 effects, each place's effect has a closed form. Substituting it leaves one equation per site, which
-conjugate gradients solve in about as many passes over the places as there are sites.
+conjugate gradients solve in a few passes over the listings. Their vectors are columns of a table of sites.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.sources.local import small_frame
-from platewise.workspace import materialize
-
-MAX_SITES = 20_000
-
-_SITE_SCHEMA = "site string, n_rated bigint, effect double"
+from platewise.operators.skew import HotKeys
+from platewise.workspace import iterate, materialize
 
 
 class Effects(NamedTuple):
@@ -29,74 +23,39 @@ class Effects(NamedTuple):
 
 def fit_effects(reviews: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9) -> Effects:
     """Fit the rated `reviews`. Every effect lies within `tolerance` of the exact minimum."""
-    places = materialize(_totals_by_place(reviews))
-    listings = places.select("*", F.inline("listings"))
-    shrunk_count = F.col("n_rated") + penalty
-
-    def pulled_by_places(per_place: Column) -> Column:
-        """For a site, the sum over its reviews of the effect that `per_place` gives their place."""
-        return F.sum(F.col("n") * per_place / shrunk_count)
-
-    totals = (
-        listings.groupBy("site")
-        .agg(F.sum("n"), F.sum("stars"), pulled_by_places(F.col("n_rated")), pulled_by_places(F.col("all_stars")))
-        .orderBy("site")
-        .take(MAX_SITES + 1)
+    rated = reviews.where(F.col("stars").isNotNull()).groupBy("place_id", "site")
+    listings = materialize(rated.agg(F.count("*").alias("n"), F.sum("stars").alias("stars")))
+    mean = listings.agg(F.sum("stars") / F.sum("n")).first()[0] or 0.0
+    large_sites = HotKeys.find(listings, ["site"])
+    n, residual, direction, image = map(F.col, ("n", "residual", "direction", "image"))
+    diagonal = F.col("n_rated") + penalty
+
+    def left_by_places(rows: DataFrame, per_listing: Column, name: str) -> DataFrame:
+        """Per site, what remains of the listings' sums once each place has taken its effect."""
+        place = Window.partitionBy("place_id")
+        left = per_listing - n * F.sum(per_listing).over(place) / (F.sum(n).over(place) + penalty)
+        return rows.withColumn(name, left).groupBy("site").agg(F.sum(n).alias("n_rated"), F.sum(name).alias(name))
+
+    def beside_listings(sites: DataFrame, column: str) -> DataFrame:
+        return large_sites.join(listings, sites.select("site", column), spread_by=["place_id"])
+
+    def descend(sites: DataFrame) -> DataFrame | None:
+        if (sites.agg(F.sqrt(F.sum(residual * residual))).first()[0] or 0) <= penalty * tolerance:
+            return None
+        images = left_by_places(beside_listings(sites, "direction"), n * direction, "image").drop("n_rated")
+        sites = materialize(sites.join(images, "site").withColumn("image", image + penalty * direction))
+        size, curvature = sites.agg(F.sum(residual * residual / diagonal), F.sum(direction * image)).first()
+        step = size / curvature
+        sites = sites.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
+        shrinkage = sites.agg(F.sum(residual * residual / diagonal)).first()[0] / size
+        return sites.withColumn("direction", residual / diagonal + shrinkage * direction).drop("image")
+
+    start = left_by_places(listings, F.col("stars") - mean * n, "residual")
+    sites = iterate(start.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal}), descend)
+    places = beside_listings(sites, "effect").groupBy("place_id")
+    places = places.agg(
+        F.sum(n).alias("n_rated"),
+        (F.sum("stars") / F.sum(n)).alias("avg_stars"),
+        (mean + F.sum(F.col("stars") - n * (mean + F.col("effect"))) / (F.sum(n) + penalty)).alias("adjusted_stars"),
     )
-    if len(totals) > MAX_SITES:
-        raise ValueError(f"The reviews name more than {MAX_SITES} sites.")
-    sites = [row.site for row in totals]
-    counts, stars, pulled_counts, pulled_stars = np.array([row[1:] for row in totals], float).reshape(-1, 4).T
-    mean = float(stars.sum() / max(counts.sum(), 1))
-
-    def leniency(site_effects: np.ndarray) -> Column:
-        """For a place, the sum of the site effects over its reviews."""
-        names, values = F.lit(sites).cast("array<string>"), F.lit(site_effects.tolist()).cast("array<double>")
-        effect_of = F.map_from_arrays(names, values)
-        return F.aggregate("listings", F.lit(0.0), lambda total, item: total + item["n"] * effect_of[item["site"]])
-
-    def multiply(site_effects: np.ndarray) -> np.ndarray:
-        pulled = dict(listings.groupBy("site").agg(pulled_by_places(leniency(site_effects))).collect())
-        return (counts + penalty) * site_effects - np.array([pulled[site] for site in sites])
-
-    target = (stars - mean * counts) - (pulled_stars - mean * pulled_counts)
-    effects = _conjugate_gradients(multiply, target, scale=counts + penalty, max_residual=penalty * tolerance)
-    place_effect = (F.col("all_stars") - mean * F.col("n_rated") - leniency(effects)) / shrunk_count
-    return Effects(
-        places.select(
-            "place_id",
-            "n_rated",
-            (F.col("all_stars") / F.col("n_rated")).alias("avg_stars"),
-            (mean + place_effect).alias("adjusted_stars"),
-        ),
-        small_frame(reviews.sparkSession, zip(sites, map(int, counts), effects), _SITE_SCHEMA),
-    )
-
-
-def _totals_by_place(reviews: DataFrame) -> DataFrame:
-    """One row per place, with one entry per site in `listings`, so that later passes need no join."""
-    return (
-        reviews.where(F.col("stars").isNotNull())
-        .groupBy("place_id", "site")
-        .agg(F.count("*").alias("n"), F.sum("stars").alias("stars"))
-        .groupBy("place_id")
-        .agg(
-            F.sum("n").alias("n_rated"),
-            F.sum("stars").alias("all_stars"),
-            F.collect_list(F.struct("site", "n", "stars")).alias("listings"),
-        )
-    )
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray, max_residual: float
-) -> np.ndarray:
-    """Solve multiply(x) = target for a positive definite matrix whose diagonal is roughly `scale`."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / scale
-    while np.linalg.norm(residual) > max_residual:
-        size, image = residual @ (residual / scale), multiply(direction)
-        step = size / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual / scale + (residual @ (residual / scale)) / size * direction
-    return solution
+    return Effects(places, sites.select("site", "n_rated", "effect"))

@@ -3,89 +3,92 @@
 Reviews are too short, and too full of everyday words, for latent Dirichlet allocation to separate
 their subjects. Here a topic is a set of words that occur together more often than chance would
 have it (Yan et al., "Learning Topics in Short Texts by Non-negative Matrix Factorization on Term
-Correlation Matrix", SDM 2013). That takes three passes over all reviews: one for the vocabulary,
-one to sum a co-occurrence matrix of fixed size, and one to apply the topics found in it.
+Correlation Matrix", SDM 2013). The matrix of word pairs is never built. Multiplying by it is a sum
+over each review's words followed by a sum over each word's reviews, and the factors stay in a table
+with a row for every word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.core import computed_once
 from platewise.functions.review_fields import remove_marker
 from platewise.functions.text import words
+from platewise.operators.skew import HotKeys, salted_join
+from platewise.sources.local import empty_frame
+from platewise.workspace import iterate, materialize
+
+log = logging.getLogger(__name__)
 
 # A word belongs to a topic if its loading is at least this share of the topic's strongest.
 _MIN_LOADING = 0.1
-_STEPS_PER_TOPIC = 50
+# Twice as many factors as topics are grown from random starts. Those this alike have found the same topic.
+_SAME_TOPIC = 0.4
+_STEP_SIZE = 0.8
+_WORDS_SHOWN = 10
+_TINY = 1e-150
 
 
 def review_words(reviews: DataFrame) -> DataFrame:
-    """The `place_id`, `stars` and distinct `words` of each current review that has any."""
+    """The `place_id`, `stars` and distinct `words` of each current review that has any, stored with a `review_no`."""
     tokens = F.array_distinct(words(remove_marker(F.col("content"))))
-    return reviews.select("place_id", "stars", computed_once(tokens).alias("words")).where(F.size("words") > 0)
+    worded = reviews.select("place_id", "stars", computed_once(tokens).alias("words")).where(F.size("words") > 0)
+    return materialize(worded.withColumn("review_no", F.monotonically_increasing_id()))
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The commonest words, and how strongly each belongs to topics 1 to n. Topic 0 takes all other reviews."""
+    """A table of `word`, `topic` and `loading` for topics 1 to n, and each topic's typical words.
+
+    Topic 0 takes the reviews that have no word of any other. Its words are simply the commonest.
+    """
 
-    vocabulary: list[str]
-    loadings: np.ndarray
+    loadings: DataFrame
+    top_words: list[list[str]]
 
     @classmethod
-    def fit(cls, documents: DataFrame, n_topics: int, n_words: int = 1500, seed: int = 0) -> TopicModel:
-        """Learn from `review_words`. The model's size depends on `n_words` alone."""
-        counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-        vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(n_words)]
-        together = _cooccurrences(documents, vocabulary)
-        if not together.any():
-            return cls(vocabulary, np.zeros((len(vocabulary), 0)))
-        totals = together.sum(axis=1)
-        # The mean in the scale keeps the chance meetings of rare words from looking like topics.
-        scale = np.sqrt(totals + totals.mean())
-        excess = (together - np.outer(totals, totals) / totals.sum()) / np.outer(scale, scale)
-        np.fill_diagonal(excess, 0)
-        loadings = _factorize(excess, n_topics, np.random.default_rng(seed))
-        loadings[loadings < _MIN_LOADING * loadings.max(axis=0)] = 0
-        return cls(vocabulary, loadings[:, loadings.any(axis=0)])
-
-    def top_words(self, per_topic: int = 10) -> list[list[str]]:
-        """Each topic's typical words. For topic 0 these are simply the commonest."""
-        strongest = [[row for row in np.argsort(-topic)[:per_topic] if topic[row]] for topic in self.loadings.T]
-        return [self.vocabulary[:per_topic], *([self.vocabulary[row] for row in rows] for rows in strongest)]
-
-    def mix_of(self, review: Column) -> Column:
-        """For a review's words, the share of each topic."""
-        look_up, loadings = _word_lookup(self.vocabulary), self.loadings
-
-        @F.arrow_udf("array<double>")
-        def mix(reviews: pa.Array) -> pa.Array:
-            review_nos, rows = look_up(reviews)
-            scores = np.zeros((len(reviews), 1 + loadings.shape[1]))
-            for topic, loading in enumerate(loadings.T, 1):
-                scores[:, topic] = np.bincount(review_nos, loading[rows], len(reviews))
-            scores[:, 0] = ~scores.any(axis=1)
-            shares = scores / scores.sum(axis=1, keepdims=True)
-            return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, shares.shape[1]), shares.ravel())
-
-        return mix(review)
+    def fit(
+        cls, documents: DataFrame, n_topics: int, tolerance: float = 0.003, max_passes: int = 200, seed: int = 0
+    ) -> TopicModel:
+        """Learn from all words of `review_words`, until a pass moves the factors by under `tolerance` in cosine."""
+        commonest = _uses(documents).groupBy("word").count().orderBy(F.desc("count"), "word").take(_WORDS_SHOWN)
+        factors = _factorize(documents.where(F.size("words") > 1), 2 * n_topics, tolerance, max_passes, seed)
+        if factors is None:
+            loadings = empty_frame(documents.sparkSession, "word string, topic int, loading double")
+        else:
+            loadings = materialize(_strongest_topics(factors, 2 * n_topics, n_topics))
+        place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("loading"), "word"))
+        typical = loadings.select("topic", place.alias("place"), "word").where(F.col("place") <= _WORDS_SHOWN)
+        top_words = {0: [row.word for row in commonest]}
+        for topic, _, word in sorted(typical.collect()):
+            top_words.setdefault(topic, []).append(word)
+        return cls(loadings, list(top_words.values()))
+
+    def mixes(self, documents: DataFrame) -> DataFrame:
+        """Each review with the share of each topic, as `mix`, in place of its words."""
+        kept = documents.drop("words").columns
+        weighed = salted_join(_uses(documents), self.loadings, ["word"], spread_by=["review_no"], how="left")
+        total = F.sum("loading")
+        shares = [F.sum(F.when(F.col("topic") == n, F.col("loading"))) / total for n in range(1, len(self.top_words))]
+        mix = F.array(total.isNull().cast("double"), *map(F.zeroifnull, shares))
+        return weighed.groupBy(*kept).agg(mix.alias("mix"))
 
     def place_mixes(self, documents: DataFrame) -> DataFrame:
         """Per place and topic: its `share` of the reviews, the reviews it leads, and their weighted stars."""
         weight, stars = F.col("weight"), F.col("stars")
         leads = F.col("topic") + 1 == F.array_position("mix", F.array_max("mix"))
         return (
-            documents.select("place_id", "stars", self.mix_of(F.col("words")).alias("mix"))
+            self.mixes(documents)
             .select("*", F.posexplode_outer("mix").alias("topic", "weight"))
             .groupBy("place_id", "topic")
             .agg(
@@ -94,59 +97,111 @@ class TopicModel:
                 F.try_divide(F.sum(weight * stars), F.sum(F.when(stars.isNotNull(), weight))).alias("avg_stars"),
             )
             .where(F.col("share") > 0)
-            .withColumn("top_words", F.lit(self.top_words()).cast("array<array<string>>")[F.col("topic")])
+            .withColumn("top_words", F.lit(self.top_words).cast("array<array<string>>")[F.col("topic")])
         )
 
 
-def _word_lookup(vocabulary: list[str]) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function that gives, for each known word in a batch of reviews, its review's number and its own row."""
+class _Sums(NamedTuple):
+    """What a pass needs to know about all words together. Its size depends on the number of factors alone."""
+
+    norms: np.ndarray
+    cosines: np.ndarray
+    by_chance: np.ndarray
+    turn: float
+
+    @classmethod
+    def of(cls, factors: DataFrame, n_factors: int) -> _Sums:
+        value = F.col("value")
+        partners = [F.col("before")[F.col("factor")], F.col("n_uses") / F.col("scale"), *_each("factors", n_factors)]
+        by_factor = factors.select("*", F.posexplode("factors").alias("factor", "value")).groupBy("factor")
+        table = np.array(sorted(by_factor.agg(*[F.sum(value * partner) for partner in partners]).collect()))
+        norms = np.maximum(np.sqrt(table[:, 3:].diagonal()), _TINY)
+        turn = (norms - table[:, 1])[norms > _TINY].sum() / norms.sum()
+        return cls(norms, table[:, 3:] / np.outer(norms, norms), table[:, 2], turn)
+
+
+def _uses(documents: DataFrame) -> DataFrame:
+    return documents.select(*documents.drop("words").columns, F.explode("words").alias("word"))
+
 
-    def look_up(reviews: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        rows = pc.index_in(reviews.flatten(), pa.array(vocabulary, pa.string()))
-        return pc.list_parent_indices(reviews).filter(rows.is_valid()).to_numpy(), rows.drop_null().to_numpy()
+def _each(array: str, length: int) -> list[Column]:
+    return [F.col(array)[index] for index in range(length)]
 
-    return look_up
 
+def _factorize(documents: DataFrame, n_factors: int, tolerance: float, max_passes: int, seed: int) -> DataFrame | None:
+    """Per word, non-negative `factors` whose products are close to how much more often than by chance words meet.
 
-def _cooccurrences(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often two words share a review. A review's weight grows with its length, not with its square."""
-    look_up, size = _word_lookup(vocabulary), len(vocabulary)
+    A review's weight grows with its length, not with its square. Without any two words that meet, None.
+    """
+    uses = _uses(documents.select("review_no", "words", (1 / (F.size("words") - 1)).alias("weight")))
+    vocabulary = materialize(uses.groupBy("word").agg(F.count("*").alias("n_uses"), F.sum("weight").alias("own")))
+    all_uses, mean_uses = vocabulary.agg(F.sum("n_uses"), F.avg("n_uses")).first()
+    if all_uses is None:
+        return None
+    everyday, passes = HotKeys.find(uses, ["word"]), count()
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, size))
+    def improve(factors: DataFrame) -> DataFrame | None:
+        sums = _Sums.of(factors, n_factors)
+        if sums.turn < tolerance:
+            return None
+        if (n_done := next(passes)) == max_passes:
+            log.warning("After %d passes the topics still turn by %.2g, not %.2g", max_passes, sums.turn, tolerance)
+            return None
+        return _refit(factors.join(_company(uses, factors, n_factors, everyday), "word"), sums, all_uses, n_done == 0)
+
+    # Few words dominate each start, so that the starts differ.
+    starts = [F.pow(F.xxhash64("word", F.lit(seed), F.lit(index)) / 2.0**63, 8) for index in range(n_factors)]
+    # The mean in the scale keeps the chance meetings of rare words from looking like topics.
+    columns = {"scale": F.sqrt(F.col("n_uses") + mean_uses), "factors": F.array(*starts)}
+    return iterate(vocabulary.withColumns(columns | {"before": F.array_repeat(F.lit(0.0), n_factors)}), improve)
+
+
+def _company(uses: DataFrame, factors: DataFrame, n_factors: int, everyday: HotKeys) -> DataFrame:
+    """Per word, the weighted sum of the scaled factors of all words in its reviews, itself included."""
+    scaled = factors.select("word", F.array(*[x / F.col("scale") for x in _each("factors", n_factors)]).alias("sums"))
+    weighted = F.array(*[F.sum(x * F.col("weight")) for x in _each("sums", n_factors)]).alias("sums")
+    reviews = everyday.join(uses, scaled, ["review_no"]).groupBy("review_no")
+    reviews = reviews.agg(F.collect_list("word").alias("words"), weighted)
+    return _uses(reviews).groupBy("word").agg(F.array(*map(F.sum, _each("sums", n_factors))).alias("company"))
+
+
+def _refit(rows: DataFrame, sums: _Sums, all_uses: int, is_first: bool) -> DataFrame:
+    """A step of coordinate descent for each word: every factor takes what the others leave unexplained.
+
+    The random starts only give directions, so before the first step nothing counts as explained.
+    """
+    norms, cosines, by_chance, _ = sums
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            review_nos, all_rows = look_up(batch.column(0))
-            for rows in np.split(all_rows, np.flatnonzero(np.diff(review_nos)) + 1):
-                if len(rows) > 1:
-                    sums[rows[:, None], rows] += 1 / (len(rows) - 1)
-        np.fill_diagonal(sums, 0)
-        yield pa.record_batch({"row": np.arange(size), "sums": pa.array(list(sums), pa.list_(pa.float64()))})
-
-    # Every task sends one matrix, so their number follows the cores rather than the data.
-    tasks = documents.select("words").coalesce(4 * documents.sparkSession.sparkContext.defaultParallelism)
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
-    table = tasks.mapInArrow(add_up, "row bigint, sums array<double>").groupBy("row").agg(total).toArrow()
-    matrix = np.zeros((size, size))
-    for row, sums in zip(table["row"].to_numpy(), table["sums"].to_numpy()):
-        matrix[row] = sums
-    return matrix
-
-
-def _factorize(matrix: np.ndarray, n_factors: int, random: np.random.Generator) -> np.ndarray:
-    """Non-negative H with H·Hᵀ close to `matrix`. Each factor is grown on what the others leave unexplained."""
-    factors = np.zeros((len(matrix), n_factors))
-
-    def improve(index: int) -> None:
-        factor = factors[:, index].copy()
-        factors[:, index] = 0
-        pull = np.maximum(matrix @ factor - factors @ (factors.T @ factor), 0)
-        if size := np.linalg.norm(pull) * np.linalg.norm(factor):
-            factors[:, index] = pull / np.sqrt(size)
-
-    for index in range(n_factors):
-        factors[:, index] = random.random(len(matrix))
-        for _ in range(_STEPS_PER_TOPIC):
-            improve(index)
-    for step in range(_STEPS_PER_TOPIC * n_factors):
-        improve(step % n_factors)
-    return factors
+            n_uses, own, scale = (batch[name].to_numpy()[:, None] for name in ("n_uses", "own", "scale"))
+            factors, company = (
+                batch[name].flatten().to_numpy().reshape(-1, len(norms)) for name in ("factors", "company")
+            )
+            scaled = factors / scale
+            excess = (company - own * scaled - n_uses * (by_chance - n_uses * scaled) / all_uses) / scale / norms
+            current = np.zeros_like(factors) if is_first else factors
+            fitted = current.copy()
+            for index, overlap in enumerate(cosines):
+                fitted[:, index] = np.maximum(0, fitted[:, index] + excess[:, index] - fitted @ overlap)
+            result = batch.drop_columns(["factors", "before", "company"])
+            for name, values in (("factors", current + _STEP_SIZE * (fitted - current)), ("before", factors / norms)):
+                bounds = np.arange(0, values.size + 1, len(norms))
+                result = result.append_column(name, pa.ListArray.from_arrays(bounds, values.ravel()))
+            yield result
+
+    return rows.mapInArrow(descend, rows.drop("company").schema)
+
+
+def _strongest_topics(factors: DataFrame, n_factors: int, n_topics: int) -> DataFrame:
+    sums, groups = _Sums.of(factors, n_factors), []
+    for index in np.argsort(-sums.norms)[: np.count_nonzero(sums.norms > _TINY)].tolist():
+        if same := next((group for group in groups if sums.cosines[group[0], index] >= _SAME_TOPIC), None):
+            same.append(index)
+        else:
+            groups.append([index])
+    groups = sorted(groups, key=lambda group: -sums.norms[group].sum())[:n_topics]
+    merged = F.array(F.lit(0.0), *[sum(F.col("factors")[index] for index in group) for group in groups])
+    loadings = factors.select("word", F.posexplode(merged).alias("topic", "loading")).where("loading > 0")
+    peaks = [peak for _, peak in sorted(loadings.groupBy("topic").max("loading").collect())]
+    return loadings.where(F.col("loading") >= _MIN_LOADING * F.lit([0.0, *peaks])[F.col("topic")])

@@ -1,6 +1,5 @@
 """The physical plans keep the properties that large inputs depend on."""
 
-import os
 import re
 
 import pytest
@@ -9,11 +8,13 @@ from platewise.cli import JOBS
 from platewise.collection.pages import raw_items
 from platewise.collection.sites import BUILT_IN_SITES
 from platewise.sources.tables import read_table
+from tests.support import Tables
+from tests.unruly import unruly_tables
 
 
-@pytest.fixture
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory):
+    return str(Tables.create(tmp_path_factory.mktemp("tables"), **unruly_tables()).path)
 
 
 @pytest.fixture
@@ -69,3 +70,10 @@ def test_the_latest_reviews_are_limited_before_the_shuffle(plan_of):
 def test_filters_do_not_repeat_the_parsing_of_json(plan_of):
     assert plan_of("normalize_emails").count("from_json") == plan_of("parse_user_requests").count("from_json")
     assert plan_of("reconcile_user_stores").count("from_json") == plan_of("audit_user_stores").count("from_json")
+
+
+@pytest.mark.parametrize("query", ["place_rating_summary", "monthly_rating_trend", "visit_tag_ratings"])
+def test_rating_reports_shuffle_digests_and_no_text(plan_of, query):
+    above, below = plan_of(query).rsplit("Exchange", 1)
+    scanned_text = re.search(r"FileScan parquet \[.*?(content#\d+)", below)[1]
+    assert "sha2" in below and not re.search(rf"{scanned_text}\b", above + below.split("Project")[0])

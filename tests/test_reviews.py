@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from platewise.plans.ratings import predict_review_ratings, site_adjusted_ratings
 from platewise.plans.recrawls import append_new_reviews
+from platewise.reviews.rating_model import train_model
 from platewise.reviews.recrawls import MasterTable
 from platewise.reviews.topics import TopicModel
 from tests.support import Tables, frame, rows_of, tuples_of
 
+WORDED = "review_no bigint, subject string, words array<string>"
+
 
 def saved(run_id, content, rating="4", **others):
     row = {"site": "kakaomap", "place_id": 1, "row_no": 0, "saved_at": datetime(2025, 1, 1 + run_id % 28)}
@@ -87,11 +90,29 @@ def test_planted_topics_are_found_among_everyday_words_and_label_unseen_reviews(
         return subject, list({*everyday, *(f"{subject}{random.randrange(10)}" for _ in range(3))})
 
     seen, unseen = (
-        frame(spark, [review(s) for s in subjects * n], "subject string, words array<string>") for n in (300, 50)
+        frame(spark, [(number, *review(s)) for number, s in enumerate(subjects * n)], WORDED) for n in (300, 50)
     )
     model = TopicModel.fit(seen, n_topics=4)
     found = [{word[:-1] for word in words} for words in model.top_words()[1:]]
     assert sorted(map(sorted, found)) == [[subject] for subject in subjects]
-    labelled = tuples_of(unseen, "subject", model.mix_of(F.col("words")))
+    labelled = tuples_of(model.mixes(unseen), "subject", "mix")
     hits = Counter(found[mix.index(max(mix)) - 1] == {subject} for subject, mix in labelled)
     assert hits[True] >= 0.98 * len(labelled)
+
+
+def test_a_topic_of_words_that_are_all_rarer_than_thousands_of_others_is_found(spark):
+    random, everyday, rare = Random(0), [f"word{n}" for n in range(2000)], [f"rare{n}" for n in range(10)]
+    reviews = [random.sample(everyday, 12) for _ in range(8000)]
+    reviews += [random.sample(everyday, 2) + random.sample(rare, 4) for _ in range(40)]
+    ranking = [word for word, _ in Counter(word for words in reviews for word in words).most_common()]
+    assert min(map(ranking.index, rare)) > 1900
+    model = TopicModel.fit(frame(spark, [(n, None, words) for n, words in enumerate(reviews)], WORDED), n_topics=2)
+    assert sorted(model.top_words[1]) == rare
+
+
+def test_a_fit_that_is_cut_short_is_reported(spark, caplog):
+    rows = [([f"w{n % 7}", f"v{n % 3}"], float(n % 5)) for n in range(40)]
+    training = frame(spark, rows, "terms array<string>, stars double")
+    assert train_model(training, 40).stages[-1].summary.totalIterations > 2 and not caplog.text
+    train_model(training, 40, max_passes=2)
+    assert "did not reach a tolerance" in caplog.text
