@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from platewise.collection.items import ITEM_KEY, fail_on_error, keep_reviews, union_reviews
 from platewise.collection.pages import PAGE_KEY, explode_items, parse_pages
 from platewise.collection.sites import Site, only_sites, stop_rules_of
-from platewise.collection.stop_rules import RUN_KEY, find_ends, plan_runs, track_progress
+from platewise.collection.stop_rules import RUN_KEY, find_ends, plan_runs, track_progress, with_may_stop
 from platewise.functions.core import first_present, switch
 from platewise.operators.picks import last_by
 from platewise.operators.timeline import Timeline
@@ -30,17 +30,20 @@ class Collection:
     """The reviews and runs in the snapshots of some sites. Each page is parsed once.
 
     `on_error` says what a malformed item on a run's final page costs: its run, only itself, or
-    the whole job. A run whose stop rule has `failed` is lost in any case.
+    the whole job. A run whose stop rule has `failed` is lost in any case. With `last_only`, each run
+    is taken to consist of its last page.
     """
 
-    def __init__(self, snapshots: DataFrame, sites: Sequence[Site], on_error: OnError = "drop_run") -> None:
+    def __init__(
+        self, snapshots: DataFrame, sites: Sequence[Site], on_error: OnError = "drop_run", last_only: bool = False
+    ) -> None:
         if on_error not in get_args(OnError):
             raise ValueError(f"on_error must be one of {get_args(OnError)}")
         self._on_error = on_error
         self._rules = stop_rules_of(sites)
         self._cumulative = [site for site in sites if site.cumulative]
         self._final_page = [site for site in sites if not site.cumulative]
-        self._pages = materialize(parse_pages(snapshots, sites, keep=["place_id"]))
+        self._pages = materialize((read_last_pages if last_only else read_pages)(snapshots, sites))
 
     def progress(self) -> DataFrame:
         """Per page, those past the end too: `n_items`, `n_new` reviews and the running counts."""
@@ -98,9 +101,20 @@ class Collection:
         return pages
 
 
-def last_snapshots(snapshots: DataFrame, sites: Sequence[Site]) -> DataFrame:
-    """Each run's last snapshot, the only one that matters on a site without a stop rule."""
-    return last_by(only_sites(snapshots, sites).select(*PAGE_KEY, "place_id", "html"), RUN_KEY, ["snapshot_seq"])
+def read_pages(snapshots: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """Parsed pages, without the `items` of those that are certainly not the one page that their run keeps.
+
+    Every page repeats the items of the one before, so keeping all would take the square of a run's length.
+    """
+    pages = with_may_stop(parse_pages(snapshots, sites, keep=["place_id"]), stop_rules_of(sites))
+    is_needed = F.col("site").isin([site.name for site in sites if site.cumulative]) | F.expr("may_stop OR !has_later")
+    return pages.withColumn("items", F.when(is_needed, F.col("items"))).drop("may_stop", "has_later")
+
+
+def read_last_pages(snapshots: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """Each run's last page, parsed. Most others are discarded where they are scanned, and no HTML is shuffled."""
+    pages = parse_pages(snapshots, sites, keep=["place_id"], skip_superseded=True).drop("has_later")
+    return last_by(pages, RUN_KEY, ["snapshot_seq"])
 
 
 def first_sightings(pages: DataFrame, sites: Sequence[Site]) -> DataFrame:
@@ -135,9 +149,8 @@ def final_pages(pages: DataFrame, ends: DataFrame, sites: Sequence[Site], on_err
         return switch(F.col("site"), checks, lambda check: check(item)).cast("string")
 
     stops = only_sites(ends, sites).select(*RUN_KEY, F.col("stop_seq").alias("snapshot_seq"), "reason")
-    chosen = only_sites(pages, sites).select(*PAGE_KEY, "place_id", "items").dropDuplicates(PAGE_KEY)
-    # If the stops are few enough to broadcast, Spark runs the semi join before that shuffle.
-    chosen = chosen.join(stops, PAGE_KEY, "semi").join(stops, PAGE_KEY)
+    chosen = only_sites(pages, sites).select(*PAGE_KEY, "place_id", "items").where(F.isnotnull("items"))
+    chosen = chosen.join(stops, PAGE_KEY).dropDuplicates(PAGE_KEY)
     error = F.when(F.col("reason") == "failed", "failed")
     if on_error == "drop_row":
         # Blanked rather than removed, so that the other items keep their positions.

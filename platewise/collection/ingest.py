@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.collection.sites import BUILT_IN_SITES, fetch_specs
+from platewise.collection.sites import BUILT_IN_SITES
 from platewise.collection.stop_rules import RUN_KEY
 from platewise.functions.text import or_empty
 from platewise.operators.skew import HotKeys
 from platewise.sources.folders import Folder
 from platewise.sources.tables import SCHEMAS
+from platewise.workspace import materialize, scratch_scope
 
 _KEY = ["run_id", "snapshot_seq"]
 _ARCHIVE_SCHEMA = f"{SCHEMAS['snapshots']}, n_copies bigint, status string, area string"
@@ -25,14 +26,15 @@ def read_archive(archive: Folder) -> DataFrame:
 def archive_snapshots(delivery: DataFrame, crawl_runs: DataFrame, site_specs: DataFrame, archive: Folder) -> None:
     """Append the snapshots that the archive lacks, divided by area and site, in one commit.
 
-    Sites, runs and earlier loads are checked on the keys alone, so the HTML is shuffled only once,
-    evenly by page.
+    Sites, runs and earlier loads are checked on the keys alone, so the HTML is shuffled at most once,
+    evenly by page. If few pages are new, Spark broadcasts their keys and only their HTML travels.
     """
     keys = delivery.select(*_KEY, "site")
     new_keys = keys.groupBy(*keys.columns).agg(F.count("*").alias("n_copies")).join(read_archive(archive), _KEY, "anti")
     started = crawl_runs.select(*RUN_KEY, F.lit(True).alias("is_started"))
-    known_sites = [site.name for site in BUILT_IN_SITES] + [spec.site for spec in fetch_specs(site_specs)]
-    is_known = F.col("site").isin(known_sites)
+    registered = site_specs.select("site", F.lit(True).alias("is_registered")).distinct()
+    new_keys = HotKeys.find(keys, ["site"]).join(new_keys, registered, spread_by=_KEY, how="left")
+    is_known = F.col("site").isin([site.name for site in BUILT_IN_SITES]) | F.col("is_registered").isNotNull()
     verdicts = (
         HotKeys.find(keys, RUN_KEY)
         .join(new_keys, started, spread_by=["snapshot_seq"], how="left")
@@ -43,10 +45,11 @@ def archive_snapshots(delivery: DataFrame, crawl_runs: DataFrame, site_specs: Da
         )
     )
     page_status = F.when(or_empty("html") == "", "no_html").otherwise("ok")
-    rows = (
-        delivery.dropDuplicates(_KEY)
-        .join(verdicts, _KEY)
-        .withColumn("status", F.coalesce("status", page_status))
-        .withColumn("area", F.when(F.col("status") == "ok", "accepted").otherwise("quarantine"))
-    )
-    archive.write(rows, "area", "site", mode="append")
+    with scratch_scope(archive.spark):
+        rows = (
+            delivery.join(materialize(verdicts), _KEY)
+            .dropDuplicates(_KEY)
+            .withColumn("status", F.coalesce("status", page_status))
+            .withColumn("area", F.when(F.col("status") == "ok", "accepted").otherwise("quarantine"))
+        )
+        archive.write(rows, "area", "site", mode="append")

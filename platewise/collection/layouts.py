@@ -19,6 +19,7 @@ class Layout:
         marker: what a healthy page has, with or without reviews.
         more: the control that loads more reviews; the first match decides.
         more_label: if given, any match of `more` whose text holds this label is such a control.
+        more_button: what must be clicked inside that control; the first match decides.
         reading: how an element's text nodes are joined; see the text methods of `Fragment`.
         seam: the end tag that usually ends an item. It speeds up reading and never changes the result.
     """
@@ -35,6 +36,7 @@ class Layout:
     marker: str | None = None
     more: str | None = None
     more_label: str = ""
+    more_button: str | None = None
     reading: Literal["raw", "stripped", "rendered"] = "stripped"
     seam: str = ""
 
@@ -48,7 +50,7 @@ class _Part(NamedTuple):
 
     context: Context | None
     has_marker: bool
-    controls: list[bool]
+    controls: list[tuple[bool, bool | None]]
     items: list[tuple]
 
 
@@ -60,13 +62,13 @@ class PageReader:
     remembers all it has met, so use a new one for each batch of pages.
     """
 
-    def __init__(self, layout: Layout) -> None:
-        self._layout = layout
+    def __init__(self, layout: Layout, with_texts: bool = True) -> None:
+        self._layout, self._with_texts = layout, with_texts
         self._root = Context.root(layout.selectors())
         self._known: dict[tuple[int, str], _Part] = {}
 
-    def read(self, html: str) -> tuple[bool, int, bool | None, list[tuple]]:
-        """Whether the page has the marker, its number of items, whether the more control shows, and the items."""
+    def read(self, html: str) -> tuple[bool, int, bool | None, bool | None, list[tuple]]:
+        """Whether the page has the marker, its item count, whether the more control and its button show, the items."""
         seam, context, start, end = self._layout.seam, self._root, 0, 0
         has_marker, controls, items = False, [], []
         while start < len(html):
@@ -80,19 +82,24 @@ class PageReader:
                 has_marker |= part.has_marker
                 controls += part.controls
                 items += part.items
-        more_visible = any(controls) if self._layout.more_label else next(iter(controls), None)
-        return has_marker, len(items), more_visible, items
+        if self._layout.more_label:
+            controls = [control for control in controls if control[0]] or [(False, None)]
+        return has_marker, len(items), *next(iter(controls), (None, None)), items
 
     def _read_part(self, html: str, context: Context) -> _Part:
         layout, fragment = self._layout, Fragment(html, context)
         found = fragment.found
         is_whole = fragment.ending == layout.seam and not fragment.leaves_open(layout.item, layout.more)
         controls = [control for control in found[layout.more] if layout.more_label in fragment.raw_text(*control)]
+        buttons = [fragment.inside(control, layout.more_button) for control in controls]
         return _Part(
             fragment.context if is_whole else None,
             bool(found[layout.marker or layout.item]),
-            [fragment.is_visible(start) for start, _ in controls],
-            [self._read_item(fragment, item) for item in found[layout.item]],
+            [
+                (fragment.is_visible(start), fragment.is_visible(inside[0][0]) if inside else None)
+                for (start, _), inside in zip(controls, buttons)
+            ],
+            [self._read_item(fragment, item) if self._with_texts else () for item in found[layout.item]],
         )
 
     def _read_item(self, fragment: Fragment, item: list[int]) -> tuple:

@@ -2,7 +2,7 @@
 
 This is the per-page helper of `pages`, and the only step of collection that runs in Python. It
 makes one pass over the tags and builds no tree. It follows a browser on comments, scripts, void
-elements, omitted end tags and pages that break off, but doesn't move misnested elements.
+elements, omitted tags and pages that break off, but doesn't move misnested elements.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from typing import NamedTuple
 # Element classes of the HTML standard's parsing rules.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _OPAQUE = "iframe|noembed|noframes|script|style|template|textarea|title"
+_PLAIN_TEXT = ("textarea", "title")
 _BLOCKS = set(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul".split()
@@ -32,6 +33,12 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _SPECIAL - {"address", "div", "p"})),
     **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), ({"tbody", "tfoot", "thead"}, {"table"})),
+}
+# The start tag that a browser supplies between an open element and a start tag.
+_IMPLIED_STARTS = {
+    **{("table", name): "<tbody>" for name in ("tr", "td", "th")},
+    **{(part, cell): "<tr>" for part in ("tbody", "tfoot", "thead") for cell in ("td", "th")},
 }
 # End tags that reach further, or less far, than the others.
 _END_SHIELDS = {
@@ -52,6 +59,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)(.*)>", re.ASCII | re.DOTALL)
+_START_TAG = re.compile(rf"<([a-zA-Z][^\s/>]*+){_TAG_REST}", re.ASCII)
+_NEEDS_CONTEXT = re.compile("<(?:svg|table|textarea|title)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _HIDING_STYLE = re.compile(
     r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\s*(?:!\s*important\s*)?(?:;|$)", re.IGNORECASE
@@ -114,7 +123,7 @@ class Context(dict):
 
     def __missing__(self, markup: str) -> Effect:
         tag = _TAG.fullmatch(markup)
-        if tag is None or re.fullmatch(_OPAQUE, name := tag[2].lower()):
+        if tag is None or re.fullmatch(_OPAQUE, name := tag[2].lower()) and name not in _PLAIN_TEXT:
             return Effect(self)
         self[markup] = self._end_tag(name) if tag[1] and name != "br" else self._start_tag(name, tag[3])
         return self[markup]
@@ -123,7 +132,7 @@ class Context(dict):
         parent, n_implied = self._end(*_IMPLIED_ENDS[name]) if name in _IMPLIED_ENDS else (self, 0)
         parent, n_in_paragraph = parent._end({"p"}, _END_SHIELDS["p"]) if name in _BLOCKS else (parent, 0)
         child = parent._child(name, attribute_text)
-        is_empty = name in _VOID or name in ("math", "svg") and attribute_text.endswith("/")
+        is_empty = name in _VOID or attribute_text.endswith("/") and not child.open_names.isdisjoint(("math", "svg"))
         return Effect(parent if is_empty else child, n_implied + n_in_paragraph, child.labels, not is_empty)
 
     def _end_tag(self, name: str) -> Effect:
@@ -171,6 +180,32 @@ def _decode(text: str) -> str:
         return unescape(re.sub(r"&#[0-9]{100,}", "&#xFFFD", text))
 
 
+def _split(html: str, context: Context) -> list[str]:
+    """Text and markup in turn. In tables, SVG and plain-text elements that depends on what is open."""
+    if context.open_names.isdisjoint(("svg", "table")) and not _NEEDS_CONTEXT.search(html):
+        parts = _MARKUP.split(html)
+        del parts[2::3]
+        return parts
+    parts, position = [], 0
+    while found := _MARKUP.search(html, position):
+        markup, start = found[0], _START_TAG.match(found[0])
+        name = start and start[1].lower()
+        if found[2] and "svg" in context.open_names and (name in _PLAIN_TEXT or start[0].endswith("/>")):
+            markup = start[0]
+        parts.append(html[position : found.start()])
+        position = found.start() + len(markup)
+        while implied := _IMPLIED_STARTS.get((context.name, name)):
+            parts += implied, ""
+            context = context[implied].context
+        if name in _PLAIN_TEXT and markup != start[0]:
+            text, markup = re.fullmatch(rf"(?is)(.*?)(</{name}(?=[\s/>]).*|)", markup[start.end() :]).groups()
+            parts += start[0], text
+            context = context[start[0]].context
+        parts.append(markup)
+        context = context[markup].context
+    return [*parts, html[position:]]
+
+
 class Fragment:
     """The text nodes of a piece of a page and its matched elements, each a range [start, end) of those nodes.
 
@@ -178,11 +213,11 @@ class Fragment:
     """
 
     def __init__(self, html: str, context: Context) -> None:
-        parts = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n") if "\r" in html else html)
-        self.texts = texts = list(map(_decode, parts[::3])) if "&" in html else parts[::3]
+        parts = _split(html.replace("\r\n", "\n").replace("\r", "\n") if "\r" in html else html, context)
+        self.texts = texts = list(map(_decode, parts[::2])) if "&" in html else parts[::2]
         self.found = found = defaultdict(list)
         unclosed, fragment_end = [], len(texts)
-        for position, markup in enumerate(parts[1::3], 1):
+        for position, markup in enumerate(parts[1::2], 1):
             context, n_ended, labels, stays_open = context[markup]
             while n_ended and unclosed:
                 unclosed.pop()[1] = position
@@ -195,7 +230,7 @@ class Fragment:
                     found[label].append(element)
         for position, _ in reversed(found[_STRAY]):
             texts[position - 1 : position + 1] = texts[position - 1] + texts[position], ""
-        self.context, self.ending = context, "".join(parts[-3::2]) if len(parts) > 1 else None
+        self.context, self.ending = context, "".join(parts[-2:]) if len(parts) > 1 else None
 
     def leaves_open(self, *selectors: str | None) -> bool:
         """Whether the fragment ends inside a hidden element or a match of one of the selectors."""

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.collection.items import ITEM_KEY, ITEM_ORDER
+from platewise.collection.items import ITEM_KEY
 from platewise.collection.stop_rules import RUN_KEY
 from platewise.functions.core import fingerprint
 from platewise.functions.dates import seconds_between, week_start
@@ -47,26 +47,27 @@ def trace_runs(crawl_runs: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
 
 
 def unstable_reviews(sightings: DataFrame, items: DataFrame) -> DataFrame:
-    """The reviews whose rating changed during their run, or that its last page no longer showed.
+    """The reviews that were `rerated` during their run, or `vanished` from any page after their first.
 
-    `sightings` are the cleaned `items` of a cumulative site. Collection keeps the first sighting,
-    so these are the rows that were out of date by the time they were saved.
+    `sightings` are the cleaned `items` of a cumulative site. Collection keeps the first sighting, which
+    hides both. Of equal reviews on one page only the first counts, as it does there.
     """
-    seen = F.struct(*ITEM_ORDER, "rating")
-    reviews = sightings.groupBy("run_id", "date", "content").agg(F.min(seen).alias("first"), F.max(seen).alias("last"))
-    run_ends = items.groupBy("run_id").agg(F.max("snapshot_seq").alias("final_seq"))
+    review = ["run_id", "date", "content"]
+    on_pages = sightings.groupBy(*review, "snapshot_seq").agg(F.min_by("rating", "item_pos").alias("rating"))
+    reviews = on_pages.groupBy(*review).agg(
+        F.min("snapshot_seq").alias("first_seq"),
+        F.max("snapshot_seq").alias("last_seq"),
+        F.min_by("rating", "snapshot_seq").alias("first_rating"),
+        F.max_by("rating", "snapshot_seq").alias("last_rating"),
+        (F.min("rating") != F.max("rating")).alias("rerated"),
+        F.count("*").alias("n_pages"),
+    )
+    pages = items.select("run_id", F.col("snapshot_seq").alias("first_seq"))
+    pages = Timeline.plan(pages, ["run_id"], ["first_seq"]).after(pages.distinct(), n_later=total(F.lit(1)))
     return (
-        HotKeys.find(items, ["run_id"])
-        .join(reviews, run_ends, spread_by=["first"])
-        .select(
-            *("run_id", "date", "content"),
-            F.col("first.snapshot_seq").alias("first_seq"),
-            F.col("last.snapshot_seq").alias("last_seq"),
-            F.col("first.rating").alias("first_rating"),
-            F.col("last.rating").alias("last_rating"),
-            (F.col("last.snapshot_seq") < F.col("final_seq")).alias("vanished"),
-        )
-        .where(F.col("vanished") | (F.col("first_rating") != F.col("last_rating")))
+        reviews.join(pages, ["run_id", "first_seq"])
+        .select(*reviews.drop("n_pages").columns, (F.col("n_pages") <= F.zeroifnull("n_later")).alias("vanished"))
+        .where("rerated OR vanished")
     )
 
 

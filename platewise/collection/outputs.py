@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.collection.collect import Collection, OnError
-from platewise.collection.items import ITEM_ORDER, columns_of, union_reviews
-from platewise.collection.sites import ALL_COLUMNS, Site, only_sites
+from platewise.collection.items import ITEM_ORDER, columns_of
+from platewise.collection.sites import ALL_COLUMNS, Site
+from platewise.functions.text import or_empty
 from platewise.operators.parallel import side_by_side
 from platewise.sources.folders import Folder
+from platewise.sources.local import empty_frame
 from platewise.sources.review_csv import csv_folder, write_site_csv
 from platewise.workspace import output_folder, scratch_scope
 
@@ -21,7 +23,11 @@ log = logging.getLogger(__name__)
 
 
 def collect_reviews(
-    snapshots: DataFrame, sites: Sequence[Site], out_dir: str | None = None, on_error: OnError = "drop_run"
+    snapshots: DataFrame,
+    sites: Sequence[Site],
+    out_dir: str | None = None,
+    on_error: OnError = "drop_run",
+    last_only: bool = False,
 ) -> DataFrame:
     """Collect the reviews of `sites`, save them below `out_dir` and return them as saved.
 
@@ -31,40 +37,48 @@ def collect_reviews(
     spark = snapshots.sparkSession
     out = output_folder(spark, out_dir)
     with scratch_scope(spark):
-        collection = Collection(snapshots, sites, on_error)
+        collection = Collection(snapshots, sites, on_error, last_only)
         reviews = collection.reviews()
         # All partitions of the table get the same columns, whichever sites are collected together.
         reviews = reviews.withColumns({name: F.lit("") for name in ALL_COLUMNS if name not in reviews.columns})
-        saved = side_by_side(spark, *[partial(_save_site, collection, reviews, site, out) for site in sites])
-    columns = ["site", "run_id", *ITEM_ORDER, "place_id", *columns_of(sites)]
-    return union_reviews(saved or [reviews.limit(0)]).select(*columns)
-
-
-def _save_site(collection: Collection, reviews: DataFrame, site: Site, out: Folder) -> DataFrame:
-    def save(table: str, rows: DataFrame) -> DataFrame:
-        saved = (out / table).partition("site", site.name).write(only_sites(rows, [site]).drop("site"))
-        return saved.withColumn("site", F.lit(site.name))
-
-    kept = save("reviews", reviews)
-    runs, _ = side_by_side(
-        out.spark,
-        lambda: save("runs", collection.runs(kept)),
-        lambda: write_site_csv(kept, out, site.name, site.columns, order=["run_id", *ITEM_ORDER]),
-    )
-    side_by_side(
-        out.spark,
-        lambda: save("lost_runs", runs.where("lost").select("site", "run_id", "stop_seq", "error")),
-        lambda: _report(runs, site, out),
-    )
-    return kept
-
-
-def _report(runs: DataFrame, site: Site, out: Folder) -> None:
-    totals = runs.agg(F.sum("n_reviews"), F.count_if("lost"), F.count_if(~F.col("first_page_ok")))
-    n_reviews, n_lost, n_suspect = totals.first()
-    if n_suspect:
-        message = "%s: %d runs start on a page without the review markup; see first_page_ok in %s"
-        log.warning(message, site.name, n_suspect, out / "runs")
-    if n_lost:
-        log.warning("%s: %d runs are lost; see %s", site.name, n_lost, out / "lost_runs")
-    log.info("%s: saved %d reviews to %s", site.name, n_reviews or 0, csv_folder(out, site.name))
+        kept = _replace_sites(out / "reviews", reviews, sites)
+        exports = [partial(_export, kept, site, out) for site in sites]
+        side_by_side(spark, lambda: _save_runs(collection.runs(kept), sites, out), *exports)
+    return kept.select("site", "run_id", *ITEM_ORDER, "place_id", *columns_of(sites))
+
+
+def _replace_sites(table: Folder, rows: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """Replace the sites' partitions of a table in one write, and return them as stored."""
+    partitions = [table.partition("site", site.name) for site in sites]
+    old_files = {partition: partition.file_sizes() for partition in partitions if partition.exists()}
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("site").parquet(table.path)
+    # That write doesn't touch the partition of a site that no longer has any rows.
+    for partition, files in old_files.items():
+        if partition.file_sizes() == files:
+            partition.write(empty_frame(table.spark, rows.drop("site").schema))
+    stored = table.read(rows.schema).withColumn("site", or_empty("site"))
+    return stored.where(F.col("site").isin([site.name for site in sites]))
+
+
+def _export(kept: DataFrame, site: Site, out: Folder) -> None:
+    own = (out / "reviews").partition("site", site.name).read(kept.drop("site").schema)
+    write_site_csv(own.withColumn("site", F.lit(site.name)), out, site.name, site.columns, ["run_id", *ITEM_ORDER])
+
+
+def _save_runs(runs: DataFrame, sites: Sequence[Site], out: Folder) -> None:
+    runs = _replace_sites(out / "runs", runs, sites)
+    lost = runs.where("lost").select("site", "run_id", "stop_seq", "error")
+    side_by_side(out.spark, lambda: _replace_sites(out / "lost_runs", lost, sites), lambda: _report(runs, sites, out))
+
+
+def _report(runs: DataFrame, sites: Sequence[Site], out: Folder) -> None:
+    totals = runs.groupBy("site").agg(F.sum("n_reviews"), F.count_if("lost"), F.count_if(~F.col("first_page_ok")))
+    totals_of = {name: counts for name, *counts in totals.collect()}
+    for site in sites:
+        n_reviews, n_lost, n_suspect = totals_of.get(site.name, (0, 0, 0))
+        if n_suspect:
+            message = "%s: %d runs start on a page without the review markup; see first_page_ok in %s"
+            log.warning(message, site.name, n_suspect, out / "runs")
+        if n_lost:
+            log.warning("%s: %d runs are lost; see %s", site.name, n_lost, out / "lost_runs")
+        log.info("%s: saved %d reviews to %s", site.name, n_reviews, csv_folder(out, site.name))

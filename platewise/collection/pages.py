@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from platewise.collection import layouts, markup
 from platewise.collection.sites import Site
-from platewise.operators.skew import use_all_cores
+from platewise.operators.skew import salted_join, use_all_cores
+from platewise.workspace import materialize
 
 # The two helpers travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -22,38 +24,51 @@ cloudpickle.register_pickle_by_value(layouts)
 
 PAGE_KEY = ["run_id", "site", "snapshot_seq"]
 
-_FACTS = "has_marker boolean, n_items bigint, more_visible boolean"
+_FACTS = "has_marker boolean, n_items bigint, more_visible boolean, button_visible boolean"
 _ITEMS = """items array<struct<
     rating_texts: array<string>, date_texts: array<string>, content_text: string,
     visit_tags: array<struct<span_text: string, em_text: string>>>>"""
 
 
 def parse_pages(
-    snapshots: DataFrame, sites: Sequence[Site], keep: Sequence[str] = (), with_items: bool = True
+    snapshots: DataFrame,
+    sites: Sequence[Site],
+    keep: Sequence[str] = (),
+    with_items: bool = True,
+    skip_superseded: bool = False,
 ) -> DataFrame:
     """One row per snapshot of `sites`, batch or stream, with what its page holds in place of `html`.
 
     Besides the page key and the columns in `keep` these are `has_marker`, `n_items`,
-    `more_visible` and, if wanted, the raw texts of the `items`. Null html is an empty page.
+    `more_visible`, `button_visible` and, if wanted, the raw texts of the `items` with `has_later`,
+    which is true if a later page of the run lay in the same Arrow batch. Null html is an empty page.
     Repeated rows stay repeated, since dropping them first would shuffle all the HTML.
+    With `skip_superseded`, the pages that have such a later one are left out unread.
     """
     layout_of = {site.name: site.layout for site in sites}
     chosen = snapshots.where(F.col("site").isin(list(layout_of))).select(*PAGE_KEY, *keep, "html")
     added = StructType.fromDDL(f"{_FACTS}, {_ITEMS}" if with_items else _FACTS)
     added_type = to_arrow_type(added)
 
+    def find_later(batch: pa.RecordBatch) -> pa.Array:
+        runs, seqs = list(zip(batch["run_id"].to_pylist(), batch["site"].to_pylist())), batch["snapshot_seq"]
+        last_row = {runs[row]: row for row in pc.sort_indices(seqs).to_pylist()}
+        return pc.less(seqs, seqs.take([last_row[run] for run in runs])).fill_null(False)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pc.invert(find_later(batch))) if skip_superseded else batch
             names = batch.column("site").to_pylist()
-            readers = {name: layouts.PageReader(layout_of[name]) for name in set(names)}
+            readers = {name: layouts.PageReader(layout_of[name], with_items) for name in set(names)}
             pages = ((html.as_py() or b"").decode(errors="replace") for html in batch.column("html"))
             parsed = [readers[name].read(page)[: len(added_type)] for name, page in zip(names, pages)]
             result = batch.drop_columns("html")
             for field, column in zip(added_type, pa.array(parsed, added_type).flatten()):
                 result = result.append_column(field, column)
-            yield result
+            yield result.append_column("has_later", find_later(batch)) if with_items else result
 
     schema = StructType(chosen.drop("html").schema.fields + added.fields)
+    schema = schema.add("has_later", "boolean") if with_items else schema
     return chosen.withColumn("html", F.col("html").cast("binary")).mapInArrow(parse, schema)
 
 
@@ -72,6 +87,27 @@ def check_pages(snapshots: DataFrame, sites: Sequence[Site]) -> DataFrame:
     return parse_pages(snapshots, sites, with_items=False).distinct()
 
 
+def check_buttons(snapshots: DataFrame, site: Site, max_clicks: int = 1000) -> DataFrame:
+    """Per page of an expand-all site: the `state` of its more block, and what that means for a collector.
+
+    A page is `reached` if all before it were ready to be clicked. It `loses_run` if it then has nothing to click.
+    """
+    more, button, seq = F.col("more_visible"), F.col("button_visible"), F.col("snapshot_seq")
+    state = (
+        F.when(more.isNull(), "no_block")
+        .when(~more, "exhausted")
+        .when(button.isNull(), "no_button")
+        .when(~button, "hidden_button")
+        .otherwise("ready")
+    )
+    pages = materialize(check_pages(snapshots, [site]).select("run_id", seq, state.alias("state")))
+    stops = pages.where("state != 'ready'").groupBy("run_id").agg(F.min(seq).alias("stop_seq"))
+    reached = (seq < max_clicks) & (seq <= F.coalesce("stop_seq", seq))
+    loses_run = reached & ~F.col("state").isin("ready", "exhausted")
+    placed = salted_join(pages, stops, ["run_id"], spread_by=["snapshot_seq"], how="left")
+    return placed.select("run_id", seq, "state", reached.alias("reached"), loses_run.alias("loses_run"))
+
+
 def raw_items(snapshots: DataFrame, sites: Sequence[Site]) -> DataFrame:
     """Every item of every page with its texts untouched, so that cleaning can be redone later."""
     untouched = [replace(site, layout=replace(site.layout, reading="raw", content_without=None)) for site in sites]

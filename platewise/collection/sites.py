@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -19,8 +19,6 @@ from platewise.functions.text import or_empty
 BASIC_COLUMNS = ("rating", "date", "content")
 ALL_COLUMNS = (*BASIC_COLUMNS, *fields.VISIT_COLUMNS)
 
-MAX_SPECS = 10_000
-
 
 def plain_fields(item: Column) -> dict[str, Column]:
     return {
@@ -141,6 +139,7 @@ DININGCODE = Site(
         content=".review_contents",
         marker="#div_more_review",
         more="#div_more_review",
+        more_button=".More__Review__Button",
         reading="rendered",
         seam="</div>",
     ),
@@ -170,18 +169,10 @@ def choose_sites(name: str | None, all_sites: bool, known: Sequence[Site] = BUIL
     return list(known) if all_sites else named
 
 
-def fetch_specs(site_specs: DataFrame) -> list[Row]:
-    """The specs. They are hand-written settings that every task needs, so a huge table is an error."""
-    specs = site_specs.orderBy("site").take(MAX_SPECS + 1)
-    if len(specs) > MAX_SPECS:
-        raise ValueError(f"More than {MAX_SPECS} site specs; collect them in several jobs.")
-    return specs
-
-
-def register_sites(site_specs: DataFrame) -> tuple[list[Site], dict[str, str]]:
-    """The sites that a table of specs describes, and for each refused spec the reason."""
+def register_sites(specs: Iterable[Row]) -> tuple[list[Site], dict[str, str]]:
+    """The sites that rows of site_specs describe, and for each refused spec the reason."""
     sites, refused = [], {}
-    for spec in fetch_specs(site_specs):
+    for spec in specs:
         layout = Layout(spec.item_selector, spec.content_selector, spec.rating_selector, spec.date_selector)
         dedup_keys = tuple(column for column in BASIC_COLUMNS if column in (spec.dedup_keys or ()))
         try:

@@ -63,15 +63,21 @@ class UntilLoaded(StopRule):
 
 @dataclass(frozen=True)
 class UntilExhausted(StopRule):
-    """For a button that hides when all is loaded. A page without the button has `failed`."""
+    """For a button that hides when all is loaded. A page without the button has `failed`.
+
+    The block around the button stands for it, unless `needs_button` asks for the button itself to show.
+    """
 
     max_clicks: int = 1000
+    needs_button: bool = False
 
     def reason(self) -> Column:
+        is_stuck = ~F.col("button_visible").eqNullSafe(True) if self.needs_button else F.lit(False)
         return (
             F.when(F.col("snapshot_seq") >= self.max_clicks, "cap")
             .when(F.col("more_visible").isNull(), "failed")
             .when(~F.col("more_visible"), "exhausted")
+            .when(is_stuck, "failed")
         )
 
 
@@ -86,6 +92,16 @@ def logged_rounds(load_rounds: DataFrame, rules: Mapping[str, StopRule]) -> Data
     )
 
 
+def with_may_stop(rounds: DataFrame, rules: Mapping[str, StopRule]) -> DataFrame:
+    """Add `may_stop`, which is false for the rounds that wouldn't stop their run whatever came before them."""
+    site, countless = F.col("site"), F.lit(2**63 - 1)
+    is_idle = switch(site, rules, lambda rule: rule.is_idle()).cast("boolean")
+    worst_case = rounds.withColumns({"n_new": F.lit(0), "n_collected": countless, "n_rounds": countless})
+    worst_case = worst_case.withColumn("n_idle", F.when(is_idle, countless).otherwise(0))
+    reason = switch(site, rules, lambda rule: rule.reason())
+    return worst_case.select(*rounds.columns, reason.isNotNull().alias("may_stop"))
+
+
 def plan_runs(rounds: DataFrame) -> Timeline:
     return Timeline.plan(rounds, RUN_KEY, ["snapshot_seq"])
 

@@ -8,23 +8,27 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.collection.collect import Collection, OnError, last_snapshots
+from platewise.collection.collect import Collection, OnError
 from platewise.collection.outputs import collect_reviews
 from platewise.collection.pages import spread_pages
 from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, KAKAOMAP, NAVERMAP, choose_sites, register_sites
 from platewise.collection.stop_rules import UntilExhausted, UntilGrown, UntilLoaded
 from platewise.sources.folders import Folder
-from platewise.sources.local import small_frame
+from platewise.sources.local import empty_frame, small_frame
 from platewise.sources.page_files import scan_page_files
 from platewise.sources.tables import read_table
 from platewise.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+_REFUSALS = "site string, problem string"
+
 
 def kakaomap_reviews(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, target: int = 500, patience: int = 8
@@ -48,9 +52,13 @@ def diningcode_reviews(
     out_dir: str | None = None,
     max_clicks: int = 1000,
     on_error: OnError = "drop_run",
+    needs_button: bool = False,
 ) -> DataFrame:
-    """Save every review of each expand-all run's final page, with a numeric score, and list the lost runs."""
-    site = replace(DININGCODE, stop_rule=UntilExhausted(max_clicks))
+    """Save every review of each expand-all run's final page, with a numeric score, and list the lost runs.
+
+    With `needs_button`, a run is also lost at a page whose "more" block shows without its button.
+    """
+    site = replace(DININGCODE, stop_rule=UntilExhausted(max_clicks, needs_button))
     reviews = collect_reviews(_snapshots(spark, data_dir), [site], out_dir, on_error)
     return reviews.withColumn("rating", F.col("rating").cast("double")).drop("site")
 
@@ -74,24 +82,31 @@ def collect_page_files(spark: SparkSession, pages_dir: str, out_dir: str, site:
     return collect_reviews(scan_page_files(Folder(spark, pages_dir), site), sites, out_dir)
 
 
-def registered_site_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def registered_site_reviews(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, specs_per_pass: int = 5000
+) -> DataFrame:
     """Save the reviews on the last page of each run of the sites described in site_specs.
 
     Also writes `refused_specs`, and `unknown_sites` for sites that have pages but no description.
+    Every task needs the specs, so any number of them is worked off `specs_per_pass` at a time.
     """
     out = output_folder(spark, out_dir)
-    snapshots = read_table(spark, data_dir, "snapshots")
-    sites, refused = register_sites(read_table(spark, data_dir, "site_specs"))
-    for name, problem in refused.items():
-        log.warning("The spec of site %r is refused: %s", name, problem)
-    (out / "refused_specs").write(small_frame(spark, refused.items(), "site string, problem string"))
-
-    described = [*(site.name for site in (*BUILT_IN_SITES, *sites)), *refused]
-    strays = snapshots.where(~F.col("site").isin(described)).groupBy("site")
-    unknown = (out / "unknown_sites").write(strays.agg(F.count_distinct("run_id", "snapshot_seq").alias("n_pages")))
-    if not unknown.isEmpty():
+    snapshots, specs = read_table(spark, data_dir, "snapshots"), read_table(spark, data_dir, "site_specs")
+    others = snapshots.where(~F.col("site").isin([site.name for site in BUILT_IN_SITES])).groupBy("site")
+    strays = others.agg(F.count_distinct("run_id", "snapshot_seq").alias("n_pages")).join(specs, "site", "anti")
+    if not (out / "unknown_sites").write(strays).isEmpty():
         log.warning("Some sites have pages but are neither built in nor registered; see %s", out / "unknown_sites")
-    return collect_reviews(last_snapshots(snapshots, sites), sites, out.path)
+
+    (out / "refused_specs").write(empty_frame(spark, _REFUSALS))
+    collected = []
+    for group in batched(specs.toLocalIterator(), specs_per_pass):
+        sites, refused = register_sites(group)
+        for name, problem in refused.items():
+            log.warning("The spec of site %r is refused: %s", name, problem)
+        if refused:
+            (out / "refused_specs").write(small_frame(spark, refused.items(), _REFUSALS), mode="append")
+        collected.append(collect_reviews(snapshots, sites, out.path, last_only=True))
+    return reduce(DataFrame.union, collected) if collected else collect_reviews(snapshots, [], out.path)
 
 
 def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

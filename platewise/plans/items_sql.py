@@ -57,16 +57,20 @@ FROM kakaomap_items WINDOW review AS (PARTITION BY run_id, date, content)
 QUALIFY row_number() OVER (review ORDER BY snapshot_seq, item_pos) = 1"""
 
 UNSTABLE_KAKAOMAP_REVIEWS = f"""
-WITH {KAKAOMAP_ITEMS}, spans AS (
-    SELECT run_id, date, content, min(snapshot_seq) AS first_seq, max(snapshot_seq) AS last_seq,
-           first(rating ORDER BY snapshot_seq, item_pos) AS first_rating,
-           last(rating ORDER BY snapshot_seq, item_pos) AS last_rating
-    FROM kakaomap_items GROUP BY ALL
-), run_ends AS (
-    SELECT run_id, max(snapshot_seq) AS final_seq FROM review_items WHERE site = 'kakaomap' GROUP BY run_id
+WITH {KAKAOMAP_ITEMS}, shown AS (
+    SELECT DISTINCT ON (run_id, date, content, snapshot_seq) * FROM kakaomap_items ORDER BY item_pos
+), pages AS (
+    SELECT DISTINCT run_id, snapshot_seq FROM review_items WHERE site = 'kakaomap'
+), firsts AS (
+    SELECT run_id, date, content, min(snapshot_seq) AS first_seq FROM shown GROUP BY ALL
+), expected AS (
+    SELECT firsts.*, snapshot_seq FROM firsts JOIN pages USING (run_id) WHERE snapshot_seq >= first_seq
 )
-SELECT spans.*, last_seq < final_seq AS vanished
-FROM spans JOIN run_ends USING (run_id) WHERE vanished OR first_rating <> last_rating"""
+SELECT run_id, date, content, first_seq, max(snapshot_seq) FILTER (rating IS NOT NULL) AS last_seq,
+       arg_min(rating, snapshot_seq) AS first_rating, arg_max(rating, snapshot_seq) AS last_rating,
+       count(DISTINCT rating) > 1 AS rerated, bool_or(rating IS NULL) AS vanished
+FROM expected LEFT JOIN shown USING (run_id, date, content, snapshot_seq)
+GROUP BY ALL HAVING rerated OR vanished"""
 
 _TAG_TARGET = """
 CASE WHEN contains(t.em_text, '방문') THEN 'visit_time' WHEN contains(t.em_text, '예약') THEN 'reservation'

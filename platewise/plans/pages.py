@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.collection.ingest import archive_snapshots, read_archive
-from platewise.collection.pages import check_pages, raw_items, spread_pages
-from platewise.collection.sites import BUILT_IN_SITES, only_sites
+from platewise.collection.pages import check_buttons, check_pages, raw_items, spread_pages
+from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, only_sites
 from platewise.sources.page_files import scan_page_files, write_page_files
 from platewise.sources.tables import read_table, read_tables
 from platewise.workspace import output_folder
@@ -50,3 +50,8 @@ def check_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the pages that lack their site's review markup, such as blocked or redesigned ones."""
     pages = check_pages(spread_pages(read_table(spark, data_dir, "snapshots")), BUILT_IN_SITES)
     return pages.select("site", "run_id", "snapshot_seq", "has_marker", "n_items", "more_visible")
+
+
+def check_more_buttons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the expand-all pages whose visible "more" block has no button to click, which loses a collector its run."""
+    return check_buttons(spread_pages(read_table(spark, data_dir, "snapshots")), DININGCODE)

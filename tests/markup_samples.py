@@ -38,8 +38,9 @@ def diningcode_item(content, date="2025년 7월 3일", rating="5점"):
     return f'<div class="latter-graph">{inside}</div>'
 
 
-def diningcode_page(items, more=False):
-    control = "" if more is None else f'<div id="div_more_review"{"" if more else " hidden"}></div>'
+def diningcode_page(items, more=False, button=True):
+    inside = "" if button is None else f'<a class="More__Review__Button"{"" if button else " hidden"}></a>'
+    control = "" if more is None else f'<div id="div_more_review"{"" if more else " hidden"}>{inside}</div>'
     return "".join(items) + control
 
 

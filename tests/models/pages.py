@@ -264,6 +264,20 @@ def check_review_pages(tables):
         }
 
 
+def check_more_buttons(tables):
+    for run in grouped([page for page in parsed(tables) if page["site"] == "diningcode"], "run_id").values():
+        is_clicking = True
+        for page in run:
+            block = page["tree"].first("#div_more_review")
+            button = block.first(".More__Review__Button")
+            flaws = {"no_block": not block.tag, "exhausted": block.hidden, "no_button": not button.tag}
+            state = next((name for name in flaws if flaws[name]), "hidden_button" if button.hidden else "ready")
+            reached = is_clicking and page["snapshot_seq"] < 1000
+            is_clicking &= state == "ready"
+            loses_run = reached and state in ("no_block", "no_button", "hidden_button")
+            yield {**pick(page, "run_id snapshot_seq"), "state": state, "reached": reached, "loses_run": loses_run}
+
+
 def page_health(tables):
     dated = [{**page, "day": page["captured_at"].date()} for page in built_in_pages(tables)]
     for (site, day), pages in grouped(dated, "site day").items():

@@ -108,6 +108,21 @@ def test_each_site_gets_its_own_outputs_which_only_its_own_job_replaces(spark, d
     ]
 
 
+def test_a_site_that_no_longer_has_rows_is_emptied(spark, out):
+    snapshots = frame(spark, SNAPSHOTS, "snapshots")
+    collect_reviews(snapshots, [DININGCODE, KAKAOMAP], out.path)
+    assert collect_reviews(snapshots.where("run_id = 1"), [DININGCODE], out.path).count() == 0
+    for table, expected in (("reviews", [(1,)]), ("runs", [(1,)]), ("lost_runs", [])):
+        assert tuples_of(spark.read.parquet((out / table).path), "run_id") == expected
+
+
+def test_a_block_without_its_button_loses_the_run_only_on_request(spark):
+    stuck = [samples.diningcode_page([GOOD], more=True, button=None), samples.diningcode_page([GOOD])]
+    snapshots = frame(spark, samples.run_snapshots("diningcode", 1, stuck), "snapshots")
+    strict = replace(DININGCODE, stop_rule=UntilExhausted(needs_button=True))
+    assert [Collection(snapshots, [site]).reviews().count() for site in (DININGCODE, strict)] == [1, 0]
+
+
 def test_dropping_only_the_malformed_item_keeps_positions(spark):
     collection = Collection(frame(spark, SNAPSHOTS, "snapshots"), [DININGCODE], on_error="drop_row")
     assert tuples_of(collection.reviews(), "run_id", "item_pos") == [(3, 0), (4, 1)]
@@ -129,7 +144,7 @@ def test_malformed_stored_items_are_quarantined(spark, data_dir, out):
 
 
 def test_refused_specs_and_unknown_sites_are_reported(spark, data_dir, out):
-    collecting.registered_site_reviews(spark, data_dir, out.path)
+    collecting.registered_site_reviews(spark, data_dir, out.path, specs_per_pass=1)
     assert csv_text(out, "notes") == f"{BOM}rating,date,content\n,,b\n"
     assert tuples_of(spark.read.parquet((out / "refused_specs").path)) == [("fancy", "Unsupported selector 'a[href]'")]
     assert tuples_of(spark.read.parquet((out / "unknown_sites").path)) == [("stray", 1)]

@@ -35,6 +35,10 @@ def contents(html, item="li", content="p", reading="raw"):
         ("<li><p>a\r\nb\rc</p></li>", ["a\nb\nc"]),
         ("<body><li><p>a</body></html>b", ["ab"]),
         (f"<li><p>&#{'9' * 5000};</p></li>", ["\N{REPLACEMENT CHARACTER}"]),
+        ('<svg><title /><style type="text/css"/><path/></svg><li><p>a</p></li>', ["a"]),
+        ("<li><p>a<style />b</style>c</p></li>", ["ac"]),
+        ("<li><p><svg><title>4.5</title><style>g{}</style></svg></p></li>", ["4.5"]),
+        ("<li><p>a<textarea>&lt;<b></p></TEXTAREA>c</p></li><title><li>", ["a<<b></p>c"]),
         ("<li></li>", [None]),
         ("", []),
     ],
@@ -52,6 +56,13 @@ def test_table_cells_end_each_other():
     assert contents("<table><tr><td>a<td>b<tr><td>c</table>d", item="tr", content="td") == ["a", "c"]
 
 
+def test_a_table_gets_the_body_and_rows_that_it_omits():
+    html = "<table><tr><td>a<tr><td>b<tbody><td>c</table><table><thead><th>head</thead><td>d</table>"
+    assert contents(html, item="table > tbody > tr", content="td") == ["a", "b", "c", "d"]
+    assert contents(html, item="tbody", content="tr") == ["a", "c", "d"]
+    assert contents(html, item="table > tr", content="td") == []
+
+
 @pytest.mark.parametrize(
     "reading, expected", [("raw", " a  b  c\xa0d "), ("stripped", "abcd"), ("rendered", "a\nb d")]
 )
@@ -88,7 +99,7 @@ def test_only_the_first_button_is_left_out():
     buttons = '<span class="btn_more">더<b>보기</b></span><span class="btn_more">접기</span>'
     page = samples.kakaomap_page([samples.kakaomap_item(f"warm <br> bread{buttons}")])
     assert PageReader(KAKAOMAP.layout).read(page) == (
-        True, 1, None, [(["별점", "4.0"], ["2025.07.03."], "warmbread접기", [])]
+        True, 1, None, None, [(["별점", "4.0"], ["2025.07.03."], "warmbread접기", [])]
     )
 
 
@@ -103,6 +114,7 @@ PIECES = [
     *("<li>", "</li>", "</ul>", "<div>", "</div>", "<div hidden>", '<div id="div_more_review">', "<a>", "</a>", "더보기"),
     *('<li class="place_apply_pui EjjAW latter-graph">', '<p class="desc_review review_contents">'),
     *(" x ", "<br>", "\r", "<!--", "-->", "<script>", "</script>", '<i title="', '">', "<", "&amp"),
+    *("<svg>", "</svg>", "<title/>", "<title>", "</title>", "<style />", "<table>", "<td>", "</table>"),
 ]
 
 
