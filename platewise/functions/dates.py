@@ -49,3 +49,8 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 def epoch_micros(moment: Column) -> Column:
     """Microseconds from 1970 to a timestamp without a zone."""
     return (seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), moment) * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: int) -> Column:
+    """The inverse of `epoch_micros`, as a constant that a scan can filter by."""
+    return F.timestamp_add("MICROSECOND", F.lit(micros), F.expr("TIMESTAMP_NTZ '1970-01-01'"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from platewise.collection.items import stored_reviews
 from platewise.collection.sites import KAKAOMAP, only_sites
-from platewise.functions.dates import epoch_micros
-from platewise.operators.batches import batch_limits, batch_number
+from platewise.functions.dates import epoch_micros, from_epoch_micros
+from platewise.operators.batches import batch_limits
 from platewise.reviews import recrawls, repairs
 from platewise.reviews.current import with_types
 from platewise.sources.tables import read_table
@@ -35,10 +35,10 @@ def merge_recrawled_reviews(
     """Merge the saved rows, load by load, into `master_reviews`, which holds each review once."""
     master = recrawls.MasterTable(output_folder(spark, out_dir) / "master_reviews")
     saved = read_table(spark, data_dir, "saved_reviews")
-    position = epoch_micros(F.col("saved_at"))
-    limits = batch_limits(saved, position, n_loads)
-    for load in range(len(limits)):
-        master.merge(saved.where(batch_number(position, limits) == load))
+    for limit in batch_limits(saved, epoch_micros(F.col("saved_at")), n_loads):
+        is_due = F.col("saved_at") <= from_epoch_micros(limit)
+        master.merge(saved.where(is_due))
+        saved = saved.where(~is_due)
     return master.read()
 
 

@@ -2,7 +2,8 @@
 
 Given an `inbox`, a job processes the Parquet files delivered there since its last start. Without
 one it backfills: it runs the stored table through the stream in a few batches, with a stop and a
-restart after each. Either way its checkpoint, state and outputs lie in `out_dir`.
+restart after each. Either way its checkpoint, state and outputs lie in `out_dir`. The jobs that keep
+keys in Spark's state store take `state_partitions`; see `stream_session`.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from platewise.sources.folders import Folder
 from platewise.sources.tables import read_table, stream_table
 from platewise.streaming import accounts, reviews, runs, traffic
 from platewise.streaming.backfill import backfill
-from platewise.streaming.jobs import StreamJob
+from platewise.streaming.jobs import StreamJob, stream_session
 from platewise.workspace import output_folder
 
 _MAX_BATCH_BYTES = 8 << 30
@@ -58,16 +59,18 @@ def stream_run_cutoffs(
 
 
 def stream_dedup_reviews(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Emit each non-empty review once per run while overlapping infinite-scroll items arrive."""
+    spark = stream_session(spark, state_partitions)
     return _run(spark, data_dir, out_dir, inbox, reviews.dedup_items, "review_items", [KAKAOMAP])
 
 
 def stream_page_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Keep daily counts of pages that lack their review markup, to notice blocks and redesigns early."""
+    spark = stream_session(spark, state_partitions)
     return _run(spark, data_dir, out_dir, inbox, reviews.watch_pages, "snapshots", BUILT_IN_SITES)
 
 
@@ -103,16 +106,18 @@ def stream_user_table(
 
 
 def stream_request_rates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Monitor request volume and the share of invalid requests per operation over a sliding hour."""
+    spark = stream_session(spark, state_partitions)
     return _run(spark, data_dir, out_dir, inbox, traffic.watch_requests, "user_requests")
 
 
 def stream_account_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Group each email's commands into sessions, joining those that a late command bridges."""
+    spark = stream_session(spark, state_partitions)
     return _run(spark, data_dir, out_dir, inbox, traffic.track_sessions, "user_commands")
 
 

@@ -16,42 +16,48 @@ from platewise.operators.skew import HotKeys
 from platewise.operators.timeline import Timeline, highest, lowest
 from platewise.reviews.current import LISTING_KEY, REVIEW_KEY, recency, without_nulls
 from platewise.sources.folders import Folder
-from platewise.sources.versions import AppendTable
+from platewise.sources.versions import UpsertTable
 
 _MASTER_SCHEMA = """
     site string, place_id bigint, date_text string, content string, rating string,
-    run_id bigint, row_no int, saved_at timestamp_ntz, first_seen timestamp_ntz"""
+    run_id bigint, row_no int, saved_at timestamp_ntz, first_seen timestamp_ntz, digest binary"""
+_MASTER_KEY = [*LISTING_KEY, "digest"]
 
 
 class MasterTable:
     """A stored table with each review once. Loads may come in any order, and more than once.
 
-    Every load writes a new version, so one that breaks off leaves the previous table as it was.
+    A load adds only the rows it changes, and counts once complete, so one that breaks off leaves the table as it was.
     """
 
     def __init__(self, folder: Folder) -> None:
-        self._copies = AppendTable(folder, _MASTER_SCHEMA)
+        self._table = UpsertTable(folder, _MASTER_SCHEMA, _MASTER_KEY)
 
     def merge(self, saved_reviews: DataFrame) -> None:
-        """Insert the new reviews of a load and update the known ones."""
-        latest = self._latest()
-        load = without_nulls(saved_reviews).withColumn("first_seen", F.col("saved_at"))
-        rows = self._copies.read_versions(latest).union(load.select(*self._copies.schema.names))
-        merged = last_by(rows, REVIEW_KEY, recency(), first_seen=F.min("first_seen"))
-        self._copies.append(merged, max(latest, default=-1) + 1)
+        """Insert the new reviews of a load and update the known ones, whose stored texts aren't read."""
+        rows = without_nulls(saved_reviews).select(*REVIEW_KEY, "rating", "run_id", "row_no", "saved_at")
+        rows = rows.withColumn("digest", fingerprint("date_text", "content"))
+        standing = F.struct(F.struct(*recency()), "rating", "run_id", "row_no", "saved_at")
+        known = self._table.read(matching=rows.select(*_MASTER_KEY), skip=["date_text", "content"])
+        known = known.select(*_MASTER_KEY, standing.alias("old"), F.col("first_seen").alias("since"))
+        load = (
+            last_by(rows, _MASTER_KEY, recency(), first_seen=F.min("saved_at"))
+            .join(known, _MASTER_KEY, "left")
+            .withColumns({"new": F.greatest(standing, "old"), "first_seen": F.least("first_seen", "since")})
+            .where("NOT (new <=> old AND first_seen <=> since)")
+        )
+        changed = load.withColumns({name: F.col("new")[name] for name in ("rating", "run_id", "row_no", "saved_at")})
+        self._table.upsert(changed, self._table.next_version())
 
     def read(self) -> DataFrame:
         """Each review with its latest rating, the run that gave it, and when it was first and last seen."""
-        return self._copies.read_versions(self._latest()).select(
+        return self._table.read().select(
             *("site", "place_id", "date_text", "content", "rating"),
             F.col("run_id").alias("last_run_id"),
             "first_seen",
             F.col("saved_at").alias("last_seen"),
         )
 
-    def _latest(self) -> list[int]:
-        return self._copies.versions.committed()[-1:]
-
 
 def saved_keys(saved_reviews: DataFrame) -> DataFrame:
     """The `place_id`, `date` and `content` of one site's saved rows, named as collected reviews are."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from platewise.accounts import replay
 from platewise.accounts.commands import DELETE, REGISTER, UPDATE_PASSWORD, is_complete, is_op
 from platewise.accounts.requests import validate_requests
+from platewise.functions.dates import epoch_micros
 from platewise.operators.parallel import side_by_side
 from platewise.operators.skew import use_all_cores
 from platewise.operators.timeline import lowest
@@ -29,14 +30,15 @@ _OUTCOMES = "seq bigint, op string, email string, outcome string"
 def serve_requests(requests: DataFrame, out: Folder, users: DataFrame) -> StreamJob:
     """Answer each request once in `outcomes`, and keep `accounts` in step, starting from `users`.
 
-    Requests must arrive in rising `seq` from batch to batch. A repeat may come at any time.
+    Requests must arrive in rising `seq` from batch to batch. One at or below the greatest `seq` of the
+    earlier batches is taken for a repeat, which may come at any time.
     """
     accounts = _account_table(out, users)
     outcomes = AppendTable(out / "outcomes", f"{_OUTCOMES}, username string")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        validated = validate_requests(use_all_cores(batch, "seq")).distinct()
-        fresh = materialize(validated.join(outcomes.read_near(batch, "seq", before=batch_no), "seq", "anti"))
+        unanswered, mark = _past_high_water(batch, F.array("seq"), outcomes, batch_no)
+        fresh = materialize(validate_requests(use_all_cores(unanswered, "seq")).distinct())
         commands = fresh.where("valid").select(*replay.COMMAND_COLUMNS)
         stored = accounts.read(before=batch_no, matching=commands.select("email"))
         replayed = replay.apply_in_order(stored, commands, replay.plan_emails(commands))
@@ -46,7 +48,7 @@ def serve_requests(requests: DataFrame, out: Folder, users: DataFrame) -> Stream
         side_by_side(
             out.spark,
             lambda: accounts.upsert(changed.withColumn(DELETED, F.col("password").isNull()), batch_no),
-            lambda: outcomes.append(answered.unionByName(refused, allowMissingColumns=True), batch_no),
+            lambda: outcomes.append(answered.unionByName(refused, allowMissingColumns=True), batch_no, mark=mark),
         )
 
     return for_each_batch(requests.select("seq", "op", "body"), out, apply, outcomes.read)
@@ -57,17 +59,18 @@ def apply_on_arrival(commands: DataFrame, out: Folder, users: DataFrame) -> Stre
 
     A command that one with a greater `seq` for its email has overtaken is `late`: it isn't applied,
     and is also put in `late_commands`. `accounts` keeps each email's greatest `seq` so far, in a row
-    without a password if the email has no account.
+    without a password if the email has no account. Commands must arrive in rising `arrived_at`, then
+    `seq`, from batch to batch; one that doesn't is taken for a repeat.
     """
     accounts = _account_table(out, users)
     outcomes = AppendTable(out / "outcomes", _OUTCOMES)
     late_commands = AppendTable(out / "late_commands", SCHEMAS["user_commands"])
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        timeline = replay.plan_emails(batch)
-        stored = accounts.read(before=batch_no, matching=batch.select("email"))
-        fresh = batch.distinct().join(outcomes.read_near(batch, "seq", before=batch_no), "seq", "anti")
-        known = timeline.hot.join(fresh, stored.select("email", "last_seq"), spread_by=["seq"], how="left")
+        fresh, mark = _past_high_water(batch, F.array(epoch_micros(F.col("arrived_at")), "seq"), outcomes, batch_no)
+        timeline = replay.plan_emails(fresh)
+        stored = accounts.read(before=batch_no, matching=fresh.select("email"))
+        known = timeline.hot.join(fresh.distinct(), stored.select("email", "last_seq"), spread_by=["seq"], how="left")
         overtaken = (F.col("seq") < F.col("last_seq")) | (F.col("next_arrival") < F.col("arrived_at"))
         decided = materialize(
             timeline.after(known, next_arrival=lowest(F.col("arrived_at"))).select(
@@ -83,7 +86,7 @@ def apply_on_arrival(commands: DataFrame, out: Folder, users: DataFrame) -> Stre
             out.spark,
             lambda: accounts.upsert(_state_after(answered).dropna(subset=["last_seq"]), batch_no),
             lambda: late_commands.append(late, batch_no),
-            lambda: outcomes.append(answers, batch_no),
+            lambda: outcomes.append(answers, batch_no, mark=mark),
         )
 
     return for_each_batch(commands.where(is_complete()), out, apply, outcomes.read)
@@ -96,9 +99,8 @@ def mirror_accounts(commands: DataFrame, out: Folder, users: DataFrame) -> Strea
     commands that could still matter, and the emails of a batch are settled again from those.
     """
     accounts = _account_table(out, users)
-    journal = UpsertTable(
-        out / "journal", f"seq bigint, op string, {SCHEMAS['user_accounts']}, new_password string", ["email", "seq"]
-    )
+    schema = f"seq bigint, op string, {SCHEMAS['user_accounts']}, new_password string"
+    journal = UpsertTable(out / "journal", schema, ["email", "seq"], lookup=["email"])
     journal.seed(replay.as_registrations(users))
 
     def apply(batch: DataFrame, batch_no: int) -> None:
@@ -110,6 +112,15 @@ def mirror_accounts(commands: DataFrame, out: Folder, users: DataFrame) -> Strea
     return for_each_batch(replay.change_commands(commands), out, apply, accounts.read)
 
 
+def _past_high_water(
+    batch: DataFrame, position: Column, outcomes: AppendTable, batch_no: int
+) -> tuple[DataFrame, list[int] | None]:
+    """The rows whose `position` is beyond the `mark` noted with the previous batch's outcomes, and the new mark."""
+    mark = outcomes.versions.notes(batch_no - 1)["mark"] if batch_no else None
+    fresh = batch if mark is None else batch.where(position > F.lit(mark).cast("array<bigint>"))
+    return fresh, fresh.agg(F.max(position)).first()[0] or mark
+
+
 def _account_table(out: Folder, users: DataFrame) -> UpsertTable:
     table = UpsertTable(out / "accounts", _ACCOUNTS, ["email"])
     table.seed(users.select(*ACCOUNT_COLUMNS, F.lit(None).cast("bigint").alias("last_seq")))

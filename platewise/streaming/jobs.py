@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,8 +15,6 @@ from platewise.sources.folders import Folder
 from platewise.sources.versions import UpsertTable
 from platewise.workspace import scratch_scope
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -35,16 +33,22 @@ class StreamJob:
         self._start(self.writer.trigger(availableNow=True)).awaitTermination()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", (self.out / "checkpoint").path)
-        spark = self.out.spark
-        if spark.conf.get(_SHUFFLE_PARTITIONS, None):
-            return writer.start()
-        # State partitions are never coalesced, so unless their number was chosen it follows the cores.
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        return writer.option("checkpointLocation", (self.out / "checkpoint").path).start()
+
+
+def stream_session(spark: SparkSession, state_partitions: int = 0) -> SparkSession:
+    """The session in which to build a stream whose state has that many partitions; for 0, `spark` itself.
+
+    The first start fixes the number for good, so choose it for the state to come. It is otherwise the
+    session's number of shuffle partitions. The caller's settings are copied and stay as they are.
+    """
+    if not state_partitions:
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
 
 
 def for_each_batch(
@@ -75,24 +79,10 @@ def upsert_updates(aggregates: DataFrame, out: Folder, table: UpsertTable) -> St
     return for_each_batch(aggregates, out, apply, table.read)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], time_column: str, remember_for: str | None) -> DataFrame:
-    """Each key once. Keys are kept for ever unless `remember_for` is a span such as '7 days'.
-
-    That bounds the state, but rows that are later still are lost, and a key may come out again.
-    """
-    thinned = _drop_nearby_repeats(stream, list(keys))
-    if remember_for is None:
-        return thinned.dropDuplicates(list(keys))
-    timed = thinned.withColumn("_event_time", F.col(time_column).cast("timestamp"))
-    recent = timed.withWatermark("_event_time", remember_for)
-    return recent.dropDuplicatesWithinWatermark(list(keys)).drop("_event_time")
-
-
-def _drop_nearby_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Each key once per Arrow batch.
+def drop_nearby_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key once per Arrow batch, for streams in which most rows are repeats.
 
-    Spark's streaming deduplication does nothing before its shuffle, so without this step a flood
-    of copies of one row would all go to one task.
+    Spark's streaming deduplication does nothing before its shuffle, so all of them would travel.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,33 +17,30 @@ from platewise.operators.picks import last_by
 from platewise.reviews.current import LISTING_KEY, recency, without_nulls
 from platewise.sources.folders import Folder
 from platewise.sources.versions import UpsertTable
-from platewise.streaming.jobs import StreamJob, first_arrivals, for_each_batch, upsert_updates
+from platewise.streaming.jobs import StreamJob, drop_nearby_repeats, for_each_batch, upsert_updates
 
 # Stars are added and taken back batch after batch, which would let doubles drift.
 _EXACT = "decimal(28, 14)"
 
 
-def dedup_items(review_items: DataFrame, out: Folder, remember_for: str | None = None) -> StreamJob:
+def dedup_items(review_items: DataFrame, out: Folder) -> StreamJob:
     """Append each non-empty infinite-scroll review to `reviews`, once per run. The state holds only digests."""
-    columns = ["run_id", "date", "content", "rating"]
-    items = stored_reviews(review_items, KAKAOMAP).select(*columns, "captured_at")
-    keyed = items.withColumn("digest", fingerprint("date", "content"))
-    reviews = first_arrivals(keyed, ["run_id", "digest"], "captured_at", remember_for).select(*columns)
+    items = stored_reviews(review_items, KAKAOMAP).select("run_id", "date", "content", "rating")
+    keyed, key = items.withColumn("digest", fingerprint("date", "content")), ["run_id", "digest"]
+    reviews = drop_nearby_repeats(keyed, key).dropDuplicates(key).drop("digest")
     table = out / "reviews"
     writer = reviews.writeStream.format("parquet").option("path", table.path)
     return StreamJob(writer, out, lambda: table.read(reviews.schema))
 
 
-def watch_pages(
-    snapshots: DataFrame, out: Folder, sites: Sequence[Site] = BUILT_IN_SITES, remember_for: str | None = None
-) -> StreamJob:
+def watch_pages(snapshots: DataFrame, out: Folder, sites: Sequence[Site] = BUILT_IN_SITES) -> StreamJob:
     """Keep `page_health` current: per site and day, the pages that are blank or lack the review markup."""
     schema = "site string, capture_day date, n_pages bigint, n_blank bigint, n_no_marker bigint, alert boolean"
     table = UpsertTable(out / "page_health", schema, ["site", "capture_day"])
     flagged = snapshots.withColumn("is_blank", or_empty("html") == "")
     pages = parse_pages(flagged, sites, keep=["captured_at", "is_blank"], with_items=False)
     days = (
-        first_arrivals(pages, ["run_id", "snapshot_seq"], "captured_at", remember_for)
+        pages.dropDuplicates(["run_id", "snapshot_seq"])
         .groupBy("site", F.to_date("captured_at").alias("capture_day"))
         .agg(
             F.count("*").alias("n_pages"),

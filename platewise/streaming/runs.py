@@ -12,11 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.collection.collect import final_page_reviews, final_pages, first_sightings, page_rounds, up_to_end
+from platewise.collection.collect import (
+    final_page_reviews,
+    final_pages,
+    first_sightings,
+    page_rounds,
+    read_pages,
+    up_to_end,
+)
 from platewise.collection.items import ITEM_ORDER, columns_of
-from platewise.collection.pages import parse_pages, spread_pages
+from platewise.collection.pages import spread_pages
 from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, KAKAOMAP, NAVERMAP, Site, stop_rules_of
 from platewise.collection.stop_rules import RUN_KEY, find_ends, logged_rounds, plan_runs, track_progress
+from platewise.functions.core import fingerprint
 from platewise.operators.parallel import side_by_side
 from platewise.operators.timeline import Timeline
 from platewise.sources.folders import Folder
@@ -71,18 +79,26 @@ def signal_stops(load_rounds: DataFrame, out: Folder, sites: Sequence[Site] = BU
 def collect_while_loading(snapshots: DataFrame, out: Folder, site: Site = KAKAOMAP) -> StreamJob:
     """Append each review of a cumulative site to `reviews` when its run first sees it, until the run stops.
 
-    That table is also the memory of what each run has seen.
+    `seen` remembers digests of the reviews, and gains them only while their run is open.
     """
     states, reviews = RunStates(out, [site]), _review_table(out, [site])
-    identity = [*RUN_KEY, *(site.dedup_keys or ITEM_ORDER)]
+    identity = [*RUN_KEY, "digest"]
+    seen = UpsertTable(out / "seen", "run_id bigint, site string, digest binary", identity, lookup=RUN_KEY)
+    digest = fingerprint(*[F.col(name).cast("string") for name in site.dedup_keys or ITEM_ORDER])
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        pages = materialize(parse_pages(spread_pages(batch), [site], keep=["place_id"]))
+        pages = materialize(read_pages(spread_pages(batch), [site]))
         timeline = plan_runs(pages)
-        seen = reviews.read_near(pages, "run_id", before=batch_no)
-        sightings = materialize(first_sightings(pages, [site]).join(seen, identity, "anti"))
+        known = seen.read(before=batch_no, matching=pages.select(*RUN_KEY))
+        sightings = first_sightings(pages, [site]).withColumn("digest", digest)
+        sightings = materialize(sightings.join(known, identity, "anti"))
         ends = states.advance(pages, page_rounds(pages, sightings), timeline, batch_no)
-        reviews.append(up_to_end(sightings, ends, timeline), batch_no)
+        still_open = timeline.hot.join(sightings, ends.where("reason = 'open'"), spread_by=["digest"], how="semi")
+        side_by_side(
+            out.spark,
+            lambda: reviews.append(up_to_end(sightings, ends, timeline), batch_no),
+            lambda: seen.upsert(still_open, batch_no),
+        )
 
     return for_each_batch(snapshots, out, apply, reviews.read)
 
@@ -95,7 +111,7 @@ def collect_when_stopped(
     lost_runs = AppendTable(out / "lost_runs", "site string, run_id bigint, snapshot_seq int, error string")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        pages = materialize(parse_pages(spread_pages(batch), sites, keep=["place_id"]))
+        pages = materialize(read_pages(spread_pages(batch), sites))
         ends = states.advance(pages, page_rounds(pages), plan_runs(pages), batch_no)
         last_pages = materialize(final_pages(pages, _stopped(ends), sites))
         side_by_side(

@@ -11,22 +11,20 @@ from platewise.accounts.commands import FIELDS_OF, LOGIN, is_complete, is_op
 from platewise.accounts.requests import validate_requests
 from platewise.sources.folders import Folder
 from platewise.sources.versions import DELETED, UpsertTable
-from platewise.streaming.jobs import StreamJob, first_arrivals, for_each_batch, upsert_updates
+from platewise.streaming.jobs import StreamJob, for_each_batch, upsert_updates
 from platewise.workspace import materialize
 
 _SESSION_COUNTS = ("n_commands", "n_logins", "n_changes")
 
 
-def watch_requests(
-    requests: DataFrame, out: Folder, length: str = "1 hour", every: str = "15 minutes", remember_for: str | None = None
-) -> StreamJob:
+def watch_requests(requests: DataFrame, out: Folder, length: str = "1 hour", every: str = "15 minutes") -> StreamJob:
     """Keep `request_rates` current: per sliding window and op, the requests and the invalid ones."""
     schema = "window_start timestamp_ntz, op string, n_requests bigint, n_invalid bigint, invalid_share double"
     table = UpsertTable(out / "request_rates", schema, ["window_start", "op"])
     op = F.when(is_op(*FIELDS_OF), F.col("op")).otherwise("other")
     verdicts = validate_requests(requests).select("seq", "received_at", op.alias("op"), "valid")
     rates = (
-        first_arrivals(verdicts, ["seq"], "received_at", remember_for)
+        verdicts.dropDuplicates(["seq"])
         .groupBy(F.window("received_at", length, every), "op")
         .agg(F.count("*").alias("n_requests"), F.count_if(~F.col("valid")).alias("n_invalid"))
         .withColumns({"window_start": F.col("window.start"), "invalid_share": F.col("n_invalid") / F.col("n_requests")})
@@ -34,9 +32,7 @@ def watch_requests(
     return upsert_updates(rates, out, table)
 
 
-def track_sessions(
-    commands: DataFrame, out: Folder, max_pause: timedelta = timedelta(minutes=30), remember_for: str | None = None
-) -> StreamJob:
+def track_sessions(commands: DataFrame, out: Folder, max_pause: timedelta = timedelta(minutes=30)) -> StreamJob:
     """Keep `sessions` current: each email's series of commands with no pause longer than `max_pause`.
 
     Spark's session windows must either drop late rows or emit every session in every batch. Here a
@@ -44,7 +40,7 @@ def track_sessions(
     """
     counts = ", ".join(f"{name} bigint" for name in _SESSION_COUNTS)
     schema = f"email string, started_at timestamp_ntz, ended_at timestamp_ntz, {counts}"
-    sessions = UpsertTable(out / "sessions", schema, ["email", "started_at"])
+    sessions = UpsertTable(out / "sessions", schema, ["email", "started_at"], lookup=["email"])
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         bursts = materialize(_bursts(batch, max_pause))
@@ -52,7 +48,7 @@ def track_sessions(
         sessions.upsert(_session_changes(stored, bursts, max_pause), batch_no)
 
     complete = commands.where(is_complete()).select("seq", "email", "issued_at", "op")
-    return for_each_batch(first_arrivals(complete, ["seq"], "issued_at", remember_for), out, apply, sessions.read)
+    return for_each_batch(complete.dropDuplicates(["seq"]), out, apply, sessions.read)
 
 
 def _bursts(commands: DataFrame, max_pause: timedelta) -> DataFrame:

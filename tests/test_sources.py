@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from platewise.sources.folders import Folder
 from platewise.sources.page_files import scan_page_files, write_page_files
 from platewise.sources.review_csv import read_site_csv, write_site_csv
 from platewise.sources.tables import read_table
 from platewise.sources.user_store import read_store, write_store
-from platewise.sources.versions import AppendTable, UpsertTable
-from platewise.workspace import materialize, scratch_scope, shared_folder
+from platewise.sources.versions import BUCKET_BYTES_SETTING, AppendTable, UpsertTable
+from platewise.workspace import iterate, materialize, scratch_scope, shared_folder, staging
 from tests.markup_samples import run_snapshots
 from tests.models.exports import BOM, read_csv
 from tests.support import frame, tuples_of
@@ -71,6 +72,28 @@ def test_a_store_with_more_shards_than_accounts_has_no_empty_file(spark, out):
     assert [list(json.loads(shard)) for shard in texts_in(out)] == [["a@example.com"]]
 
 
+def test_a_replacement_that_breaks_off_leaves_the_old_store_readable(spark, out, tmp_path, monkeypatch):
+    old, new = (frame(spark, [(f"{name}@example.com", "", "")], "user_accounts") for name in ("old", "new"))
+    write_store(old, out)
+
+    def fail_to_publish(folder, target, move=Folder.move_to):
+        if target == out:
+            raise OSError("power cut")
+        move(folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="disk full"):
+        patch.setattr(F, "to_json", lambda *_: F.raise_error(F.lit("disk full")).cast("string"))
+        write_store(new, out)
+    assert tuples_of(read_store(out), "email") == [("old@example.com",)]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "move_to", fail_to_publish)
+        write_store(new, out)
+    assert tuples_of(read_store(out), "email") == [("old@example.com",)]
+    write_store(new, out)
+    assert tuples_of(read_store(out), "email") == [("new@example.com",)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["out", "out.replaced"]
+
+
 def test_a_missing_store_is_reported(out):
     with pytest.raises(ValueError, match="File not found"):
         read_store(out)
@@ -96,6 +119,19 @@ def test_page_files_hold_just_the_page(spark, out):
     assert scan_page_files(out, "diningcode").count() == 0
 
 
+def test_page_files_go_to_the_default_file_system_that_spark_reads(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.archive.link./mounted", tmp_path.as_uri())
+    session.conf.set("fs.defaultFS", "viewfs://archive/")
+    snapshots = frame(session, run_snapshots("kakaomap", 1, ["a", "b"]), "snapshots")
+    write_page_files(snapshots, Folder(session, "/mounted/pages"))
+    assert tuples_of(scan_page_files(Folder(session, "/mounted/pages")), "html") == [("a",), ("b",)]
+
+    monkeypatch.setattr(Folder, "task_uri", lambda folder: (tmp_path / "own disk").as_uri())
+    with pytest.raises(OSError, match="that all executors share"):
+        write_page_files(snapshots, Folder(session, "/mounted/unreachable"))
+
+
 def test_page_files_can_be_followed_as_a_stream(spark, out):
     write_page_files(frame(spark, run_snapshots("kakaomap", 1, ["a", "b"]), "snapshots"), out / "pages")
     writer = scan_page_files(out / "pages", streaming=True).writeStream.trigger(availableNow=True)
@@ -119,8 +155,8 @@ def test_a_batch_counts_only_once_committed_and_is_never_redone(spark, out):
     assert (table.read().count(), table.read(before=1).count()) == (5, 2)
 
 
-def test_upserts_and_deletes_across_full_copies(spark, out):
-    table = UpsertTable(out, "key int, value string", ["key"], copy_every=2)
+def test_upserts_and_deletes_across_merges(spark, out):
+    table = UpsertTable(out, "key int, value string", ["key"], merge_every=2)
     table.seed(frame(spark, [(1, "a"), (2, "b")], "key int, value string"))
     batches = [[(1, "c", False), (3, "d", False)], [(2, None, True)], [(2, "e", False), (3, None, True)]]
     for version, batch in enumerate(batches):
@@ -132,6 +168,31 @@ def test_upserts_and_deletes_across_full_copies(spark, out):
     assert not any("version=0" in file for file in table.read().inputFiles())
 
 
+def test_a_lookup_opens_few_buckets_and_agrees_with_a_dict(spark, tmp_path):
+    session, random, schema = spark.newSession(), Random(0), "key int, value int, is_deleted boolean"
+    session.conf.set(BUCKET_BYTES_SETTING, 4000)
+    table, expected = UpsertTable(Folder(session, tmp_path), "key int, value int", ["key"], merge_every=2), {}
+    for version in range(-1, 5):
+        batch = [(key, version, random.random() < 0.2) for key in random.sample(range(3000), 1000)]
+        table.upsert(frame(session, batch, schema), version)
+        expected |= {key: None if is_deleted else value for key, value, is_deleted in batch}
+    for keys in ([7], range(0, 3000, 100), range(0, 3000, 2)):
+        found = table.read(matching=frame(session, [(key,) for key in keys], "key int"))
+        assert dict(tuples_of(found)) == {key: expected[key] for key in keys if expected.get(key) is not None}
+    one_key = table.read(matching=frame(session, [(7,)], "key int"))
+    assert len(one_key.inputFiles()) == 3 < len(table.read().inputFiles()) / 3
+
+
+def test_iterating_and_staging_leave_only_their_result(spark):
+    def halve(numbers):
+        return materialize(numbers.where("id % 2 = 0")).selectExpr("id DIV 2 AS id") if numbers.count() > 1 else None
+
+    with scratch_scope(spark) as scratch:
+        with staging(spark) as keep:
+            result = keep(iterate(spark.range(4), halve))
+        assert tuples_of(result) == [(0,)] and len(scratch.children()) == 1
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     with scratch_scope(spark) as scratch:
         table = materialize(spark.range(3).select(F.col("id")))

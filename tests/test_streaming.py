@@ -1,6 +1,8 @@
 """Streams across restarts, crashes, late rows and repeats. All pages and accounts are made up for the tests."""
 
 import json
+import os
+import time
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -25,8 +27,10 @@ def deliver(spark, tmp_path, out):
     """Put one more file into the inbox and start a job afresh, as a new process would."""
     data_dir, inbox = Tables.create(tmp_path / "tables", user_accounts=[ANN]).path, tmp_path / "inbox"
 
-    def run(job, table, rows, **options):
-        write_rows(inbox / f"{len(list(inbox.glob('*')))}.parquet", table, rows)
+    def run(job, table, rows, days_old=0, **options):
+        file = inbox / f"{len(list(inbox.glob('*')))}.parquet"
+        write_rows(file, table, rows)
+        os.utime(file, (time.time() - days_old * 86_400,) * 2)
         return job(spark, str(data_dir), out.path, str(inbox), **options)
 
     return run
@@ -102,6 +106,21 @@ def test_a_request_is_applied_once_despite_repeats_and_a_crash(deliver, crash_af
     assert tuples_of(feed([log[0], log[2]]), "seq", "outcome") == [(0, "ok"), (1, "ok"), (2, "ok")]
 
 
+def test_a_delivery_dated_a_month_back_is_not_skipped(deliver):
+    feed = partial(deliver, streams.stream_account_service, "user_requests")
+    log = [{"seq": seq, "op": op, "body": json.dumps(ANN)} for seq, op in enumerate(["delete", "register", "login"])]
+    feed(log[:1])
+    feed(log[1:2], days_old=30)
+    assert tuples_of(feed(log[2:]), "seq", "outcome") == [(0, "ok"), (1, "ok"), (2, "ok")]
+
+
+def test_state_partitions_are_chosen_without_touching_the_session(spark, deliver, out):
+    item = {"run_id": 1, "site": "kakaomap", "content_nodes": [("a", "text")]}
+    assert deliver(streams.stream_dedup_reviews, "review_items", [item], state_partitions=3).count() == 1
+    assert {"0", "1", "2"} == {name for name in (out / "checkpoint/state/0").children() if name.isdigit()}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_lateness_is_remembered_after_a_delete(spark, deliver, out):
     feed = partial(deliver, streams.stream_late_commands, "user_commands")
     late = command(3, "register", arrival=1)
@@ -153,7 +172,6 @@ def test_a_late_command_joins_two_sessions(deliver, crash_after_commit):
     ]
 
 
-@pytest.mark.parametrize("remember_for", [None, "7 days"])
 @pytest.mark.parametrize(
     "build, table, row, counted",
     [
@@ -162,11 +180,11 @@ def test_a_late_command_joins_two_sessions(deliver, crash_after_commit):
         (traffic.watch_requests, "user_requests", {"seq": 1, "op": "login", "received_at": NOON}, "n_invalid"),
     ],
 )
-def test_a_row_repeated_after_a_restart_counts_once(spark, tmp_path, out, build, table, row, counted, remember_for):
+def test_a_row_repeated_after_a_restart_counts_once(spark, tmp_path, out, build, table, row, counted):
     results = []
     for name in ("first", "again"):
         write_rows(tmp_path / "inbox" / f"{name}.parquet", table, [{"run_id": 1, "captured_at": NOON, **row}])
-        job = build(stream_table(spark, tmp_path / "inbox", table), out, remember_for=remember_for)
+        job = build(stream_table(spark, tmp_path / "inbox", table), out)
         job.catch_up()
         results.append(tuples_of(job.result(), counted))
     assert results[0] == results[1] and set(results[0]) == {(1,)}
