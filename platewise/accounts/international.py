@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.core import computed_once
 from platewise.functions.emails import MAILBOX_PUNCTUATION, bare_address, canonical_mailbox, is_mail_domain
 
 try:
@@ -19,64 +20,80 @@ try:
 except ImportError:
     idna = None
 
-# Beyond ASCII a mailbox may hold any visible character, but can't start with a combining mark.
-_ATOM = rf"[a-zA-Z0-9[^\x00-\x7f\p{{C}}\p{{Z}}]{MAILBOX_PUNCTUATION}]++"
-_MAILBOX = rf"\A(?!\p{{M}})(?=.{{1,64}}\z){_ATOM}(?:\.{_ATOM})*+\z"
+_ATOM = rf"[a-zA-Z0-9\P{{ASCII}}{MAILBOX_PUNCTUATION}]++"
+_MAILBOX = rf"(?s)\A(?=.{{1,64}}\z){_ATOM}(?:\.{_ATOM})*+\z"
 _NEEDS_MAPPING = r"[^\x00-\x7f]|@(?:.*\.)?[^.]{2}--"
 _MAX_ADDRESS_BYTES = 254
+_MAX_DOMAIN_CHARS = 253
+# The Unicode categories of visible characters: letters, marks, numbers, punctuation and symbols.
+_VISIBLE = "LMNPS"
 
 
-def with_international_keys(spellings: DataFrame) -> DataFrame:
-    """Add to each `raw_email` its key `email` and its `ascii_domain`, or the `error` that refuses it.
+def with_international_keys(spellings: DataFrame, key: str = "email") -> DataFrame:
+    """Add to each `raw_email` its account `key` and its `ascii_domain`, or the `error` that refuses it.
 
-    Spark has no Unicode normalisation or IDNA, so the addresses that need them pass through Python.
+    The mailbox must be valid both as written and composed. Spark has no Unicode normalisation or
+    IDNA, so the addresses that need them pass through Python.
     """
     address, mailbox = F.col("address"), F.col("mailbox")
     plain_domain = F.lower(F.substring_index(address, "@", -1))
     is_mapped = address.rlike(_NEEDS_MAPPING)
     parts = (
-        spellings.withColumn("address", bare_address(F.col("raw_email")))
+        spellings.withColumn("address", computed_once(bare_address(F.col("raw_email"))))
         .withColumn("mapped", _map_address(F.when(is_mapped, address)))
         .withColumns(
             {
-                "mailbox": canonical_mailbox(F.coalesce("mapped.composed", address)),
+                "mailbox": canonical_mailbox(F.when(is_mapped, F.col("mapped.composed")).otherwise(address)),
                 "domain": F.when(is_mapped, F.col("mapped.domain")).otherwise(plain_domain),
                 "ascii_domain": F.when(is_mapped, F.col("mapped.ascii_domain")).otherwise(plain_domain),
             }
         )
     )
+    is_mailbox = mailbox.rlike(_MAILBOX) & F.substring_index(address, "@", 1).rlike(_MAILBOX)
+    is_domain = is_mail_domain(F.col("ascii_domain")) & (F.length("ascii_domain") <= _MAX_DOMAIN_CHARS)
     n_bytes = F.octet_length(mailbox) + 1 + F.greatest(F.octet_length("domain"), F.octet_length("ascii_domain"))
     error = (
-        F.when(F.regexp_count(address, F.lit("@")) != 1, "not_an_address")
-        .when(~mailbox.rlike(_MAILBOX), "bad_mailbox")
-        .when(~is_mail_domain(F.col("ascii_domain")).eqNullSafe(True), "bad_domain")
-        .when(n_bytes > _MAX_ADDRESS_BYTES, "too_long")
+        F.when(~F.regexp_count(address, F.lit("@")).eqNullSafe(1), "not_an_address")
+        .when(~is_mailbox.eqNullSafe(True), "bad_mailbox")
+        .when(~is_domain.eqNullSafe(True), "bad_domain")
+        .when(F.greatest(n_bytes, F.octet_length(address)) > _MAX_ADDRESS_BYTES, "too_long")
     )
     is_valid = F.col("error").isNull()
     return parts.withColumn("error", error).select(
         *spellings.columns,
-        F.when(is_valid, F.concat_ws("@", mailbox, "domain")).alias("email"),
+        F.when(is_valid, F.concat_ws("@", mailbox, "domain")).alias(key),
         F.when(is_valid, F.col("ascii_domain")).alias("ascii_domain"),
         "error",
     )
 
 
 def _map_address(address: Column) -> Column:
-    """The `composed` address and its `domain` and `ascii_domain`, which are null if IDNA refuses it."""
+    """The `composed` mailbox with its @, the `domain` and the `ascii_domain`, each null if Unicode refuses it."""
     if idna is None:
         raise ImportError("International addresses need the package idna.")
     result_type = pa.struct([(name, pa.string()) for name in ("composed", "domain", "ascii_domain")])
 
-    def map_one(text: str) -> tuple[str, str | None, str | None]:
-        composed = unicodedata.normalize("NFC", text)
+    def is_visible(text: str) -> bool:
+        return all(unicodedata.category(sign)[0] in _VISIBLE for sign in text)
+
+    def composed(mailbox: str) -> str | None:
+        forms = mailbox, unicodedata.normalize("NFC", mailbox)
+        is_valid = all(form and is_visible(form) and unicodedata.category(form[0])[0] != "M" for form in forms)
+        return f"{forms[1]}@" if is_valid else None
+
+    def mapped(domain: str) -> tuple[str | None, str | None]:
         try:
-            encoded = idna.encode(composed.rpartition("@")[2], uts46=True)
-            return composed, idna.decode(encoded), encoded.decode()
+            encoded = idna.encode(domain, uts46=True)
+            return (idna.decode(encoded), encoded.decode()) if is_visible(domain) else (None, None)
         except ValueError:
-            return composed, None, None
+            return None, None
 
     @F.arrow_udf("composed string, domain string, ascii_domain string")
     def map_all(texts: pa.Array) -> pa.Array:
-        return pa.array([None if text is None else map_one(text) for text in texts.to_pylist()], result_type)
+        coded = texts.dictionary_encode()
+        halves = [text.rpartition("@")[::2] for text in coded.dictionary.to_pylist()]
+        domains = {domain: mapped(domain) for domain in {domain for _, domain in halves}}
+        distinct = pa.array([(composed(mailbox), *domains[domain]) for mailbox, domain in halves], result_type)
+        return distinct.take(coded.indices)
 
     return map_all(address)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.accounts.commands import FIELDS, FIELDS_OF, is_op, takes
+from platewise.accounts.international import with_international_keys
 from platewise.functions import json_text
 from platewise.functions.core import computed_once
 from platewise.functions.emails import normalize_email
@@ -21,8 +22,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return _with_members(requests).select(*requests.drop("body").columns, "body_status", *values)
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Add the op's fields, `errors` and `valid`. The email becomes the account key.
+def validate_requests(requests: DataFrame, international: bool = False) -> DataFrame:
+    """Add the op's fields, `errors` and `valid`. The email becomes the account key, if asked an `international` one.
 
     There is one error for an unknown op or an unusable body, and else at most one per field. Only
     refused requests keep their `body`.
@@ -42,10 +43,13 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(F.col("body_status") != "ok", F.lit(["body:invalid"]))
         .otherwise(F.array_compact(F.array(*map(error_of, FIELDS))))
     )
+    members = _with_members(requests).withColumn("raw_email", _string_of("email"))
+    if international:
+        keyed = with_international_keys(members, key="account_key")
+    else:
+        keyed = members.withColumn("account_key", normalize_email(F.col("raw_email")))
     return (
-        _with_members(requests)
-        .withColumn("account_key", normalize_email(_string_of("email")))
-        .select(*requests.columns, *map(value_of, FIELDS), computed_once(errors).alias("errors"))
+        keyed.select(*requests.columns, *map(value_of, FIELDS), computed_once(errors).alias("errors"))
         .withColumn("valid", F.size("errors") == 0)
         .withColumn("body", F.when(~F.col("valid"), F.col("body")))
     )

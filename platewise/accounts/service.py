@@ -10,20 +10,22 @@ from platewise.accounts.responses import request_outcomes, response_documents, t
 from platewise.operators.parallel import side_by_side
 from platewise.sources.folders import Folder
 from platewise.sources.user_store import write_store
-from platewise.workspace import materialize
+from platewise.workspace import materialize, scratch_scope
 
 
-def serve_log(requests: DataFrame, users: DataFrame, out: Folder, hide_passwords: bool = False) -> DataFrame:
-    """Answer `requests` in order, starting from the accounts in `users`, and return the responses.
+def serve_log(
+    requests: DataFrame, users: DataFrame, out: Folder, hide_passwords: bool = False, international: bool = False
+) -> DataFrame:
+    """Answer `requests` in order, starting from the accounts in `users`, and return the responses as saved.
 
-    Replaces `responses` (JSON lines), `refused_requests` and the JSON `store` below `out`. The
-    service echoes passwords in its responses; `hide_passwords` keeps them out.
+    Replaces `answers` (Parquet), `responses` (JSON lines), `refused_requests` and the JSON `store` below
+    `out`. The service echoes passwords in its responses; `hide_passwords` keeps them out. With
+    `international`, addresses follow the rules of `accounts.international`.
     """
-    validated = materialize(validate_requests(requests))
 
     def respond() -> DataFrame:
         responses = to_responses(request_outcomes(users, validated))
-        responses = materialize(responses.drop("password") if hide_passwords else responses)
+        responses = (out / "answers").write(responses.drop("password") if hide_passwords else responses)
         response_documents(responses).write.mode("overwrite").json((out / "responses").path)
         return responses
 
@@ -33,4 +35,6 @@ def serve_log(requests: DataFrame, users: DataFrame, out: Folder, hide_passwords
     def set_aside() -> None:
         (out / "refused_requests").write(refused_requests(validated).distinct())
 
-    return side_by_side(out.spark, respond, replace_store, set_aside)[0]
+    with scratch_scope(out.spark):
+        validated = materialize(validate_requests(requests, international))
+        return side_by_side(out.spark, respond, replace_store, set_aside)[0]

@@ -17,23 +17,42 @@ from platewise.operators.skew import use_all_cores
 from platewise.sources.folders import Folder
 from platewise.sources.tables import SCHEMAS, read_table
 from platewise.sources.user_store import read_store
-from platewise.workspace import materialize, output_folder
+from platewise.workspace import materialize, output_folder, scratch_scope
 
 
 def account_service(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, hide_passwords: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    hide_passwords: bool = False,
+    international: bool = False,
+    log: str = "user_requests",
 ) -> DataFrame:
-    """Answer the log of raw requests as the service would, and store the accounts that it leaves.
+    """Answer a log of raw requests as the service would, and store the accounts that it leaves.
 
     Writes `responses` as JSON lines, `refused_requests` with their errors, and the JSON `store`.
-    The service echoes passwords in its responses; `hide_passwords` keeps them out of those.
+    The service echoes passwords in its responses; `hide_passwords` keeps them out of those. With
+    `international`, Unicode, Punycode and decomposed spellings of an address reach one account.
     """
     users = read_table(spark, data_dir, "user_accounts")
-    return serve_log(_requests(spark, data_dir), users, output_folder(spark, out_dir), hide_passwords)
+    out = output_folder(spark, out_dir)
+    return serve_log(_requests(spark, data_dir, log), users, out, hide_passwords, international)
+
+
+def international_account_service(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, hide_passwords: bool = False
+) -> DataFrame:
+    """Run account_service under the international rules on the log `intl_requests`."""
+    return account_service(spark, data_dir, out_dir, hide_passwords, international=True, log="intl_requests")
 
 
 def serve_from_store(
-    spark: SparkSession, requests: str, store: str, out_dir: str, hide_passwords: bool = False
+    spark: SparkSession,
+    requests: str,
+    store: str,
+    out_dir: str,
+    hide_passwords: bool = False,
+    international: bool = False,
 ) -> DataFrame:
     """Like account_service, for a Parquet table of `requests` and the accounts in a JSON `store`.
 
@@ -41,10 +60,11 @@ def serve_from_store(
     """
     out = Folder(spark, out_dir)
     if (out / "store").holds(Folder(spark, store)):
-        raise ValueError("Choose another out_dir: a failed write there would lose the only copy of the accounts.")
-    users = materialize(read_store(Folder(spark, store)).drop("store_key"))
+        raise ValueError("Choose another out_dir: starting again there would apply the same requests twice.")
     log = spark.read.schema(SCHEMAS["user_requests"]).parquet(requests)
-    return serve_log(use_all_cores(log, "seq"), users, out, hide_passwords)
+    with scratch_scope(spark):
+        users = materialize(read_store(Folder(spark, store)).drop("store_key"))
+        return serve_log(use_all_cores(log, "seq"), users, out, hide_passwords, international)
 
 
 def parse_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +75,15 @@ def parse_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_user_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the requests into valid `commands` and `refused_requests`, and name every error."""
     out = output_folder(spark, out_dir)
-    validated = materialize(validate_requests(_requests(spark, data_dir)).distinct())
-    side_by_side(
-        spark,
-        partial((out / "commands").write, validated.where("valid").select("seq", "op", *FIELDS)),
-        partial((out / "refused_requests").write, refused_requests(validated)),
-    )
-    return validated.select("seq", "op", "valid", "errors")
+    with scratch_scope(spark):
+        validated = materialize(validate_requests(_requests(spark, data_dir)).distinct())
+        commands, refused = side_by_side(
+            spark,
+            partial((out / "commands").write, validated.where("valid").select("seq", "op", *FIELDS)),
+            partial((out / "refused_requests").write, refused_requests(validated)),
+        )
+    accepted = commands.selectExpr("seq", "op", "true AS valid", "CAST(array() AS array<string>) AS errors")
+    return accepted.union(refused.selectExpr("seq", "op", "false", "errors"))
 
 
 def normalize_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +98,5 @@ def normalize_international_emails(spark: SparkSession, data_dir: str) -> DataFr
     return keys.select("raw_email", "email", "ascii_domain", "error", "n_requests")
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "user_requests").select("seq", "op", "body"), "seq")
+def _requests(spark: SparkSession, data_dir: str, log: str = "user_requests") -> DataFrame:
+    return use_all_cores(read_table(spark, data_dir, log).select("seq", "op", "body"), "seq")

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.accounts import stores
+from platewise.accounts import erasure, stores
 from platewise.accounts.requests import validate_requests
 from platewise.operators.batches import batch_limits
 from platewise.operators.parallel import side_by_side
 from platewise.operators.skew import use_all_cores
 from platewise.sources import user_store
-from platewise.sources.tables import read_table
+from platewise.sources.local import small_frame
+from platewise.sources.tables import read_table, read_tables
 from platewise.workspace import materialize, output_folder, scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 def read_user_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the saved stores into rows, and set unreadable files and bad entries aside in `store_defects`."""
-    entries = materialize(_entries(spark, data_dir))
-    (output_folder(spark, out_dir) / "store_defects").write(user_store.store_defects(entries))
-    return user_store.live_entries(entries).select("file_id", *user_store.ACCOUNT_COLUMNS, "saved_at")
+    """Read the saved stores into `stored_accounts`, and unreadable files and bad entries into `store_defects`."""
+    out = output_folder(spark, out_dir)
+    with scratch_scope(spark):
+        entries = materialize(_entries(spark, data_dir))
+        accounts = user_store.live_entries(entries).select("file_id", *user_store.ACCOUNT_COLUMNS, "saved_at")
+        return side_by_side(
+            spark,
+            partial((out / "stored_accounts").write, accounts),
+            partial((out / "store_defects").write, user_store.store_defects(entries)),
+        )[0]
 
 
 def audit_user_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +51,29 @@ def write_user_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return user_store.read_store(store)
 
 
+def erase_deleted_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the saved stores and the command log without the people who deleted their account.
+
+    Writes `cleaned_stores`, which is returned, `cleaned_commands`, and an `erasure_report` of counts only.
+    """
+    out = output_folder(spark, out_dir)
+    users, commands, files = read_tables(spark, data_dir, "user_accounts", "user_commands", "user_store_files")
+    with scratch_scope(spark):
+        erased = materialize(erasure.erased_emails(users, commands))
+        cleaned, kept_commands, n_erased, n_commands = side_by_side(
+            spark,
+            lambda: (out / "cleaned_stores").write(erasure.stores_without(use_all_cores(files, "file_id"), erased)),
+            lambda: (out / "cleaned_commands").write(erasure.commands_without(commands, erased)),
+            erased.count,
+            commands.select("seq").distinct().count,
+        )
+    counts = n_erased, n_commands - kept_commands.count(), cleaned.where("status = 'withheld'").count()
+    schema = "n_erased_emails bigint, n_removed_commands bigint, n_withheld_files bigint"
+    (out / "erasure_report").write(small_frame(spark, [counts], schema))
+    log.info("Erased %d emails and %d commands; withheld %d files", *counts)
+    return cleaned.drop("saved_at")
+
+
 def account_store_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3
 ) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import unicodedata
 from collections import Counter
 from datetime import timedelta
 
+import idna
+
 from tests.support import grouped, once_each, pick
 
 TAKES = {
@@ -57,13 +60,34 @@ def canonical(text):
     return f"{mailbox.lower() if mailbox.lower() in ROLES else mailbox}@{domain.lower()}" if is_valid else None
 
 
-def examined_requests(tables):
-    for request in once_each(tables["user_requests"], "seq"):
+def international(text):
+    address = text.strip()
+    if address.endswith(">") and "<" in address:
+        address = address[address.index("<") + 1 : -1].strip()
+    written, _, domain = address.partition("@")
+    mailbox = unicodedata.normalize("NFC", written)
+    try:
+        labels = [idna.alabel(label) for label in idna.uts46_remap(domain).split(".")]
+    except ValueError:
+        return None
+    domains = ".".join(map(idna.ulabel, labels)), b".".join(labels).decode()
+    forms = [f"{mailbox.lower() if mailbox.lower() in ROLES else mailbox}@{name}" for name in domains]
+    is_valid = (
+        all(canonical("".join(c if c.isascii() else "a" for c in box) + f"@{domains[1]}") for box in (written, mailbox))
+        and all(unicodedata.category(sign)[0] in "LMNPS" for sign in address)
+        and not unicodedata.category(written[0]).startswith("M")
+        and all(len(form.encode()) <= 254 for form in (address, *forms))
+    )
+    return forms[0] if is_valid else None
+
+
+def examined_requests(tables, log="user_requests"):
+    for request in once_each(tables[log], "seq"):
         status, body = read_json(request["body"])
         taken = TAKES.get(request["op"], [])
         fields = {name: body[name] for name in taken if isinstance(body.get(name), str)}
         errors = [f"{name}:{'not_string' if name in body else 'missing'}" for name in taken if name not in fields]
-        key = canonical(fields.get("email", ""))
+        key = (international if log == "intl_requests" else canonical)(fields.get("email", ""))
         if "email" in fields and key is None:
             errors.insert(0, "email:invalid")
         errors = ["op:unknown"] if not taken else ["body:invalid"] if status != "ok" else errors
@@ -91,9 +115,9 @@ def by_email(rows):
     return {row["email"]: pick(row, ACCOUNT) for row in rows}
 
 
-def served_requests(tables, accounts):
+def served_requests(tables, accounts, log="user_requests"):
     served = []
-    for request in examined_requests(tables):
+    for request in examined_requests(tables, log):
         answer = serve(accounts, {**request, "email": request["key"]}) if request["valid"] else ("invalid", NO_ACCOUNT)
         served.append((request, *answer))
     return served
@@ -113,14 +137,14 @@ def normalize_emails(tables):
     return [{"raw_email": text, "email": canonical(text), "n_requests": count} for text, count in counts.items()]
 
 
-def account_service(tables):
+def account_service(tables, log="user_requests"):
     greetings = {
         "register": "User registration success.",
         "login": "Login Success.",
         "update_password": "User password update success.",
         "delete": "User Deletion Success.",
     }
-    for request, outcome, account in served_requests(tables, by_email(tables["user_accounts"])):
+    for request, outcome, account in served_requests(tables, by_email(tables["user_accounts"]), log):
         op = request["op"]
         code, detail = {
             "ok": (201 if op == "register" else 200, None),
@@ -155,7 +179,10 @@ def request_rates(tables):
 
 
 def replay_user_commands(tables):
-    accounts = by_email(tables["user_accounts"])
+    return replayed(tables, by_email(tables["user_accounts"]))
+
+
+def replayed(tables, accounts):
     for command in once_each(tables["user_commands"], "seq"):
         is_complete = command["op"] in TAKES and all(command[name] is not None for name in TAKES[command["op"]])
         outcome, account = serve(accounts, command) if is_complete else ("invalid", NO_ACCOUNT)
@@ -208,3 +235,19 @@ def account_store_restart(tables):
     accounts = by_email(read_user_stores(tables))
     served_requests(tables, accounts)
     return list(accounts.values())
+
+
+def erase_deleted_accounts(tables):
+    """With each cleaned `body` as a dict."""
+    accounts = by_email(tables["user_accounts"])
+    deleted = {row["email"] for row in replayed(tables, accounts) if (row["op"], row["outcome"]) == ("delete", "ok")}
+    erased = deleted - set(accounts)
+    for file in tables["user_store_files"]:
+        status, store = read_json(file["body"])
+        kept = {key: entry for key, entry in store.items() if key not in erased}
+        outcome = {"status": "cleaned", "n_removed": len(store) - len(kept), "n_kept": len(kept), "body": kept}
+        if status != "ok":
+            outcome = dict.fromkeys(outcome) | {"status": "missing" if status == "missing" else "withheld"}
+        elif len(kept) == len(store):
+            outcome |= {"status": "unchanged", "body": file["body"]}
+        yield {"file_id": file["file_id"], **outcome}

@@ -12,7 +12,8 @@ from platewise.accounts.commands import commands_of
 from platewise.accounts.international import with_international_keys
 from platewise.accounts.replay import command_outcomes, final_accounts
 from platewise.plans.service import account_service, serve_from_store, validate_user_requests
-from platewise.plans.stores import account_store_restart, read_user_stores, resume_account_store
+from platewise.plans.stores import account_store_restart, erase_deleted_accounts, read_user_stores, resume_account_store
+from platewise.sources.folders import Folder
 from tests.support import Tables, frame, tuples_of
 
 ANN = {"email": "ann@example.com", "password": "old", "username": "Ann"}
@@ -187,3 +188,27 @@ def test_equivalent_international_spellings_share_a_key(spark):
     }
     keys = with_international_keys(frame(spark, [(text,) for text in expected], "raw_email string"))
     assert {row[0]: row[1:] for row in tuples_of(keys)} == expected
+
+
+@pytest.mark.parametrize("job", [account_service, validate_user_requests, read_user_stores])
+def test_jobs_that_see_passwords_leave_no_scratch_table(spark, data_dir, out, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("platewise.workspace.shared_folder", lambda session: Folder(session, tmp_path / "shared"))
+    assert job(spark, data_dir, out.path).count() > 0
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
+def test_erasure_keeps_other_entries_to_the_letter_and_finds_nothing_the_second_time(spark, tmp_path, out):
+    others = '"a,}": [1e999, {"ann@example.com": "\\ud800"}]'
+    body = f'{{"bob@example.com": 1, "\\u0061nn@example.com": null, {others}, "bob@example.com": {{}}}}'
+    log = [{**ANN, "seq": 0, "op": "delete"}, {**BOB, "seq": 1, "op": "delete"}, {**ANN, "seq": 2, "op": "unknown"}]
+
+    def erase(text):
+        files = [{"file_id": 1, "body": text}, {"file_id": 2, "body": text[:-1]}]
+        Tables.create(tmp_path / "in", user_accounts=[ANN], user_commands=log * 2, user_store_files=files)
+        return tuples_of(erase_deleted_accounts(spark, str(tmp_path / "in"), out.path))
+
+    cleaned = f'{{"bob@example.com": {{}},{others}}}'
+    assert erase(body) == [(1, "cleaned", 1, 2, cleaned), (2, "withheld", None, None, None)]
+    assert tuples_of(spark.read.parquet((out / "cleaned_commands").path), "seq") == [(1,)]
+    assert tuples_of(spark.read.parquet((out / "erasure_report").path)) == [(1, 2, 1)]
+    assert erase(cleaned)[0] == (1, "unchanged", 0, 2, cleaned)

@@ -1,5 +1,7 @@
 """Each job over HTML, CSV or JSON returns what a plain sequential program computes from the same tables."""
 
+from functools import partial
+
 import pytest
 
 from tests.models import accounts, exports, pages
@@ -14,6 +16,7 @@ MODEL_OF = {
     "crawl_run_report": pages.crawl_run_report,
     "snapshot_progress": pages.snapshot_progress,
     "check_review_pages": pages.check_review_pages,
+    "check_more_buttons": pages.check_more_buttons,
     "extract_review_items": pages.extract_review_items,
     "ingest_snapshots": pages.ingest_snapshots,
     "scan_snapshot_files": pages.scan_snapshot_files,
@@ -27,6 +30,7 @@ MODEL_OF = {
     "validate_user_requests": accounts.validate_user_requests,
     "normalize_emails": accounts.normalize_emails,
     "account_service": accounts.account_service,
+    "international_account_service": partial(accounts.account_service, log="intl_requests"),
     "replay_user_commands": accounts.replay_user_commands,
     "read_user_stores": accounts.read_user_stores,
     "audit_user_stores": accounts.audit_user_stores,

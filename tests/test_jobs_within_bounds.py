@@ -1,6 +1,8 @@
 """Jobs whose result is an estimate, a fit or a free choice stay within bounds around the exact answer."""
 
+import json
 import math
+import string
 from collections import Counter
 
 import numpy as np
@@ -159,3 +161,33 @@ def test_international_keys_agree_with_plain_ones_on_ascii(tables, result):
         *([row for row in rows if row["raw_email"].isascii()] for rows in (result, plain)), "raw_email email"
     )
     assert all((row["email"] is None) != (row["error"] is None) for row in result)
+
+
+@for_job("erase_deleted_accounts")
+def test_cleaned_stores_hold_exactly_the_other_entries(tables, result):
+    read_back = [{**row, "body": json.loads(row["body"])} if row["status"] == "cleaned" else row for row in result]
+    assert once_each(read_back, "file_id") == once_each(accounts.erase_deleted_accounts(tables), "file_id")
+    assert len(result) == len(tables["user_store_files"])
+
+
+@for_job("similar_places")
+def test_similar_places_have_true_cosines_close_to_the_best(tables, result):
+    counts = tables.query(
+        rf"""WITH {SAVED_ROWS}, lowered AS (
+            SELECT *, translate(content, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS text FROM reviews)
+        SELECT place_id, word, count(*) AS n
+        FROM lowered, unnest(list_distinct(regexp_extract_all(text, '[\p{{L}}\p{{Nd}}]+'))) AS words(word) GROUP BY ALL"""
+    )
+    places, rows = np.unique([row["place_id"] for row in counts], return_inverse=True)
+    words, columns = np.unique([row["word"] for row in counts], return_inverse=True)
+    weights = np.zeros((len(places), len(words)))
+    weights[rows, columns] = [row["n"] for row in counts]
+    weights *= np.log(len(places) / (weights > 0).sum(axis=0))
+    weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-300)
+    cosines, found = weights @ weights.T * (1 - np.eye(len(places))), grouped(result, "place_id")
+    for place_id, true in zip(places.tolist(), cosines):
+        partners = sorted(found[place_id,], key=lambda row: (-row["similarity"], row["similar_place_id"]))
+        assert [row["similar_rank"] for row in partners] == list(range(1, 1 + min(5, (true > 0).sum())))
+        true = true[np.searchsorted(places, [row["similar_place_id"] for row in partners])]
+        assert [row["similarity"] for row in partners] == pytest.approx(true, abs=1e-10)
+    assert sum(row["similarity"] for row in result) >= 0.93 * np.sort(cosines)[:, -5:].sum()

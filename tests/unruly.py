@@ -47,6 +47,12 @@ EMAIL_SPELLINGS = [
     *(f"a@{'b' * n}.com" for n in (63, 64)),
     *(f"a@{'b' * 63}.{'c' * 63}.{'d' * 63}.{'e' * n}" for n in (60, 61)),
 ]
+INTERNATIONAL_SPELLINGS = [
+    *("josé@bücher.example", "jose\u0301@BU\u0308CHER。example", "josé@xn--bcher-kva.example", "José@bücher.example"),
+    *("user1@ｅｘａｍｐｌｅ.com", "ｕser1@example.com", "INFO@faß.example", "\U0001fae8@example.com", "=\u0338@example.com"),
+    *("a\u200b@example.com", "a@exam\u00adple.com", "\u0301a@example.com", "a\u037e@example.com", "a@ta--vo.example"),
+    *("e\u0301" * 33 + "@example.com", "a@😋.example", "a@bücher.example.", "a＠bücher.example", "@bücher.example"),
+]
 PASSWORDS = ["pw-a", "pw-a", "PW-A", "", " pw-a", '"\\\n🔑']
 OPS = ["login"] * 12 + ["register"] * 4 + ["update_password"] * 2 + ["delete", "LOGIN"]
 BROKEN_JSON = [
@@ -75,6 +81,7 @@ def unruly_tables(seed: int = 0) -> dict[str, list[dict]]:
         "export_files": _export_files(random),
         "user_accounts": [_account(random, email) for email in EMAILS[1::2] + EMAILS[-3::2]],
         "user_store_files": _user_store_files(random),
+        "intl_requests": _user_requests(random, INTERNATIONAL_SPELLINGS * 3) * 2,
     }
 
 
@@ -103,7 +110,8 @@ def _page(random, site, loaded):
     if site == "diningcode":
         score = random.choice(SCORES * 3 + [None, "4점점", ""])
         loaded.append(samples.diningcode_item(_marked_up(random) or None, random.choice([date] * 20 + [None]), score))
-        return samples.diningcode_page(loaded, random.choice([True] * 6 + [False, False, None]))
+        button = {0: None, 1: False}.get(len(loaded[-1]) % 9, True)
+        return samples.diningcode_page(loaded, random.choice([True] * 6 + [False, False, None]), button)
     body = f"<div><q>{_marked_up(random)}</q><article><q>x</q></article></div>"
     loaded.append(f"<article><small>{date}</small>{body}</article>")
     return f'<main id="posts">{"".join(loaded)}</main>'
@@ -274,8 +282,8 @@ def _fields(random, emails):
     }
 
 
-def _user_requests(random):
-    bodies = [_json_object(random, _fields(random, EMAILS * 3 + EMAIL_SPELLINGS)) for _ in range(600)] + BROKEN_JSON
+def _user_requests(random, spellings=EMAIL_SPELLINGS):
+    bodies = [_json_object(random, _fields(random, EMAILS * 3 + spellings)) for _ in range(600)] + BROKEN_JSON
     random.shuffle(bodies)
     return [
         {"seq": n**3 - 1000, "received_at": _moment(random, 1, 5), "op": random.choice(OPS), "body": body}
