@@ -20,7 +20,7 @@ from tests.unruly import unruly_tables
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.01,unruly,empty",
+        default="sf0.01,unruly,empty" if "TEST_DATA_DIR" in os.environ else "unruly,empty",
         help="the sets of tables on which all jobs run: folders of TEST_DATA_DIR, empty, and unruly or unruly<seed>",
     )
 
