@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from platewise.llm.arrays import binary_array, bounds_of, eight_bytes, flat_bytes, odd_numbers, ranges, scramble
+from platewise.llm.arrays import bounds_of, eight_bytes, flat_bytes, odd_numbers, ranges, scramble
+
+# By code point, up to the last that starts with the byte 0xE3.
+_SIGNS = list(map(chr, range(0x4000)))
+_IS_SPACE = np.array([sign.isspace() for sign in _SIGNS])
+_IS_PUNCTUATION = np.array([sign in string.punctuation or unicodedata.category(sign)[0] == "P" for sign in _SIGNS])
 
-_SPACE = ord(" ")
-_BLANK_ASCII_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _PLACE_FACTOR = odd_numbers(0, 1)[0]
 
@@ -19,29 +23,37 @@ _PLACE_FACTOR = odd_numbers(0, 1)[0]
 def word_hashes(texts: pa.Array, ignore_punctuation: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words end to end, and each text's bounds among them.
 
-    Words are lower-cased and separated by Unicode white space, and on request by punctuation.
+    Words are lower-cased and separated by Unicode white space, and on request by ASCII, Latin-1, general
+    and CJK punctuation. Arrow's own splitter won't do: at the end of a text it looks at the bytes beyond.
     """
-    texts = pc.utf8_lower(texts)
-    pieces = pc.utf8_split_whitespace(_blank_punctuation(texts) if ignore_punctuation else texts)
-    data, bounds = flat_bytes(pieces.values)
-    is_word = bounds[1:] > bounds[:-1]
-    return _hash_stretches(data, bounds[:-1][is_word], bounds[1:][is_word]), bounds_of(is_word)[pieces.offsets]
+    data, bounds = flat_bytes(pc.utf8_lower(texts))
+    in_word = ~_is_separator(data, _IS_SPACE | _IS_PUNCTUATION if ignore_punctuation else _IS_SPACE)
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[bounds] = False
+    starts, ends = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+    return _hash_stretches(data, starts, ends), np.searchsorted(starts, bounds)
+
+
+def _is_separator(data: np.ndarray, by_code_point: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8, whether its character is a separator. Those beyond ASCII start with one of four bytes."""
+    marks = np.frombuffer(bytearray(data).translate(by_code_point[:128].tobytes() + bytes(128)), bool)
+    short, long = np.flatnonzero(data == 0xC2), np.flatnonzero((data >= 0xE1) & (data <= 0xE3))
+    long = long[:, None] + np.arange(3)
+    marks[short[by_code_point[data[short + 1]]][:, None] + np.arange(2)] = True
+    marks[long[by_code_point[(data[long] & [0x0F, 0x3F, 0x3F]) @ [1 << 12, 1 << 6, 1]]]] = True
+    return marks
 
 
 def _hash_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A sum over each stretch's eight-byte limbs, each scrambled together with its distance from the end."""
-    n_limbs = (ends - starts + 7) >> 3
-    at = np.repeat(starts, n_limbs) + 8 * ranges(0, n_limbs)
-    remaining = np.repeat(ends, n_limbs) - at
-    limbs = eight_bytes(data)[at] & _LOW_BYTES[np.minimum(remaining, 8)]
-    return np.add.reduceat(scramble(limbs + remaining.view(np.uint64) * _PLACE_FACTOR), bounds_of(n_limbs)[:-1])
-
-
-def _blank_punctuation(texts: pa.Array) -> pa.Array:
-    """Spaces in place of ASCII punctuation, U+0080 to U+00BF and U+2000 to U+203F, which hold quotes and dashes."""
-    data, bounds = flat_bytes(texts)
-    data = np.frombuffer(bytearray(data).translate(_BLANK_ASCII_PUNCTUATION), np.uint8)
-    short, long = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
-    data[short[:, None] + np.arange(2)] = _SPACE
-    data[long[data[long + 1] == 0x80][:, None] + np.arange(3)] = _SPACE
-    return binary_array(data, bounds).view(pa.string())
+    words = eight_bytes(data)
+
+    def limb_hashes(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return scramble((words[at] & _LOW_BYTES[np.minimum(remaining, 8)]) + remaining.view(np.uint64) * _PLACE_FACTOR)
+
+    hashes, long = limb_hashes(starts, ends - starts), np.flatnonzero(ends - starts > 8)
+    n_more = (ends[long] - starts[long] - 1) >> 3
+    at = np.repeat(starts[long], n_more) + 8 * ranges(1, n_more)
+    hashes[long] += np.add.reduceat(limb_hashes(at, np.repeat(ends[long], n_more) - at), bounds_of(n_more)[:-1])
+    return hashes
