@@ -112,10 +112,9 @@ class ByteLevelEncoder(JsonEncoder):
     def __init__(self, content: bytes) -> None:
         super().__init__(content)
         added = {number: token.content for number, token in self._tokenizer.get_added_tokens_decoder().items()}
-        reserved = set("".join(added.values()))
-        marks = "".join(sorted(set(string.punctuation + "。，、！？") - reserved))
+        marks = "".join(sorted(set(string.punctuation + "。，、！？") - set("".join(added.values()))))
         self.stable_boundary = re.compile(rf"(?<=\S)(?=[ \n])|(?<=[0-9A-Za-zぁ-ん一-龥가-힣])(?=[{re.escape(marks)}\n])")
-        self._cuts_before, self._cuts_between = _cut_tables(marks, reserved)
+        self._cuts_before, self._cuts_between = _cut_tables(marks, list(added.values()))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -169,12 +168,12 @@ class ByteLevelEncoder(JsonEncoder):
         self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
 
-def _cut_tables(marks: str, reserved: set[str]) -> tuple[np.ndarray, np.ndarray]:
+def _cut_tables(marks: str, added_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For each pair of bytes, whether a word starts before it, and whether one starts between the two."""
     # The first bytes of all white space in UTF-8.
     maybe_blank = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
     before, between = np.zeros((2, 256, 256), bool)
-    before[ord(" "), list(set(range(256)) - maybe_blank - {sign.encode()[0] for sign in reserved})] = True
+    before[ord(" "), list(set(range(256)) - maybe_blank - {token.encode()[0] for token in added_tokens})] = True
     closing = list((marks + "\n").encode("ascii", "ignore"))
     between[np.ix_(list((string.ascii_letters + string.digits).encode()), closing)] = True
     return before.ravel(), between.ravel()
