@@ -32,10 +32,12 @@ from platewise.workspace import materialize, prompt_shuffle_cleanup, staging
 Batches = Iterator[pa.RecordBatch]
 
 _ANCHOR_BYTES = 32
+_MAX_WINDOWS = 256
 _SCAN_BYTES = 1 << 17
 _COMBINE_BYTES = 16 << 20
 _SHARD_BYTES = 1 << 19
-_SPLIT_ROWS = 500
+_CUT_ROWS = 50_000
+_SPLIT_ROWS = 200
 _SKEW_SAMPLE = 0.02
 
 _RUN = "doc_order bigint, text_hash bigint, start int, n_windows int"
@@ -84,11 +86,7 @@ def _suspect_runs(texts: DataFrame, width: int, crowd: int) -> DataFrame:
 
 
 def _anchored_runs(texts: DataFrame, width: int) -> DataFrame:
-    """The place and anchor of every fragment.
-
-    A fragment ends when a string with the anchor's hash leaves the window. All its windows thus hold
-    that string at different offsets, as their leftmost with that hash, and no two of them are equal.
-    """
+    """The place and anchor of every fragment. Periodic text keeps one anchor, and is cut into even fragments."""
 
     def find_anchors(batches: Batches) -> Batches:
         for block in arrays.text_blocks(batches, _SCAN_BYTES):
@@ -97,13 +95,15 @@ def _anchored_runs(texts: DataFrame, width: int) -> DataFrame:
                 hashes = _string_hashes(data[offset : offset + _SCAN_BYTES + width - 1], _anchor_bytes(width))
                 anchors = _sliding_minimum(hashes, width - _anchor_bytes(width) + 1)
                 is_head = arrays.run_heads(anchors)
-                is_head[1:] |= anchors[:-1] == hashes[: len(anchors) - 1]
                 is_head[bounds[(bounds >= offset) & (bounds < offset + len(anchors))] - offset] = True
                 starts = np.flatnonzero(is_head) + offset
                 rows = np.searchsorted(bounds, starts, "right") - 1
                 ends = np.minimum(np.append(starts[1:], offset + len(anchors)), bounds[rows + 1] - width + 1)
-                runs = _runs(block, rows, starts - bounds[rows], ends - starts)
-                yield runs.append_column("anchor", anchors[starts - offset].view(np.int64)).filter(ends > starts)
+                n_cuts = np.maximum(ends - starts + _MAX_WINDOWS - 1, 0) // _MAX_WINDOWS
+                starts = np.repeat(starts, n_cuts) + _MAX_WINDOWS * arrays.ranges(0, n_cuts)
+                rows, n_windows = np.repeat(rows, n_cuts), np.minimum(np.repeat(ends, n_cuts) - starts, _MAX_WINDOWS)
+                runs = _runs(block, rows, starts - bounds[rows], n_windows)
+                yield runs.append_column("anchor", anchors[starts - offset].view(np.int64))
 
     return texts.mapInArrow(find_anchors, f"{_RUN}, anchor bigint")
 
@@ -111,14 +111,15 @@ def _anchored_runs(texts: DataFrame, width: int) -> DataFrame:
 def _cut_fragments(suspected: DataFrame, width: int) -> DataFrame:
     """The suspects' bytes with the `shard` they go to. Of equal fragments, a task sends only the earliest."""
 
-    def cut(block: pa.RecordBatch) -> pa.RecordBatch:
-        data, bounds = arrays.flat_bytes(block["text"])
-        rows, starts, n_windows = _listed_runs(block["suspects"])
-        return (
-            _runs(block, rows, starts, n_windows)
-            .append_column("text", _stretches(data, bounds[rows] + starts, n_windows + width - 1))
-            .append_column("is_crowded", block["suspects"].flatten().field("is_crowded"))
-        )
+    def cut(batches: Batches) -> Batches:
+        for block in arrays.text_blocks(batches):
+            data, bounds = arrays.flat_bytes(block["text"])
+            rows, starts, n_windows = _listed_runs(block["suspects"])
+            runs = _runs(block, rows, starts, n_windows)
+            runs = runs.append_column("is_crowded", block["suspects"].flatten().field("is_crowded"))
+            for some in (slice(row, row + _CUT_ROWS) for row in range(0, len(runs), _CUT_ROWS)):
+                texts = _stretches(data, bounds[rows[some]] + starts[some], n_windows[some] + width - 1)
+                yield runs[some].append_column("text", texts)
 
     def route(fragments: pa.RecordBatch) -> Batches:
         for row in range(0, len(fragments), _SPLIT_ROWS):
@@ -130,7 +131,7 @@ def _cut_fragments(suspected: DataFrame, width: int) -> DataFrame:
                 yield _with_shard(_single_windows(some.filter(is_crowded), width), width, width)
 
     def cut_fragments(batches: Batches) -> Batches:
-        for held in _gathered(map(cut, arrays.text_blocks(batches)), _COMBINE_BYTES):
+        for held in _gathered(cut(batches), _COMBINE_BYTES):
             yield from route(_earliest_copies(held))
 
     return suspected.mapInArrow(cut_fragments, f"{_RUN}, text binary, shard bigint")
