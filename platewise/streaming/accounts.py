@@ -20,7 +20,7 @@ from platewise.sources.folders import Folder
 from platewise.sources.tables import SCHEMAS
 from platewise.sources.user_store import ACCOUNT_COLUMNS
 from platewise.sources.versions import DELETED, AppendTable, UpsertTable
-from platewise.streaming.jobs import StreamJob, for_each_batch
+from platewise.streaming.jobs import StreamJob, for_each_batch, for_each_slice
 from platewise.workspace import materialize
 
 _ACCOUNTS = f"{SCHEMAS['user_accounts']}, last_seq bigint"
@@ -51,7 +51,7 @@ def serve_requests(requests: DataFrame, out: Folder, users: DataFrame) -> Stream
             lambda: outcomes.append(answered.unionByName(refused, allowMissingColumns=True), batch_no, mark=mark),
         )
 
-    return for_each_batch(requests.select("seq", "op", "body"), out, apply, outcomes.read)
+    return for_each_slice(requests.select("seq", "op", "body"), F.col("seq"), out, apply, outcomes.read)
 
 
 def apply_on_arrival(commands: DataFrame, out: Folder, users: DataFrame) -> StreamJob:
@@ -65,9 +65,10 @@ def apply_on_arrival(commands: DataFrame, out: Folder, users: DataFrame) -> Stre
     accounts = _account_table(out, users)
     outcomes = AppendTable(out / "outcomes", _OUTCOMES)
     late_commands = AppendTable(out / "late_commands", SCHEMAS["user_commands"])
+    arrival = epoch_micros(F.col("arrived_at"))
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        fresh, mark = _past_high_water(batch, F.array(epoch_micros(F.col("arrived_at")), "seq"), outcomes, batch_no)
+        fresh, mark = _past_high_water(batch, F.array(arrival, "seq"), outcomes, batch_no)
         timeline = replay.plan_emails(fresh)
         stored = accounts.read(before=batch_no, matching=fresh.select("email"))
         known = timeline.hot.join(fresh.distinct(), stored.select("email", "last_seq"), spread_by=["seq"], how="left")
@@ -89,7 +90,7 @@ def apply_on_arrival(commands: DataFrame, out: Folder, users: DataFrame) -> Stre
             lambda: outcomes.append(answers, batch_no, mark=mark),
         )
 
-    return for_each_batch(commands.where(is_complete()), out, apply, outcomes.read)
+    return for_each_slice(commands.where(is_complete()), arrival, out, apply, outcomes.read)
 
 
 def mirror_accounts(commands: DataFrame, out: Folder, users: DataFrame) -> StreamJob:

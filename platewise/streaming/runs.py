@@ -29,7 +29,7 @@ from platewise.operators.parallel import side_by_side
 from platewise.operators.timeline import Timeline
 from platewise.sources.folders import Folder
 from platewise.sources.versions import AppendTable, UpsertTable
-from platewise.streaming.jobs import StreamJob, for_each_batch
+from platewise.streaming.jobs import StreamJob, for_each_slice
 from platewise.workspace import materialize
 
 _END_SCHEMA = "site string, run_id bigint, stop_seq int, reason string"
@@ -73,7 +73,8 @@ def signal_stops(load_rounds: DataFrame, out: Folder, sites: Sequence[Site] = BU
         ends = states.advance(rounds, rounds.distinct(), plan_runs(rounds), batch_no)
         stops.append(_stopped(ends), batch_no)
 
-    return for_each_batch(logged_rounds(load_rounds, stop_rules_of(sites)), out, apply, stops.read)
+    stream = logged_rounds(load_rounds, stop_rules_of(sites))
+    return for_each_slice(stream, F.col("snapshot_seq"), out, apply, stops.read)
 
 
 def collect_while_loading(snapshots: DataFrame, out: Folder, site: Site = KAKAOMAP) -> StreamJob:
@@ -100,7 +101,7 @@ def collect_while_loading(snapshots: DataFrame, out: Folder, site: Site = KAKAOM
             lambda: seen.upsert(still_open, batch_no),
         )
 
-    return for_each_batch(snapshots, out, apply, reviews.read)
+    return for_each_slice(snapshots, F.col("snapshot_seq"), out, apply, reviews.read)
 
 
 def collect_when_stopped(
@@ -120,7 +121,7 @@ def collect_when_stopped(
             lambda: lost_runs.append(last_pages.where(F.col("error").isNotNull()), batch_no),
         )
 
-    return for_each_batch(snapshots, out, apply, reviews.read)
+    return for_each_slice(snapshots, F.col("snapshot_seq"), out, apply, reviews.read)
 
 
 def _stopped(ends: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from platewise.plans import streams
 from platewise.sources.tables import stream_table
 from platewise.sources.versions import Versions
 from platewise.streaming import reviews, runs, traffic
+from platewise.streaming.jobs import MAX_SPLITS_SETTING
 from tests import markup_samples as samples
 from tests.support import Tables, tuples_of, write_rows
 
@@ -114,6 +115,19 @@ def test_a_delivery_dated_a_month_back_is_not_skipped(deliver):
     assert tuples_of(feed(log[2:]), "seq", "outcome") == [(0, "ok"), (1, "ok"), (2, "ok")]
 
 
+def test_a_backlog_is_worked_off_in_slices_of_rising_order(spark, tmp_path, out, crash_after_commit):
+    session = spark.newSession()
+    session.conf.set(MAX_SPLITS_SETTING, 1)
+    log = [{"seq": seq, "op": op, "body": json.dumps(ANN)} for seq, op in enumerate(["register", "delete"] * 3)]
+    start = partial(streams.stream_account_service, session, str(Tables.create(tmp_path).path), out.path)
+    for number in range(2):
+        write_rows(tmp_path / f"inbox/{number}.parquet", "user_requests", log[number:5:2])
+    crash_after_commit("outcomes", lambda: start(str(tmp_path / "inbox")))
+    write_rows(tmp_path / "inbox/2.parquet", "user_requests", log[4:])
+    assert tuples_of(start(str(tmp_path / "inbox")), "seq", "outcome") == [(seq, "ok") for seq in range(6)]
+    assert Versions(out / "outcomes").committed() == [0, 1, 2]
+
+
 def test_state_partitions_are_chosen_without_touching_the_session(spark, deliver, out):
     item = {"run_id": 1, "site": "kakaomap", "content_nodes": [("a", "text")]}
     assert deliver(streams.stream_dedup_reviews, "review_items", [item], state_partitions=3).count() == 1
