@@ -2,7 +2,8 @@
 
 A window sorts each key in a single task. Here the rows of a hot key are first cut into consecutive
 slices. Each slice is a window of its own, and takes over from the slices before it a carry that is
-computed from their totals. Without hot keys the plan is a plain window.
+computed from their totals. The hot rows are set aside once, so that no carry reads the other rows
+again. Without hot keys the plan is a plain window.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from platewise.operators.skew import HotKeys
 from platewise.workspace import materialize
 
 _SLICE = "_slice"
+_UNSLICED = -1
 _SAMPLES_PER_SLICE = 20
 
 
@@ -95,7 +97,8 @@ class Timeline:
         if not self.cuts:
             return rows.withColumns(running)
         if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._slice_no())
+            hot_rows = materialize(rows.where(self.hot.is_hot()).withColumn(_SLICE, self._slice_no()))
+            rows = rows.where(~self.hot.is_hot()).withColumn(_SLICE, F.lit(_UNSLICED)).union(hot_rows)
         combined = {name: fold.combine(F.col(name), F.col("_carry")[name]) for name, fold in folds.items()}
         carries = self._carries(rows, folds, direction)
         return rows.withColumns(running).join(carries, group, "left").withColumns(combined).drop("_carry")
@@ -104,7 +107,7 @@ class Timeline:
         """One row per slice of a hot key, with the folds over the slices that come before it."""
         keys = self.hot.keys
         totals = (
-            rows.where(self.hot.is_hot())
+            rows.where(F.col(_SLICE) != _UNSLICED)
             .groupBy(*keys, _SLICE)
             .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
         )
@@ -113,7 +116,7 @@ class Timeline:
         return materialize(totals.select(*keys, _SLICE, carry.alias("_carry")))
 
     def _slice_no(self) -> Column:
-        """For hot keys the number of cuts at or before the row, found by bisection; else 0."""
+        """The number of cuts at or before the row, found by bisection."""
         cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
         steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
         position = _position(self.order)
@@ -121,7 +124,7 @@ class Timeline:
         def advance(passed: Column, step: Column) -> Column:
             return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
 
-        return F.when(self.hot.is_hot(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        return F.aggregate(steps, F.lit(0), advance)
 
 
 def _position(order: Sequence[str]) -> Column:
