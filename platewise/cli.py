@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,20 +26,25 @@ from platewise.plans import (
 )
 from platewise.session import get_session
 
-_MODULES = (collecting, pages, items, runs, exports, recrawls, ratings, service, stores, commands, usage, streams)
+Jobs = dict[str, Callable[..., DataFrame]]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
 
+def jobs_in(*modules: ModuleType) -> Jobs:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="platewise", description="Spark jobs for review and account data.")
+
+JOBS = jobs_in(collecting, pages, items, runs, exports, recrawls, ratings, service, stores, commands, usage, streams)
+
+
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="platewise", description="Run one Spark job.")
     choices = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         options = choices.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -48,9 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, result_dir, master = JOBS[options.pop("job")], options.pop("result_dir"), options.pop("master")
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, result_dir, master = jobs[options.pop("job")], options.pop("result_dir"), options.pop("master")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("platewise").setLevel(logging.INFO)
     result = job(get_session(master), **options)
