@@ -19,6 +19,8 @@ from platewise.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
+_SLOTS = 64
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -53,7 +55,7 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, order: int = 4, sample_bytes: int = 16 << 20) -> LanguageModel:
     """Learn from the `text` and `lang` of a sample of whole rows. Rows that lack either are passed over.
 
-    The languages get equal parts of `sample_bytes`, each exceeded by at most one text, and that bounds
+    The languages get equal parts of `sample_bytes`, but at least one text each, and that bounds
     the model. Texts are drawn by their hash and count once however often they occur, so the sample
     depends neither on partitioning nor on repeats. Without usable rows the model knows no language.
     """
@@ -103,13 +105,14 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     rows = labelled.select(F.col("lang").cast("string"), readable_text()).where("lang IS NOT NULL AND text != ''")
     rows = rows.withColumns({"lot": F.xxhash64("text"), "n_bytes": F.octet_length("text")})
     lots = materialize(rows.drop("text").distinct())
-    sizes = lots.groupBy("lang").agg(F.sum("n_bytes").alias("all_bytes"), F.min("lot").alias("first_lot"))
-    sizes = materialize(sizes)
+    sizes = materialize(lots.groupBy("lang").agg(F.sum("n_bytes").alias("all_bytes"), F.min("lot").alias("first_lot")))
     part = sample_bytes / max(1, sizes.count())
-    # Only about twice a language's part reaches the window, however common the language is.
-    is_near = (F.col("lot") / 2.0**64 + 0.5 <= 2 * part / F.col("all_bytes")) | (F.col("lot") == F.col("first_lot"))
-    bytes_before = F.sum("n_bytes").over(Window.partitionBy("lang").orderBy("lot")) - F.col("n_bytes")
-    drawn = lots.join(sizes, "lang").where(is_near).withColumn("fits", bytes_before < part).where("fits")
+    # The lots that should hold twice a language's part are added up in a few slots, which is all that the window sees.
+    slot = F.floor((F.col("lot") / 2.0**64 + 0.5) * F.col("all_bytes") / (2 * part) * _SLOTS)
+    slots = lots.join(sizes, "lang").groupBy("lang", "first_lot", F.least(slot, F.lit(_SLOTS)).alias("slot"))
+    slots = slots.agg(F.sum("n_bytes").alias("n_bytes"), F.max("lot").alias("lot"))
+    fits = F.sum("n_bytes").over(Window.partitionBy("lang").orderBy("slot")) <= part
+    drawn = slots.withColumn("lot", F.when(fits, F.col("lot")).otherwise(F.col("first_lot")))
     limits = materialize(drawn.groupBy("lang").agg(F.max("lot").alias("last_lot")))
     return rows.join(limits, "lang").where("lot <= last_lot").select("lang", "text").distinct()
 
