@@ -15,7 +15,6 @@ from platewise.functions.dates import seconds_between, week_start
 from platewise.functions.review_fields import VISIT_COLUMNS, visit_tag_target
 from platewise.functions.text import or_empty, strip
 from platewise.operators.picks import last_by
-from platewise.operators.skew import HotKeys
 from platewise.operators.timeline import Timeline, total
 from platewise.workspace import materialize
 

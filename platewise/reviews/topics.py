@@ -34,7 +34,6 @@ log = logging.getLogger(__name__)
 _MIN_LOADING = 0.1
 # Twice as many factors as topics are grown from random starts. Those this alike have found the same topic.
 _SAME_TOPIC = 0.4
-_STEP_SIZE = 0.8
 _WORDS_SHOWN = 10
 _TINY = 1e-150
 
@@ -147,7 +146,7 @@ def _factorize(documents: DataFrame, n_factors: int, tolerance: float, max_passe
         if (n_done := next(passes)) == max_passes:
             log.warning("After %d passes the topics still turn by %.2g, not %.2g", max_passes, sums.turn, tolerance)
             return None
-        return _refit(factors.join(_company(uses, factors, n_factors, everyday), "word"), sums, all_uses, n_done == 0)
+        return _refit(factors.join(_company(uses, factors, n_factors, everyday), "word"), sums, all_uses, n_done)
 
     # Few words dominate each start, so that the starts differ.
     starts = [F.pow(F.xxhash64("word", F.lit(seed), F.lit(index)) / 2.0**63, 8) for index in range(n_factors)]
@@ -165,12 +164,14 @@ def _company(uses: DataFrame, factors: DataFrame, n_factors: int, everyday: HotK
     return _uses(reviews).groupBy("word").agg(F.array(*map(F.sum, _each("sums", n_factors))).alias("company"))
 
 
-def _refit(rows: DataFrame, sums: _Sums, all_uses: int, is_first: bool) -> DataFrame:
+def _refit(rows: DataFrame, sums: _Sums, all_uses: int, n_done: int) -> DataFrame:
     """A step of coordinate descent for each word: every factor takes what the others leave unexplained.
 
-    The random starts only give directions, so before the first step nothing counts as explained.
+    The random starts only give directions, so before the first step nothing counts as explained. All words move
+    at once, so factors on one topic would trade places for ever unless the step were short and, in time, shorter.
     """
     norms, cosines, by_chance, _ = sums
+    step = 5 / max(n_done, 10)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,12 +181,12 @@ def _refit(rows: DataFrame, sums: _Sums, all_uses: int, is_first: bool) -> DataF
             )
             scaled = factors / scale
             excess = (company - own * scaled - n_uses * (by_chance - n_uses * scaled) / all_uses) / scale / norms
-            current = np.zeros_like(factors) if is_first else factors
+            current = factors if n_done else np.zeros_like(factors)
             fitted = current.copy()
             for index, overlap in enumerate(cosines):
                 fitted[:, index] = np.maximum(0, fitted[:, index] + excess[:, index] - fitted @ overlap)
             result = batch.drop_columns(["factors", "before", "company"])
-            for name, values in (("factors", current + _STEP_SIZE * (fitted - current)), ("before", factors / norms)):
+            for name, values in (("factors", current + step * (fitted - current)), ("before", factors / norms)):
                 bounds = np.arange(0, values.size + 1, len(norms))
                 result = result.append_column(name, pa.ListArray.from_arrays(bounds, values.ravel()))
             yield result

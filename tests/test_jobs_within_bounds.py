@@ -176,7 +176,8 @@ def test_similar_places_have_true_cosines_close_to_the_best(tables, result):
         rf"""WITH {SAVED_ROWS}, lowered AS (
             SELECT *, translate(content, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS text FROM reviews)
         SELECT place_id, word, count(*) AS n
-        FROM lowered, unnest(list_distinct(regexp_extract_all(text, '[\p{{L}}\p{{Nd}}]+'))) AS words(word) GROUP BY ALL"""
+        FROM lowered, unnest(list_distinct(regexp_extract_all(text, '[\p{{L}}\p{{Nd}}]+'))) AS words(word)
+        GROUP BY ALL"""
     )
     places, rows = np.unique([row["place_id"] for row in counts], return_inverse=True)
     words, columns = np.unique([row["word"] for row in counts], return_inverse=True)

@@ -54,7 +54,8 @@ def test_an_even_median_is_the_mean_of_the_middle_two(report):
 def test_a_month_without_reviews_still_counts_towards_the_three(report):
     dated = [("2024.12.31.", "1"), ("2025.2.1.", "4"), ("2025.2.28.", "4"), ("2025.3.1.", ""), ("2025.2.29.", "5")]
     rows = saved(*({"date_text": day, "rating": rating} for day, rating in dated))
-    assert report("monthly_rating_trend", "review_month avg_stars avg_stars_3m n_reviews_total", saved_reviews=rows) == [
+    columns = "review_month avg_stars avg_stars_3m n_reviews_total"
+    assert report("monthly_rating_trend", columns, saved_reviews=rows) == [
         (date(2024, 12, 1), 1.0, 1.0, 1),
         (date(2025, 2, 1), 4.0, 3.0, 3),
         (date(2025, 3, 1), None, 4.0, 4),
@@ -63,7 +64,7 @@ def test_a_month_without_reviews_still_counts_towards_the_three(report):
 
 def test_a_missing_visit_tag_is_a_value_of_its_own(report):
     tagged = [("lunch", "5"), (None, "2"), ("", "")]
-    rows = saved(*({"site": "navermap", "visit_time": tag, "rating": rating} for tag, rating in tagged), {"rating": "1"})
+    rows = saved(*({"site": "navermap", "visit_time": tag, "rating": stars} for tag, stars in tagged), {"rating": "1"})
     cube = report("visit_tag_ratings", "grouped_by visit_time wait_time n_reviews avg_stars", saved_reviews=rows)
     assert len(cube) == 12 and [row for row in cube if row[0] in ("", "visit_time", "wait_time")] == [
         ("", "*", "*", 3, 3.5),
@@ -234,8 +235,8 @@ def test_a_passing_change_or_absence_is_unstable_and_steady_twins_are_not(report
 
 
 def test_a_password_of_eight_characters_is_not_short(report):
-    passwords = {"a": "7 chars", "b": "8 chars!", "c": " " * 8, "longname": "LongName", "e": "the same", "f": "the same"}
-    users = [{"email": f"{name}@example.com", "password": text, "username": "U"} for name, text in passwords.items()]
+    chosen = {"a": "7 chars", "b": "8 chars!", "c": " " * 8, "longname": "LongName", "e": "the same", "f": "the same"}
+    users = [{"email": f"{name}@example.com", "password": text, "username": "U"} for name, text in chosen.items()]
     assert report("weak_password_accounts", "", user_accounts=users) == [
         ("a@example.com", ["short"], 1),
         ("c@example.com", ["blank"], 1),

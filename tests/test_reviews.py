@@ -82,7 +82,7 @@ def test_without_training_reviews_nothing_is_predicted(spark, tmp_path):
     assert tuples_of(predict_review_ratings(spark, str(tmp_path)), "role", "predicted_stars") == [("test", None)]
 
 
-def test_planted_topics_are_found_among_everyday_words_and_label_unseen_reviews(spark):
+def test_planted_topics_are_found_among_everyday_words_and_label_unseen_reviews(spark, caplog):
     random, subjects = Random(0), ["bread", "price", "queue", "staff"]
 
     def review(subject):
@@ -92,7 +92,8 @@ def test_planted_topics_are_found_among_everyday_words_and_label_unseen_reviews(
     seen, unseen = (
         frame(spark, [(number, *review(s)) for number, s in enumerate(subjects * n)], WORDED) for n in (300, 50)
     )
-    model = TopicModel.fit(seen, n_topics=4)
+    model = TopicModel.fit(seen, n_topics=4, max_passes=20)
+    assert "still turn" not in caplog.text
     found = [{word[:-1] for word in words} for words in model.top_words()[1:]]
     assert sorted(map(sorted, found)) == [[subject] for subject in subjects]
     labelled = tuples_of(model.mixes(unseen), "subject", "mix")
