@@ -1,8 +1,7 @@
 """Remove every long string that already occurred earlier in the corpus, found with sharded suffix arrays.
 
-A *window* is a string of the least length that counts. Its *anchor* is the least hash of the 32-byte
-strings in it, so equal windows have equal anchors. A *fragment* is a run of consecutive windows with
-one anchor. Sharding fragments by anchor brings all copies of a window into one suffix array:
+A *window* is a string of the least length that counts, and a *fragment* the bytes of a run of windows with
+one anchor (see `anchors`). Sharding fragments by anchor brings all copies of a window into one suffix array:
 
 1. The anchors are counted. A fragment travels only if its anchor could belong to a repeat.
 2. Each shard is suffix-sorted. Neighbours with a common prefix of a whole window are copies, and
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.core import let
-from platewise.llm import arrays
+from platewise.llm import anchors, arrays
 from platewise.llm.documents import DOCUMENT_KEY, doc_id, document_key, whole_text
 from platewise.llm.suffix_sort import common_prefixes, suffix_array
 from platewise.operators.skew import HotKeys
@@ -31,9 +30,6 @@ from platewise.workspace import materialize, prompt_shuffle_cleanup, staging
 
 Batches = Iterator[pa.RecordBatch]
 
-_ANCHOR_BYTES = 32
-_MAX_WINDOWS = 256
-_SCAN_BYTES = 1 << 17
 _COMBINE_BYTES = 16 << 20
 _SHARD_BYTES = 1 << 19
 _CUT_ROWS = 50_000
@@ -86,24 +82,11 @@ def _suspect_runs(texts: DataFrame, width: int, crowd: int) -> DataFrame:
 
 
 def _anchored_runs(texts: DataFrame, width: int) -> DataFrame:
-    """The place and anchor of every fragment. Periodic text keeps one anchor, and is cut into even fragments."""
-
     def find_anchors(batches: Batches) -> Batches:
-        for block in arrays.text_blocks(batches, _SCAN_BYTES):
-            data, bounds = arrays.flat_bytes(block["text"])
-            for offset in range(0, len(data) - width + 1, _SCAN_BYTES):
-                hashes = _string_hashes(data[offset : offset + _SCAN_BYTES + width - 1], _anchor_bytes(width))
-                anchors = _sliding_minimum(hashes, width - _anchor_bytes(width) + 1)
-                is_head = arrays.run_heads(anchors)
-                is_head[bounds[(bounds >= offset) & (bounds < offset + len(anchors))] - offset] = True
-                starts = np.flatnonzero(is_head) + offset
-                rows = np.searchsorted(bounds, starts, "right") - 1
-                ends = np.minimum(np.append(starts[1:], offset + len(anchors)), bounds[rows + 1] - width + 1)
-                n_cuts = np.maximum(ends - starts + _MAX_WINDOWS - 1, 0) // _MAX_WINDOWS
-                starts = np.repeat(starts, n_cuts) + _MAX_WINDOWS * arrays.ranges(0, n_cuts)
-                rows, n_windows = np.repeat(rows, n_cuts), np.minimum(np.repeat(ends, n_cuts) - starts, _MAX_WINDOWS)
-                runs = _runs(block, rows, starts - bounds[rows], n_windows)
-                yield runs.append_column("anchor", anchors[starts - offset].view(np.int64))
+        # A text that is scanned in several steps is alone in its block, so a retried task cuts it the same way.
+        for block in arrays.text_blocks(batches, anchors.SCAN_BYTES):
+            for runs in anchors.find_runs(*arrays.flat_bytes(block["text"]), width):
+                yield _runs(block, runs.texts, runs.starts, runs.n_windows).append_column("anchor", runs.anchors)
 
     return texts.mapInArrow(find_anchors, f"{_RUN}, anchor bigint")
 
@@ -126,7 +109,7 @@ def _cut_fragments(suspected: DataFrame, width: int) -> DataFrame:
             some = fragments.slice(row, _SPLIT_ROWS)
             is_crowded, some = some["is_crowded"], some.drop_columns("is_crowded")
             if is_crowded.false_count:
-                yield _with_shard(some.filter(pc.invert(is_crowded)), width, _anchor_bytes(width))
+                yield _with_shard(some.filter(pc.invert(is_crowded)), width, anchors.anchor_bytes(width))
             if is_crowded.true_count:
                 yield _with_shard(_single_windows(some.filter(is_crowded), width), width, width)
 
@@ -147,10 +130,8 @@ def _single_windows(fragments: pa.RecordBatch, width: int) -> pa.RecordBatch:
 
 
 def _with_shard(fragments: pa.RecordBatch, width: int, hashed_bytes: int) -> pa.RecordBatch:
-    """Add the least hash of `hashed_bytes` in each fragment's first window."""
     data, bounds = arrays.flat_bytes(fragments["text"])
-    hashes = _string_hashes(data, hashed_bytes)[bounds[:-1, None] + np.arange(width - hashed_bytes + 1)]
-    return fragments.append_column("shard", hashes.min(axis=1).view(np.int64))
+    return fragments.append_column("shard", anchors.least_hashes(data, bounds[:-1], width, hashed_bytes))
 
 
 def _first_occurrences(fragments: DataFrame, width: int) -> DataFrame:
@@ -218,28 +199,6 @@ def _without(data: Column, spans: Column) -> Column:
     return let(data, rest)
 
 
-def _anchor_bytes(width: int) -> int:
-    return max(8, min(_ANCHOR_BYTES, width // 2))
-
-
-def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the `length` bytes at each position where they fit."""
-    words, count = arrays.scramble(arrays.eight_bytes(data).copy()), len(data) - length + 1
-    hashes = words[length - 8 :][:count].copy()
-    for offset in range(0, length - 8, 8):
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes += words[offset : offset + count]
-    return hashes
-
-
-def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
-    covered = 1
-    while covered < length:
-        step = min(covered, length - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _runs(source: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, n_windows: np.ndarray) -> pa.RecordBatch:
     keys = source.select(DOCUMENT_KEY).take(rows)
     return keys.append_column("start", starts.astype(np.int32)).append_column("n_windows", n_windows.astype(np.int32))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,6 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from platewise.llm import jobs, substring_dedup
+from platewise.llm.anchors import find_runs
+from platewise.llm.arrays import bounds_of
 from platewise.llm.substring_dedup import remove_repeated_strings
 from platewise.llm.suffix_sort import common_prefixes, suffix_array
 from tests.llm.corpus import documents, odd_rows, prose, table_rows
@@ -49,6 +52,21 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(text, depth):
     assert common_prefixes(data, suffixes, depth).tolist() == shared
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.tuples(st.text("abc", max_size=30), st.integers(1, 30)), min_size=1, max_size=3), st.integers(8, 40))
+def test_runs_hold_each_window_once_and_give_every_repeat_away(periods, width):
+    texts = [(period * times).encode() for period, times in periods]
+    found = find_runs(np.frombuffer(b"".join(texts), np.uint8), bounds_of(list(map(len, texts))), width)
+    runs, places, anchors_of = [run for some in found for run in zip(*some)], [], defaultdict(list)
+    for text, first, n_windows, anchor in runs:
+        for start in range(first, first + n_windows):
+            places.append((text, start))
+            anchors_of[texts[text][start : start + width]].append(anchor)
+    n_runs = Counter(anchor for *_, anchor in runs)
+    assert places == [(number, start) for number, text in enumerate(texts) for start in range(len(text) - width + 1)]
+    assert all(len(set(own)) == 1 and (len(own) == 1 or n_runs[own[0]] > 1) for own in anchors_of.values())
+
+
 def test_only_later_copies_of_a_whole_window_go(spark):
     passage = prose(1, 40)[:100]
     rows = [(5, f"<{passage}>"), (2, f"[{passage}]"), (7, f"({passage[:99]})"), (8, passage[:50]), (9, passage[50:])]
