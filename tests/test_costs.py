@@ -1,4 +1,4 @@
-"""What jobs read, shuffle and launch, by Spark's own task metrics. All accounts and pages are made up for the tests."""
+"""What jobs read, shuffle and launch, by Spark's event log. All accounts and pages are made up for the tests."""
 
 import json
 from contextlib import contextmanager
@@ -18,16 +18,26 @@ from tests.unruly import unruly_tables
 
 
 @contextmanager
-def measured(spark):
-    """The numbers of jobs run and of rows read from files within the block."""
-    context, cost = spark._jsc.sc(), SimpleNamespace()
-    scheduler, store = context.dagScheduler(), context.statusStore()
-    first_job = scheduler.numTotalJobs()
-    yield cost
+def measured(spark, folder):
+    """The numbers of jobs run and of rows read from files within the block, which is logged to a new `folder`."""
+    folder.mkdir()
+    jvm, context, cost = spark._jvm, spark._jsc.sc(), SimpleNamespace()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = "measured", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, plain, context.hadoopConfiguration())
+    logger.start()
     context.listenerBus().waitUntilEmpty()
-    jobs = range(first_job, scheduler.numTotalJobs())
-    stages = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
-    cost.n_jobs, cost.n_rows = len(jobs), sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    context.addSparkListener(logger)
+    try:
+        yield cost
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(logger)
+        logger.stop()
+    events = list(map(json.loads, (folder / "measured").read_bytes().splitlines()))
+    cost.n_jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    cost.n_rows = sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
 
 @pytest.fixture
@@ -52,12 +62,12 @@ def test_a_small_batch_reads_no_more_after_ten_times_the_history(quiet_spark, tm
         streams.stream_account_service(quiet_spark, *places)
         small = [request(0, "register", 0), *(request(n_requests + n, "login", 999 * n) for n in range(5))]
         write_rows(folder / "inbox/1.parquet", "user_requests", small)
-        with measured(quiet_spark) as cost:
+        with measured(quiet_spark, folder / "events") as cost:
             outcomes = streams.stream_account_service(quiet_spark, *places)
         assert tuples_of(outcomes.groupBy("outcome").count()) == [("ok", n_requests + 5)]
         return cost.n_rows
 
-    assert rows_read(50_000) <= 1.5 * rows_read(5_000) < 5_000
+    assert 0 < rows_read(50_000) <= 1.5 * rows_read(5_000) < 5_000
 
 
 def test_a_long_run_keeps_the_items_of_few_pages(spark):
@@ -74,11 +84,11 @@ def test_only_the_csv_export_runs_once_per_site(quiet_spark, tmp_path):
         specs = [{"site": f"s{n}", "item_selector": "li", "content_selector": "q"} for n in range(n_sites)]
         pages = [samples.run_snapshots(f"s{n % n_sites}", n, ["<li><q>a</q>"])[0] for n in range(10)]
         folder = Tables.create(tmp_path / str(n_sites), site_specs=specs, snapshots=pages).path
-        with measured(quiet_spark) as cost:
+        with measured(quiet_spark, folder / "events") as cost:
             assert collecting.registered_site_reviews(quiet_spark, str(folder)).count() == 10
         return cost.n_jobs
 
-    assert n_jobs(10) - n_jobs(2) <= 8 * 3 + 2
+    assert 0 < n_jobs(10) - n_jobs(2) <= 8 * 3 + 2
 
 
 def test_the_bounds_of_each_load_reach_the_scan(spark, tmp_path, monkeypatch, capsys):

@@ -94,7 +94,7 @@ def test_planted_topics_are_found_among_everyday_words_and_label_unseen_reviews(
     )
     model = TopicModel.fit(seen, n_topics=4, max_passes=20)
     assert "still turn" not in caplog.text
-    found = [{word[:-1] for word in words} for words in model.top_words()[1:]]
+    found = [{word[:-1] for word in words} for words in model.top_words[1:]]
     assert sorted(map(sorted, found)) == [[subject] for subject in subjects]
     labelled = tuples_of(model.mixes(unseen), "subject", "mix")
     hits = Counter(found[mix.index(max(mix)) - 1] == {subject} for subject, mix in labelled)
