@@ -3,9 +3,9 @@
 1. Equal texts become one weighted *node*, and nodes are shuffled on their band hashes into buckets.
 2. A bucket's least node is its *leader*. Buckets with the same leader form one *circle*, so a text
    travels once per leader and not once per band or partner.
-3. A large circle is dealt into blocks, and each two blocks meet in a *tile* of bounded size. A pair is
-   verified in one tile only: in the circle of the first band in which the two collide.
-4. A tile returns a row per node, never per pair: its number of links and the least node it is connected to.
+3. The candidates in each circle are verified on their whole n-gram sets (see `jaccard_links`), which
+   yields a row per node and never one per pair.
+4. The classes are the connected components of the verified links.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from platewise.llm.arrays import text_blocks
 from platewise.llm.documents import boxed, doc_id, doc_order, readable_text, text_digest, unbox_first
-from platewise.llm.minhash import Banding, band_hashes, shingles, similarities
+from platewise.llm.jaccard_links import verify_circles
+from platewise.llm.minhash import Banding, band_hashes, shingles
 from platewise.operators.components import connected_components
 from platewise.operators.skew import salted_join
 from platewise.workspace import materialize, staging
@@ -43,7 +44,7 @@ class JaccardJoin:
     threshold: float = 0.8
     recall: float = 0.9999
     max_hashes: int = 192
-    block_texts: int = 512
+    block_texts: int = 256
     block_bytes: int = 2 << 20
 
     @property
@@ -91,9 +92,9 @@ def _classify_texts(docs: DataFrame, signed: DataFrame, join: JaccardJoin) -> Da
         F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")
     )
     nodes = materialize(distinct.select("*", doc_order(), F.monotonically_increasing_id().alias("node")))
-    seats = materialize(_seats(nodes, join))
     texts = docs.select(doc_order(), text_digest(), readable_text())
-    found = materialize(_verify(texts.join(seats, _TEXT_KEY), join))
+    members = texts.join(materialize(_bucket_sharers(nodes, join)), _TEXT_KEY).drop(*_TEXT_KEY)
+    found = materialize(verify_circles(materialize(members.dropDuplicates(["node"])), join.n_words, join.threshold))
 
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(found.select("node", "neighbour"))
@@ -109,71 +110,18 @@ def _classify_texts(docs: DataFrame, signed: DataFrame, join: JaccardJoin) -> Da
     )
 
 
-def _seats(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The nodes that share a bucket, each with its `leaders` by band and its `circles` with their `n_blocks`."""
+def _bucket_sharers(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The nodes that share a bucket, each with its `leaders` by band, its `circles` and its `load` on a block."""
     entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     shared = salted_join(entries, materialize(buckets.where("size > 1").drop("size")), ["bucket"], spread_by=["node"])
     by_band = shared.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("led"))
     leaders = F.array(*[F.coalesce(F.col("led")[band], "node") for band in range(join.banding.n_bands)])
-    members = materialize(
-        nodes.join(by_band, "node").select(
-            "node",
-            *_TEXT_KEY,
-            "n_copies",
-            leaders.alias("leaders"),
-            F.array_distinct(F.map_values("led")).alias("circles"),
-            F.greatest(F.lit(1 / join.block_texts), F.col("n_bytes") / join.block_bytes).alias("load"),
-        )
-    )
-    places = members.select("node", "load", F.explode("circles").alias("circle"))
-    sizes = places.groupBy("circle").agg(F.least(F.ceil(F.sum("load")), F.count("*")).cast("int").alias("n_blocks"))
-    sized = salted_join(places, materialize(sizes), ["circle"], spread_by=["node"])
-    circles = sized.groupBy("node").agg(F.collect_list(F.struct("circle", "n_blocks")).alias("circles"))
-    return members.drop("circles", "load").join(circles, "node")
-
-
-def _verify(seated: DataFrame, join: JaccardJoin) -> DataFrame:
-    n_words, threshold = join.n_words, join.threshold
-
-    def verify_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        left, right = _own_candidates(tile)
-        if len(left):
-            used, (first, second) = np.unique(np.stack([left, right]), return_inverse=True)
-            grams, bounds = shingles(tile["text"].take(used).combine_chunks(), n_words)
-            is_link = similarities(grams, bounds, first, second) >= threshold
-            left, right = left[is_link], right[is_link]
-        nodes, n_links = tile["node"].to_numpy(), np.zeros(len(tile), np.int64)
-        ends, others = np.concatenate([left, right]), np.concatenate([right, left])
-        np.add.at(n_links, ends, tile["n_copies"].to_numpy()[others])
-        least = nodes[_least_connected(len(tile), ends, others)]
-        return pa.table({"node": nodes, "neighbour": least, "n_links": n_links}).filter(n_links > 0)
-
-    carried = ["node", "n_copies", "leaders", "text"]
-    blocks = seated.dropDuplicates(["node"]).select(*carried, F.inline("circles"))
-    blocks = blocks.withColumn("block", F.pmod(F.hash("node"), "n_blocks"))
-    tiles = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).selectExpr(
-        *carried, "circle", "block", "least(block, other) AS low", "greatest(block, other) AS high"
+    return nodes.join(by_band, "node").select(
+        "node",
+        *_TEXT_KEY,
+        "n_copies",
+        leaders.alias("leaders"),
+        F.array_distinct(F.map_values("led")).alias("circles"),
+        F.greatest(F.lit(1 / join.block_texts), F.least(F.col("n_bytes") / join.block_bytes, F.lit(1))).alias("load"),
     )
-    return tiles.groupBy("circle", "low", "high").applyInArrow(verify_tile, "node long, neighbour long, n_links long")
-
-
-def _own_candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows whose first common bucket belongs to this circle, and whose blocks are this tile's."""
-    circle, low, high = (tile[name][0].as_py() for name in ("circle", "low", "high"))
-    leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    lows, highs = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    collides = leaders[lows, None, :] == leaders[None, highs, :]
-    is_own = collides.any(axis=2) & (leaders[lows[:, None], collides.argmax(axis=2)] == circle)
-    left, right = np.nonzero(np.triu(is_own, 1) if low == high else is_own)
-    return lows[left], highs[right]
-
-
-def _least_connected(n_rows: int, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
-    least = np.arange(n_rows)
-    while (least[ends] != least[others]).any():
-        np.minimum.at(least, least[ends], least[others])
-        while (least != least[least]).any():
-            least = least[least]
-    return least

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from platewise.llm import jobs
+from platewise.llm import jaccard_links, jobs
 from platewise.llm.jobs_sql import SIMILARITY_CLASSES
 from platewise.llm.minhash import Banding, band_hashes, shingles
 from platewise.llm.near_duplicates import JaccardJoin, drop_near_duplicates, similarity_classes
@@ -39,8 +39,14 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
 
 
+def test_the_bytes_beyond_a_text_do_not_change_its_words():
+    followed_by_junk = pa.array([b"word ", b"\xff\xff"]).view(pa.string()).slice(0, 1)
+    assert word_hashes(followed_by_junk)[0].tolist() == word_hashes(pa.array(["word"]))[0].tolist()
+
+
 def test_the_banding_is_the_most_selective_that_reaches_the_recall():
     assert JaccardJoin().banding == Banding(31, 6)
+    assert Banding.for_recall(0.8, 0.9999, 192) == Banding(31, 6)
     assert Banding(31, 6).recall_at(0.8) >= 0.9999 > max(Banding(30, 6).recall_at(0.8), Banding(27, 7).recall_at(0.8))
     with pytest.raises(ValueError):
         Banding.for_recall(0.1, 0.9999, 20)
@@ -74,6 +80,20 @@ def test_large_groups_and_odd_rows_match_brute_force(splitting_spark, join):
         assert kept.dtypes == docs.dtypes and Counter(row["doc_id"] for row in rows_of(kept)) == class_ids
 
 
+def test_thousands_of_close_copies_are_linked_without_comparing_their_pairs(spark, monkeypatch):
+    rows = [(doc_id, edited(prose(-1, 200), 1, doc_id) + f" {doc_id}") for doc_id in range(3000)]
+    n_tiled, deal = [], jaccard_links._tiles
+
+    def counted(members):
+        n_tiled.append((tiles := deal(members)).count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_links, "_tiles", counted)
+    classes = similarity_classes(documents(spark, rows))
+    assert tuples_of(classes.groupBy("class_id", "n_links").count()) == [(0, 2999, 3000)]
+    assert n_tiled == [0]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(similarity_classes(documents(spark, []))) == []
 
