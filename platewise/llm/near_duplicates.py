@@ -42,8 +42,8 @@ class JaccardJoin:
 
     n_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 192
+    recall: float = 0.999999
+    max_hashes: int = 288
     block_texts: int = 256
     block_bytes: int = 2 << 20
 

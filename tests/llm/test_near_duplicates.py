@@ -45,7 +45,7 @@ def test_the_bytes_beyond_a_text_do_not_change_its_words():
 
 
 def test_the_banding_is_the_most_selective_that_reaches_the_recall():
-    assert JaccardJoin().banding == Banding(31, 6)
+    assert JaccardJoin().banding == Banding(46, 6)
     assert Banding.for_recall(0.8, 0.9999, 192) == Banding(31, 6)
     assert Banding(31, 6).recall_at(0.8) >= 0.9999 > max(Banding(30, 6).recall_at(0.8), Banding(27, 7).recall_at(0.8))
     with pytest.raises(ValueError):
