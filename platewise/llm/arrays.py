@@ -30,6 +30,8 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with at most `max_bytes` of `text`. A longer text is a slice of its own."""
     for batch in batches:
+        # A worker outlives its tasks, and Arrow's pool would hold on to the most that any of them needed.
+        pa.default_memory_pool().release_unused()
         _, bounds = flat_bytes(batch["text"])
         row = 0
         while row < len(batch):

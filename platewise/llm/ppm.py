@@ -10,10 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from platewise.llm.arrays import BLOCK_BYTES, eight_bytes, ranges
+from platewise.llm.arrays import eight_bytes, ranges
 
 MAX_ORDER = 6
 
+_PIECE_BYTES = 1 << 20
 _ROOT = 1
 _LEADS = 1 << 8 * np.arange(MAX_ORDER + 2)
 
@@ -23,8 +24,8 @@ def longest_grams(data: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[
     words, lead = eight_bytes(data, ">", before=7), int(_LEADS[order + 1])
     n_early = np.minimum(np.diff(bounds), order)
     early, early_leads = ranges(bounds[:-1], n_early), _LEADS[ranges(1, n_early)]
-    for start in range(0, len(data), BLOCK_BYTES):
-        end = min(start + BLOCK_BYTES, len(data))
+    for start in range(0, len(data), _PIECE_BYTES):
+        end = min(start + _PIECE_BYTES, len(data))
         grams = (words[start:end] & np.uint64(lead - 1)).view(np.int64) | lead
         is_here = (early >= start) & (early < end)
         at, leads = early[is_here] - start, early_leads[is_here]

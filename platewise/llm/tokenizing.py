@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
@@ -143,28 +144,32 @@ class ByteLevelEncoder(JsonEncoder):
             yield cuts[first : first + BLOCK_BYTES // 4 + 1]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._slots) > _CACHED_WORDS or len(self._ids) > _CACHED_IDS:
+        if len(self._words) > _CACHED_WORDS or len(self._ids) > _CACHED_IDS:
             self._forget()
-        coded, slots, n_known = words.dictionary_encode(), self._slots, len(self._slots)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        found = np.array([slots.setdefault(word, len(slots)) for word in distinct])
-        self._learn(distinct[found >= n_known])
+        coded = words.dictionary_encode()
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        found = np.full(len(coded.dictionary), -1)
+        found[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unknown = np.flatnonzero(found < 0)
+        found[unknown] = len(self._words) + np.arange(len(unknown))
+        self._learn(coded.dictionary.take(unknown))
         starts, codes = self._bounds[found], coded.indices.to_numpy()
         lengths = (self._bounds[found + 1] - starts)[codes]
         return self._ids[ranges(starts[codes], lengths)], bounds_of(lengths)
 
-    def _learn(self, words: np.ndarray) -> None:
+    def _learn(self, words: pa.Array) -> None:
         ids: list[int] = []
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
+            some = words.slice(first, _WORDS_PER_CALL).view(pa.string()).to_pylist()
             ids += self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
         new = np.array(ids, np.uint32)
-        ends = np.searchsorted(bounds_of(self._token_bytes[new]), bounds_of(list(map(len, words)))[1:])
+        ends = np.searchsorted(bounds_of(self._token_bytes[new]), flat_bytes(words)[1][1:])
+        self._words = pa.concat_arrays([self._words, words])
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, new])
 
     def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
+        self._words = pa.array([], pa.binary())
         self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
 

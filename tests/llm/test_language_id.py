@@ -64,7 +64,7 @@ def test_code_lengths_are_exact(training, texts, order):
 def test_contexts_carry_over_between_the_pieces_of_a_long_text(monkeypatch):
     model, texts = model_of([prose(0, 200)], 4), pa.array([prose(1, 100), "", prose(2, 100)])
     whole = model.code_lengths(texts)
-    monkeypatch.setattr(ppm, "BLOCK_BYTES", 37)
+    monkeypatch.setattr(ppm, "_PIECE_BYTES", 37)
     assert model.code_lengths(texts) == pytest.approx(whole)
 
 
