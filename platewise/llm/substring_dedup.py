@@ -75,7 +75,6 @@ def _suspect_runs(texts: DataFrame, width: int, crowd: int) -> DataFrame:
     is_crowded = (hot.is_hot() | (F.col("n_fragments") > crowd)).alias("is_crowded")
     return (
         counted.where(hot.is_hot() | (F.col("n_fragments") > 1))
-        .repartition(*DOCUMENT_KEY)
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set(F.struct("start", "n_windows", is_crowded)).alias("suspects"))
     )
