@@ -52,8 +52,9 @@ def write_token_store(
             n_records, n_ids = _write_shard(system, f"{root}/{name}", chain([first], pending), shard_bytes)
             yield pa.record_batch({"shard": [name], "n_records": [n_records], "n_ids": [n_ids]})
 
-    texts = docs.select(doc_id(), *document_key(), readable_text())
-    in_order = texts.repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)
+    # Where a row comes from only serves to spread the repeats of one row over several tasks.
+    texts = docs.select(doc_id(), *document_key(), readable_text(), F.spark_partition_id().alias("origin"))
+    in_order = texts.repartitionByRange(*DOCUMENT_KEY, "origin").sortWithinPartitions(*DOCUMENT_KEY)
     shards = in_order.mapInArrow(write_shards, "shard string, n_records bigint, n_ids bigint")
     # This window sees one short row per file.
     so_far = Window.orderBy("shard")
