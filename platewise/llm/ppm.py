@@ -14,7 +14,7 @@ from platewise.llm.arrays import eight_bytes, ranges
 
 MAX_ORDER = 6
 
-_PIECE_BYTES = 1 << 20
+_PIECE_BYTES = 1 << 19
 _ROOT = 1
 _LEADS = 1 << 8 * np.arange(MAX_ORDER + 2)
 
