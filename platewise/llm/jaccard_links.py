@@ -4,8 +4,11 @@ Jaccard distance is a metric, so all texts within half the allowed distance of o
 other. In a large circle, those around its consensus form a *core*, whose links are simply counted. Any
 number of close copies thus costs one comparison each.
 
-The other candidates are verified pair by pair. A circle is dealt into blocks, and each two blocks meet
-in a *tile* of bounded size, unless both belong to the core. A pair counts in one tile only: in the
+A circle that is crowded with other texts, as boilerplate makes it, is divided into *families* between
+which there can be no link (see `prefix_filter`). Any other circle is one family.
+
+The remaining candidates are verified pair by pair. A family is dealt into blocks, and each two blocks
+meet in a *tile* of bounded size, unless both belong to the core. A pair counts in one tile only: in the
 circle of the first band in which the two collide.
 """
 
@@ -19,12 +22,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import text_blocks
-from platewise.llm.minhash import shingles, similarities
+from platewise.llm.minhash import gram_sets, shingles, similarities
+from platewise.llm.prefix_filter import find_families
 from platewise.operators.skew import salted_join
 from platewise.workspace import materialize
 
 _LINKS = "node bigint, neighbour bigint, n_links bigint"
+_FAMILY_KEY = ["circle", "family"]
+_UNDIVIDED = -1
 _NO_CORE = -1
+# Distinctive texts are dealt like a core, as their pairs need no comparison either: none of them is a link.
+_DISTINCTIVE = -2
+# Beyond this many blocks, counting a circle's n-grams moves less data than sending each text to all its tiles.
+_CROWD_BLOCKS = 8
 # Any set would do as a centre. The votes of a few members only make it a good one.
 _VOTERS = 15
 
@@ -34,10 +44,10 @@ def verify_circles(members: DataFrame, n_words: int, threshold: float) -> DataFr
 
     `members` has `node`, `text`, `n_copies`, `leaders`, `circles`, and `load`, the share of a block that it fills.
     """
-    places = members.select("node", "load", F.explode("circles").alias("circle"))
+    places = _places(members).select("node", "load", "circle")
     large = materialize(places.groupBy("circle").agg(F.sum("load").alias("size")).where("size > 1"))
     if large.isEmpty():
-        whole = members.select("*", F.explode("circles").alias("circle"), F.lit(_NO_CORE).alias("core"))
+        whole = _places(members).withColumn("core", F.lit(_NO_CORE))
         return _verify(whole.withColumns(dict.fromkeys(("block", "low", "high"), F.lit(0))), n_words, threshold)
 
     homes = salted_join(places, large, ["circle"], spread_by=["node"]).groupBy("node")
@@ -45,25 +55,28 @@ def verify_circles(members: DataFrame, n_words: int, threshold: float) -> DataFr
     cores = materialize(_near_consensus(materialize(members.join(homes, "node")), n_words, (1 - threshold) / 2))
     totals = cores.groupBy("core").agg(F.min("node").alias("neighbour"), F.sum("n_copies").alias("all_copies"))
     counted = salted_join(cores, materialize(totals), ["core"], spread_by=["node"])
-    tiles = _tiles(materialize(members.join(cores.drop("n_copies"), "node", "left").fillna({"core": _NO_CORE})))
+    cored = materialize(members.join(cores.drop("n_copies"), "node", "left").fillna({"core": _NO_CORE}))
+    tiles = _tiles(_divide_crowds(cored, n_words, threshold))
     return _verify(tiles, n_words, threshold).union(counted.selectExpr("node", "neighbour", "all_copies - n_copies"))
 
 
+def _places(members: DataFrame) -> DataFrame:
+    """Each member once per `circle`, with the whole circle as its `family`."""
+    return members.withColumn("circle", F.explode("circles")).withColumn("family", F.lit(_UNDIVIDED)).drop("circles")
+
+
 def _near_consensus(homed: DataFrame, n_words: int, radius: float) -> DataFrame:
     """The members that lie within `radius` of the n-grams that most voters of their would-be `core` have."""
 
-    def gram_sets(texts: pa.Array) -> list[np.ndarray]:
-        grams, bounds = shingles(texts, n_words)
-        return list(map(np.unique, np.split(grams.view(np.int64), bounds[1:-1])))
-
     def vote(voters: pa.Table) -> pa.Table:
-        grams, votes = np.unique(np.concatenate(gram_sets(voters["text"].combine_chunks())), return_counts=True)
+        ballots = np.concatenate(gram_sets(voters["text"].combine_chunks(), n_words))
+        grams, votes = np.unique(ballots, return_counts=True)
         return pa.table({"core": voters["core"][:1], "centre": [grams[2 * votes > len(voters)].tobytes()]})
 
     def keep_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             is_near = []
-            for own, centre in zip(gram_sets(block["text"]), block["centre"]):
+            for own, centre in zip(gram_sets(block["text"], n_words), block["centre"]):
                 centre = np.frombuffer(centre.as_py(), np.int64)
                 common = len(np.intersect1d(own, centre, assume_unique=True))
                 is_near.append(1 - common / (len(own) + len(centre) - common) < radius - 1e-9)
@@ -76,24 +89,44 @@ def _near_consensus(homed: DataFrame, n_words: int, radius: float) -> DataFrame:
     return paired.mapInArrow(keep_near, "node bigint, core bigint, n_copies bigint")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Each member once per tile that it takes part in. A circle's largest core fills its last blocks."""
-    places = members.select(*members.drop("circles").columns, F.explode("circles").alias("circle"))
+def _divide_crowds(members: DataFrame, n_words: int, threshold: float) -> DataFrame:
+    """The members' places, with their own families in the crowded circles."""
+    places = _places(members)
+    crowds = materialize(_blocks(places).where(F.col("n_outer") > _CROWD_BLOCKS).select("circle"))
+    if crowds.isEmpty():
+        return places
+    crowded = salted_join(places.select("node", "circle"), crowds, ["circle"], spread_by=["node"])
+    crowded = materialize(crowded.groupBy("node").agg(F.collect_list("circle").alias("crowds")))
+    families = find_families(members.join(crowded, "node", "semi"), n_words, threshold)
+    marks = crowded.join(families.withColumnRenamed("family", "own_family"), "node")
+    family = F.when(F.array_contains("crowds", F.col("circle")), F.col("own_family")).otherwise(_UNDIVIDED)
+    core = F.when((F.col("core") == _NO_CORE) & F.col("is_distinctive"), _DISTINCTIVE).otherwise(F.col("core"))
+    return _places(materialize(members.join(marks, "node", "left"))).withColumns({"family": family, "core": core})
+
+
+def _blocks(places: DataFrame) -> DataFrame:
+    """Per family with pairs to compare: its `main_core`, which fills `n_inner` blocks, and the rest's `n_outer`."""
     core_load = F.when(F.col("core") != _NO_CORE, F.col("load"))
-    circles = (
-        places.groupBy("circle", "core")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("circle")
+    return (
+        places.groupBy(*_FAMILY_KEY, "core")
+        .agg(F.sum("load").alias("load"), F.count("*").alias("n_members"))
+        .groupBy(*_FAMILY_KEY)
         .agg(
+            F.sum("n_members").alias("n_members"),
             F.max_by("core", core_load).alias("main_core"),
             F.ceil(F.sum("load") - F.zeroifnull(F.max(core_load))).alias("n_outer"),
             F.ceil(F.zeroifnull(F.max(core_load))).alias("n_inner"),
         )
+        .where("n_members > 1 AND n_outer > 0")
     )
+
+
+def _tiles(places: DataFrame) -> DataFrame:
+    """Each member once per tile that it takes part in. A family's largest core fills its last blocks."""
     is_inner, n_outer, lot = F.col("core").eqNullSafe(F.col("main_core")), F.col("n_outer"), F.xxhash64("node")
     n_met = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
     return (
-        salted_join(places, materialize(circles.where(n_outer > 0)), ["circle"], spread_by=["node"])
+        salted_join(places, materialize(_blocks(places)), _FAMILY_KEY, spread_by=["node"])
         .withColumn("block", F.when(is_inner, n_outer + F.pmod(lot, "n_inner")).otherwise(F.pmod(lot, n_outer)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -115,9 +148,9 @@ def _verify(tiles: DataFrame, n_words: int, threshold: float) -> DataFrame:
         least = nodes[_least_connected(len(tile), ends, others)]
         return pa.table({"node": nodes, "neighbour": least, "n_links": n_links}).filter(n_links > 0)
 
-    tile_key = ["circle", "low", "high"]
+    tile_key = [*_FAMILY_KEY, "low", "high"]
     needed = tiles.select(*tile_key, "block", "node", "core", "n_copies", "leaders", "text")
-    # Left to itself, Spark would reuse the partitioning of the join by circle, and keep a circle's tiles in one task.
+    # Left to itself, Spark would reuse the partitioning of the join by family, and keep a family's tiles in one task.
     return needed.repartition(*tile_key).groupBy(*tile_key).applyInArrow(verify_tile, _LINKS)
 
 

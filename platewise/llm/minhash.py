@@ -45,6 +45,12 @@ def shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return scramble(sums[ranges(starts, counts)]), bounds_of(counts)
 
 
+def gram_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
+    """Each text's distinct n-gram hashes, as signed numbers in order."""
+    grams, bounds = shingles(texts, n_words)
+    return list(map(np.unique, np.split(grams.view(np.int64), bounds[1:-1])))
+
+
 def band_hashes(grams: np.ndarray, bounds: np.ndarray, banding: Banding) -> np.ndarray:
     """Per text and band, one hash of the band's number and its MinHash values."""
     short, permuted = (grams >> np.uint64(32)).astype(np.uint32), np.empty(len(grams), np.uint32)

@@ -1,6 +1,8 @@
 """The similarity join against comparing every two documents."""
 
+import random
 from collections import Counter
+from itertools import combinations
 
 import duckdb
 import numpy as np
@@ -13,15 +15,20 @@ from platewise.llm import jaccard_links, jobs
 from platewise.llm.jobs_sql import SIMILARITY_CLASSES
 from platewise.llm.minhash import Banding, band_hashes, shingles
 from platewise.llm.near_duplicates import JaccardJoin, drop_near_duplicates, similarity_classes
+from platewise.llm.prefix_filter import find_families
 from platewise.llm.words import word_hashes
 from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.support import assert_same_rows, rows_of, tuples_of
 
 
+def five_grams(text):
+    words = (text or "").lower().split()
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+
+
 def brute_force(rows):
     """Each row's (doc_id, class_id, n_links), and the id of each class."""
-    word_lists = [(text or "").lower().split() for _, text in rows]
-    sets = [{tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} for words in word_lists]
+    sets = [five_grams(text) for _, text in rows]
     partners = [[j for j, other in enumerate(sets) if 5 * len(own & other) >= 4 * len(own | other)] for own in sets]
     labels = [(doc_id is None, doc_id, number) for number, (doc_id, _) in enumerate(rows)]
     while (lowered := [min(labels[j] for j in near) for near in partners]) != labels:
@@ -80,20 +87,65 @@ def test_large_groups_and_odd_rows_match_brute_force(splitting_spark, join):
         assert kept.dtypes == docs.dtypes and Counter(row["doc_id"] for row in rows_of(kept)) == class_ids
 
 
-def test_thousands_of_close_copies_are_linked_without_comparing_their_pairs(spark, monkeypatch):
-    rows = [(doc_id, edited(prose(-1, 200), 1, doc_id) + f" {doc_id}") for doc_id in range(3000)]
-    n_tiled, deal = [], jaccard_links._tiles
+@pytest.fixture
+def n_tiled(monkeypatch):
+    """For each join, how many texts it sent to tiles."""
+    counts, deal = [], jaccard_links._tiles
 
-    def counted(members):
-        n_tiled.append((tiles := deal(members)).count())
+    def counted(places):
+        counts.append((tiles := deal(places)).count())
         return tiles
 
     monkeypatch.setattr(jaccard_links, "_tiles", counted)
+    return counts
+
+
+def test_thousands_of_close_copies_are_linked_without_comparing_their_pairs(spark, n_tiled):
+    rows = [(doc_id, edited(prose(-1, 200), 1, doc_id) + f" {doc_id}") for doc_id in range(3000)]
     classes = similarity_classes(documents(spark, rows))
     assert tuples_of(classes.groupBy("class_id", "n_links").count()) == [(0, 2999, 3000)]
     assert n_tiled == [0]
 
 
+def test_texts_that_only_share_boilerplate_are_not_compared_pair_by_pair(spark, n_tiled):
+    boilerplate, join = prose(5000, 170), JaccardJoin(block_texts=32)
+    rows = [(doc_id, f"{boilerplate} {prose(doc_id, 30)}") for doc_id in range(3000)]
+    with_twin = similarity_classes(documents(spark, [*rows, (3000, rows[7][1] + " more")]), join)
+    assert tuples_of(with_twin.where("n_links > 0 OR class_id != doc_id")) == [(3000, 7, 1), (7, 7, 1)]
+    with_hub = similarity_classes(documents(spark, [*rows, (3000, boilerplate)]), join)
+    assert tuples_of(with_hub.groupBy("class_id", "n_links").count()) == [(0, 1, 3000), (0, 3000, 1)]
+    assert n_tiled[0] < len(rows) and n_tiled[1] < 10 * len(rows)
+
+
+def templated(seed, n_texts):
+    """Texts of one or two common passages and up to 40 words of their own, some with an edited copy."""
+    draw, texts = random.Random(seed), []
+    while len(texts) < n_texts:
+        passages = [prose(5000 + number, 60) for number in draw.choice([(1,), (1,), (2,), (1, 2)])]
+        texts.append(" ".join([*passages, prose(len(texts), draw.randint(0, 40))]))
+        if draw.random() < 0.2:
+            texts.append(edited(texts[-1], draw.randint(1, 2), len(texts)))
+    return list(enumerate(texts))
+
+
+def test_crowded_circles_match_brute_force(splitting_spark):
+    rows = templated(0, 400)
+    classes = similarity_classes(documents(splitting_spark, rows), JaccardJoin(block_texts=16))
+    assert tuples_of(classes) == brute_force(rows)[0]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_families_separate_no_linked_pair(spark, threshold):
+    rows = templated(1, 300)
+    found = find_families(documents(spark, rows).selectExpr("doc_id AS node", "text"), 5, threshold)
+    marks, sets = {row["node"]: row for row in rows_of(found)}, [five_grams(text) for _, text in rows]
+    links = [(a, b) for a, b in combinations(marks, 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold]
+    assert len(marks) == len(rows) and links
+    assert all(marks[a]["family"] == marks[b]["family"] for a, b in links)
+    assert not any(marks[a]["is_distinctive"] and marks[b]["is_distinctive"] for a, b in links)
+    assert any(mark["is_distinctive"] for mark in marks.values())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(similarity_classes(documents(spark, []))) == []
 
