@@ -41,7 +41,8 @@ BASE_RULES = (
 # Published formats: the first line of a PEM private key, a JSON Web Token and a password inside a URL.
 FORMAT_RULES = (
     SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"),
-    SecretRule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}"),
+    # A lone header is matched and then dropped. Failing on it instead would rescan it from every "eyJ" inside.
+    SecretRule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}(\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,})?", 1),
     SecretRule("url_password", r"://[^\s:/@]+:[^\s:/@]{4,}@"),
 )
 

@@ -2,16 +2,22 @@
 
 import hashlib
 import re
+import time
 from dataclasses import replace
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from platewise.llm import jobs
-from platewise.llm.secret_rules import BASE_RULES
+from platewise.llm.secret_rules import BASE_RULES, DEFAULT_RULES
 from platewise.llm.secret_scan import LEDGER_SCHEMA, scan_for_secrets
 from platewise.sources.versions import AppendTable
 from tests.llm.corpus import documents, odd_rows, prose, table_rows
 from tests.support import frame, rows_of, tuples_of
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP" * 2
+TOKEN_PARTS = ["eyJ", "eyJmade-up-", ".eyJmade-up-.", "made_up_" * 2, *"-. "]
 VERSIONS = "path string, revision int, text string"
 
 
@@ -27,6 +33,21 @@ def spans_of(row):
     return [tuple(finding.values()) for finding in row["findings"]]
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from(TOKEN_PARTS), max_size=12).map("".join))
+def test_only_whole_web_tokens_are_found(text):
+    (rule,) = (rule for rule in DEFAULT_RULES if rule.kind == "web_token")
+    whole = re.finditer(r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}", text)
+    assert rule.spans(text) == [match.span() for match in whole]
+
+
+@pytest.mark.parametrize("near_miss", ["eyJ-", "eyJmade-up-.eyJ.", "://a:", "token   ", "-----BEGIN ", f"{HEX[1:]} "])
+def test_a_long_run_of_near_misses_does_not_stall_the_scan(near_miss):
+    started = time.process_time()
+    assert not any(rule.spans(near_miss * 100_000) for rule in DEFAULT_RULES)
+    assert time.process_time() - started < 10
+
+
 def test_edge_cases_and_odd_rows_match_plain_patterns(splitting_spark, out):
     texts = [
         f'🦄맛 API_Key" = "{HEX}" {ACCESS}',
