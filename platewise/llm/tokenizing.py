@@ -28,6 +28,22 @@ _CACHED_WORDS = 750_000
 _CACHED_IDS = 8_000_000
 _WORDS_PER_CALL = 256
 
+_WORD_END = re.compile(r"(?<=[^\W_])(?= )")
+
+# Steps of a .json tokenizer, as its file states them: normalizers that never carry anything across the
+# start of a space, and the splitter into words, digits and signs, which drops all white space.
+_LOCAL_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
 
 def ship_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a vocabulary file, by default `$TOKENIZER_DIR/byte_bpe_50k.json`, to the tasks for `open_encoder`."""
@@ -42,7 +58,7 @@ def open_encoder(shipped: Broadcast) -> Encoder:
     path, content = shipped.value
     if path.endswith(".model"):
         return PieceEncoder(content)
-    return ByteLevelEncoder(content) if _is_plain_byte_level(json.loads(content)) else JsonEncoder(content)
+    return _encoder_class(json.loads(content))(content)
 
 
 class Encoder:
@@ -75,7 +91,7 @@ class PieceEncoder(Encoder):
         self._model = SentencePieceProcessor(model_proto=content)
         self.n_ids = self._model.get_piece_size()
         if not any("▁" in piece.lstrip("▁") for piece in self._model.id_to_piece(list(range(self.n_ids)))):
-            self.stable_boundary = re.compile(r"(?<=[^\W_])(?= )")
+            self.stable_boundary = _WORD_END
 
     def ids(self, text: str) -> list[int]:
         return self._model.encode(text)
@@ -102,6 +118,12 @@ class JsonEncoder(Encoder):
         return np.array([end for _, end in self._tokenizer.encode(text, add_special_tokens=False).offsets], np.int64)
 
 
+class WordEncoder(JsonEncoder):
+    """A tokenizer that drops white space and encodes each word on its own."""
+
+    stable_boundary = _WORD_END
+
+
 class ByteLevelEncoder(JsonEncoder):
     """Byte-level BPE, which merges only inside the pieces of a fixed pattern that never looks back.
 
@@ -184,6 +206,29 @@ def _cut_tables(marks: str, added_tokens: list[str]) -> tuple[np.ndarray, np.nda
     return before.ravel(), between.ravel()
 
 
+def _encoder_class(settings: dict) -> type[JsonEncoder]:
+    reaches_over_spaces = any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"])
+        for token in settings.get("added_tokens", [])
+    )
+    if reaches_over_spaces or settings["model"].get("dropout"):
+        return JsonEncoder
+    if _is_plain_byte_level(settings):
+        return ByteLevelEncoder
+    return WordEncoder if _splits_into_words(settings) else JsonEncoder
+
+
+def _splits_into_words(settings: dict) -> bool:
+    normalizer, splitter = settings.get("normalizer"), settings.get("pre_tokenizer") or {}
+    steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    first, *later = splitter.get("pretokenizers") or [splitter]
+    return (
+        all(step in _LOCAL_NORMALIZERS for step in steps)
+        and first == _WORD_SPLITTER
+        and all(step["type"] == "ByteLevel" for step in later)
+    )
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
@@ -192,9 +237,5 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and model.get("type") == "BPE"
-        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"])
-            for token in settings.get("added_tokens", [])
-        )
+        and not any(map(model.get, ("unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
     )

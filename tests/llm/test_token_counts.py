@@ -16,12 +16,22 @@ from tests.llm.corpus import documents, library_ids, odd_rows, prose, table_rows
 from tests.support import rows_of, tuples_of
 
 AWKWARD = [*" \n\t\r.,'|<>_1²aé맛。\x1c\x85\xa0\u2003\u3000🦄", "  ", "'s", "'ll", "the", "...", "<|endoftext|>"]
+RESPELLED = "\u0130\u03a3\u0301\u0323\u1100\u1161\u0958"
 TEXTS = st.lists(st.sampled_from(AWKWARD), max_size=14).map("".join)
 
 
+def opened(path):
+    return tokenizing.open_encoder(SimpleNamespace(value=(path, Path(path).read_bytes())))
+
+
 @pytest.fixture(scope="module")
 def encoder():
-    return tokenizing.open_encoder(SimpleNamespace(value=(tokenizer_path(), Path(tokenizer_path()).read_bytes())))
+    return opened(tokenizer_path())
+
+
+@pytest.fixture(scope="module")
+def word_encoder():
+    return opened(tokenizer_path("word_bpe_49k.json"))
 
 
 @settings(deadline=None, max_examples=1500)
@@ -38,6 +48,15 @@ def test_nothing_crosses_a_stable_boundary(encoder, text):
         assert library_ids(text[: match.start()]) + library_ids(text[match.start() :]) == library_ids(text)
 
 
+@settings(deadline=None, max_examples=1500)
+@given(st.lists(st.sampled_from([*AWKWARD, *RESPELLED, *["a "] * 9]), max_size=14).map("".join))
+def test_normalizing_carries_nothing_across_the_end_of_a_word(word_encoder, text):
+    for match in word_encoder.stable_boundary.finditer(text):
+        before, after = word_encoder.ids(text[: match.start()]), word_encoder.ids(text[match.start() :])
+        assert before + after == word_encoder.ids(text)
+        assert (word_encoder.token_ends(text) <= match.start()).sum() == len(before)
+
+
 def test_a_full_cache_and_a_text_of_many_blocks_change_no_ids(encoder, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 50)
     monkeypatch.setattr(tokenizing, "BLOCK_BYTES", 160)
@@ -62,9 +81,10 @@ def test_spliced_counts_equal_whole_counts(spark, name):
     assert tuples_of(counts, "doc_id", "n_bytes", "n_tokens") == sorted(expected, key=repr)
 
 
-def test_overlaps_widen_only_for_documents_that_need_it(spark):
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_overlaps_widen_only_for_documents_that_need_it(spark, name):
     rows = [(1, "word " * 400), (2, "word " * 190 + "x" * 100 + " word" * 190), (3, "x" * 2000)]
-    counts = count_tokens(documents(spark, rows), chunk_chars=100, overlap_chars=10)
+    counts = count_tokens(documents(spark, rows), tokenizer_path(name), chunk_chars=100, overlap_chars=10)
     assert tuples_of(counts, "doc_id", "n_chunks") == [(1, 20), (2, 12), (3, 1)]
 
 
