@@ -33,6 +33,7 @@ class LeakSearch:
     takes at most `edit_share` insertions, deletions and replacements per word of the item. An item of
     over 64 words is divided into even passages, and a leak of any of them counts; a leak of the whole
     item always includes one. An item of under `min_words` words is no evidence and matches nothing.
+    Chinese and Japanese have no spaces, so each of their characters counts as a word.
 
     Verbatim leaks are always found, and of those with the most edits allowed at least `recall`. At most
     `block_chars` of items, and one item more, are indexed and broadcast at a time.
@@ -91,7 +92,7 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
 
 def _index(items: list[Row], search: LeakSearch) -> tuple[PassageIndex, pa.Array]:
     """The index of the items' passages, and the item that each belongs to."""
-    words, bounds = word_hashes(pa.array([item.text for item in items]), ignore_punctuation=True)
+    words, bounds = word_hashes(pa.array([item.text for item in items]), fine=True)
     passages, item_ids = [], []
     for item, own in zip(items, np.split(words, bounds[1:-1])):
         if len(own) >= search.min_words:
@@ -105,7 +106,7 @@ def _scan(texts: DataFrame, shipped: Broadcast) -> DataFrame:
     def search_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, item_ids = cloudpickle.loads(shipped.value)
         for block in text_blocks(batches):
-            if found := list(index.search(*word_hashes(block["text"], ignore_punctuation=True))):
+            if found := list(index.search(*word_hashes(block["text"], fine=True))):
                 rows, passages, distances = np.unique(np.concatenate(found, axis=1), axis=1)
                 hits = block.select(DOCUMENT_KEY).take(rows).append_column("item_id", item_ids.take(passages))
                 yield hits.append_column("distance", distances.astype(np.int32))

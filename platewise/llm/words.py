@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 
 from platewise.llm.arrays import bounds_of, eight_bytes, flat_bytes, odd_numbers, ranges, scramble
 
-# By code point, up to the last that starts with the byte 0xE3.
-_SIGNS = list(map(chr, range(0x4000)))
+# By code point, up to the last that takes three bytes.
+_SIGNS = "".join(map(chr, range(0x10000)))
 _IS_SPACE = np.array([sign.isspace() for sign in _SIGNS])
 _IS_PUNCTUATION = np.array([sign in string.punctuation or unicodedata.category(sign)[0] == "P" for sign in _SIGNS])
 
@@ -20,31 +20,41 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _PLACE_FACTOR = odd_numbers(0, 1)[0]
 
 
-def word_hashes(texts: pa.Array, ignore_punctuation: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, fine: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words end to end, and each text's bounds among them.
 
-    Words are lower-cased and separated by Unicode white space, and on request by ASCII, Latin-1, general
-    and CJK punctuation. Arrow's own splitter won't do: at the end of a text it looks at the bytes beyond.
+    Words are lower-cased and separated by Unicode white space. `fine` words are also separated by ASCII,
+    Latin-1, general, CJK and full-width punctuation, and each kana or ideograph is a word of its own.
+    Arrow's own splitter won't do: at the end of a text it looks at the bytes beyond.
     """
     data, bounds = flat_bytes(pc.utf8_lower(texts))
-    in_word = ~_is_separator(data, _IS_SPACE | _IS_PUNCTUATION if ignore_punctuation else _IS_SPACE)
+    in_word = ~_is_separator(data, _IS_SPACE | _IS_PUNCTUATION if fine else _IS_SPACE)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
     continues[bounds] = False
+    if fine:
+        unspaced = _unspaced_starts(data)
+        continues[unspaced] = continues[unspaced + 3] = False
     starts, ends = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
     return _hash_stretches(data, starts, ends), np.searchsorted(starts, bounds)
 
 
 def _is_separator(data: np.ndarray, by_code_point: np.ndarray) -> np.ndarray:
-    """For each byte of UTF-8, whether its character is a separator. Those beyond ASCII start with one of four bytes."""
+    """For each byte of UTF-8, whether its character is a separator. Those beyond ASCII start with one of five bytes."""
     marks = np.frombuffer(bytearray(data).translate(by_code_point[:128].tobytes() + bytes(128)), bool)
-    short, long = np.flatnonzero(data == 0xC2), np.flatnonzero((data >= 0xE1) & (data <= 0xE3))
+    short, long = np.flatnonzero(data == 0xC2), np.flatnonzero((data >= 0xE1) & (data <= 0xE3) | (data == 0xEF))
     long = long[:, None] + np.arange(3)
     marks[short[by_code_point[data[short + 1]]][:, None] + np.arange(2)] = True
     marks[long[by_code_point[(data[long] & [0x0F, 0x3F, 0x3F]) @ [1 << 12, 1 << 6, 1]]]] = True
     return marks
 
 
+def _unspaced_starts(data: np.ndarray) -> np.ndarray:
+    """Where the three-byte characters U+3040 to U+9FFF start, in which Chinese and Japanese are written."""
+    starts = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    return starts[(data[starts] > 0xE3) | (data[starts + 1] > 0x80)]
+
+
 def _hash_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A sum over each stretch's eight-byte limbs, each scrambled together with its distance from the end."""
     words = eight_bytes(data)

@@ -1,6 +1,10 @@
 """The leak search against plain dynamic programming, and its recall on planted items."""
 
+import random
+import re
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +12,7 @@ from hypothesis import strategies as st
 from platewise.llm import jobs
 from platewise.llm.cgk import infix_distances
 from platewise.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
+from platewise.llm.words import word_hashes
 from tests.llm.corpus import documents, edited, odd_rows, prose, table_rows
 from tests.support import frame, rows_of, tuples_of
 
@@ -67,6 +72,25 @@ def test_odd_items_and_documents(spark, search):
     assert clean.dtypes == docs.dtypes and tuples_of(clean, "doc_id", "text") == sorted(rows[3:], key=repr)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aÄ맛Ａ🦄のカ一鿿 ,。，", max_size=30), min_size=1, max_size=4))
+def test_fine_words_end_at_punctuation_and_around_each_ideograph(texts):
+    words = [re.findall("[のカ一鿿]|[aä맛ａ🦄]+", text.lower()) for text in texts]
+    found, spaced = word_hashes(pa.array(texts), fine=True), word_hashes(pa.array(map(" ".join, words), pa.string()))
+    assert [part.tolist() for part in found] == [part.tolist() for part in spaced]
+
+
+def test_items_without_spaces_are_found_inside_running_text(spark):
+    def ideographs(seed, length):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5000), k=length)))
+
+    item = ideographs(0, 30)
+    copies = [item, f"{item[:9]}，{item[9:]}！", f"{item[:10]}の{item[11:20]}{item[21:]}", item[:15]]
+    rows = [(doc_id, ideographs(1, 50) + copy + ideographs(2, 50)) for doc_id, copy in enumerate(copies)]
+    verdicts = find_leaks(documents(spark, rows), frame(spark, [(1, item)], ITEMS))
+    assert tuples_of(verdicts, "doc_id", "leaks.distance") == [(0, [0]), (1, [0]), (2, [2]), (3, [])]
+
+
 def test_empty_tables(spark):
     assert rows_of(find_leaks(documents(spark, []), frame(spark, [(1, prose(1, 20))], ITEMS))) == []
     for items in ([], [(1, None)]):
