@@ -4,8 +4,9 @@ Jaccard distance is a metric, so all texts within half the allowed distance of o
 other. In a large circle, those around its consensus form a *core*, whose links are simply counted. Any
 number of close copies thus costs one comparison each.
 
-A circle that is crowded with other texts, as boilerplate makes it, is divided into *families* between
-which there can be no link (see `prefix_filter`). Any other circle is one family.
+In a circle that is crowded with other texts, one text stands for all its *twins* (see `twins`). If the
+circle stays crowded, as boilerplate makes it, it is divided into *families* between which there can be
+no link (see `prefix_filter`). Any other circle is one family.
 
 The remaining candidates are verified pair by pair. A family is dealt into blocks, and each two blocks
 meet in a *tile* of bounded size, unless both belong to the core. A pair counts in one tile only: in the
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from platewise.llm.arrays import text_blocks
 from platewise.llm.minhash import gram_sets, shingles, similarities
 from platewise.llm.prefix_filter import find_families
+from platewise.llm.twins import find_twins, inherited_links, merge_twins, mutual_links
 from platewise.operators.skew import salted_join
 from platewise.workspace import materialize
 
@@ -56,8 +58,21 @@ def verify_circles(members: DataFrame, n_words: int, threshold: float) -> DataFr
     totals = cores.groupBy("core").agg(F.min("node").alias("neighbour"), F.sum("n_copies").alias("all_copies"))
     counted = salted_join(cores, materialize(totals), ["core"], spread_by=["node"])
     cored = materialize(members.join(cores.drop("n_copies"), "node", "left").fillna({"core": _NO_CORE}))
-    tiles = _tiles(_divide_crowds(cored, n_words, threshold))
-    return _verify(tiles, n_words, threshold).union(counted.selectExpr("node", "neighbour", "all_copies - n_copies"))
+    inside_cores = counted.selectExpr("node", "neighbour", "all_copies - n_copies AS n_links")
+    return inside_cores.union(_links_beyond_cores(cored, n_words, threshold))
+
+
+def _links_beyond_cores(members: DataFrame, n_words: int, threshold: float) -> DataFrame:
+    """The links whose ends aren't of one core."""
+    crowded = _crowded_nodes(members)
+    if crowded is None:
+        return _verify(_tiles(_places(members)), n_words, threshold)
+    chosen = members.join(crowded, "node", "semi")
+    twins = find_twins(chosen, _neighbourhood(members, chosen), n_words)
+    merged = materialize(merge_twins(members, twins))
+    verified = materialize(_verify(_tiles(_divide_crowds(merged, n_words, threshold)), n_words, threshold))
+    among_twins = mutual_links(twins.where(F.col("core") == _NO_CORE), threshold)
+    return verified.union(inherited_links(twins, verified)).union(among_twins)
 
 
 def _places(members: DataFrame) -> DataFrame:
@@ -89,14 +104,28 @@ def _near_consensus(homed: DataFrame, n_words: int, radius: float) -> DataFrame:
     return paired.mapInArrow(keep_near, "node bigint, core bigint, n_copies bigint")
 
 
-def _divide_crowds(members: DataFrame, n_words: int, threshold: float) -> DataFrame:
-    """The members' places, with their own families in the crowded circles."""
+def _crowded_nodes(members: DataFrame) -> DataFrame | None:
+    """Each `node` that is in crowded circles, with these as its `crowds`. None if no circle is crowded."""
     places = _places(members)
     crowds = materialize(_blocks(places).where(F.col("n_outer") > _CROWD_BLOCKS).select("circle"))
     if crowds.isEmpty():
-        return places
+        return None
     crowded = salted_join(places.select("node", "circle"), crowds, ["circle"], spread_by=["node"])
-    crowded = materialize(crowded.groupBy("node").agg(F.collect_list("circle").alias("crowds")))
+    return materialize(crowded.groupBy("node").agg(F.collect_list("circle").alias("crowds")))
+
+
+def _neighbourhood(members: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The members that have a circle in common with one of the `chosen`."""
+    circles = materialize(_places(chosen).select("circle").distinct())
+    near = salted_join(_places(members).select("node", "circle"), circles, ["circle"], spread_by=["node"], how="semi")
+    return members.join(near.select("node").distinct(), "node", "semi")
+
+
+def _divide_crowds(members: DataFrame, n_words: int, threshold: float) -> DataFrame:
+    """The members' places, with their own families in the crowded circles."""
+    crowded = _crowded_nodes(members)
+    if crowded is None:
+        return _places(members)
     families = find_families(members.join(crowded, "node", "semi"), n_words, threshold)
     marks = crowded.join(families.withColumnRenamed("family", "own_family"), "node")
     family = F.when(F.array_contains("crowds", F.col("circle")), F.col("own_family")).otherwise(_UNDIVIDED)

@@ -7,18 +7,13 @@ first n-gram that they share. For a similarity of t, that must be a share t of t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.llm.arrays import text_blocks
-from platewise.llm.minhash import gram_sets
+from platewise.llm.shared_grams import shared_grams
 from platewise.operators.components import connected_components
 from platewise.operators.skew import salted_join
-from platewise.workspace import materialize, staging
+from platewise.workspace import staging
 
 # N-grams are ranked by the number of texts that have them, and then by the least of those texts.
 _RANK = ["n_texts", "first_node"]
@@ -45,20 +40,8 @@ def find_families(texts: DataFrame, n_words: int, threshold: float) -> DataFrame
 
 def _shared_prefixes(texts: DataFrame, n_words: int, threshold: float) -> DataFrame:
     """The ranks at which a node can first meet a partner, each with the share of its n-grams from there on, `rest`."""
-
-    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            sets = gram_sets(block["text"], n_words)
-            sizes = np.array([len(own) for own in sets])
-            rows = np.repeat(np.arange(len(block)), sizes)
-            yield pa.record_batch({"node": block["node"].take(rows), "size": sizes[rows], "gram": np.concatenate(sets)})
-
-    schema = "node bigint, size bigint, gram bigint"
     with staging(texts.sparkSession) as keep:
-        grams = materialize(texts.select("node", "text").mapInArrow(list_grams, schema))
-        ranks = grams.groupBy("gram").agg(F.count("*").alias("n_texts"), F.min("node").alias("first_node"))
-        shared = salted_join(grams, materialize(ranks.where("n_texts > 1")), ["gram"], spread_by=["node"])
         commonest_first = Window.partitionBy("node").orderBy(*map(F.desc, _RANK))
         rest = (F.sum("count").over(commonest_first) / F.col("size")).alias("rest")
-        ranked = shared.groupBy("node", "size", *_RANK).count().select("node", *_RANK, rest)
+        ranked = shared_grams(texts, n_words).groupBy("node", "size", *_RANK).count().select("node", *_RANK, rest)
         return keep(ranked.where(F.col("rest") >= threshold))

@@ -1,0 +1,59 @@
+"""Let one text stand for all that differ from it only in n-grams of their own, as copies of a form letter do.
+
+An n-gram that no other text has enters a similarity only by enlarging the union. So *twins*, which share
+the same n-grams with other texts and have equally many of their own, are equally similar to every third
+text. Their least node, the *proxy*, is verified in place of all. The number of proxies depends on the ways
+in which a text is varied, and not on how many copies there are.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from platewise.llm.shared_grams import shared_grams
+from platewise.operators.skew import salted_join
+from platewise.workspace import materialize, staging
+
+_SHAPE = ["core", "size", "n_shared", "shared_hash"]
+
+
+def find_twins(chosen: DataFrame, neighbourhood: DataFrame, n_words: int) -> DataFrame:
+    """The `chosen` nodes that have a twin of the same `core` among them, with their `n_copies`.
+
+    Each gets its `proxy`, the `all_copies` of its set of twins, and the `similarity` of any two of those.
+    `neighbourhood` has the `node` and `text` of the chosen and of all that they may be compared with.
+    """
+    with staging(chosen.sparkSession) as keep:
+        shapes = shared_grams(neighbourhood, n_words).groupBy("node", "size")
+        shapes = shapes.agg(F.count("*").alias("n_shared"), F.bit_xor("gram").alias("shared_hash"))
+        shaped = materialize(chosen.select("node", "core", "n_copies").join(shapes, "node"))
+        sets = shaped.groupBy(*_SHAPE).agg(
+            F.min("node").alias("proxy"), F.sum("n_copies").alias("all_copies"), F.count("*").alias("n_twins")
+        )
+        twins = salted_join(shaped, materialize(sets.where("n_twins > 1")), _SHAPE, spread_by=["node"])
+        similarity = F.col("n_shared") / (2 * F.col("size") - F.col("n_shared"))
+        return keep(twins.select("node", "core", "n_copies", "proxy", "all_copies", similarity.alias("similarity")))
+
+
+def merge_twins(members: DataFrame, twins: DataFrame) -> DataFrame:
+    """The members without those that a proxy stands for. A proxy takes over their `n_copies`."""
+    return (
+        members.join(twins.select("node", "proxy", "all_copies"), "node", "left")
+        .where("proxy IS NULL OR proxy = node")
+        .withColumn("n_copies", F.coalesce("all_copies", "n_copies"))
+        .drop("proxy", "all_copies")
+    )
+
+
+def inherited_links(twins: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each twin the `n_links` that were found for its proxy. If there are any, the two are in one component."""
+    found = materialize(links.groupBy(F.col("node").alias("proxy")).agg(F.sum("n_links").alias("n_links")))
+    heirs = salted_join(twins.where("node != proxy"), found, ["proxy"], spread_by=["node"])
+    return heirs.selectExpr("node", "proxy AS neighbour", "n_links")
+
+
+def mutual_links(twins: DataFrame, threshold: float) -> DataFrame:
+    """The links inside the sets of twins. In each set, either all pairs are linked or none is."""
+    linked = twins.where(F.col("similarity") >= threshold)
+    return linked.selectExpr("node", "proxy AS neighbour", "all_copies - n_copies AS n_links")

@@ -109,14 +109,40 @@ def test_thousands_of_close_copies_are_linked_without_comparing_their_pairs(spar
 
 def test_texts_that_only_share_boilerplate_are_not_compared_pair_by_pair(spark, n_tiled):
     boilerplate, join = prose(5000, 170), JaccardJoin(block_texts=32)
-    rows = [(doc_id, f"{boilerplate} {prose(doc_id, 30)}") for doc_id in range(3000)]
-    with_twin = similarity_classes(documents(spark, [*rows, (3000, rows[7][1] + " more")]), join)
-    assert tuples_of(with_twin.where("n_links > 0 OR class_id != doc_id")) == [(3000, 7, 1), (7, 7, 1)]
+    # A phrase that only two texts have keeps the others from being their twins.
+    rows = [(doc_id, f"{boilerplate} {prose(doc_id, 25)} {prose(doc_id // 2 + 0.5, 5)}") for doc_id in range(3000)]
+    with_copy = similarity_classes(documents(spark, [*rows, (3000, rows[7][1] + " more")]), join)
+    assert tuples_of(with_copy.where("n_links > 0 OR class_id != doc_id")) == [(3000, 7, 1), (7, 7, 1)]
     with_hub = similarity_classes(documents(spark, [*rows, (3000, boilerplate)]), join)
     assert tuples_of(with_hub.groupBy("class_id", "n_links").count()) == [(0, 1, 3000), (0, 3000, 1)]
     assert n_tiled[0] < len(rows) and n_tiled[1] < 10 * len(rows)
 
 
+def filled_in(form, places, doc_id):
+    """The text with a word that no other document has at each of those places."""
+    return " ".join(f"field{doc_id}x{at}" if at in places else word for at, word in enumerate(form.split()))
+
+
+def test_twins_have_the_links_that_comparing_each_of_them_gives(splitting_spark):
+    form, apart = prose(6000, 94), prose(6001, 94)
+    # Two copies with the first fields are at exactly the threshold. Those with the second are linked only to the form.
+    fields = [(form, (20, 50)), (form, (10, 11, 12, 70)), (form, (30,)), (form, (20, 51)), (apart, (10, 11, 70))]
+    rows = [(doc_id, filled_in(*fields[doc_id % 5], doc_id)) for doc_id in range(400)]
+    rows += [(400, form), (401, rows[5][1]), rows[6], (402, rows[9][1] + " more"), (403, f"{rows[14][1]} {prose(1, 22)}")]
+    classes = similarity_classes(documents(splitting_spark, rows), JaccardJoin(block_texts=4))
+    assert tuples_of(classes) == brute_force(rows)[0]
+
+
+def test_the_work_on_loose_copies_depends_on_their_variety_and_not_their_number(spark, n_tiled):
+    form, n_each = prose(6000, 60), 300
+    rows = [(doc_id, filled_in(form, [10 + doc_id % 40], doc_id)) for doc_id in range(40 * n_each)]
+    classes = similarity_classes(documents(spark, rows))
+    # A copy is linked to those whose field is at the same or the next place.
+    expected = [(0, 2 * n_each - 1, 2 * n_each), (0, 3 * n_each - 1, 38 * n_each)]
+    assert tuples_of(classes.groupBy("class_id", "n_links").count()) == expected
+    assert n_tiled[0] <= 40 * JaccardJoin().banding.n_bands
+
+
 def templated(seed, n_texts):
     """Texts of one or two common passages and up to 40 words of their own, some with an edited copy."""
     draw, texts = random.Random(seed), []
