@@ -31,19 +31,21 @@ class Sampler:
         # A walk is expected to pass the last word after twice as many steps.
         n_steps = 2 * length
         draws = np.stack([odd_numbers([length, repetition], (3, n_steps)) for repetition in repetitions], axis=-1)
-        self._coins, weights, lots = draws
-        self._weights = np.where(lots.argsort(axis=0).argsort(axis=0) < _SAMPLED_COORDINATES, weights, 0)
+        self._coins, self._weights, lots = draws[..., None]
+        self._sampled = list(map(np.flatnonzero, lots.argsort(axis=0).argsort(axis=0) < _SAMPLED_COORDINATES))
 
     def keys(self, strings: np.ndarray) -> np.ndarray:
         """One key per row of word hashes and repetition. Zeros follow each string, and a walk stays on them."""
         padded = np.pad(strings, ((0, 0), (0, 1)))
-        at = np.repeat(np.arange(len(padded))[:, None] * padded.shape[1], self._coins.shape[1], axis=1)
-        keys = np.tile(self._coins[0], (len(padded), 1))
-        for coin, weight in zip(self._coins, self._weights):
+        at = np.tile(np.arange(len(padded)) * padded.shape[1], (self._coins.shape[1], 1))
+        keys = np.tile(self._coins[0], len(padded))
+        for coin, weight, sampled in zip(self._coins, self._weights, self._sampled):
             words = padded.take(at)
-            keys += words * weight
-            at += (words * coin).view(np.int64) < 0
-        return keys
+            keys[sampled] += words[sampled] * weight[sampled]
+            words *= coin
+            words >>= np.uint64(63)
+            at += words.view(np.int64)
+        return keys.T
 
 
 def repetitions_for(length: int, n_edits: int, recall: float) -> int:
@@ -140,8 +142,9 @@ class _LengthTable:
 
     def _collisions(self, keys: np.ndarray) -> np.ndarray:
         """The distinct pairs of a window and a passage that have a key in common."""
-        lows = np.searchsorted(self._keys, keys)
-        sizes = np.searchsorted(self._keys, keys, "right") - lows
+        lows, sizes = np.searchsorted(self._keys, keys), np.zeros(keys.shape, np.int64)
+        is_known = self._keys.take(lows, mode="clip") == keys
+        sizes[is_known] = np.searchsorted(self._keys, keys[is_known], "right") - lows[is_known]
         collides = np.zeros((len(keys), len(self._passages)), bool)
         for window in np.flatnonzero(sizes.any(axis=1)):
             collides[window, self._owners[ranges(lows[window], sizes[window])]] = True
