@@ -54,7 +54,12 @@ def boxed(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *columns)
 
 
-def unbox_first(rows: DataFrame, keys: list[str], *order: Column) -> DataFrame:
+def first_boxed(rows: DataFrame, keys: list[str], *order: Column) -> DataFrame:
     """The first boxed document of each key, whose rows have equal texts. The other columns' values settle ties."""
     window = Window.partitionBy(*keys).orderBy(*order, F.to_json(F.col("row").dropFields("text")))
-    return rows.withColumn("place", F.row_number().over(window)).where("place = 1").select("row.*")
+    return rows.withColumn("place", F.row_number().over(window)).where("place = 1").drop("place")
+
+
+def unbox_first(rows: DataFrame, keys: list[str], *order: Column) -> DataFrame:
+    """The documents that `first_boxed` chooses, with their own columns again."""
+    return first_boxed(rows, keys, *order).select("row.*")

@@ -9,8 +9,11 @@ from platewise.llm.decontamination import find_leaks
 from platewise.llm.documents import read_corpus_table, read_documents
 from platewise.llm.exact_dedup import exact_duplicates
 from platewise.llm.language_id import identify_languages, train_language_model
+from platewise.llm.merkle import build_manifest
+from platewise.llm.mixing import Mix, draw_mix
 from platewise.llm.near_duplicates import similarity_classes
 from platewise.llm.packing import cut_documents, pack_pieces
+from platewise.llm.prefix_trie import prefix_trie
 from platewise.llm.secret_rules import BASE_RULES
 from platewise.llm.secret_scan import scan_for_secrets
 from platewise.llm.substring_dedup import remove_repeated_strings
@@ -20,6 +23,7 @@ from platewise.llm.url_filter import judge_urls, rule_table
 from platewise.workspace import output_folder
 
 SEQUENCE_TOKENS = 1024
+SOURCE_WEIGHTS = (5, 2, 1)
 
 # Action, host and path.
 URL_RULES = (
@@ -112,3 +116,20 @@ def secret_scan(spark: SparkSession, data_dir: str, ledger_dir: str | None = Non
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def source_mix(
+    spark: SparkSession, data_dir: str, budget: float = 1.5, max_copies: int = 2, seed: int = 0
+) -> DataFrame:
+    """How often a mix takes each document, if the sources weigh 5, 2 and 1 in turn."""
+    return draw_mix(read_corpus_table(spark, data_dir, "documents"), Mix(SOURCE_WEIGHTS, budget, max_copies, seed))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of the conversations, with its members and the text that sharing it saves."""
+    return prefix_trie(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf in the corpus's Merkle tree, and the proof that leads from it to the root."""
+    return build_manifest(read_corpus_table(spark, data_dir, "documents"))
