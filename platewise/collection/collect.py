@@ -102,11 +102,15 @@ class Collection:
 
 
 def read_pages(snapshots: DataFrame, sites: Sequence[Site]) -> DataFrame:
-    """Parsed pages, without the `items` of those that are certainly not the one page that their run keeps.
+    """Parsed pages, with only the `items` that could become reviews.
 
     Every page repeats the items of the one before, so keeping all would take the square of a run's length.
+    Where a run keeps its first sightings, a page is stored as its difference from the earlier ones. Where
+    it keeps one page, those that certainly aren't that one have no items.
     """
-    pages = with_may_stop(parse_pages(snapshots, sites, keep=["place_id"]), stop_rules_of(sites))
+    first_only = [site for site in sites if site.cumulative and site.dedup_keys]
+    parsed = parse_pages(snapshots, sites, keep=["place_id"], as_differences=first_only)
+    pages = with_may_stop(parsed, stop_rules_of(sites))
     is_needed = F.col("site").isin([site.name for site in sites if site.cumulative]) | F.expr("may_stop OR !has_later")
     return pages.withColumn("items", F.when(is_needed, F.col("items"))).drop("may_stop", "has_later")
 
@@ -119,7 +123,7 @@ def read_last_pages(snapshots: DataFrame, sites: Sequence[Site]) -> DataFrame:
 
 def first_sightings(pages: DataFrame, sites: Sequence[Site]) -> DataFrame:
     """The reviews on all pages of cumulative sites, each where its run first saw it."""
-    chosen = only_sites(pages, sites).select(*PAGE_KEY, "place_id", "items")
+    chosen = only_sites(pages, sites).select(*PAGE_KEY, "place_id", "items", "item_places")
     if not all(site.dedup_keys for site in sites):
         # A duplicate key absorbs repeated pages by itself, and shuffles far less.
         chosen = chosen.dropDuplicates(PAGE_KEY)
@@ -128,7 +132,7 @@ def first_sightings(pages: DataFrame, sites: Sequence[Site]) -> DataFrame:
 
 def page_rounds(pages: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
     """One round per distinct page, with `n_new` for the number of `sightings` on it."""
-    facts = [name for name in pages.columns if name not in (*PAGE_KEY, "place_id", "items")]
+    facts = [name for name in pages.columns if name not in (*PAGE_KEY, "place_id", "items", "item_places")]
     rows = pages.select(*PAGE_KEY, *facts, F.lit(0).alias("n_new"))
     if sightings is not None:
         rows = rows.unionByName(sightings.select(*PAGE_KEY, F.lit(1).alias("n_new")), allowMissingColumns=True)

@@ -107,9 +107,9 @@ class PageReader:
         layout, inside = self._layout, fragment.inside
         text = getattr(fragment, f"{layout.reading}_text")
 
-        def texts(selector: str | None, within: str | None) -> list[str]:
+        def texts(selector: str | None, within: str | None) -> tuple[str, ...]:
             scopes = inside(item, within) if within else [item]
-            return [text(*match) for match in inside(scopes[0], selector)] if scopes else []
+            return tuple(text(*match) for match in inside(scopes[0], selector)) if scopes else ()
 
         def first_text(scope: list[int], selector: str | None, without: str | None = None) -> str | None:
             matches = inside(scope, selector)
@@ -122,5 +122,5 @@ class PageReader:
             texts(layout.rating, layout.rating_within),
             texts(layout.date, layout.date_within),
             first_text(item, layout.content, layout.content_without),
-            [(text(*tag), first_text(tag, layout.tag_value)) for tag in inside(item, layout.tag)],
+            tuple((text(*tag), first_text(tag, layout.tag_value)) for tag in inside(item, layout.tag)),
         )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,7 +29,7 @@ PAGE_KEY = ["run_id", "site", "snapshot_seq"]
 _FACTS = "has_marker boolean, n_items bigint, more_visible boolean, button_visible boolean"
 _ITEMS = """items array<struct<
     rating_texts: array<string>, date_texts: array<string>, content_text: string,
-    visit_tags: array<struct<span_text: string, em_text: string>>>>"""
+    visit_tags: array<struct<span_text: string, em_text: string>>>>, item_places array<int>"""
 
 
 def parse_pages(
@@ -36,6 +38,7 @@ def parse_pages(
     keep: Sequence[str] = (),
     with_items: bool = True,
     skip_superseded: bool = False,
+    as_differences: Sequence[Site] = (),
 ) -> DataFrame:
     """One row per snapshot of `sites`, batch or stream, with what its page holds in place of `html`.
 
@@ -44,8 +47,12 @@ def parse_pages(
     which is true if a later page of the run lay in the same Arrow batch. Null html is an empty page.
     Repeated rows stay repeated, since dropping them first would shuffle all the HTML.
     With `skip_superseded`, the pages that have such a later one are left out unread.
+
+    A page of the sites in `as_differences` leaves out the items that the task has just seen, unchanged, on an
+    earlier page of the run. `item_places` has the positions of the rest, and is null for a whole page.
     """
     layout_of = {site.name: site.layout for site in sites}
+    differenced = {site.name for site in as_differences}
     chosen = snapshots.where(F.col("site").isin(list(layout_of))).select(*PAGE_KEY, *keep, "html")
     added = StructType.fromDDL(f"{_FACTS}, {_ITEMS}" if with_items else _FACTS)
     added_type = to_arrow_type(added)
@@ -55,13 +62,28 @@ def parse_pages(
         last_row = {runs[row]: row for row in pc.sort_indices(seqs).to_pylist()}
         return pc.less(seqs, seqs.take([last_row[run] for run in runs])).fill_null(False)
 
+    def keep_differences(batch: pa.RecordBatch, parsed: list[tuple], before: dict[tuple, dict]) -> dict[tuple, dict]:
+        """Cut the pages down, and return for each run where it first had its items, for the next batch to go by."""
+        rows = zip(*(batch[name].to_pylist() for name in ("snapshot_seq", "run_id", "site")), count())
+        first_seen = defaultdict(dict)
+        for seq, run_id, site, row in sorted(row for row in rows if row[2] in differenced and None not in row):
+            *facts, items, _ = parsed[row]
+            known, earlier = first_seen[run_id, site], before.get((run_id, site), {})
+            for item in set(items).difference(known):
+                known[item] = min(earlier.get(item, seq), seq)
+            places = [place for place, item in enumerate(items) if known[item] == seq]
+            parsed[row] = (*facts, [items[place] for place in places], places)
+        return first_seen
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_seen = {}
         for batch in batches:
             batch = batch.filter(pc.invert(find_later(batch))) if skip_superseded else batch
             names = batch.column("site").to_pylist()
             readers = {name: layouts.PageReader(layout_of[name], with_items) for name in set(names)}
             pages = ((html.as_py() or b"").decode(errors="replace") for html in batch.column("html"))
-            parsed = [readers[name].read(page)[: len(added_type)] for name, page in zip(names, pages)]
+            parsed = [(*readers[name].read(page), None)[: len(added_type)] for name, page in zip(names, pages)]
+            first_seen = keep_differences(batch, parsed, first_seen)
             result = batch.drop_columns("html")
             for field, column in zip(added_type, pa.array(parsed, added_type).flatten()):
                 result = result.append_column(field, column)
@@ -79,7 +101,10 @@ def spread_pages(scan: DataFrame) -> DataFrame:
 
 def explode_items(pages: DataFrame) -> DataFrame:
     """One row per item of parsed pages: its `item_pos` in document order and the struct `item`."""
-    return pages.select(*pages.drop("items").columns, F.posexplode("items").alias("item_pos", "item"))
+    items = pages.select(*pages.drop("items").columns, F.posexplode("items").alias("item_pos", "item"))
+    if "item_places" in pages.columns:
+        items = items.withColumn("item_pos", F.coalesce(F.get("item_places", "item_pos"), "item_pos"))
+    return items.drop("item_places")
 
 
 def check_pages(snapshots: DataFrame, sites: Sequence[Site]) -> DataFrame:

@@ -99,7 +99,7 @@ def test_only_the_first_button_is_left_out():
     buttons = '<span class="btn_more">더<b>보기</b></span><span class="btn_more">접기</span>'
     page = samples.kakaomap_page([samples.kakaomap_item(f"warm <br> bread{buttons}")])
     assert PageReader(KAKAOMAP.layout).read(page) == (
-        True, 1, None, None, [(["별점", "4.0"], ["2025.07.03."], "warmbread접기", [])]
+        True, 1, None, None, [(("별점", "4.0"), ("2025.07.03.",), "warmbread접기", ())]
     )
 
 
