@@ -2,14 +2,15 @@
 
 Given an `inbox`, a job processes the Parquet files delivered there since its last start. Without
 one it backfills: it runs the stored table through the stream in a few batches, with a stop and a
-restart after each. Either way its checkpoint, state and outputs lie in `out_dir`. The jobs that keep
-keys in Spark's state store take `state_partitions`; see `stream_session`.
+restart after each. Either way its checkpoint, state and outputs lie in `out_dir`. All keep their keys
+in Spark's state store, and take its number of `state_partitions`; see `stream_session`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,33 +38,48 @@ def stream_kakaomap_reviews(
     inbox: str | None = None,
     target: int = 500,
     patience: int = 8,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Collect infinite-scroll reviews while pages arrive: each once, and none after its run has stopped."""
+    spark = stream_session(spark, state_partitions)
     job = partial(runs.collect_while_loading, site=replace(KAKAOMAP, stop_rule=UntilGrown(target, patience)))
     return _run(spark, data_dir, out_dir, inbox, job, "snapshots", [KAKAOMAP], ordered=True).drop("site")
 
 
 def stream_final_page_reviews(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Publish the reviews of each click-for-more and expand-all run as soon as its stop rule is met."""
+    spark = stream_session(spark, state_partitions)
     job = runs.collect_when_stopped
     return _run(spark, data_dir, out_dir, inbox, job, "snapshots", [NAVERMAP, DININGCODE], ordered=True)
 
 
 def stream_run_cutoffs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Follow the loading log and signal once for each run that it should stop."""
+    spark = stream_session(spark, state_partitions)
     return _run(spark, data_dir, out_dir, inbox, runs.signal_stops, "load_rounds", ordered=True)
 
 
 def stream_dedup_reviews(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, state_partitions: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    state_partitions: int = 0,
+    state_hours: float = 0.0,
 ) -> DataFrame:
-    """Emit each non-empty review once per run while overlapping infinite-scroll items arrive."""
+    """Emit each non-empty review once per run while overlapping infinite-scroll items arrive.
+
+    With `state_hours`, which the first start must choose, older reviews leave the state and are looked up in
+    the output instead. The result is the same.
+    """
     spark = stream_session(spark, state_partitions)
-    return _run(spark, data_dir, out_dir, inbox, reviews.dedup_items, "review_items", [KAKAOMAP])
+    tiered = partial(reviews.dedup_items_in_tiers, horizon=timedelta(hours=state_hours))
+    job = tiered if state_hours else reviews.dedup_items
+    return _run(spark, data_dir, out_dir, inbox, job, "review_items", [KAKAOMAP])
 
 
 def stream_page_health(
@@ -75,32 +91,36 @@ def stream_page_health(
 
 
 def stream_place_ratings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Keep each listing's review count and mean rating current, counting a re-crawled review once."""
+    spark = stream_session(spark, state_partitions)
     return _run(spark, data_dir, out_dir, inbox, reviews.rate_listings, "saved_reviews")
 
 
 def stream_account_service(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Serve raw account requests as they arrive, starting from the accounts table."""
+    spark = stream_session(spark, state_partitions)
     job = partial(accounts.serve_requests, users=read_table(spark, data_dir, "user_accounts"))
     return _run(spark, data_dir, out_dir, inbox, job, "user_requests", ordered=True)
 
 
 def stream_late_commands(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Apply commands as they arrive, refusing those that a later one for the same email has overtaken."""
+    spark = stream_session(spark, state_partitions)
     job = partial(accounts.apply_on_arrival, users=read_table(spark, data_dir, "user_accounts"))
     return _run(spark, data_dir, out_dir, inbox, job, "user_commands", ordered=True)
 
 
 def stream_user_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Keep an accounts table in step with the commands, correcting it when they come out of order."""
+    spark = stream_session(spark, state_partitions)
     job = partial(accounts.mirror_accounts, users=read_table(spark, data_dir, "user_accounts"))
     return _run(spark, data_dir, out_dir, inbox, job, "user_commands")
 
@@ -121,6 +141,11 @@ def stream_account_sessions(
     return _run(spark, data_dir, out_dir, inbox, traffic.track_sessions, "user_commands")
 
 
+def unanswered_commands(spark: SparkSession, out_dir: str) -> DataFrame:
+    """List what stream_account_service or stream_late_commands never answered, because it came out of order."""
+    return accounts.unanswered(Folder(spark, out_dir))
+
+
 def _run(
     spark: SparkSession,
     data_dir: str,

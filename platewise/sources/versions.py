@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,16 +19,11 @@ from platewise.sources.folders import Folder
 from platewise.sources.local import empty_frame
 
 DELETED = "is_deleted"
-BUCKET_BYTES_SETTING = "spark.platewise.bucketBytes"
-DEFAULT_BUCKET_BYTES = 32 << 20
+CHANGED_IN = "changed_in"
 
 _MARKER = "_COMMITTED"
 _PREFIX = "version="
 _SEED = -1
-_SMALL_SHARE_OF_BUCKET = 1 / 32
-_PAGE_ROWS = 500
-_MAX_KEYS_FOR_BUCKETS = 100_000
-_MAX_KEYS_FOR_PAGES = 256
 
 
 class Versions:
@@ -81,106 +76,61 @@ class AppendTable:
 
 
 class UpsertTable:
-    """A table with one row per key, in which a batch costs about what it brings. Batches count up from 0.
+    """A table with one row per key, to whose `changes` each batch adds only the rows it changes.
 
-    A batch writes only the rows it changes. Unless they are few, they are also laid out as a *segment*:
-    in as many buckets as their size calls for, each sorted by the hash of the `lookup` columns, by
-    default the whole key. A read for some keys opens only their buckets, and for a few keys only their
-    Parquet pages. Every `merge_every` batches are merged into one segment, every `merge_every` of those
-    into one, and so on, so both the rewrites of a row and the folders of a read grow with a logarithm.
+    Batches count up from 0. So that readers open few folders, every `merge_every` batches are merged into
+    one, every `merge_every` of those into one, and so on. A table that nobody reads whole can do without.
     """
 
-    def __init__(
-        self, folder: Folder, schema: str, keys: Sequence[str], lookup: Sequence[str] = (), merge_every: int = 8
-    ) -> None:
-        self._changes = AppendTable(folder / "changes", f"{schema}, {DELETED} boolean, changed_in bigint, slot int")
-        self._segments = Versions(folder / "segments")
-        self._columns = StructType.fromDDL(schema).names
-        self._keys, self._slot = list(keys), F.hash(*(lookup or keys))
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], merge_every: int | None = 8) -> None:
+        self.changes = AppendTable(folder / "changes", f"{schema}, {DELETED} boolean, {CHANGED_IN} bigint")
+        self.keys, self.columns = list(keys), StructType.fromDDL(schema).names
+        self._merged = AppendTable(folder / "merged", f"{schema}, {DELETED} boolean, {CHANGED_IN} bigint")
         self._merge_every = merge_every
-        self._spark = folder.spark
 
     def seed(self, rows: DataFrame) -> None:
         """Set the rows that precede batch 0. A table that already has them is left alone."""
         self.upsert(rows, _SEED)
 
     def has(self, version: int) -> bool:
-        return self._changes.versions.has(version)
+        return self.changes.versions.has(version)
 
     def next_version(self) -> int:
-        return max(self._changes.versions.committed(), default=_SEED) + 1
+        return max(self.changes.versions.committed(), default=_SEED) + 1
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Insert or replace `rows`, but delete those marked `is_deleted`. Returns them as stored."""
         is_deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        marks = {DELETED: is_deleted, "changed_in": F.lit(version).cast("bigint"), "slot": self._slot}
-        stored = self._changes.append(rows.withColumns(marks), version)
-        if not self._segments.has(version):
-            self._lay_out(version)
-        return stored.drop("changed_in", "slot")
+        marks = {DELETED: is_deleted, CHANGED_IN: F.lit(version).cast("bigint")}
+        stored, span = self.changes.append(rows.withColumns(marks), version), 1
+        while self._merge_every and version != _SEED and (version + 1) % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        if span > 1:
+            self._merged.append(self._newest(version - span + 1, version), version, since=version - span + 1)
+        return stored.drop(CHANGED_IN)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None, skip: Sequence[str] = ()) -> DataFrame:
         """The table as it stood `before` a batch, or as it stands, without the columns in `skip`.
 
-        With `matching`, which holds the lookup columns, only the rows that agree with it.
+        With `matching`, which holds key columns, only the rows that agree with it. That still scans the
+        table; a stream looks its keys up through `streaming.state`.
         """
-        parts = self._parts(_SEED, (self.next_version() if before is None else before) - 1)
-        slots = None
-        if matching is not None and any(parts.values()):
-            found = matching.select(self._slot).distinct().limit(_MAX_KEYS_FOR_BUCKETS + 1).toArrow()[0].to_pylist()
-            slots = found if len(found) <= _MAX_KEYS_FOR_BUCKETS else None
-        rows = self._scan(parts, slots).drop(*skip)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "semi")
-        rows = self._newest(rows, parts).where(~F.col(DELETED))
-        return rows.select(*[name for name in self._columns if name not in skip])
-
-    def _lay_out(self, version: int) -> None:
-        span = 1
-        while version != _SEED and (version + 1) % (span * self._merge_every) == 0:
-            span *= self._merge_every
-        parts = self._parts(version - span + 1, version)
-        n_bytes = sum(
-            notes["n_bytes"] if notes else sum(self._changes.versions[number].file_sizes().values())
-            for number, notes in parts.items()
-        )
-        n_buckets = n_bytes / int(self._spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-        if span > 1 or n_buckets > _SMALL_SHARE_OF_BUCKET:
-            notes = {"since": version - span + 1, "n_buckets": int(n_buckets) + 1, "n_bytes": n_bytes}
-            rows = self._newest(self._scan(parts), parts).withColumn("bucket", F.pmod("slot", notes["n_buckets"]))
-            writer = rows.repartition("bucket").sortWithinPartitions("bucket", "slot").write.partitionBy("bucket")
-            writer = writer.mode("overwrite").option("parquet.page.row.count.limit", _PAGE_ROWS)
-            self._segments.commit(version, lambda folder: writer.parquet(folder.path), **notes)
-
-    def _parts(self, since: int, through: int) -> dict[int, dict]:
-        """The fewest versions that cover a range of batches, each with the notes of its segment if it has one."""
-        parts = {}
+        rows = self._newest(_SEED, (self.next_version() if before is None else before) - 1, matching, skip)
+        return rows.where(~F.col(DELETED)).drop(DELETED, CHANGED_IN)
+
+    def _newest(
+        self, since: int, through: int, matching: DataFrame | None = None, skip: Sequence[str] = ()
+    ) -> DataFrame:
+        """Each key's last change in a range of batches, read from the fewest folders that cover it."""
+        single, merged = [], []
         while through >= since:
-            if self._segments.has(through):
-                parts[through] = self._segments.notes(through)
-                through = parts[through]["since"]
+            if self._merged.versions.has(through):
+                merged.append(through)
+                through = self._merged.versions.notes(through)["since"]
             elif self.has(through):
-                parts[through] = {}
+                single.append(through)
             through -= 1
-        return parts
-
-    def _scan(self, parts: dict[int, dict], slots: list[int] | None = None) -> DataFrame:
-        folders = [self._changes.versions[number] for number, notes in parts.items() if not notes]
-        for number in filter(parts.get, parts):
-            buckets = set(self._segments[number].children())
-            if slots is not None:
-                buckets &= {f"bucket={slot % parts[number]['n_buckets']}" for slot in slots}
-            folders += [self._segments[number] / bucket for bucket in buckets]
-        if not folders:
-            return empty_frame(self._spark, self._changes.schema)
-        rows = self._spark.read.schema(self._changes.schema).parquet(*map(str, folders))
-        return rows.where(_is_one_of(slots)) if slots and len(slots) <= _MAX_KEYS_FOR_PAGES else rows
-
-    def _newest(self, rows: DataFrame, parts: dict[int, dict]) -> DataFrame:
-        return last_by(rows, self._keys, ["changed_in"]) if len(parts) > 1 else rows
-
-
-def _is_one_of(slots: list[int]) -> Column:
-    """Parquet skips pages by alternatives like these, but by a long IN list only outside its whole range."""
-    half = len(slots) // 2
-    return _is_one_of(slots[:half]) | _is_one_of(slots[half:]) if half else F.col("slot") == slots[0]
+        rows = self.changes.read_versions(single).union(self._merged.read_versions(merged)).drop(*skip)
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
+        return last_by(rows, self.keys, [CHANGED_IN]) if len(single) + len(merged) > 1 else rows

@@ -1,11 +1,13 @@
 """The account service over streams.
 
-Account state lives in tables rather than in per-email state functions. Each batch thus goes through
-the same replay as a whole log does: in the JVM, and with a busy email spread over many tasks.
+Each batch gets the accounts of its emails from Spark's state store (see `streaming.state`). It then goes
+through the same replay as a whole log does: in the JVM, and with a busy email spread over many tasks.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +16,17 @@ from platewise.accounts.commands import DELETE, REGISTER, UPDATE_PASSWORD, is_co
 from platewise.accounts.requests import validate_requests
 from platewise.functions.dates import epoch_micros
 from platewise.operators.parallel import side_by_side
-from platewise.operators.skew import use_all_cores
-from platewise.operators.timeline import lowest
+from platewise.operators.timeline import lowest, total
 from platewise.sources.folders import Folder
 from platewise.sources.tables import SCHEMAS
 from platewise.sources.user_store import ACCOUNT_COLUMNS
 from platewise.sources.versions import DELETED, AppendTable, UpsertTable
-from platewise.streaming.jobs import StreamJob, for_each_batch, for_each_slice
+from platewise.streaming.jobs import StreamJob
+from platewise.streaming.state import Lookup, with_state
 from platewise.workspace import materialize
 
 _ACCOUNTS = f"{SCHEMAS['user_accounts']}, last_seq bigint"
+_COMMANDS = f"seq bigint, op string, {SCHEMAS['user_accounts']}, new_password string"
 _OUTCOMES = "seq bigint, op string, email string, outcome string"
 
 
@@ -31,27 +34,26 @@ def serve_requests(requests: DataFrame, out: Folder, users: DataFrame) -> Stream
     """Answer each request once in `outcomes`, and keep `accounts` in step, starting from `users`.
 
     Requests must arrive in rising `seq` from batch to batch. One at or below the greatest `seq` of the
-    earlier batches is taken for a repeat, which may come at any time.
+    earlier batches isn't applied but put in `set_aside`. It is a repeat, or else one of the `unanswered`.
     """
     accounts = _account_table(out, users)
     outcomes = AppendTable(out / "outcomes", f"{_OUTCOMES}, username string")
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        unanswered, mark = _past_high_water(batch, F.array("seq"), outcomes, batch_no)
-        fresh = materialize(validate_requests(use_all_cores(unanswered, "seq")).distinct())
-        commands = fresh.where("valid").select(*replay.COMMAND_COLUMNS)
-        stored = accounts.read(before=batch_no, matching=commands.select("email"))
-        replayed = replay.apply_in_order(stored, commands, replay.plan_emails(commands))
+    def apply(batch: DataFrame, batch_no: int, stored: DataFrame) -> None:
+        fresh, mark = _past_high_water(batch, F.array("seq"), out, batch_no)
+        commands = fresh.where("valid").drop("valid")
+        replayed = replay.apply_in_order(stored, commands.distinct(), replay.plan_emails(commands))
         answered = materialize(replayed.dropna(subset=["seq"]).withColumn("username", F.col("account.username")))
         changed = _state_after(answered.where(_changes_account()))
-        refused = fresh.where(~F.col("valid")).select("seq", "op", F.lit("invalid").alias("outcome"))
+        refused = fresh.where(~F.col("valid")).select("seq", "op", F.lit("invalid").alias("outcome")).distinct()
         side_by_side(
             out.spark,
             lambda: accounts.upsert(changed.withColumn(DELETED, F.col("password").isNull()), batch_no),
             lambda: outcomes.append(answered.unionByName(refused, allowMissingColumns=True), batch_no, mark=mark),
         )
 
-    return for_each_slice(requests.select("seq", "op", "body"), F.col("seq"), out, apply, outcomes.read)
+    validated = validate_requests(requests.select("seq", "op", "body")).select(*replay.COMMAND_COLUMNS, "valid")
+    return with_state(validated, [Lookup(accounts, validated.where("valid"))], out, apply, outcomes.read, F.col("seq"))
 
 
 def apply_on_arrival(commands: DataFrame, out: Folder, users: DataFrame) -> StreamJob:
@@ -60,17 +62,16 @@ def apply_on_arrival(commands: DataFrame, out: Folder, users: DataFrame) -> Stre
     A command that one with a greater `seq` for its email has overtaken is `late`: it isn't applied,
     and is also put in `late_commands`. `accounts` keeps each email's greatest `seq` so far, in a row
     without a password if the email has no account. Commands must arrive in rising `arrived_at`, then
-    `seq`, from batch to batch; one that doesn't is taken for a repeat.
+    `seq`, from batch to batch; one that doesn't is put in `set_aside`, as in `serve_requests`.
     """
     accounts = _account_table(out, users)
     outcomes = AppendTable(out / "outcomes", _OUTCOMES)
     late_commands = AppendTable(out / "late_commands", SCHEMAS["user_commands"])
     arrival = epoch_micros(F.col("arrived_at"))
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        fresh, mark = _past_high_water(batch, F.array(arrival, "seq"), outcomes, batch_no)
+    def apply(batch: DataFrame, batch_no: int, stored: DataFrame) -> None:
+        fresh, mark = _past_high_water(batch, F.array(arrival, "seq"), out, batch_no)
         timeline = replay.plan_emails(fresh)
-        stored = accounts.read(before=batch_no, matching=fresh.select("email"))
         known = timeline.hot.join(fresh.distinct(), stored.select("email", "last_seq"), spread_by=["seq"], how="left")
         overtaken = (F.col("seq") < F.col("last_seq")) | (F.col("next_arrival") < F.col("arrived_at"))
         decided = materialize(
@@ -90,36 +91,79 @@ def apply_on_arrival(commands: DataFrame, out: Folder, users: DataFrame) -> Stre
             lambda: outcomes.append(answers, batch_no, mark=mark),
         )
 
-    return for_each_slice(commands.where(is_complete()), arrival, out, apply, outcomes.read)
+    complete = commands.where(is_complete())
+    return with_state(complete, [Lookup(accounts, complete)], out, apply, outcomes.read, arrival)
+
+
+def unanswered(out: Folder) -> DataFrame:
+    """The commands that one of the two streams above set aside and never answered: they came out of order."""
+    return _set_aside(out).read().distinct().join(AppendTable(out / "outcomes", _OUTCOMES).read(), "seq", "anti")
 
 
-def mirror_accounts(commands: DataFrame, out: Folder, users: DataFrame) -> StreamJob:
+def mirror_accounts(commands: DataFrame, out: Folder, users: DataFrame, registrations_kept: int = 16) -> StreamJob:
     """Keep `accounts` at what all commands so far give in `seq` order, however late they arrive.
 
-    A late command can change the effect of earlier arrivals, so `journal` keeps for each email the
-    commands that could still matter, and the emails of a batch are settled again from those.
+    A late command can change the effect of earlier arrivals, so `journal` keeps for each email the commands
+    that could still matter, and the emails of a batch are settled again from those. Any failed registration
+    could, but the journal has room for `registrations_kept`. Later ones lie in `spare_registrations`, which
+    is read only when a delete arrives that precedes one of them.
     """
-    accounts = _account_table(out, users)
-    schema = f"seq bigint, op string, {SCHEMAS['user_accounts']}, new_password string"
-    journal = UpsertTable(out / "journal", schema, ["email", "seq"], lookup=["email"])
-    journal.seed(replay.as_registrations(users))
-
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        history = journal.read(before=batch_no, matching=batch.select("email")).unionByName(batch)
-        marked = replay.mark_decisive(history.distinct(), replay.plan_emails(history))
-        kept = journal.upsert(marked.withColumn(DELETED, ~F.col("is_decisive")), batch_no).where(~F.col(DELETED))
-        accounts.upsert(replay.settle_accounts(kept).withColumn(DELETED, ~F.col("exists")), batch_no)
-
-    return for_each_batch(replay.change_commands(commands), out, apply, accounts.read)
-
-
-def _past_high_water(
-    batch: DataFrame, position: Column, outcomes: AppendTable, batch_no: int
-) -> tuple[DataFrame, list[int] | None]:
-    """The rows whose `position` is beyond the `mark` noted with the previous batch's outcomes, and the new mark."""
-    mark = outcomes.versions.notes(batch_no - 1)["mark"] if batch_no else None
-    fresh = batch if mark is None else batch.where(position > F.lit(mark).cast("array<bigint>"))
-    return fresh, fresh.agg(F.max(position)).first()[0] or mark
+    accounts, spares = _account_table(out, users), AppendTable(out / "spare_registrations", _COMMANDS)
+    schema = f"email string, commands array<struct<{_COMMANDS}>>, last_spare bigint"
+    journal = UpsertTable(out / "journal", schema, ["email"], merge_every=None)
+    command, no_spare = F.struct(*replay.COMMAND_COLUMNS), F.lit(None).cast("bigint").alias("last_spare")
+    journal.seed(replay.as_registrations(users).select("email", F.array(command).alias("commands"), no_spare))
+
+    def apply(batch: DataFrame, batch_no: int, stored: DataFrame) -> None:
+        emails = batch.groupBy("email").agg(F.max(F.when(is_op(DELETE), F.col("seq"))).alias("last_delete"))
+        stored = materialize(stored.join(emails, "email"))
+        history = stored.select(F.inline("commands")).unionByName(batch)
+        reopened = stored.where(F.col("last_delete") < F.col("last_spare"))
+        if not reopened.isEmpty():
+            history = history.unionByName(materialize(spares.read(before=batch_no).join(reopened, "email", "semi")))
+        timeline = replay.plan_emails(history)
+        decisive = replay.mark_decisive(history.distinct(), timeline).where("is_decisive")
+        decisive = materialize(timeline.through(decisive, n_registrations=total(is_op(REGISTER).cast("int"))))
+        is_spare = is_op(REGISTER) & (F.col("n_registrations") > registrations_kept)
+        entries = (
+            decisive.unionByName(stored.select("email", "last_spare"), allowMissingColumns=True)
+            .groupBy("email")
+            .agg(
+                F.collect_list(F.when(~is_spare, command)).alias("commands"),
+                F.max(F.when(is_spare, F.col("seq")).otherwise(F.col("last_spare"))).alias("last_spare"),
+            )
+        )
+        side_by_side(
+            out.spark,
+            lambda: journal.upsert(entries, batch_no),
+            lambda: spares.append(decisive.where(is_spare), batch_no),
+            lambda: accounts.upsert(replay.settle_accounts(decisive).withColumn(DELETED, ~F.col("exists")), batch_no),
+        )
+
+    changes = replay.change_commands(commands)
+    return with_state(changes, [Lookup(journal, changes)], out, apply, accounts.read)
+
+
+class _Admitted(NamedTuple):
+    rows: DataFrame
+    mark: list[int] | None
+
+
+def _past_high_water(batch: DataFrame, position: Column, out: Folder, batch_no: int) -> _Admitted:
+    """The rows whose `position` is beyond the mark noted with the last outcomes, and the new mark.
+
+    The others are set aside.
+    """
+    mark = AppendTable(out / "outcomes", _OUTCOMES).versions.notes(batch_no - 1)["mark"] if batch_no else None
+    is_fresh = F.lit(True) if mark is None else position > F.lit(mark).cast("array<bigint>")
+    highest, n_behind = batch.agg(F.max(F.when(is_fresh, position)), F.count_if(~is_fresh)).first()
+    if n_behind:
+        _set_aside(out).append(batch.where(~is_fresh), batch_no)
+    return _Admitted(batch.where(is_fresh), highest or mark)
+
+
+def _set_aside(out: Folder) -> AppendTable:
+    return AppendTable(out / "set_aside", _COMMANDS)
 
 
 def _account_table(out: Folder, users: DataFrame) -> UpsertTable:

@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from platewise.operators.batches import batch_limits, batch_number
 from platewise.sources.folders import Folder
-from platewise.sources.versions import UpsertTable, Versions
+from platewise.sources.versions import UpsertTable
 from platewise.workspace import scratch_scope
 
-MAX_SPLITS_SETTING = "spark.platewise.maxBatchSplits"
-
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that writes below `out`, where it also keeps its checkpoint. `result` reads its output."""
+    """A stream that writes below `out`, where it also keeps its checkpoint. `result` reads its output.
+
+    One that `feeds_itself` has some of its own output among its sources; see `streaming.state`.
+    """
 
     writer: DataStreamWriter
     out: Folder
     result: Callable[[], DataFrame]
+    feeds_itself: bool = False
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run until stopped."""
@@ -35,7 +33,15 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process what has arrived since the last start, and stop."""
-        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
+        if not self.feeds_itself:
+            self._start(self.writer.trigger(availableNow=True)).awaitTermination()
+            return
+        # That trigger lists its files once, so a batch wouldn't see what the one before it wrote.
+        query = self.start(every="0 seconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.option("checkpointLocation", (self.out / "checkpoint").path).start()
@@ -72,43 +78,6 @@ def for_each_batch(
     return StreamJob(stream.writeStream.outputMode("update").foreachBatch(run), out, result)
 
 
-def for_each_slice(
-    stream: DataFrame,
-    position: Column,
-    out: Folder,
-    apply: Callable[[DataFrame, int], object],
-    result: Callable[[], DataFrame],
-) -> StreamJob:
-    """`for_each_batch` for a job whose rows must rise in `position`, so that its source can't split a backlog.
-
-    A batch with more splits than `spark.platewise.maxBatchSplits`, by default sixteen per core, is cut by
-    position instead. Each slice is applied and committed like a batch, under a number of its own.
-    """
-    plans = Versions(out / "slices")
-
-    def plan(batch: DataFrame, batch_no: int) -> dict:
-        if not plans.has(batch_no):
-            most = int(out.spark.conf.get(MAX_SPLITS_SETTING, str(16 * out.spark.sparkContext.defaultParallelism)))
-            n_slices = math.ceil(batch.rdd.getNumPartitions() / most)
-            cuts = batch_limits(batch, position, n_slices)[:-1] if n_slices > 1 else []
-            first = plans.notes(batch_no - 1)["end"] if batch_no else 0
-            plans.commit(batch_no, Folder.create, cuts=cuts, first=first, end=first + len(cuts) + 1)
-        return plans.notes(batch_no)
-
-    def apply_slices(batch: DataFrame, batch_no: int) -> None:
-        cuts, first, end = itemgetter("cuts", "first", "end")(plan(batch, batch_no))
-        if not cuts:
-            apply(batch, first)
-            return
-        with scratch_scope(out.spark) as scratch:
-            sliced = (scratch / "rows").write(batch.withColumn("slice", first + batch_number(position, cuts)), "slice")
-            for number in range(first, end):
-                with scratch_scope(out.spark):
-                    apply(sliced.where(F.coalesce("slice", F.lit(first)) == number).drop("slice"), number)
-
-    return for_each_batch(stream, out, apply_slices, result)
-
-
 def upsert_updates(aggregates: DataFrame, out: Folder, table: UpsertTable) -> StreamJob:
     """A job that keeps `table` equal to a streaming aggregate."""
 

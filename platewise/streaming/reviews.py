@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +17,52 @@ from platewise.functions.text import or_empty
 from platewise.operators.picks import last_by
 from platewise.reviews.current import LISTING_KEY, recency, without_nulls
 from platewise.sources.folders import Folder
-from platewise.sources.versions import UpsertTable
+from platewise.sources.versions import AppendTable, UpsertTable
 from platewise.streaming.jobs import StreamJob, drop_nearby_repeats, for_each_batch, upsert_updates
+from platewise.streaming.state import Lookup, with_state
+from platewise.workspace import materialize
 
 # Stars are added and taken back batch after batch, which would let doubles drift.
 _EXACT = "decimal(28, 14)"
+_REVIEW_IN_RUN = ["run_id", "digest"]
 
 
 def dedup_items(review_items: DataFrame, out: Folder) -> StreamJob:
-    """Append each non-empty infinite-scroll review to `reviews`, once per run. The state holds only digests."""
-    items = stored_reviews(review_items, KAKAOMAP).select("run_id", "date", "content", "rating")
-    keyed, key = items.withColumn("digest", fingerprint("date", "content")), ["run_id", "digest"]
-    reviews = drop_nearby_repeats(keyed, key).dropDuplicates(key).drop("digest")
+    """Append each non-empty infinite-scroll review to `reviews`, once per run. The state holds every digest."""
+    reviews = _keyed_reviews(review_items).dropDuplicates(_REVIEW_IN_RUN).drop("digest")
     table = out / "reviews"
     writer = reviews.writeStream.format("parquet").option("path", table.path)
     return StreamJob(writer, out, lambda: table.read(reviews.schema))
 
 
+def dedup_items_in_tiers(review_items: DataFrame, out: Folder, horizon: timedelta) -> StreamJob:
+    """The rows of `dedup_items`, with a state that holds only the digests first seen within twice the `horizon`.
+
+    Time is that of processing, so no item is ever too late. One that passes the state may still be a review
+    that it has forgotten. `batches_of_runs` tells which batches older than the horizon emitted reviews of
+    its run, usually none, and an anti join with just those settles it.
+    """
+    reviews = AppendTable(out / "reviews", "run_id bigint, date string, content string, rating string, digest binary")
+    batches = AppendTable(out / "batches_of_runs", "run_id bigint, seen_at timestamp, batch_no bigint")
+
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        passed = materialize(batch)
+        first_run, last_run, now = passed.agg(F.min("run_id"), F.max("run_id"), F.unix_micros(F.max("seen_at"))).first()
+        if now is None:
+            return
+        is_old = F.col("seen_at") <= F.timestamp_micros(F.lit(now - horizon // timedelta(microseconds=1)))
+        older = batches.read(before=batch_no).where(is_old & F.col("run_id").between(first_run, last_run))
+        suspects = older.join(passed.select("run_id").distinct(), "run_id").agg(F.collect_set("batch_no")).first()[0]
+        emitted = reviews.append(passed.join(reviews.read_versions(suspects), _REVIEW_IN_RUN, "anti"), batch_no)
+        marks = {"seen_at": F.timestamp_micros(F.lit(now)), "batch_no": F.lit(batch_no).cast("bigint")}
+        batches.append(emitted.select("run_id").distinct().withColumns(marks), batch_no)
+
+    stamped = _keyed_reviews(review_items).withColumn("seen_at", F.current_timestamp())
+    delay = f"{horizon // timedelta(milliseconds=1)} milliseconds"
+    recent_firsts = stamped.withWatermark("seen_at", delay).dropDuplicatesWithinWatermark(_REVIEW_IN_RUN)
+    return for_each_batch(recent_firsts, out, apply, lambda: reviews.read().drop("digest"))
+
+
 def watch_pages(snapshots: DataFrame, out: Folder, sites: Sequence[Site] = BUILT_IN_SITES) -> StreamJob:
     """Keep `page_health` current: per site and day, the pages that are blank or lack the review markup."""
     schema = "site string, capture_day date, n_pages bigint, n_blank bigint, n_no_marker bigint, alert boolean"
@@ -55,8 +85,8 @@ def watch_pages(snapshots: DataFrame, out: Folder, sites: Sequence[Site] = BUILT
 def rate_listings(saved_reviews: DataFrame, out: Folder) -> StreamJob:
     """Keep each listing's review count and mean stars current as crawls are saved.
 
-    `reviews` holds the current row of each review, by digest. A batch moves a listing's totals
-    only by what changed there, so a busy listing's other reviews aren't added up again.
+    Spark's state store holds the totals of `listings` and, by digest, the current row of each review. A batch
+    moves a listing's totals only by what changed there, so a busy listing's other reviews aren't added up again.
     """
     review_key = [*LISTING_KEY, "digest"]
     reviews = UpsertTable(
@@ -64,6 +94,7 @@ def rate_listings(saved_reviews: DataFrame, out: Folder) -> StreamJob:
         f"""place_id bigint, site string, digest binary, stars {_EXACT}, old_stars {_EXACT}, is_new boolean,
             recency struct<saved_at: timestamp_ntz, run_id: bigint, earliness: bigint>""",
         review_key,
+        merge_every=None,
     )
     listings = UpsertTable(
         out / "listings",
@@ -72,8 +103,7 @@ def rate_listings(saved_reviews: DataFrame, out: Folder) -> StreamJob:
         LISTING_KEY,
     )
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        known = reviews.read(before=batch_no, matching=batch.select(*review_key))
+    def apply(batch: DataFrame, batch_no: int, known: DataFrame, totals: DataFrame) -> None:
         old = known.select(*review_key, F.col("recency").alias("old_recency"), F.col("stars").alias("old_stars"))
         newer = (
             last_by(batch, review_key, ["recency"])
@@ -82,8 +112,8 @@ def rate_listings(saved_reviews: DataFrame, out: Folder) -> StreamJob:
             .where(F.col("is_new") | (F.col("recency") > F.col("old_recency")))
         )
         changed = reviews.upsert(newer, batch_no)
-        totals = listings.read(before=batch_no, matching=changed.select(*LISTING_KEY))
-        listings.upsert(_add_changes(totals, changed), batch_no)
+        moved = totals.join(changed.select(*LISTING_KEY).distinct(), LISTING_KEY, "semi")
+        listings.upsert(_add_changes(moved, changed), batch_no)
 
     rows = without_nulls(saved_reviews).select(
         *LISTING_KEY,
@@ -91,7 +121,13 @@ def rate_listings(saved_reviews: DataFrame, out: Folder) -> StreamJob:
         F.struct(*recency()).alias("recency"),
         stars(F.col("rating")).cast(_EXACT).alias("stars"),
     )
-    return for_each_batch(rows, out, apply, lambda: listings.read().drop("all_stars"))
+    lookups = [Lookup(reviews, rows), Lookup(listings, rows)]
+    return with_state(rows, lookups, out, apply, lambda: listings.read().drop("all_stars"))
+
+
+def _keyed_reviews(review_items: DataFrame) -> DataFrame:
+    items = stored_reviews(review_items, KAKAOMAP).select("run_id", "date", "content", "rating")
+    return drop_nearby_repeats(items.withColumn("digest", fingerprint("date", "content")), _REVIEW_IN_RUN)
 
 
 def _add_changes(totals: DataFrame, changed_reviews: DataFrame) -> DataFrame:

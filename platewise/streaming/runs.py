@@ -1,13 +1,16 @@
 """Follow runs while their pages or log rows arrive.
 
-A run must arrive in rising `snapshot_seq` from batch to batch, in any order within one. A row at
-or below the last one seen is taken for a repeat. Each batch goes through the same operators as the
-batch jobs, so the stop rules have one definition and a long run is still spread over many tasks.
+A run must arrive in rising `snapshot_seq` from batch to batch, in any order within one. A row at or below
+the last one that counted is a repeat or out of order: it adds nothing, and is listed in `set_aside`.
+
+Each run has one row in Spark's state store (see `streaming.state`). A batch goes through the same operators
+as the batch jobs, so the stop rules have one definition and a long run is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,111 +24,146 @@ from platewise.collection.collect import (
     up_to_end,
 )
 from platewise.collection.items import ITEM_ORDER, columns_of
-from platewise.collection.pages import spread_pages
-from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, KAKAOMAP, NAVERMAP, Site, stop_rules_of
+from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, KAKAOMAP, NAVERMAP, Site, only_sites, stop_rules_of
 from platewise.collection.stop_rules import RUN_KEY, find_ends, logged_rounds, plan_runs, track_progress
 from platewise.functions.core import fingerprint
 from platewise.operators.parallel import side_by_side
-from platewise.operators.timeline import Timeline
 from platewise.sources.folders import Folder
 from platewise.sources.versions import AppendTable, UpsertTable
-from platewise.streaming.jobs import StreamJob, for_each_slice
+from platewise.streaming.jobs import StreamJob
+from platewise.streaming.state import Lookup, with_state
 from platewise.workspace import materialize
 
 _END_SCHEMA = "site string, run_id bigint, stop_seq int, reason string"
+_RUN_SCHEMA = f"{_END_SCHEMA}, n_rounds bigint, n_collected bigint, n_idle bigint, seen array<binary>"
+
+# What a batch leads to: the new states of its runs, and the rows to append to other tables.
+Effects = tuple[DataFrame, dict[AppendTable, DataFrame]]
 
 
-class RunStates:
-    """Per run: the last round that counted, the running counts there, and the reason to stop or `open`."""
+class RunBatch:
+    """A batch's rows, with the `states` of their runs before it.
+
+    A state is the last round that counted, the running counts there, the reason to stop or `open`, and
+    whatever the run has `seen`.
+    """
 
-    def __init__(self, out: Folder, sites: Sequence[Site]) -> None:
-        schema = f"{_END_SCHEMA}, n_rounds bigint, n_collected bigint, n_idle bigint"
-        self._table = UpsertTable(out / "runs", schema, RUN_KEY)
+    def __init__(self, rows: DataFrame, states: DataFrame, sites: Sequence[Site]) -> None:
+        self.states, self.timeline = states, plan_runs(rows)
         self._rules = stop_rules_of(sites)
+        self._placed = self._with_prior(rows, "stop_seq", "reason")
 
-    def advance(self, runs: DataFrame, rounds: DataFrame, timeline: Timeline, batch_no: int) -> DataFrame:
-        """Apply a batch's distinct `rounds` to those of its `runs` that are new or open, and return their states."""
+    def admitted(self) -> DataFrame:
+        """The rows that start a run or continue an open one."""
+        continues = _is_open("prior.reason") & (F.col("snapshot_seq") > F.col("prior.stop_seq"))
+        return self._placed.where(F.col("prior").isNull() | continues).drop("prior")
+
+    def behind(self) -> DataFrame:
+        """The rows at or below the `last_seq` that counted for their run."""
+        return self._placed.withColumn("last_seq", F.col("prior.stop_seq")).where("snapshot_seq <= last_seq")
+
+    def ends(self, rounds: DataFrame) -> DataFrame:
+        """The states of the runs after these distinct, admitted `rounds`."""
 
         def carried(count: str) -> Column:
             return F.col(count) + F.coalesce(F.col("prior")[count], F.lit(0))
 
-        states = self._table.read(before=batch_no, matching=runs.select(*RUN_KEY))
-        priors = states.select(*RUN_KEY, F.struct(*states.drop(*RUN_KEY).columns).alias("prior"))
-        continues = (F.col("prior.reason") == "open") & (F.col("snapshot_seq") > F.col("prior.stop_seq"))
-        with_priors = timeline.hot.join(rounds, priors, spread_by=["snapshot_seq"], how="left")
-        admitted = with_priors.where(F.col("prior").isNull() | continues)
+        rounds = self._with_prior(rounds, "n_rounds", "n_collected", "n_idle")
         idle_throughout = F.col("n_idle") == F.col("n_rounds")
-        progress = track_progress(admitted, self._rules, timeline).withColumns(
+        progress = track_progress(rounds, self._rules, self.timeline).withColumns(
             {
                 "n_idle": F.when(idle_throughout, carried("n_idle")).otherwise(F.col("n_idle")),
                 "n_rounds": carried("n_rounds"),
                 "n_collected": carried("n_collected"),
             }
         )
-        return self._table.upsert(find_ends(progress, self._rules), batch_no)
+        return materialize(find_ends(progress, self._rules)).withColumn("seen", F.lit(None).cast("array<binary>"))
+
+    def _with_prior(self, rows: DataFrame, *fields: str) -> DataFrame:
+        priors = self.states.select(*RUN_KEY, F.struct(*fields).alias("prior"))
+        return self.timeline.hot.join(rows, priors, spread_by=["snapshot_seq"], how="left")
 
 
 def signal_stops(load_rounds: DataFrame, out: Folder, sites: Sequence[Site] = BUILT_IN_SITES) -> StreamJob:
     """Append one row to `stops` for each run, in the batch that brings the round that ends it."""
-    states, stops = RunStates(out, sites), AppendTable(out / "stops", _END_SCHEMA)
+    stops = AppendTable(out / "stops", _END_SCHEMA)
 
-    def apply(rounds: DataFrame, batch_no: int) -> None:
-        ends = states.advance(rounds, rounds.distinct(), plan_runs(rounds), batch_no)
-        stops.append(_stopped(ends), batch_no)
+    def settle(batch: RunBatch) -> Effects:
+        ends = batch.ends(batch.admitted().distinct())
+        return ends, {stops: ends.where(~_is_open())}
 
-    stream = logged_rounds(load_rounds, stop_rules_of(sites))
-    return for_each_slice(stream, F.col("snapshot_seq"), out, apply, stops.read)
+    return _follow_runs(load_rounds, lambda log, _: logged_rounds(log, stop_rules_of(sites)), out, sites, settle, stops)
 
 
 def collect_while_loading(snapshots: DataFrame, out: Folder, site: Site = KAKAOMAP) -> StreamJob:
     """Append each review of a cumulative site to `reviews` when its run first sees it, until the run stops.
 
-    `seen` remembers digests of the reviews, and gains them only while their run is open.
+    An open run's state has the digests of its reviews, which are fewer than the target that would stop it.
+    They are dropped when it stops, and only the reason and the counts remain to turn later pages away.
     """
-    states, reviews = RunStates(out, [site]), _review_table(out, [site])
+    reviews = _review_table(out, [site])
     identity = [*RUN_KEY, "digest"]
-    seen = UpsertTable(out / "seen", "run_id bigint, site string, digest binary", identity, lookup=RUN_KEY)
     digest = fingerprint(*[F.col(name).cast("string") for name in site.dedup_keys or ITEM_ORDER])
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        pages = materialize(read_pages(spread_pages(batch), [site]))
-        timeline = plan_runs(pages)
-        known = seen.read(before=batch_no, matching=pages.select(*RUN_KEY))
+    def settle(batch: RunBatch) -> Effects:
+        pages = batch.admitted()
+        known = batch.states.select(*RUN_KEY, F.explode("seen").alias("digest"))
         sightings = first_sightings(pages, [site]).withColumn("digest", digest)
         sightings = materialize(sightings.join(known, identity, "anti"))
-        ends = states.advance(pages, page_rounds(pages, sightings), timeline, batch_no)
-        still_open = timeline.hot.join(sightings, ends.where("reason = 'open'"), spread_by=["digest"], how="semi")
-        side_by_side(
-            out.spark,
-            lambda: reviews.append(up_to_end(sightings, ends, timeline), batch_no),
-            lambda: seen.upsert(still_open, batch_no),
-        )
+        ends = batch.ends(page_rounds(pages, sightings))
+        digests = known.union(sightings.select(identity))
+        still_open = batch.timeline.hot.join(digests, ends.where(_is_open()), spread_by=["digest"], how="semi")
+        seen = still_open.groupBy(*RUN_KEY).agg(F.collect_list("digest").alias("seen"))
+        return ends.drop("seen").join(seen, RUN_KEY, "left"), {reviews: up_to_end(sightings, ends, batch.timeline)}
 
-    return for_each_slice(snapshots, F.col("snapshot_seq"), out, apply, reviews.read)
+    return _follow_runs(snapshots, read_pages, out, [site], settle, reviews)
 
 
 def collect_when_stopped(
     snapshots: DataFrame, out: Folder, sites: Sequence[Site] = (NAVERMAP, DININGCODE)
 ) -> StreamJob:
     """Append the reviews of a run's final page to `reviews` when it stops, or the run to `lost_runs`."""
-    states, reviews = RunStates(out, sites), _review_table(out, sites)
+    reviews = _review_table(out, sites)
     lost_runs = AppendTable(out / "lost_runs", "site string, run_id bigint, snapshot_seq int, error string")
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        pages = materialize(read_pages(spread_pages(batch), sites))
-        ends = states.advance(pages, page_rounds(pages), plan_runs(pages), batch_no)
-        last_pages = materialize(final_pages(pages, _stopped(ends), sites))
-        side_by_side(
-            out.spark,
-            lambda: reviews.append(final_page_reviews(last_pages, sites), batch_no),
-            lambda: lost_runs.append(last_pages.where(F.col("error").isNotNull()), batch_no),
-        )
+    def settle(batch: RunBatch) -> Effects:
+        pages = batch.admitted()
+        ends = batch.ends(page_rounds(pages))
+        last_pages = materialize(final_pages(pages, ends.where(~_is_open()), sites))
+        return ends, {reviews: final_page_reviews(last_pages, sites), lost_runs: last_pages.dropna(subset=["error"])}
+
+    return _follow_runs(snapshots, read_pages, out, sites, settle, reviews)
+
+
+def set_aside_rounds(out: Folder) -> AppendTable:
+    """The pages or log rows that came after a later or equal one of their run, `last_seq`, had counted."""
+    return AppendTable(out / "set_aside", "site string, run_id bigint, snapshot_seq int, last_seq int")
+
+
+def _follow_runs(
+    source: DataFrame,
+    read: Callable[[DataFrame, Sequence[Site]], DataFrame],
+    out: Folder,
+    sites: Sequence[Site],
+    settle: Callable[[RunBatch], Effects],
+    result: AppendTable,
+) -> StreamJob:
+    """Settle what `read` makes of each batch. Runs are looked up from the source itself, which parses no page."""
+    runs = UpsertTable(out / "runs", _RUN_SCHEMA, RUN_KEY, merge_every=None)
+
+    def apply(rows: DataFrame, batch_no: int, states: DataFrame) -> None:
+        batch = RunBatch(rows, states, sites)
+        ends, additions = settle(batch)
+        additions[set_aside_rounds(out)] = batch.behind()
+        appends = [partial(table.append, added, batch_no) for table, added in additions.items()]
+        side_by_side(out.spark, partial(runs.upsert, ends, batch_no), *appends)
 
-    return for_each_slice(snapshots, F.col("snapshot_seq"), out, apply, reviews.read)
+    lookup = Lookup(runs, only_sites(source, sites))
+    return with_state(read(source, sites), [lookup], out, apply, result.read, F.col("snapshot_seq"))
 
 
-def _stopped(ends: DataFrame) -> DataFrame:
-    return ends.where(F.col("reason") != "open")
+def _is_open(reason: str = "reason") -> Column:
+    return F.col(reason) == "open"
 
 
 def _review_table(out: Folder, sites: Sequence[Site]) -> AppendTable:

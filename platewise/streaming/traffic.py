@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from platewise.accounts.commands import FIELDS_OF, LOGIN, is_complete, is_op
 from platewise.accounts.requests import validate_requests
+from platewise.functions.dates import epoch_micros
 from platewise.sources.folders import Folder
 from platewise.sources.versions import DELETED, UpsertTable
-from platewise.streaming.jobs import StreamJob, for_each_batch, upsert_updates
-from platewise.workspace import materialize
+from platewise.streaming.jobs import StreamJob, upsert_updates
+from platewise.streaming.state import Lookup, with_state
 
 _SESSION_COUNTS = ("n_commands", "n_logins", "n_changes")
 
@@ -36,29 +37,39 @@ def track_sessions(commands: DataFrame, out: Folder, max_pause: timedelta = time
     """Keep `sessions` current: each email's series of commands with no pause longer than `max_pause`.
 
     Spark's session windows must either drop late rows or emit every session in every batch. Here a
-    batch rewrites only the sessions that it starts, extends or joins.
+    batch rewrites only the sessions that it starts, extends or joins. To find them, time is cut into
+    slots of `max_pause`, within which no session can end. Spark's state store holds a session under each
+    slot that it spans, and a command asks for its own slot and the two next to it.
     """
     counts = ", ".join(f"{name} bigint" for name in _SESSION_COUNTS)
     schema = f"email string, started_at timestamp_ntz, ended_at timestamp_ntz, {counts}"
-    sessions = UpsertTable(out / "sessions", schema, ["email", "started_at"], lookup=["email"])
+    sessions = UpsertTable(out / "sessions", schema, ["email", "started_at"])
+    slots = UpsertTable(out / "slots", f"{schema}, slot bigint", ["email", "slot"], merge_every=None)
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        bursts = materialize(_bursts(batch, max_pause))
-        stored = sessions.read(before=batch_no, matching=bursts.select("email"))
-        sessions.upsert(_session_changes(stored, bursts, max_pause), batch_no)
+    def slots_between(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(first, last)).alias("slot")
+
+    def apply(batch: DataFrame, batch_no: int, nearby: DataFrame) -> None:
+        changes = _session_changes(nearby.drop("slot").distinct(), _bursts(batch, max_pause), max_pause)
+        current = sessions.upsert(changes, batch_no).where(~F.col(DELETED))
+        spanned = slots_between(_slot("started_at", max_pause), _slot("ended_at", max_pause))
+        slots.upsert(current.select("*", spanned), batch_no)
 
     complete = commands.where(is_complete()).select("seq", "email", "issued_at", "op")
-    return for_each_batch(complete.dropDuplicates(["seq"]), out, apply, sessions.read)
+    own = _slot("issued_at", max_pause)
+    lookup = Lookup(slots, complete.select("email", slots_between(own - 1, own + 1)))
+    return with_state(complete.dropDuplicates(["seq"]), [lookup], out, apply, sessions.read)
 
 
-def _bursts(commands: DataFrame, max_pause: timedelta) -> DataFrame:
-    """Commands summed up per slot of `max_pause`, within which no session can end.
+def _slot(time: str, max_pause: timedelta) -> Column:
+    micros, width = epoch_micros(F.col(time)), F.lit(max_pause // timedelta(microseconds=1))
+    return F.call_function("div", micros - F.pmod(micros, width), width)
 
-    From here on an email has at most one row per slot of the calendar, however busy it is.
-    """
-    slot = F.window("issued_at", f"{max_pause // timedelta(microseconds=1)} microseconds")
+
+def _bursts(commands: DataFrame, max_pause: timedelta) -> DataFrame:
+    """Commands summed up per slot. From here on an email has at most one row for each, however busy it is."""
     return (
-        commands.groupBy("email", slot)
+        commands.groupBy("email", _slot("issued_at", max_pause).alias("slot"))
         .agg(
             F.min("issued_at").alias("started_at"),
             F.max("issued_at").alias("ended_at"),
@@ -66,7 +77,7 @@ def _bursts(commands: DataFrame, max_pause: timedelta) -> DataFrame:
             F.count_if(is_op(LOGIN)).alias("n_logins"),
             F.count_if(~is_op(LOGIN)).alias("n_changes"),
         )
-        .drop("window")
+        .drop("slot")
     )
 
 

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.collection.collect import Collection, read_pages
-from platewise.collection.sites import NAVERMAP
+from platewise.collection.sites import KAKAOMAP, NAVERMAP
+from platewise.operators.skew import PIECE_ROWS_SETTING
 from platewise.plans import collecting, recrawls, streams
 from platewise.reviews.recrawls import MasterTable
-from platewise.sources.versions import BUCKET_BYTES_SETTING
 from tests import markup_samples as samples
 from tests.support import Tables, frame, tuples_of, write_rows
 from tests.unruly import unruly_tables
@@ -19,7 +19,7 @@ from tests.unruly import unruly_tables
 
 @contextmanager
 def measured(spark, folder):
-    """The numbers of jobs run and of rows read from files within the block, which is logged to a new `folder`."""
+    """The block's jobs, its rows read from files and the most shuffled to one task, logged to a new `folder`."""
     folder.mkdir()
     jvm, context, cost = spark._jvm, spark._jsc.sc(), SimpleNamespace()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -38,6 +38,7 @@ def measured(spark, folder):
     cost.n_jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     cost.n_rows = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    cost.largest_shuffle_read = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 
 @pytest.fixture
@@ -48,26 +49,55 @@ def quiet_spark(spark, job_runs):
     return spark.newSession()
 
 
-def test_a_small_batch_reads_no_more_after_ten_times_the_history(quiet_spark, tmp_path):
-    quiet_spark.conf.set(BUCKET_BYTES_SETTING, 1 << 20)
+def request(seq, op, user):
+    body = {"email": f"user{user}@example.com", "password": "made up", "username": str(user)}
+    return {"seq": seq, "op": op, "body": json.dumps(body)}
 
-    def request(seq, op, user):
-        body = {"email": f"user{user}@example.com", "password": "made up", "username": str(user)}
-        return {"seq": seq, "op": op, "body": json.dumps(body)}
 
-    def rows_read(n_requests):
-        folder = Tables.create(tmp_path / str(n_requests)).path
-        places = str(folder), str(folder / "out"), str(folder / "inbox")
-        write_rows(folder / "inbox/0.parquet", "user_requests", [request(n, "register", n) for n in range(n_requests)])
-        streams.stream_account_service(quiet_spark, *places)
-        small = [request(0, "register", 0), *(request(n_requests + n, "login", 999 * n) for n in range(5))]
-        write_rows(folder / "inbox/1.parquet", "user_requests", small)
-        with measured(quiet_spark, folder / "events") as cost:
-            outcomes = streams.stream_account_service(quiet_spark, *places)
-        assert tuples_of(outcomes.groupBy("outcome").count()) == [("ok", n_requests + 5)]
-        return cost.n_rows
+def serve(spark, folder, requests):
+    """Deliver the requests to the account stream in `folder`, and return its outcomes and what they cost."""
+    write_rows(folder / f"inbox/{requests[-1]['seq']}.parquet", "user_requests", requests)
+    with measured(spark, folder / f"events-{requests[-1]['seq']}") as cost:
+        outcomes = streams.stream_account_service(spark, str(folder), str(folder / "out"), str(folder / "inbox"))
+    return dict(tuples_of(outcomes.groupBy("outcome").count())), cost
+
+
+def test_a_batch_of_any_size_reads_no_more_after_ten_times_the_history(quiet_spark, tmp_path):
+    def rows_read(n_accounts):
+        folder, n_served, costs = Tables.create(tmp_path / str(n_accounts)).path, n_accounts, []
+        serve(quiet_spark, folder, [request(n, "register", n) for n in range(n_accounts)])
+        for n_logins in (5, 5000):
+            logins = [request(n_served + n, "login", n * (n_accounts // n_logins)) for n in range(n_logins)]
+            outcomes, cost = serve(quiet_spark, folder, [request(0, "register", 0), *logins])
+            n_served += n_logins
+            assert outcomes == {"ok": n_served}
+            costs.append(cost.n_rows)
+        return costs
+
+    few, many = rows_read(5_000)
+    assert rows_read(50_000) == [few, many]
+    assert 0 < few <= 15 * 5 and many <= 15 * 5000
 
-    assert 0 < rows_read(50_000) <= 1.5 * rows_read(5_000) < 5_000
+
+def test_a_stream_splits_an_email_that_has_a_third_of_the_requests(quiet_spark, tmp_path):
+    quiet_spark.conf.set(PIECE_ROWS_SETTING, 500)
+    quiet_spark.conf.set("spark.sql.shuffle.partitions", 8)
+    quiet_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    log = [request(n, "delete" if n % 6 == 3 else "register", n if n % 3 else "hot") for n in range(30_000)]
+    outcomes, cost = serve(quiet_spark, Tables.create(tmp_path).path, log)
+    assert outcomes == {"ok": 30_000} and 0 < cost.largest_shuffle_read < 10_000
+
+
+def test_the_pages_of_a_scrolling_run_are_stored_as_their_differences(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 30)
+    items = [samples.kakaomap_item(str(n)) for n in range(200)]
+    pages = [samples.kakaomap_page(items[n::-1] if n % 2 else items[: n + 1]) for n in range(200)]
+    snapshots = frame(session, samples.run_snapshots("kakaomap", 1, pages), "snapshots").coalesce(2)
+    assert read_pages(snapshots, [KAKAOMAP]).agg(F.sum(F.size("items"))).first()[0] <= 2 * 200
+    reviews = Collection(snapshots, [KAKAOMAP]).reviews()
+    expected = [(n, 0 if n % 2 else n, str(n)) for n in range(200)]
+    assert sorted(tuples_of(reviews, "snapshot_seq", "item_pos", "content")) == expected
 
 
 def test_a_long_run_keeps_the_items_of_few_pages(spark):

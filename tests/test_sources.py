@@ -14,7 +14,7 @@ from platewise.sources.page_files import scan_page_files, write_page_files
 from platewise.sources.review_csv import read_site_csv, write_site_csv
 from platewise.sources.tables import read_table
 from platewise.sources.user_store import read_store, write_store
-from platewise.sources.versions import BUCKET_BYTES_SETTING, AppendTable, UpsertTable
+from platewise.sources.versions import AppendTable, UpsertTable
 from platewise.workspace import iterate, materialize, scratch_scope, shared_folder, staging
 from tests.markup_samples import run_snapshots
 from tests.models.exports import BOM, read_csv
@@ -168,19 +168,17 @@ def test_upserts_and_deletes_across_merges(spark, out):
     assert not any("version=0" in file for file in table.read().inputFiles())
 
 
-def test_a_lookup_opens_few_buckets_and_agrees_with_a_dict(spark, tmp_path):
-    session, random, schema = spark.newSession(), Random(0), "key int, value int, is_deleted boolean"
-    session.conf.set(BUCKET_BYTES_SETTING, 4000)
-    table, expected = UpsertTable(Folder(session, tmp_path), "key int, value int", ["key"], merge_every=2), {}
+def test_a_table_merged_in_tiers_opens_few_folders_and_agrees_with_a_dict(spark, out):
+    random, schema = Random(0), "key int, value int, is_deleted boolean"
+    table, expected = UpsertTable(out, "key int, value int", ["key"], merge_every=2), {}
     for version in range(-1, 5):
         batch = [(key, version, random.random() < 0.2) for key in random.sample(range(3000), 1000)]
-        table.upsert(frame(session, batch, schema), version)
+        table.upsert(frame(spark, batch, schema), version)
         expected |= {key: None if is_deleted else value for key, value, is_deleted in batch}
     for keys in ([7], range(0, 3000, 100), range(0, 3000, 2)):
-        found = table.read(matching=frame(session, [(key,) for key in keys], "key int"))
+        found = table.read(matching=frame(spark, [(key,) for key in keys], "key int"))
         assert dict(tuples_of(found)) == {key: expected[key] for key in keys if expected.get(key) is not None}
-    one_key = table.read(matching=frame(session, [(7,)], "key int"))
-    assert len(one_key.inputFiles()) == 3 < len(table.read().inputFiles()) / 3
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
 def test_iterating_and_staging_leave_only_their_result(spark):

@@ -9,15 +9,16 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from platewise.collection.sites import KAKAOMAP
 from platewise.plans import streams
 from platewise.sources.tables import stream_table
 from platewise.sources.versions import Versions
-from platewise.streaming import reviews, runs, traffic
-from platewise.streaming.jobs import MAX_SPLITS_SETTING
+from platewise.streaming import accounts, reviews, runs, traffic
+from platewise.streaming.state import MAX_SPLITS_SETTING
 from tests import markup_samples as samples
-from tests.support import Tables, tuples_of, write_rows
+from tests.support import Tables, frame, tuples_of, write_rows
 
 NOON = datetime(2025, 4, 1, 12)
 ANN = {"email": "ann@example.com", "password": "old", "username": "Ann"}
@@ -61,6 +62,11 @@ def command(seq, op, arrival=0, minute=0, **fields):
     return {**ANN, **times, "seq": seq, "op": op, **fields}
 
 
+def state_of(out):
+    """The keys and values in the stream's state store."""
+    return out.spark.read.format("statestore").load((out / "checkpoint").path).select("key.*", "value.*")
+
+
 def test_a_stop_is_signalled_in_its_batch_and_once_despite_a_crash(deliver, crash_after_commit):
     feed = partial(deliver, streams.stream_run_cutoffs, "load_rounds")
     log = [{"site": "kakaomap", "run_id": 1, "snapshot_seq": seq, "n_new": 200} for seq in range(5)]
@@ -79,6 +85,19 @@ def test_seen_reviews_and_the_stall_count_survive_restarts(deliver):
     assert tuples_of(feed(run), "snapshot_seq", "content") == [(0, "a"), (2, "b")]
 
 
+def test_a_run_that_stops_leaves_no_digest_in_the_state_and_stays_stopped(deliver, out, crash_after_commit):
+    feed = partial(deliver, streams.stream_kakaomap_reviews, "snapshots", target=4)
+    pages = [samples.kakaomap_page(map(samples.kakaomap_item, texts)) for texts in ("ab", "x", "abc", "abcd", "abcde")]
+    first, second = (samples.run_snapshots("kakaomap", run_id, pages) for run_id in (1, 2))
+    feed([first[0], first[2], second[0]])
+    crash_after_commit("reviews", lambda: feed([first[3], second[2]]))
+    emitted = feed([*first, second[1]])
+    assert tuples_of(emitted, "run_id", "content") == [(1, text) for text in "abcd"] + [(2, text) for text in "abc"]
+    assert tuples_of(state_of(out), "run_id", F.array_size("max.row.seen")) == [(1, None), (2, 3)]
+    set_aside = runs.set_aside_rounds(out).read()
+    assert tuples_of(set_aside, "run_id", "snapshot_seq") == [(1, 0), (1, 1), (1, 2), (1, 3), (2, 1)]
+
+
 def test_a_repeated_page_adds_nothing_on_a_site_without_a_duplicate_key(spark, tmp_path, out):
     run = samples.run_snapshots("kakaomap", 1, [samples.kakaomap_page([samples.kakaomap_item("a")])] * 2)
     for n_pages in (1, 2):
@@ -107,6 +126,27 @@ def test_a_request_is_applied_once_despite_repeats_and_a_crash(deliver, crash_af
     assert tuples_of(feed([log[0], log[2]]), "seq", "outcome") == [(0, "ok"), (1, "ok"), (2, "ok")]
 
 
+def test_a_request_that_comes_out_of_order_is_kept_and_told_from_a_repeat(spark, deliver, out):
+    feed = partial(deliver, streams.stream_account_service, "user_requests")
+    ops = ["login", "delete", "register", "login", "login"]
+    log = [{"seq": seq, "op": op, "body": json.dumps(ANN)} for seq, op in enumerate(ops)]
+    feed([log[1], log[3]])
+    assert tuples_of(feed(log[1:]), "seq", "outcome") == [(1, "ok"), (3, "not_found"), (4, "not_found")]
+    assert tuples_of(streams.unanswered_commands(spark, out.path)) == [(2, "register", *ANN.values(), None)]
+    assert tuples_of(state_of(out), "email", "max.row") == [(ANN["email"], None)]
+
+
+def test_a_running_stream_sees_in_each_batch_what_the_one_before_it_changed(spark, tmp_path, out):
+    (tmp_path / "inbox").mkdir()
+    requests = spark.readStream.schema("seq bigint, op string, body string").option("maxFilesPerTrigger", 1)
+    job = accounts.serve_requests(requests.parquet(str(tmp_path / "inbox")), out, frame(spark, [ANN], "user_accounts"))
+    for seq, op in enumerate(["delete", "register", "register"]):
+        write_rows(tmp_path / f"inbox/{seq}.parquet", "user_requests", [{"seq": seq, "op": op, "body": json.dumps(ANN)}])
+        os.utime(tmp_path / f"inbox/{seq}.parquet", (seq + 1, seq + 1))
+    job.catch_up()
+    assert tuples_of(job.result(), "seq", "outcome") == [(0, "ok"), (1, "ok"), (2, "exists")]
+
+
 def test_a_delivery_dated_a_month_back_is_not_skipped(deliver):
     feed = partial(deliver, streams.stream_account_service, "user_requests")
     log = [{"seq": seq, "op": op, "body": json.dumps(ANN)} for seq, op in enumerate(["delete", "register", "login"])]
@@ -154,6 +194,13 @@ def test_a_late_delete_lets_a_failed_registration_succeed(deliver, crash_after_c
     assert tuples_of(feed([command(4, "delete")])) == []
 
 
+def test_a_late_delete_finds_a_registration_that_the_journal_had_no_room_for(deliver, out):
+    feed = partial(deliver, streams.stream_user_table, "user_commands")
+    feed([command(seq, "register", username=str(seq)) for seq in range(0, 400, 2)])
+    assert tuples_of(state_of(out), F.size("max.row.commands")) == [(16,)]
+    assert tuples_of(feed([command(301, "delete")])) == [(ANN["email"], "old", "302", 302)]
+
+
 def test_an_older_crawl_that_arrives_late_does_not_replace_a_rating(deliver, crash_after_commit):
     feed = partial(deliver, streams.stream_place_ratings, "saved_reviews")
 
@@ -214,3 +261,17 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
     (state,) = query.recentProgress[0].stateOperators
     assert job.result().count() == 1
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_reviews_that_have_left_a_bounded_state_are_neither_lost_nor_doubled(deliver, out, crash_after_commit):
+    feed = partial(deliver, streams.stream_dedup_reviews, "review_items", state_hours=0.1 / 3600)
+
+    def items(run_id, texts):
+        return [{"run_id": run_id, "site": "kakaomap", "content_nodes": [(text, "text")]} for text in texts]
+
+    feed(items(1, "abca"))
+    feed(items(2, "a"))
+    assert tuples_of(state_of(out), "run_id") == [(2,)]
+    crash_after_commit("reviews", lambda: feed(items(1, "cd"), days_old=30))
+    emitted = feed(items(1, "ade") + items(2, "ab"))
+    assert tuples_of(emitted, "run_id", "content") == [(1, text) for text in "abcde"] + [(2, "a"), (2, "b")]
