@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from platewise.accounts.replay import final_accounts
 from platewise.operators.picks import last_by
 from platewise.sources.folders import Folder
+from platewise.sources.swaps import SwappedFolder
 from platewise.sources.user_store import ACCOUNT_COLUMNS, FILE_NOT_FOUND, live_entries, read_store, write_store
-from platewise.sources.versions import Versions
 from platewise.workspace import materialize, scratch_scope
 
 _FILE_ORDER = ["saved_at", "file_id"]
@@ -63,28 +63,26 @@ class WorkingStore:
     """A JSON store that batches of commands replace, and that knows how far the log has been applied.
 
     A new store and that position are published in one step, so a job that is stopped at any moment
-    can be started again with the same log.
+    can be started again with the same log. Superseded stores aren't kept.
     """
 
     def __init__(self, folder: Folder) -> None:
-        self._versions = Versions(folder)
+        self._folder = folder
 
     def exists(self) -> bool:
-        return bool(self._versions.committed())
+        return SwappedFolder(self._folder).notes() is not None
 
     def create(self, accounts: DataFrame) -> None:
-        self._replace(0, accounts, applied_through=None)
-
-    def folder(self) -> Folder:
-        """Where the current store's files lie."""
-        return self._versions[self._current()]
+        self._replace(accounts, applied_through=None)
 
     def accounts(self) -> DataFrame:
-        return read_store(self.folder()).select(*ACCOUNT_COLUMNS)
+        return read_store(self._folder).select(*ACCOUNT_COLUMNS)
 
     def applied_through(self) -> int | None:
         """The last `seq` of the log that the store reflects."""
-        return self._versions.notes(self._current())["applied_through"]
+        if (notes := SwappedFolder(self._folder).notes()) is None:
+            raise ValueError(FILE_NOT_FOUND)
+        return notes["applied_through"]
 
     def pending(self, log: DataFrame) -> DataFrame:
         """The part of a log that the store doesn't reflect yet."""
@@ -96,16 +94,8 @@ class WorkingStore:
         done = self.applied_through()
         if done is None or through_seq > done:
             batch = self.pending(commands).where(F.col("seq") <= through_seq)
-            self._replace(self._current() + 1, final_accounts(self.accounts(), batch), through_seq)
-
-    def _current(self) -> int:
-        if not self.exists():
-            raise ValueError(FILE_NOT_FOUND)
-        return self._versions.committed()[-1]
-
-    def _replace(self, version: int, accounts: DataFrame, applied_through: int | None) -> None:
-        def write(folder: Folder) -> None:
-            with scratch_scope(folder.spark):
-                write_store(materialize(accounts), folder)
+            self._replace(final_accounts(self.accounts(), batch), through_seq)
 
-        self._versions.commit(version, write, applied_through=applied_through)
+    def _replace(self, accounts: DataFrame, applied_through: int | None) -> None:
+        with scratch_scope(self._folder.spark):
+            write_store(materialize(accounts), self._folder, applied_through=applied_through)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -66,10 +67,18 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.isDirectory(path)
+
     def holds(self, other: Folder) -> bool:
         """Whether `other` is this folder or lies somewhere below it."""
-        outer, inner = (system.makeQualified(path).toString() for system, path in (self._resolve(), other._resolve()))
-        return f"{inner}/".startswith(f"{outer}/")
+        return f"{other.uri()}/".startswith(f"{self.uri()}/")
+
+    def uri(self) -> str:
+        """The absolute path with its file system, as Hadoop writes it."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
 
     def task_uri(self) -> str:
         """The URI by which Python tasks reach this existing folder through `pyarrow.fs`.
@@ -133,7 +142,7 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A folder with a fresh random name that this run made. No other kind can be removed."""
+    """A folder with a fresh random name that this run made, and may therefore remove."""
 
     def __init__(self, parent: Folder) -> None:
         super().__init__(parent.spark, (parent / f"scratch-{uuid.uuid4().hex}").path)
@@ -148,6 +157,24 @@ class ScratchFolder(Folder):
         system.deleteOnExit(path)
 
 
+class Draft(Folder):
+    """A folder that `write` fills afresh. Only the files that it wrote can be removed."""
+
+    def __init__(self, place: Folder, write: Callable[[Folder], object]) -> None:
+        super().__init__(place.spark, place.path)
+        write(place)
+        system, path = self._resolve()
+        self._written = [found.getPath() for found in system.listStatus(path) if found.isFile()]
+
+    def remove(self, first: str) -> None:
+        """Remove those files, beginning with the one named, and the folder if that leaves it empty."""
+        system, path = self._resolve()
+        for file in sorted(self._written, key=lambda file: file.getName() != first):
+            system.delete(file, False)
+        if not system.listStatus(path):
+            system.delete(path, False)
+
+
 def escape_name(text: str) -> str:
     """Text that is safe as part of one folder name, in the %XX form that Spark reads in partition values."""
     return re.sub(r"[^A-Za-z0-9_\x80-\U0010ffff-]", lambda unsafe: f"%{ord(unsafe[0]):02X}", text)

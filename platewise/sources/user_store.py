@@ -2,68 +2,65 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions import json_text
 from platewise.functions.core import computed_once, let
-from platewise.sources.folders import Folder, ScratchFolder
+from platewise.operators.picks import last_by
+from platewise.sources.folders import Folder
+from platewise.sources.json_ranges import object_parts
+from platewise.sources.swaps import SwappedFolder
+from platewise.workspace import materialize, scratch_scope
 
 ACCOUNT_COLUMNS = ["email", "password", "username"]
 FILE_NOT_FOUND = "File not found"
 
 _DAMAGED = "Damaged store file %s: %s"
 _ENTRY_OVERHEAD_BYTES = 50
-_REPLACED = ".replaced"
+_RANGES_IN_A_LARGE_FILE = 8
 
 
-def write_store(accounts: DataFrame, store: Folder, shard_bytes: int = 8 << 20) -> None:
+def write_store(accounts: DataFrame, store: Folder, shard_bytes: int = 8 << 20, **notes: object) -> None:
     """Replace the store with `accounts`, as ASCII-only files of roughly `shard_bytes` each.
 
-    Emails are unique and spread by hash, so no shard outgrows the others. No accounts give `{}`.
-    The new store is written aside and swapped in when complete. The old one then lies in
-    `<store>.replaced`, where it is left to the storage's retention rules.
+    Emails are unique and spread by hash, so no shard outgrows the others. No accounts give `{}`. The new
+    store is swapped in when complete, together with `notes`, and no entry of the old one is left anywhere.
     """
-    entry_bytes = F.octet_length(F.concat("email", *ACCOUNT_COLUMNS)) + _ENTRY_OVERHEAD_BYTES
-    total_bytes = accounts.agg(F.sum(entry_bytes)).first()[0]
-    if total_bytes is None:
-        bodies = store.spark.range(1, numPartitions=1).select(F.lit("{}"))
-    else:
-        entries = F.sort_array(F.collect_list(F.struct("email", F.struct(*ACCOUNT_COLUMNS))))
-        body = F.to_json(F.map_from_entries(entries), {"writeNonAsciiCharacterAsCodePoint": "true"})
-        n_shards = total_bytes // shard_bytes + 1
-        sharded = accounts.withColumn("shard", F.pmod(F.xxhash64("email"), n_shards))
-        # By range, so that the first partition has a shard. Spark writes a file for it even if it is empty.
-        bodies = sharded.repartitionByRange(n_shards, "shard").groupBy("shard").agg(body).drop("shard")
-    drafts = ScratchFolder(store / "..")
-    try:
-        bodies.write.option("maxRecordsPerFile", 1).text((drafts / "store").path)
-        if store.exists():
-            replaced = store.with_suffix(_REPLACED)
-            replaced.create()
-            store.move_to(replaced / f"{max(map(int, replaced.children()), default=0) + 1:08d}")
-        (drafts / "store").move_to(store)
-    finally:
-        drafts.remove()
-
-
-def read_store(store: Folder) -> DataFrame:
+    swapped = SwappedFolder(store)
+    if not swapped.is_unfinished():
+        swapped.replace(partial(_write_files, _shards(accounts, shard_bytes)), _copy_files, **notes)
+        return
+    # The accounts may have been read from the draft that is about to be written again.
+    with scratch_scope(store.spark):
+        swapped.replace(partial(_write_files, _shards(materialize(accounts), shard_bytes)), _copy_files, **notes)
+
+
+def read_store(store: Folder, range_bytes: int = 4 << 20) -> DataFrame:
     """The accounts of a store, a file or a folder, each with its `store_key`.
 
-    The store is what the service works from, so a damaged one fails the job that reads it rather
-    than passing for one with fewer accounts. If a swap broke off halfway, the old store is read.
+    The store is what the service works from, so a lost or damaged one fails the job that reads it rather
+    than passing for an older or a smaller one. A file of over eight times `range_bytes`, such as the
+    service's own, is read in parts of about that size by many tasks, which must reach it by `pyarrow.fs`.
     """
-    replaced = store.with_suffix(_REPLACED)
-    if not store.exists() and replaced.children():
-        store = replaced / replaced.children()[-1]
-    sizes = store.file_sizes() if store.exists() else {}
+    swapped = SwappedFolder(store)
+    place = swapped.current()
+    sizes = place.file_sizes() if place.exists() else {}
     if not sizes:
         raise ValueError(FILE_NOT_FOUND)
+    for name in swapped.lost_files():
+        raise ValueError(_DAMAGED % (name, FILE_NOT_FOUND))
     # Spark would pass over a file that a crash has cut down to nothing.
     if not all(sizes.values()):
         raise ValueError(_DAMAGED % (min(sizes, key=sizes.get), "empty"))
-    files = store.spark.read.text(store.path, wholetext=True)
-    entries = parse_stores(files.select(F.col("_metadata.file_name").alias("file_id"), F.col("value").alias("body")))
+    large = {name: size for name, size in sizes.items() if size > _RANGES_IN_A_LARGE_FILE * range_bytes}
+    files = store.spark.read.text(place.path, wholetext=True)
+    files = files.select(F.col("_metadata.file_name").alias("file_id"), F.col("value").alias("body"))
+    entries = parse_stores(files.where(~F.col("file_id").isin(list(large))))
+    if large:
+        entries = entries.unionByName(_parse_in_parts(object_parts(place, large, range_bytes)).select(entries.columns))
     damage = F.raise_error(F.format_string(_DAMAGED, "file_id", _defect()))
     is_live = F.when(_defect().isNotNull(), damage).otherwise(F.col("state") == "live")
     return entries.where(is_live).select("store_key", *ACCOUNT_COLUMNS)
@@ -107,6 +104,35 @@ def store_defects(entries: DataFrame) -> DataFrame:
     return entries.select("file_id", "store_key", _defect().alias("reason"), "rejected").dropna(subset=["reason"])
 
 
+def _shards(accounts: DataFrame, shard_bytes: int) -> DataFrame:
+    entry_bytes = F.octet_length(F.concat("email", *ACCOUNT_COLUMNS)) + _ENTRY_OVERHEAD_BYTES
+    total_bytes = accounts.agg(F.sum(entry_bytes)).first()[0]
+    if total_bytes is None:
+        return accounts.sparkSession.range(1, numPartitions=1).select(F.lit("{}"))
+    entries = F.sort_array(F.collect_list(F.struct("email", F.struct(*ACCOUNT_COLUMNS))))
+    body = F.to_json(F.map_from_entries(entries), {"writeNonAsciiCharacterAsCodePoint": "true"})
+    n_shards = total_bytes // shard_bytes + 1
+    sharded = accounts.withColumn("shard", F.pmod(F.xxhash64("email"), n_shards))
+    # By range, so that the first partition has a shard. Spark writes a file for it even if it is empty.
+    return sharded.repartitionByRange(n_shards, "shard").groupBy("shard").agg(body).drop("shard")
+
+
+def _write_files(bodies: DataFrame, folder: Folder) -> None:
+    bodies.write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder.path)
+
+
+def _copy_files(source: Folder, target: Folder) -> None:
+    _write_files(source.spark.read.text(source.path, wholetext=True).select(F.rtrim("value", F.lit("\n"))), target)
+
+
+def _parse_in_parts(parts: DataFrame) -> DataFrame:
+    """`parse_stores` for files that were cut at commas. A key's last part counts, and no comma may be spare."""
+    entries = parse_stores(parts)
+    has_spare_comma = F.col("store_key").isNull() & ~F.col("is_whole")
+    entries = entries.withColumn("file_status", F.when(has_spare_comma, "malformed").otherwise(F.col("file_status")))
+    return last_by(entries, ["file_id", "store_key"], ["part_start"])
+
+
 def _account_fields(members: Column) -> Column:
     fields = {name: json_text.member(members, name)["value"] for name in ACCOUNT_COLUMNS}
     return F.struct(*[json_text.as_string(value).alias(name) for name, value in fields.items()])

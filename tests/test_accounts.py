@@ -149,7 +149,7 @@ def test_resuming_needs_a_working_store(spark, data_dir, out):
 
 
 def test_the_working_store_survives_a_stop_and_a_write_that_breaks_off(spark, data_dir, out, monkeypatch):
-    def break_off(accounts, folder):
+    def break_off(bodies, folder):
         folder.create()
         Path(folder.path, "part-0.txt").write_text('{"half": ')
         raise OSError("disk full")
@@ -160,7 +160,7 @@ def test_the_working_store_survives_a_stop_and_a_write_that_breaks_off(spark, da
     assert (len(halfway), store.applied_through()) == (2, 5)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(stores, "write_store", break_off)
+        patch.setattr("platewise.sources.user_store._write_files", break_off)
         resume_account_store(spark, data_dir, out.path)
     assert (tuples_of(store.accounts()), store.applied_through()) == (halfway, 5)
 
