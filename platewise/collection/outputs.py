@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,11 +16,13 @@ from platewise.functions.text import or_empty
 from platewise.operators.parallel import side_by_side
 from platewise.sources.folders import Folder
 from platewise.sources.local import empty_frame
-from platewise.sources.review_csv import csv_folder, write_site_csv
+from platewise.sources.review_csv import csv_folder, write_site_csv, write_sites_csv
 from platewise.workspace import output_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
+_CSV_ORDER = ["run_id", *ITEM_ORDER]
+
 
 def collect_reviews(
     snapshots: DataFrame,
@@ -42,8 +44,7 @@ def collect_reviews(
         # All partitions of the table get the same columns, whichever sites are collected together.
         reviews = reviews.withColumns({name: F.lit("") for name in ALL_COLUMNS if name not in reviews.columns})
         kept = _replace_sites(out / "reviews", reviews, sites)
-        exports = [partial(_export, kept, site, out) for site in sites]
-        side_by_side(spark, lambda: _save_runs(collection.runs(kept), sites, out), *exports)
+        side_by_side(spark, lambda: _save_runs(collection.runs(kept), sites, out), *_exports(kept, sites, out))
     return kept.select("site", "run_id", *ITEM_ORDER, "place_id", *columns_of(sites))
 
 
@@ -60,9 +61,16 @@ def _replace_sites(table: Folder, rows: DataFrame, sites: Sequence[Site]) -> Dat
     return stored.where(F.col("site").isin([site.name for site in sites]))
 
 
+def _exports(kept: DataFrame, sites: Sequence[Site], out: Folder) -> list[Callable[[], None]]:
+    """One write for several sites that all have the same header, as registered ones do; else one per site."""
+    if len(sites) > 1 and len({site.columns for site in sites}) == 1:
+        return [partial(write_sites_csv, kept, out, [site.name for site in sites], sites[0].columns, _CSV_ORDER)]
+    return [partial(_export, kept, site, out) for site in sites]
+
+
 def _export(kept: DataFrame, site: Site, out: Folder) -> None:
     own = (out / "reviews").partition("site", site.name).read(kept.drop("site").schema)
-    write_site_csv(own.withColumn("site", F.lit(site.name)), out, site.name, site.columns, ["run_id", *ITEM_ORDER])
+    write_site_csv(own.withColumn("site", F.lit(site.name)), out, site.name, site.columns, _CSV_ORDER)
 
 
 def _save_runs(runs: DataFrame, sites: Sequence[Site], out: Folder) -> None:

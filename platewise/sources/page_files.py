@@ -1,4 +1,7 @@
-"""Snapshots as plain HTML files: `site=<site>/shard=<n>/<run_id>_<snapshot_seq>.html`, shards optional."""
+"""Snapshots as plain HTML files: `site=<site>/shard=<n>/<run_id>_<snapshot_seq>.html`, shards optional.
+
+Beside them, `_deliveries` has numbered receipts that name the files of each delivery, for streams to follow.
+"""
 
 from __future__ import annotations
 
@@ -8,39 +11,42 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators.skew import use_all_cores
+from platewise.sources import page_source
 from platewise.sources.folders import Folder
-from platewise.sources.local import empty_frame
-from platewise.sources.tables import ANY_FILE_AGE
+from platewise.sources.versions import AppendTable
+from platewise.workspace import materialize, scratch_scope
+
+cloudpickle.register_pickle_by_value(page_source)
 
-_PAGE_PATH = r"/site=([^/]*)/(?:shard=[^/]*/)?(-?[0-9]+)_(-?[0-9]+)\.html\z"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_TASKS_VERIFIED = 100
+_FILES_VERIFIED = 100
+_FILES_PER_RECEIPT = 10_000
 
 
 def scan_page_files(folder: Folder, site: str | None = None, streaming: bool = False) -> DataFrame:
-    """One snapshot per file, with its whole text as `html`. Choosing a site doesn't even list the others."""
-    source = folder if site is None else folder / f"site={quote(site, safe='')}"
-    if not streaming and folder.exists() and not source.exists():
-        files = empty_frame(folder.spark, _FILE_SCHEMA)
-    else:
-        reader = folder.spark.readStream.options(**ANY_FILE_AGE) if streaming else folder.spark.read
-        files = reader.load(source.path, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.html", recursiveFileLookup=True)
-    site_name, run_id, snapshot_seq = (F.regexp_extract("path", _PAGE_PATH, group) for group in (1, 2, 3))
-    return files.where(F.col("path").rlike(_PAGE_PATH)).select(
-        F.url_decode(site_name).alias("site"),
-        run_id.cast("bigint").alias("run_id"),
-        snapshot_seq.cast("int").alias("snapshot_seq"),
+    """One snapshot per file, with its whole text as `html`. Choosing a site doesn't even list the others.
+
+    A batch reads the files that are there. A stream reads the deliveries, so a page delivered twice comes twice.
+    """
+    return _load(folder, streaming, **({} if site is None else {"site": site})).select(
+        *("site", "run_id", "snapshot_seq"),
         F.lit(None).cast("bigint").alias("place_id"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )
 
 
+def announce_page_files(folder: Folder) -> DataFrame:
+    """Make a delivery of the pages that no receipt names yet, as a collector leaves them, and return each `file`."""
+    found = _load(folder, streaming=False, names_only=True).select("file")
+    return _deliver(found.join(_receipts(folder).read(), "file", "anti"), folder)
+
+
 def write_page_files(snapshots: DataFrame, folder: Folder, n_shards: int = 16) -> None:
-    """Write each non-empty page as a file that holds nothing else. Raise `n_shards` for large archives.
+    """Deliver each non-empty page as a file that holds nothing else. Raise `n_shards` for large archives.
 
     Spark's text writer would add a line end, so the tasks write the files themselves. Each is moved
     into place when complete, so repeated rows and retried tasks just replace it with its equal.
@@ -53,6 +59,7 @@ def write_page_files(snapshots: DataFrame, folder: Folder, n_shards: int = 16) -
         system, root = FileSystem.from_uri(uri)
         draft_name, made = f".{uuid.uuid4().hex}", set()
         for batch in batches:
+            written = []
             for site, shard, name, page in zip(*batch.columns):
                 parent = f"site={quote(site.as_py(), safe='')}/shard={shard.as_py()}"
                 if parent not in made:
@@ -60,10 +67,9 @@ def write_page_files(snapshots: DataFrame, folder: Folder, n_shards: int = 16) -
                     made.add(parent)
                 with system.open_output_stream(f"{root}/{parent}/{draft_name}") as file:
                     file.write(page.as_buffer())
-                written = f"{parent}/{name.as_py()}"
-                system.move(f"{root}/{parent}/{draft_name}", f"{root}/{written}")
-        if made:
-            yield pa.record_batch({"file": [written]})
+                written.append(f"{parent}/{name.as_py()}")
+                system.move(f"{root}/{parent}/{draft_name}", f"{root}/{written[-1]}")
+            yield pa.record_batch({"file": pa.array(written, pa.string())})
 
     pages = use_all_cores(snapshots.where(F.col("html") != ""), "run_id", "snapshot_seq").select(
         "site",
@@ -71,7 +77,28 @@ def write_page_files(snapshots: DataFrame, folder: Folder, n_shards: int = 16) -
         F.format_string("%d_%d.html", "run_id", "snapshot_seq").alias("name"),
         "html",
     )
-    last_of_tasks = pages.mapInArrow(write, "file string").orderBy(F.hash("file")).take(_TASKS_VERIFIED)
-    for (file,) in last_of_tasks:
-        if not (folder / file).exists():
-            raise OSError(f"A task wrote {file}, but it isn't in {folder}. Choose a folder that all executors share.")
+    with scratch_scope(folder.spark, within=folder):
+        files = materialize(pages.mapInArrow(write, "file string"))
+        for (file,) in files.orderBy(F.hash("file")).take(_FILES_VERIFIED):
+            if not (folder / file).exists():
+                raise OSError(f"A task wrote {file}, but not in {folder}. Choose a folder that all executors share.")
+        _deliver(files.distinct(), folder)
+
+
+def _load(folder: Folder, streaming: bool, **options: str | bool) -> DataFrame:
+    spark = folder.spark
+    spark.dataSource.register(page_source.PageFiles)
+    reader = (spark.readStream if streaming else spark.read).format(page_source.PageFiles.name())
+    return reader.load(uri=folder.task_uri(), min_tasks=spark.sparkContext.defaultParallelism, **options)
+
+
+def _receipts(folder: Folder) -> AppendTable:
+    return AppendTable(folder / page_source.DELIVERIES, "file string")
+
+
+def _deliver(files: DataFrame, folder: Folder) -> DataFrame:
+    receipts = _receipts(folder)
+    number = len(receipts.versions.committed())
+    writer = files.sortWithinPartitions("file").write.mode("overwrite").option("maxRecordsPerFile", _FILES_PER_RECEIPT)
+    receipts.versions.commit(number, lambda delivery: writer.parquet(delivery.path))
+    return receipts.read_versions([number])

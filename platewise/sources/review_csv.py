@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 from platewise.functions.csv_text import BOM
 from platewise.sources.folders import Folder, escape_name
+from platewise.sources.local import small_frame
+from platewise.workspace import scratch_scope
 
 # RFC 4180 quoting with no text altered. CRLF as the line end would also rewrite those inside reviews.
 _DIALECT = {
@@ -19,6 +23,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_WRITING = {**_DIALECT, "emptyValue": ""}
 _RUN_STRETCH = 50_000
 
 
@@ -34,11 +39,38 @@ def write_site_csv(reviews: DataFrame, out: Folder, site: str, columns: Sequence
     records in that order, and only a huge run continues in the next file. Each file starts with
     the BOM and the header. Without records there is one file with just these.
     """
-    run, *positions = order
-    stretch = [F.floor(F.col(position) / _RUN_STRETCH) for position in positions[:1]]
-    in_order = reviews.where(F.col("site") == site).repartitionByRange(run, *stretch).sortWithinPartitions(*order)
-    records = in_order.select(*columns).toDF(BOM + columns[0], *columns[1:])
-    records.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(csv_folder(out, site).path)
+    records = _in_order(reviews.where(F.col("site") == site), order).select(*columns).toDF(*_header(columns))
+    records.write.mode("overwrite").options(**_WRITING).csv(csv_folder(out, site).path)
+
+
+def write_sites_csv(
+    reviews: DataFrame, out: Folder, sites: Sequence[str], columns: Sequence[str], order: Sequence[str]
+) -> None:
+    """`write_site_csv` for any number of sites with the same columns, in one write.
+
+    Spark names partition folders itself, unless a table tells it where they lie. So the sites' folders are made
+    the partitions of an external table, which is in the session's catalog for the length of this write. Spark
+    commits the tasks and replaces the folders as for any other table.
+    """
+    spark, table = out.spark, f"review_csv_{uuid.uuid4().hex}"
+    fields = ", ".join(f"`{name}` string" for name in _header(columns))
+    options = ", ".join(f"{name} {_literal(value)}" for name, value in _WRITING.items())
+    folders = [csv_folder(out, site) for site in sites]
+    places = " ".join(f"PARTITION (site_no = {n}) LOCATION {_literal(one.uri())}" for n, one in enumerate(folders))
+    numbered = reviews.join(small_frame(spark, enumerate(sites), "site_no int, site string"), "site")
+    with scratch_scope(spark, within=out) as scratch:
+        spark.sql(
+            f"""CREATE TABLE {table} ({fields}, site_no int) USING csv PARTITIONED BY (site_no)
+                OPTIONS ({options}, partitionOverwriteMode 'static') LOCATION {_literal(scratch.uri())}"""
+        )
+        try:
+            spark.sql(f"ALTER TABLE {table} ADD {places}")
+            _in_order(numbered, order, "site_no").select(*columns, "site_no").write.insertInto(table, overwrite=True)
+        finally:
+            spark.sql(f"DROP TABLE {table}")
+    for folder in folders:
+        if not (folder.exists() and folder.file_sizes()):
+            folder.put_text("part-00000.csv", ",".join(_header(columns)) + "\n")
 
 
 def read_site_csv(out: Folder, site: str, columns: Sequence[str]) -> DataFrame:
@@ -46,3 +78,18 @@ def read_site_csv(out: Folder, site: str, columns: Sequence[str]) -> DataFrame:
     reader = out.spark.read.schema(", ".join(f"`{column}` string" for column in columns))
     records = reader.options(**_DIALECT, multiLine="true").csv(csv_folder(out, site).path)
     return records.fillna("").select(F.lit(site).alias("site"), *columns)
+
+
+def _in_order(reviews: DataFrame, order: Sequence[str], *groups: str) -> DataFrame:
+    run, *positions = order
+    stretch = [F.floor(F.col(position) / _RUN_STRETCH) for position in positions[:1]]
+    return reviews.repartitionByRange(*groups, run, *stretch).sortWithinPartitions(*groups, *order)
+
+
+def _header(columns: Sequence[str]) -> list[str]:
+    return [BOM + columns[0], *columns[1:]]
+
+
+def _literal(text: str) -> str:
+    """A text in SQL. Its dollar signs are escaped too, which Spark would take for the start of a variable."""
+    return "'" + re.sub(r"['\\$\n]", lambda sign: f"\\u{ord(sign[0]):04x}", text) + "'"

@@ -109,16 +109,20 @@ def test_a_long_run_keeps_the_items_of_few_pages(spark):
     assert sorted(tuples_of(reviews, "snapshot_seq", "item_pos", "content")) == [(199, n, str(n)) for n in range(200)]
 
 
-def test_only_the_csv_export_runs_once_per_site(quiet_spark, tmp_path):
+def test_the_number_of_jobs_does_not_grow_with_the_sites(quiet_spark, tmp_path):
+    quiet_spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 1000)
+    quiet_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    quiet_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
     def n_jobs(n_sites):
         specs = [{"site": f"s{n}", "item_selector": "li", "content_selector": "q"} for n in range(n_sites)]
-        pages = [samples.run_snapshots(f"s{n % n_sites}", n, ["<li><q>a</q>"])[0] for n in range(10)]
+        pages = [samples.run_snapshots(f"s{n % n_sites}", n, ["<li><q>a</q>"])[0] for n in range(60)]
         folder = Tables.create(tmp_path / str(n_sites), site_specs=specs, snapshots=pages).path
         with measured(quiet_spark, folder / "events") as cost:
-            assert collecting.registered_site_reviews(quiet_spark, str(folder)).count() == 10
+            assert collecting.registered_site_reviews(quiet_spark, str(folder)).count() == 60
         return cost.n_jobs
 
-    assert 0 < n_jobs(10) - n_jobs(2) <= 8 * 3 + 2
+    assert n_jobs(200) == n_jobs(2)
 
 
 def test_the_bounds_of_each_load_reach_the_scan(spark, tmp_path, monkeypatch, capsys):

@@ -1,6 +1,8 @@
 """Files and stored tables. The accounts and the damaged stores are made up for the tests."""
 
 import json
+import os
+import re
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -9,9 +11,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from platewise.sources import user_store
 from platewise.sources.folders import Folder
-from platewise.sources.page_files import scan_page_files, write_page_files
-from platewise.sources.review_csv import read_site_csv, write_site_csv
+from platewise.sources.json_ranges import object_parts
+from platewise.sources.page_files import announce_page_files, scan_page_files, write_page_files
+from platewise.sources.review_csv import csv_folder, read_site_csv, write_site_csv, write_sites_csv
 from platewise.sources.tables import read_table
 from platewise.sources.user_store import read_store, write_store
 from platewise.sources.versions import AppendTable, UpsertTable
@@ -49,6 +53,18 @@ def test_csv_is_replaced_and_keeps_its_header_without_records(spark, out):
     assert texts_in(out / "reviews_s") == [f"{BOM}rating,content\n"]
 
 
+def test_one_write_replaces_the_csv_of_many_sites_as_single_ones_would(spark, tmp_path):
+    sites, out = ["a", "it's ${x}/\\", "빵 A", "gone"], Folder(spark, tmp_path / "it's ${env:HOME}")
+    rows = [(site, n, "", f' {n}, "{site}"\\\n') for site in [*sites, "other"] for n in Random(0).sample(range(99), 99)]
+    reviews, layout = frame(spark, rows, REVIEWS).repartition(3), (["rating", "content"], ["n"])
+    write_sites_csv(reviews, out, [*sites, "other"], *layout)
+    write_sites_csv(reviews.where("n < 50 AND site != 'gone'"), out, sites, *layout)
+    for site, n_records in zip([*sites, "other"], [50, 50, 50, 0, 99]):
+        records = "".join(f'," {n}, ""{site}""\\\n"\n' for n in range(n_records))
+        assert texts_in(csv_folder(out, site)) == [f"{BOM}rating,content\n{records}"]
+    assert len(out.children()) == 5 and not spark.catalog.listTables()
+
+
 def test_a_site_name_cannot_lead_out_of_the_output_folder(spark, out):
     write_site_csv(frame(spark, [], REVIEWS), out, "x/../..", ["rating"], order=["n"])
     assert [path.name for path in Path(out.path).iterdir()] == ["reviews_x%2F%2E%2E%2F%2E%2E"]
@@ -72,26 +88,76 @@ def test_a_store_with_more_shards_than_accounts_has_no_empty_file(spark, out):
     assert [list(json.loads(shard)) for shard in texts_in(out)] == [["a@example.com"]]
 
 
-def test_a_replacement_that_breaks_off_leaves_the_old_store_readable(spark, out, tmp_path, monkeypatch):
-    old, new = (frame(spark, [(f"{name}@example.com", "", "")], "user_accounts") for name in ("old", "new"))
-    write_store(old, out)
+def one_account(spark, name):
+    return frame(spark, [(f"{name}@example.com", f"password of {name}", "")], "user_accounts")
+
 
-    def fail_to_publish(folder, target, move=Folder.move_to):
-        if target == out:
-            raise OSError("power cut")
-        move(folder, target)
+def passwords_below(folder):
+    files = [file.read_bytes() for file in folder.rglob("*") if file.is_file()]
+    return {name.decode() for file in files for name in re.findall(rb"password of (\w+)", file)}
 
+
+def test_a_replaced_store_is_gone_for_good(spark, out, tmp_path):
+    write_store(one_account(spark, "old").union(one_account(spark, "new")), out)
+    write_store(read_store(out).where("email LIKE 'new%'"), out)
+    assert passwords_below(tmp_path) == {"new"} and [path.name for path in tmp_path.iterdir()] == ["out"]
+    Path(out.path).rename(tmp_path / "mislaid")
+    with pytest.raises(ValueError, match="^File not found$"):
+        read_store(out)
+
+
+def test_a_replacement_that_breaks_off_leaves_a_whole_store_readable(spark, out, tmp_path, monkeypatch):
+    def copy_half(source, target):
+        spark.range(1).select(F.lit('{"half": ')).write.mode("overwrite").text(target.path)
+        raise OSError("power cut")
+
+    write_store(one_account(spark, "old"), out)
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="disk full"):
         patch.setattr(F, "to_json", lambda *_: F.raise_error(F.lit("disk full")).cast("string"))
-        write_store(new, out)
-    assert tuples_of(read_store(out), "email") == [("old@example.com",)]
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(Folder, "move_to", fail_to_publish)
-        write_store(new, out)
+        write_store(one_account(spark, "new"), out)
     assert tuples_of(read_store(out), "email") == [("old@example.com",)]
-    write_store(new, out)
-    assert tuples_of(read_store(out), "email") == [("new@example.com",)]
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["out", "out.replaced"]
+    for name in ("new", "newer"):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+            patch.setattr(user_store, "_copy_files", copy_half)
+            write_store(one_account(spark, name), out)
+        assert tuples_of(read_store(out), "email") == [("new@example.com",)]
+    write_store(read_store(out).withColumn("password", F.lit("password of last")), out)
+    assert tuples_of(read_store(out), "email", "password") == [("new@example.com", "password of last")]
+    assert passwords_below(tmp_path) == {"last"} and [path.name for path in tmp_path.iterdir()] == ["out"]
+
+
+def test_a_store_that_has_lost_a_shard_does_not_pass_for_a_smaller_one(spark, out, tmp_path):
+    write_store(frame(spark, [(f"{n}@example.com", "", "") for n in range(20)], "user_accounts"), out, shard_bytes=500)
+    next(Path(out.path).glob("part-*")).rename(tmp_path / "mislaid")
+    with pytest.raises(ValueError, match="Damaged store file part-.*File not found"):
+        read_store(out)
+
+
+@pytest.mark.parametrize("range_bytes, indent", [(7, None), (500, 2)])
+def test_one_large_file_is_read_in_ranges_wherever_they_fall(spark, tmp_path, range_bytes, indent):
+    random, pieces = Random(range_bytes), [*'"\\\\{}[],: a빵🍞', '"},"x":{"', "\\" * 9]
+
+    def member():
+        email, password, username = ("".join(random.choices(pieces, k=random.randrange(k))) for k in (3, 9, 9))
+        account = {"more": [{"a": [1, 2]}, password], "email": email, "password": password, "username": username}
+        entry = {email: random.choice([account, account, None, {}])}
+        return json.dumps(entry, ensure_ascii=random.random() < 0.5, indent=indent)[1:-1]
+
+    body = ' {"a": "bad, but replaced",' + ",".join(member() for _ in range(80)) + ', "a": null}\n'
+    (tmp_path / "users 1.json").write_text(body)
+    accounts = read_store(Folder(spark, tmp_path / "users 1.json"), range_bytes)
+    expected = [(key, key, entry["password"], entry["username"]) for key, entry in json.loads(body).items() if entry]
+    assert tuples_of(accounts) == sorted(expected, key=repr)
+    parts = object_parts(Folder(spark, tmp_path), {"users 1.json": len(body.encode())}, range_bytes)
+    assert parts.agg(F.max(F.octet_length("body"))).first()[0] < 2 * range_bytes + 500 < len(body) / 5
+
+
+@pytest.mark.parametrize("end", ["", ",}", ',,"b":null}', ',"b":"}', "}}", '},{"b":null}', ',"b":1}'])
+def test_damage_to_a_large_file_is_noticed_in_its_parts(out, end):
+    out.create()
+    Path(out.path, "users.json").write_text('{"a":{},"c":null' + end)
+    with pytest.raises(PySparkException, match="Damaged store file users.json"):
+        read_store(out, range_bytes=1).count()
 
 
 def test_a_missing_store_is_reported(out):
@@ -132,11 +198,21 @@ def test_page_files_go_to_the_default_file_system_that_spark_reads(spark, tmp_pa
         write_page_files(snapshots, Folder(session, "/mounted/unreachable"))
 
 
-def test_page_files_can_be_followed_as_a_stream(spark, out):
-    write_page_files(frame(spark, run_snapshots("kakaomap", 1, ["a", "b"]), "snapshots"), out / "pages")
-    writer = scan_page_files(out / "pages", streaming=True).writeStream.trigger(availableNow=True)
-    writer.start((out / "table").path, checkpointLocation=(out / "checkpoint").path).awaitTermination()
-    assert tuples_of((out / "table").read("site string, html string")) == [("kakaomap", "a"), ("kakaomap", "b")]
+def test_a_stream_follows_deliveries_of_any_date_and_remembers_no_file(spark, out):
+    def catch_up():
+        writer = scan_page_files(out / "pages", "kakaomap", streaming=True).writeStream.trigger(availableNow=True)
+        writer.start((out / "table").path, checkpointLocation=(out / "checkpoint").path).awaitTermination()
+        return tuples_of((out / "table").read("run_id bigint, html string"))
+
+    rows = run_snapshots("kakaomap", 1, ["a", "b"]) + run_snapshots("navermap", 3, ["other"])
+    write_page_files(frame(spark, rows, "snapshots"), out / "pages")
+    assert catch_up() == [(1, "a"), (1, "b")]
+    dropped_in = Path(out.path, "pages/site=kakaomap/2_0.html")
+    dropped_in.write_text("c")
+    os.utime(dropped_in, (1, 1))
+    assert tuples_of(announce_page_files(out / "pages")) == [("site=kakaomap/2_0.html",)]
+    assert catch_up() == [(1, "a"), (1, "b"), (2, "c")]
+    assert not any(b".html" in file.read_bytes() for file in Path(out.path, "checkpoint").rglob("*") if file.is_file())
 
 
 def test_another_schema_is_refused(spark, tmp_path):
