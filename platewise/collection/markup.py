@@ -154,10 +154,8 @@ class Context(dict):
         return self, 0
 
     def _child(self, name: str, attribute_text: str) -> Context:
-        written = reversed(_ATTRIBUTE.findall(attribute_text))
-        attributes = {key.lower(): _decode("".join(value)) for key, *value in written}
-        classes = re.findall(r"\S+", attributes.get("class", ""), re.ASCII)
-        traits = {name, "#" + attributes.get("id", ""), *("." + word for word in classes)}
+        attributes = _attributes(attribute_text)
+        traits = {name, *_names(attributes)}
         hidden = self.hidden or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         labels, pending = {_HIDDEN} if hidden and not self.hidden else set(), set()
         for selector, steps in self.pending:
@@ -172,6 +170,21 @@ class Context(dict):
         return self.children.setdefault(kind, Context(self, *kind))
 
 
+def names_in(start_tag: str) -> set[str]:
+    """The classes and the id of a start tag that a selector can name, written as it would."""
+    names = _names(_attributes(_TAG.fullmatch(start_tag)[3]))
+    return {name for name in names if re.fullmatch(_NAME, name[1:])}
+
+
+def _attributes(text: str) -> dict[str, str]:
+    return {key.lower(): _decode("".join(value)) for key, *value in reversed(_ATTRIBUTE.findall(text))}
+
+
+def _names(attributes: dict[str, str]) -> set[str]:
+    classes = re.findall(r"\S+", attributes.get("class", ""), re.ASCII)
+    return {"#" + attributes.get("id", ""), *("." + word for word in classes)}
+
+
 def _decode(text: str) -> str:
     try:
         return unescape(text)
@@ -180,7 +193,7 @@ def _decode(text: str) -> str:
         return unescape(re.sub(r"&#[0-9]{100,}", "&#xFFFD", text))
 
 
-def _split(html: str, context: Context) -> list[str]:
+def split_page(html: str, context: Context) -> list[str]:
     """Text and markup in turn. In tables, SVG and plain-text elements that depends on what is open."""
     if context.open_names.isdisjoint(("svg", "table")) and not _NEEDS_CONTEXT.search(html):
         parts = _MARKUP.split(html)
@@ -213,7 +226,7 @@ class Fragment:
     """
 
     def __init__(self, html: str, context: Context) -> None:
-        parts = _split(html.replace("\r\n", "\n").replace("\r", "\n") if "\r" in html else html, context)
+        parts = split_page(html.replace("\r\n", "\n").replace("\r", "\n") if "\r" in html else html, context)
         self.texts = texts = list(map(_decode, parts[::2])) if "&" in html else parts[::2]
         self.found = found = defaultdict(list)
         unclosed, fragment_end = [], len(texts)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.collection.ingest import archive_snapshots, read_archive
+from platewise.collection import induction, ingest
+from platewise.collection.diff_archive import DiffArchive
 from platewise.collection.pages import check_buttons, check_pages, raw_items, spread_pages
 from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, only_sites
-from platewise.sources.page_files import scan_page_files, write_page_files
+from platewise.sources.folders import Folder
+from platewise.sources.page_files import announce_page_files, scan_page_files, write_page_files
 from platewise.sources.tables import read_table, read_tables
-from platewise.workspace import output_folder
+from platewise.workspace import output_folder, scratch_scope
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,14 +22,31 @@ def ingest_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     archive = output_folder(spark, out_dir) / "snapshots"
     delivery = read_table(spark, data_dir, "snapshots", verify=True)
-    archive_snapshots(delivery, *read_tables(spark, data_dir, "crawl_runs", "site_specs"), archive)
-    return read_archive(archive).select(
+    ingest.archive_snapshots(delivery, *read_tables(spark, data_dir, "crawl_runs", "site_specs"), archive)
+    return ingest.read_archive(archive).select(
         *("run_id", "snapshot_seq", "site", "status", "n_copies"),
         F.octet_length("html").cast("bigint").alias("n_bytes"),
         F.sha2("html", 256).alias("html_sha256"),
     )
 
 
+def archive_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace `page_archive` with every page as its difference from the one before, and list what it holds.
+
+    Every page is restored from the archive and compared with the original first.
+    """
+    archive = DiffArchive(output_folder(spark, out_dir) / "page_archive")
+    snapshots = read_table(spark, data_dir, "snapshots")
+    archive.write(snapshots)
+    archive.verify(snapshots)
+    return archive.pages().select("run_id", "snapshot_seq", "site", "base_seq", "pieces", "html_sha256")
+
+
+def restore_snapshots(spark: SparkSession, out_dir: str, run_id: str | int | None = None) -> DataFrame:
+    """Get the snapshots back, all or one run's, from the archive that archive_snapshots wrote to `out_dir`."""
+    return DiffArchive(Folder(spark, out_dir) / "page_archive").restore(None if run_id is None else int(run_id))
+
+
 def scan_snapshot_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, site: str | None = None, n_shards: int = 16
 ) -> DataFrame:
@@ -41,6 +60,20 @@ def scan_snapshot_files(
     )
 
 
+def announce_snapshot_files(spark: SparkSession, pages_dir: str) -> DataFrame:
+    """Make a delivery, for streams to follow, of the HTML files that collectors have added to a folder."""
+    return announce_page_files(Folder(spark, pages_dir))
+
+
+def infer_site_selectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn from each site's pages where its reviews are, and write the proposals as `draft_site_specs`."""
+    snapshots = spread_pages(read_table(spark, data_dir, "snapshots"))
+    with scratch_scope(spark):
+        specs = induction.as_specs(induction.propose_selectors(snapshots))
+        drafts = (output_folder(spark, out_dir) / "draft_site_specs").write(specs)
+    return induction.count_matches(snapshots, drafts.select("site", "item_selector", "content_selector"))
+
+
 def extract_review_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every page into its review elements with their raw texts, so that cleaning can be redone."""
     return raw_items(spread_pages(read_table(spark, data_dir, "snapshots")), BUILT_IN_SITES)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.collection.items import stored_reviews
+from platewise.collection.pages import spread_pages
 from platewise.collection.sites import KAKAOMAP, only_sites
 from platewise.functions.dates import epoch_micros, from_epoch_micros
 from platewise.operators.batches import batch_limits
+from platewise.operators.skew import use_all_cores
 from platewise.reviews import recrawls, repairs
+from platewise.reviews.consolidation import consolidate
 from platewise.reviews.current import with_types
-from platewise.sources.tables import read_table
+from platewise.sources.tables import read_table, read_tables
 from platewise.workspace import output_folder
 
 
@@ -42,6 +45,15 @@ def merge_recrawled_reviews(
     return master.read()
 
 
+def consolidate_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish one table of the reviews in pages, CSV exports and saved records, telling where each came from.
+
+    Replaces `published_reviews`, and `quarantine` for the damaged files and lost runs.
+    """
+    snapshots, files, saved = read_tables(spark, data_dir, "snapshots", "export_files", "saved_reviews")
+    return consolidate(spread_pages(snapshots), use_all_cores(files, "run_id"), saved, output_folder(spark, out_dir))
+
+
 def recrawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reviews that each crawl of a listing added, removed or re-rated."""
     return recrawls.changes_between_crawls(read_table(spark, data_dir, "saved_reviews"))

@@ -93,8 +93,13 @@ def normalize_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_international_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like normalize_emails, but also unite Unicode, Punycode and decomposed spellings, and give reasons."""
-    keys = with_international_keys(email_spellings(_requests(spark, data_dir)))
+    """Like normalize_emails, but also unite Unicode, Punycode and decomposed spellings, and give reasons.
+
+    It covers both logs, `intl_requests` and `user_requests`.
+    """
+    logs = [email_spellings(_requests(spark, data_dir, log)) for log in ("intl_requests", "user_requests")]
+    spellings = DataFrame.union(*logs).groupBy("raw_email").agg(F.sum("n_requests").alias("n_requests"))
+    keys = with_international_keys(spellings)
     return keys.select("raw_email", "email", "ascii_domain", "error", "n_requests")
 
 

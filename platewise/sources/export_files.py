@@ -52,15 +52,18 @@ def inspect_exports(export_files: DataFrame, headers: Headers) -> DataFrame:
     )
 
 
-def export_records(inspected: DataFrame, headers: Headers, columns: Sequence[str]) -> DataFrame:
+def export_records(
+    inspected: DataFrame, headers: Headers, columns: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per record of the sound files, with its `row_no`, and '' for columns its site lacks."""
     header = _header_of(headers)
-    records = inspected.select("run_id", F.posexplode("records").alias("row_no", "record"), "site", "place_id")
+    records = inspected.select("run_id", F.posexplode("records").alias("row_no", "record"), "site", "place_id", *keep)
     return records.withColumn("fields", csv_text.split_fields(F.col("record"))).select(
         "run_id",
         "row_no",
         "site",
         "place_id",
+        *keep,
         *[or_empty(F.get("fields", F.array_position(header, name).cast("int") - 1)).alias(name) for name in columns],
     )
 

@@ -131,10 +131,10 @@ def validate_user_requests(tables):
     return [pick(request, "seq op valid errors") for request in examined_requests(tables)]
 
 
-def normalize_emails(tables):
-    emails = [read_json(request["body"])[1].get("email") for request in once_each(tables["user_requests"], "seq")]
+def normalize_emails(tables, logs=("user_requests",), key_of=canonical):
+    emails = [read_json(request["body"])[1].get("email") for log in logs for request in once_each(tables[log], "seq")]
     counts = Counter(email for email in emails if isinstance(email, str))
-    return [{"raw_email": text, "email": canonical(text), "n_requests": count} for text, count in counts.items()]
+    return [{"raw_email": text, "email": key_of(text), "n_requests": count} for text, count in counts.items()]
 
 
 def account_service(tables, log="user_requests"):

@@ -344,3 +344,23 @@ def ingest_snapshots(tables):
             "n_bytes": None if html is None else len(html.encode()),
             "html_sha256": checksum(html),
         }
+
+
+def assert_pieces_give(html, pieces, base):
+    """Pieces are (new text, start, length). They must copy at length, and whatever long stretch they can."""
+    assert "".join(text + base[start : start + length] for text, start, length in pieces) == html
+    assert all(0 <= start <= start + length <= len(base) for _, start, length in pieces)
+    assert all(length >= 32 for _, _, length in pieces[:-1]) and bool(pieces) == bool(html)
+    assert not any(text[at : at + 128] in base for text, _, _ in pieces for at in range(len(text) - 127))
+
+
+def assert_archived(stored, snapshots):
+    originals, bases = once_each(snapshots, "run_id snapshot_seq"), {}
+    assert len(stored) == len(originals)
+    for row, page in zip(once_each(stored, "run_id snapshot_seq"), originals):
+        base, html = bases.get(page["run_id"], {"snapshot_seq": None, "html": ""}), page["html"]
+        assert pick(row, "run_id snapshot_seq site") == pick(page, "run_id snapshot_seq site")
+        assert (row["base_seq"], row["pieces"] is None) == (base["snapshot_seq"], html is None)
+        assert row["html_sha256"] == (None if html is None else checksum(html))
+        assert_pieces_give(html or "", [tuple(piece.values()) for piece in row["pieces"] or []], base["html"])
+        bases[page["run_id"]] = page if html else base

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from tests.models import accounts, exports, pages
+from tests.models import accounts, exports, pages, reviews
 from tests.support import assert_same_rows
 
 MODEL_OF = {
@@ -23,6 +23,7 @@ MODEL_OF = {
     "stream_kakaomap_reviews": pages.kakaomap_reviews,
     "stream_final_page_reviews": pages.stopped_final_page_reviews,
     "stream_page_health": pages.page_health,
+    "consolidate_reviews": reviews.consolidate_reviews,
     "write_reviews_csv": exports.write_reviews_csv,
     "read_review_exports": exports.read_review_exports,
     "audit_review_exports": exports.audit_review_exports,

@@ -11,7 +11,7 @@ import pytest
 from platewise.plans.commands_sql import COMPLETE_COMMANDS
 from platewise.plans.items_sql import KAKAOMAP_ITEMS
 from platewise.plans.ratings_sql import SAVED_ROWS
-from tests.models import accounts
+from tests.models import accounts, pages
 from tests.support import assert_same_rows, for_job, grouped, once_each, pick
 
 
@@ -154,15 +154,38 @@ def test_topic_shares_cover_each_place(tables, result):
 
 
 @for_job("normalize_international_emails")
-def test_international_keys_agree_with_plain_ones_on_ascii(tables, result):
-    plain = accounts.normalize_emails(tables)
-    assert_same_keys(result, plain, "raw_email n_requests")
-    assert_same_keys(
-        *([row for row in rows if row["raw_email"].isascii()] for rows in (result, plain)), "raw_email email"
-    )
+def test_international_keys_cover_both_logs(tables, result):
+    expected = accounts.normalize_emails(tables, ("intl_requests", "user_requests"), accounts.international)
+    assert_same_keys(result, expected, "raw_email email n_requests")
     assert all((row["email"] is None) != (row["error"] is None) for row in result)
 
 
+@for_job("archive_snapshots")
+def test_archived_pieces_give_every_page_and_store_no_long_stretch_again(tables, result):
+    pages.assert_archived(result, tables["snapshots"])
+
+
+@for_job("infer_site_selectors")
+def test_proposed_selectors_find_the_known_items_and_are_counted_right(tables, result):
+    def texts_by_item(page, item, content):
+        return {one: "".join(one.first(content).raw().split()) for one in (page["tree"].select(item) if item else [])}
+
+    known = {spec["site"]: (spec["item_selector"], spec["content_selector"]) for spec in tables["site_specs"]}
+    known |= {site: (pages.ITEMS[site], pages.CONTENTS[site]) for site in pages.ITEMS}
+    pages_of = grouped(pages.parsed(tables), "site")
+    assert sorted((row["site"],) for row in result) == sorted(pages_of)
+    for row in result:
+        own = pages_of[row["site"],]
+        proposed = [texts_by_item(page, row["item_selector"], row["content_selector"]) for page in own]
+        texts = [text for page in proposed for text in page.values()]
+        assert (row["n_pages"], row["n_items"], row["n_texts"]) == (len(own), len(texts), sum(map(bool, texts)))
+        true = [texts_by_item(page, *known.get(row["site"], (None, None))) for page in own]
+        if len({text for page in true for text in page.values()}) >= 100:
+            n_right = sum(len(wanted.items() & found.items()) for wanted, found in zip(true, proposed))
+            assert n_right >= 0.95 * sum(map(len, true)), row
+            assert n_right >= 0.95 * sum(len(found) for wanted, found in zip(true, proposed) if wanted), row
+
+
 @for_job("erase_deleted_accounts")
 def test_cleaned_stores_hold_exactly_the_other_entries(tables, result):
     read_back = [{**row, "body": json.loads(row["body"])} if row["status"] == "cleaned" else row for row in result]
