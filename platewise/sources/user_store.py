@@ -55,11 +55,10 @@ def read_store(store: Folder, range_bytes: int = 4 << 20) -> DataFrame:
     # Spark would pass over a file that a crash has cut down to nothing.
     if not all(sizes.values()):
         raise ValueError(_DAMAGED % (min(sizes, key=sizes.get), "empty"))
-    large = {name: size for name, size in sizes.items() if size > _RANGES_IN_A_LARGE_FILE * range_bytes}
-    files = store.spark.read.text(place.path, wholetext=True)
-    files = files.select(F.col("_metadata.file_name").alias("file_id"), F.col("value").alias("body"))
-    entries = parse_stores(files.where(~F.col("file_id").isin(list(large))))
-    if large:
+    limit = _RANGES_IN_A_LARGE_FILE * range_bytes
+    files = store.spark.read.text(place.path, wholetext=True).where(F.col("_metadata.file_size") <= limit)
+    entries = parse_stores(files.select(F.col("_metadata.file_name").alias("file_id"), F.col("value").alias("body")))
+    if large := {name: size for name, size in sizes.items() if size > limit}:
         entries = entries.unionByName(_parse_in_parts(object_parts(place, large, range_bytes)).select(entries.columns))
     damage = F.raise_error(F.format_string(_DAMAGED, "file_id", _defect()))
     is_live = F.when(_defect().isNotNull(), damage).otherwise(F.col("state") == "live")
