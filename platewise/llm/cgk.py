@@ -1,151 +1,112 @@
-"""Find passages within a small edit distance, by an embedding into Hamming space and bit sampling.
+"""Tell passages within a small edit distance by an embedding into Hamming space and bit sampling.
 
 The embedding is that of Chakraborty, Goldenberg and Koucký (STOC 2016): at each step a walk writes
 down the word it stands on, and a coin that depends only on the step and that word says whether it moves
 on. After an insertion or deletion, the walks of two strings drift until they are aligned again and then
-stay so. Strings a few edits apart thus agree in most coordinates, and often in a few sampled ones.
+stay so. Strings a few edits apart thus agree in many coordinates, and often in a few sampled ones.
+
+Strings are rows of word hashes, padded with zeros. The text `around` a passage is wider than it by the
+same *slack* on both sides, and each stretch of it with the passage's length is a *window*.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import cache
+from itertools import product
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from platewise.llm.arrays import odd_numbers, ranges
+from platewise.llm.arrays import odd_numbers
 
-MAX_WORDS = 64
+# The embedding's distortion grows with the number of edits, so longer strings would hardly ever collide.
+PASSAGE_WORDS = 64
 
-_SAMPLED_COORDINATES = 4
-_TRIALS = 500
-_MORE_REPETITIONS = 16
-_WINDOWS_AT_ONCE = 256
-_PAIRS_AT_ONCE = 16_384
-_PAIR_FACTORS = odd_numbers(1, 2)
+_SAMPLED_COORDINATES = 2
+_REPETITIONS_AT_ONCE = 8
+_WALKS_AT_ONCE = 16_384
+_TRIALS = 200
+_ENDLESS = 100_000
+# The words that an edit takes out and puts in: a deletion, an insertion and a replacement.
+_EDITS = (1, 0), (0, 1), (1, 1)
 
 
-class Sampler:
-    """Independent repetitions of: embed `length` words by a random walk, and hash a few sampled coordinates."""
+def allowed_edits(n_words: np.ndarray | int, edit_share: float) -> np.ndarray:
+    return np.floor(edit_share * np.asarray(n_words) + 1e-9).astype(np.int64)
 
-    def __init__(self, length: int, repetitions: range) -> None:
-        # A walk is expected to pass the last word after twice as many steps.
-        n_steps = 2 * length
-        draws = np.stack([odd_numbers([length, repetition], (3, n_steps)) for repetition in repetitions], axis=-1)
-        self._coins, self._weights, lots = draws[..., None]
-        self._sampled = list(map(np.flatnonzero, lots.argsort(axis=0).argsort(axis=0) < _SAMPLED_COORDINATES))
 
-    def keys(self, strings: np.ndarray) -> np.ndarray:
-        """One key per row of word hashes and repetition. Zeros follow each string, and a walk stays on them."""
-        padded = np.pad(strings, ((0, 0), (0, 1)))
-        at = np.tile(np.arange(len(padded)) * padded.shape[1], (self._coins.shape[1], 1))
-        keys = np.tile(self._coins[0], len(padded))
-        for coin, weight, sampled in zip(self._coins, self._weights, self._sampled):
-            words = padded.take(at)
-            keys[sampled] += words[sampled] * weight[sampled]
-            words *= coin
-            words >>= np.uint64(63)
-            at += words.view(np.int64)
-        return keys.T
+def bucket_keys(strings: np.ndarray, lengths: np.ndarray, repetitions: range) -> np.ndarray:
+    """One key per string and repetition: a hash of a few sampled coordinates of that repetition's walk."""
+    draws = np.stack([odd_numbers(number, 2 * (_SAMPLED_COORDINATES + PASSAGE_WORDS)) for number in repetitions], 1)
+    lots, weights, coins = np.split(draws[:, None], [_SAMPLED_COORDINATES, 2 * _SAMPLED_COORDINATES])
+    # A walk is expected to pass the last word after twice as many steps, and then stays on the padding.
+    padded = np.pad(strings, ((0, 0), (0, 1)))
+    trail = np.empty((2 * strings.shape[1], len(strings), len(repetitions)), np.int64)
+    trail[0] = np.arange(len(strings))[:, None] * padded.shape[1]
+    for step in range(1, len(trail)):
+        trail[step] = trail[step - 1] + ((padded.take(trail[step - 1]) * coins[step]).view(np.int64) < 0)
+    sampled_steps = ((lots >> np.uint64(32)).astype(np.int64) * 2 * lengths[:, None]) >> 32
+    return (padded.take(np.take_along_axis(trail, sampled_steps, axis=0)) * weights).sum(axis=0)
 
 
-def repetitions_for(length: int, n_edits: int, recall: float) -> int:
-    """How many repetitions catch that share of made-up copies with the full number of random edits.
+def repetitions_to_collide(passages: np.ndarray, lengths: np.ndarray, around: np.ndarray, most: int) -> np.ndarray:
+    """After how many repetitions each passage has shared a bucket with a window around it; 0 if not within `most`.
 
-    Only the window at a copy's true start is tried here. A search tries its neighbours too, and finds more.
+    A pair needs to collide only once, so it is left out of further repetitions. Most do in the middle window.
+    """
+    windows, needed = sliding_window_view(around, passages.shape[1], axis=1), np.zeros(len(passages), np.int64)
+
+    def attempt(tried: np.ndarray, repetitions: range) -> None:
+        waiting, size = np.flatnonzero(needed == 0), _WALKS_AT_ONCE // ((tried.shape[1] + 1) * len(repetitions))
+        for first in range(0, len(waiting), size):
+            rows = waiting[first : first + size]
+            strings = np.concatenate([passages[rows, None], tried[rows]], axis=1)
+            strings *= np.arange(passages.shape[1]) < lengths[rows, None, None]
+            keys = bucket_keys(np.concatenate(strings), np.repeat(lengths[rows], strings.shape[1]), repetitions)
+            keys = keys.reshape(*strings.shape[:2], -1)
+            needed[rows[(keys[:, 1:] == keys[:, :1]).any(axis=(1, 2))]] = repetitions.stop
+
+    attempt(windows[:, windows.shape[1] // 2, None], range(1))
+    done = 0
+    while done < most and not needed.all():
+        repetitions = range(done, min(done + min(done + 1, _REPETITIONS_AT_ONCE), most))
+        attempt(windows, repetitions)
+        done = repetitions.stop
+    return needed
+
+
+@cache
+def repetitions_for(edit_share: float, recall: float) -> int:
+    """Twice the repetitions that catch that share of made-up copies of the longest passages, in the worst case.
+
+    The copies have the most edits allowed, all of one kind so that their shifts add up, and these are
+    scattered, evenly spaced or in one burst. The factor covers the error of so small a sample.
     """
-    random = np.random.default_rng([length, n_edits])
-    originals = random.integers(1, 2**64, (_TRIALS, length + n_edits + 1), np.uint64)
-    copies, columns = originals, np.arange(originals.shape[1])
-    for _ in range(n_edits):
-        place, shift = random.integers(0, length, (_TRIALS, 1)), random.integers(-1, 2, (_TRIALS, 1))
-        copies = np.take_along_axis(copies, (columns + shift * (columns >= place)).clip(0, columns[-1]), axis=1)
-        copies = np.where((columns == place) & (shift < 1), random.integers(1, 2**64, place.shape, np.uint64), copies)
-    originals, copies, count = originals[:, :length], copies[:, :length], 0
-    while len(copies) > (1 - recall) * _TRIALS:
-        sampler = Sampler(length, range(count, count + _MORE_REPETITIONS))
-        missed = (sampler.keys(originals) != sampler.keys(copies)).all(axis=1)
-        originals, copies, count = originals[missed], copies[missed], count + _MORE_REPETITIONS
-    return count
+    random, slack, worst = np.random.default_rng(0), int(allowed_edits(PASSAGE_WORDS, edit_share)), 1
+    scattered = np.sort(random.random((_TRIALS, PASSAGE_WORDS)).argsort(axis=1)[:, :slack], axis=1)
+    spaced = np.tile(np.linspace(0, PASSAGE_WORDS, slack + 2, dtype=np.int64)[1:-1], (_TRIALS, 1))
+    burst = random.integers(0, PASSAGE_WORDS - slack, (_TRIALS, 1)) + np.arange(slack)
+    for (n_out, n_in), places in product(_EDITS, (scattered, spaced, burst)):
+        texts = random.integers(1, 2**64, (_TRIALS, PASSAGE_WORDS + 3 * slack), np.uint64)
+        passages, columns = texts[:, slack : slack + PASSAGE_WORDS], np.arange(texts.shape[1])
+        for place in slack + places.T[::-1, :, None]:
+            sources = (columns + (n_out - n_in) * (columns >= place)).clip(0, columns[-1])
+            new_word = random.integers(1, 2**64, place.shape, np.uint64)
+            texts = np.where((columns == place) & bool(n_in), new_word, np.take_along_axis(texts, sources, axis=1))
+        around = texts[:, : PASSAGE_WORDS + 2 * slack]
+        needed = repetitions_to_collide(passages, np.full(_TRIALS, PASSAGE_WORDS), around, _ENDLESS)
+        worst = max(worst, int(np.quantile(needed, recall, method="higher")))
+    return 2 * worst
 
 
 def infix_distances(patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Row by row, the least Levenshtein distance between the pattern and any stretch of the text."""
-    columns = np.arange(texts.shape[1] + 1, dtype=np.int16)
-    costs = np.zeros((len(texts), len(columns)), np.int16)
+    columns = np.arange(texts.shape[1] + 1, dtype=np.int32)
+    costs, distances = np.zeros((len(texts), len(columns)), np.int32), np.zeros(len(texts), np.int32)
+    lengths = np.count_nonzero(patterns, axis=1)
     for row, words in enumerate(patterns.T, 1):
         costs[:, 1:] = np.minimum(costs[:, 1:] + 1, costs[:, :-1] + (texts != words[:, None]))
         costs[:, 0] = row
         costs = np.minimum.accumulate(costs - columns, axis=1) + columns
-    return costs.min(axis=1)
-
-
-class PassageIndex:
-    """Hash tables over passages of up to `MAX_WORDS` word hashes, one for each length."""
-
-    def __init__(self, passages: list[np.ndarray], edit_share: float, recall: float) -> None:
-        lengths = np.array([len(passage) for passage in passages], np.int64)
-        self._n_bits = max(16, int(lengths.sum()).bit_length() + 1)
-        self._lengths_with_pair = np.zeros(1 << self._n_bits, np.uint64)
-        self._tables = []
-        for length in np.unique(lengths).tolist():
-            numbers = np.flatnonzero(lengths == length)
-            words = np.stack([passages[number] for number in numbers])
-            self._lengths_with_pair[self._pair_slots(words)] |= np.uint64(1 << length - 1)
-            self._tables.append(_LengthTable(words, numbers, int(edit_share * length + 1e-9), recall))
-
-    def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Verified matches as (texts, passages, distances). `bounds` divides the `words` into texts."""
-        masks = self._lengths_with_pair[self._pair_slots(words)]
-        known = np.flatnonzero(masks)
-        masks = masks[known]
-        for table in self._tables:
-            starts = table.possible_starts(known[(masks & np.uint64(1 << table.length - 1)) != 0])
-            for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-                yield from table.matches(words, bounds, starts[first : first + _WINDOWS_AT_ONCE])
-
-    def _pair_slots(self, words: np.ndarray) -> np.ndarray:
-        hashes = words[..., :-1] * _PAIR_FACTORS[0] + words[..., 1:] * _PAIR_FACTORS[1]
-        return (hashes >> np.uint64(64 - self._n_bits)).view(np.int64)
-
-
-class _LengthTable:
-    def __init__(self, passages: np.ndarray, numbers: np.ndarray, max_edits: int, recall: float) -> None:
-        self.length, self._passages, self._numbers, self._max_edits = passages.shape[1], passages, numbers, max_edits
-        self._sampler = Sampler(self.length, range(repetitions_for(self.length, max_edits, recall)))
-        keys = self._sampler.keys(passages)
-        order = np.argsort(keys, axis=None)
-        self._keys, self._owners = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
-
-    def possible_starts(self, known_pairs: np.ndarray) -> np.ndarray:
-        """The windows worth embedding. An edit spoils at most two pairs of adjacent words, so no match is lost."""
-        needed, reach = self.length - 1 - 2 * self._max_edits, self.length + self._max_edits - 2
-        last = known_pairs[needed - 1 :]
-        first = known_pairs[: len(last)]
-        is_close = last - first <= reach
-        ends = first[is_close] + 1
-        starts = np.maximum(last[is_close] - reach, np.append(0, ends)[:-1])
-        return ranges(starts, ends - starts)
-
-    def matches(
-        self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        texts, slack = np.searchsorted(bounds, starts, "right") - 1, 2 * self._max_edits
-        places = starts[:, None] + np.arange(-slack, self.length + slack)
-        is_inside = (places >= bounds[texts, None]) & (places < bounds[texts + 1, None])
-        around = np.where(is_inside, words.take(places, mode="clip"), np.uint64(0))
-        collisions = self._collisions(self._sampler.keys(around[:, slack : slack + self.length]))
-        for first in range(0, len(collisions), _PAIRS_AT_ONCE):
-            windows, owners = collisions[first : first + _PAIRS_AT_ONCE].T
-            distances = infix_distances(self._passages[owners], around[windows])
-            holds = distances <= self._max_edits
-            yield texts[windows[holds]], self._numbers[owners[holds]], distances[holds]
-
-    def _collisions(self, keys: np.ndarray) -> np.ndarray:
-        """The distinct pairs of a window and a passage that have a key in common."""
-        lows, sizes = np.searchsorted(self._keys, keys), np.zeros(keys.shape, np.int64)
-        is_known = self._keys.take(lows, mode="clip") == keys
-        sizes[is_known] = np.searchsorted(self._keys, keys[is_known], "right") - lows[is_known]
-        collides = np.zeros((len(keys), len(self._passages)), bool)
-        for window in np.flatnonzero(sizes.any(axis=1)):
-            collides[window, self._owners[ranges(lows[window], sizes[window])]] = True
-        return np.argwhere(collides)
+        distances[lengths == row] = costs[lengths == row].min(axis=1)
+    return distances

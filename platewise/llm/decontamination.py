@@ -1,7 +1,8 @@
 """Find the documents that hold a benchmark item, verbatim or lightly edited.
 
-The corpus isn't shuffled. The items are indexed in blocks of bounded size (see `cgk`), and for each
-block every task searches the documents it reads.
+Tasks split the items into words and choose their anchors (see `leak_index`). A benchmark of bounded size is
+then broadcast, and the corpus is searched in one scan without a shuffle. A larger one stays a table: a join on
+the anchors tells which documents could hold which items, and a second scan searches those for just these.
 """
 
 from __future__ import annotations
@@ -11,50 +12,59 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import text_blocks
-from platewise.llm.cgk import MAX_WORDS, PassageIndex
+from platewise.llm.cgk import repetitions_for
 from platewise.llm.documents import DOCUMENT_KEY, boxed, doc_id, document_key, readable_text
+from platewise.llm.leak_index import GRAM_WORDS, LeakIndex, Words, choose_anchors
 from platewise.llm.words import word_hashes
+from platewise.operators.skew import salted_join
 from platewise.sources.local import empty_frame
 from platewise.workspace import materialize, staging
 
-_HITS = "doc_order bigint, text_hash bigint, item_id bigint, distance int"
+_DOCUMENT = "doc_order bigint, text_hash bigint"
+_HITS = f"{_DOCUMENT}, item_id bigint, distance int"
+_ITEMS = """item_id bigint, words array<bigint>,
+    anchors array<struct<gram: bigint, place: bigint, passage: bigint, n_intact: bigint>>"""
+_ITEMS_PER_SEARCH = 256
+_BLOCK_BYTES = 1 << 20
+# A bit for each value of a hash's first 27 bits takes 16 MB.
+_SCREEN_BITS = 27
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak, and how hard to look.
 
-    Texts are compared word by word, without case or punctuation. A leak is a stretch of a document that
-    takes at most `edit_share` insertions, deletions and replacements per word of the item. An item of
-    over 64 words is divided into even passages, and a leak of any of them counts; a leak of the whole
-    item always includes one. An item of under `min_words` words is no evidence and matches nothing.
-    Chinese and Japanese have no spaces, so each of their characters counts as a word.
+    Texts are compared word by word, without case or punctuation; in scripts without spaces each character is
+    a word. A leak is a stretch of a document that takes at most `edit_share` insertions, deletions and
+    replacements per word of the whole item, however long or short that is. So an item of a few words must
+    occur verbatim, and one of a single word is leaked wherever that word is.
 
-    Verbatim leaks are always found, and of those with the most edits allowed at least `recall`. At most
-    `block_chars` of items, and one item more, are indexed and broadcast at a time.
+    Verbatim leaks are always found, and of those with the most edits allowed at least `recall`. A benchmark
+    of up to `broadcast_words` is broadcast. That limit changes the work, and never the result.
     """
 
     edit_share: float = 0.2
-    min_words: int = 8
     recall: float = 0.99
-    block_chars: int = 4_000_000
+    broadcast_words: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_share <= 0.3 and self.min_words >= 2 and 0 < self.recall < 1):
-            raise ValueError("Choose an edit share of 0 to 0.3, two words or more, and a recall between 0 and 1.")
+        if not (0 <= self.edit_share <= 0.3 and 0 < self.recall < 1):
+            raise ValueError("Choose an edit share of 0 to 0.3, and a recall between 0 and 1.")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """Per row: `doc_id`, whether it is `contaminated`, and its `leaks`, each an `item_id` with its least `distance`.
 
-    `benchmark` has `item_id` and `text`. Null and empty texts match nothing on either side, and without
-    items every document is clean. Items that share an id, or have none, are reported as one. Documents
-    are judged by their own text, also if their id is null or repeated.
+    `benchmark` has `item_id` and `text`. Texts of any length are searched whole, though verifying an item takes
+    the square of its length. Those that are null or have no word match nothing on either side. Without items
+    every document is clean, and without documents there are no rows. Items that share an id, or have none,
+    are reported as one. Documents are judged by their own text, also if their id is null or repeated. Other
+    columns of either table are ignored.
     """
     rows = docs.select(doc_id(), *document_key()).join(_leaks(docs, benchmark, search), DOCUMENT_KEY, "left")
     return rows.selectExpr("doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks")
@@ -66,49 +76,92 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    spark, texts = docs.sparkSession, docs.select(*document_key(), readable_text())
-    with staging(spark) as keep:
-        hits = empty_frame(spark, _HITS)
-        for items in _item_blocks(benchmark, search.block_chars):
-            index = spark.sparkContext.broadcast(cloudpickle.dumps(_index(items, search)))
-            hits = hits.union(materialize(_scan(texts, index)))
-            index.destroy()
+    texts = docs.select(*document_key(), readable_text())
+    with staging(docs.sparkSession) as keep:
+        items = materialize(_indexed(benchmark, search.edit_share))
+        n_words = items.agg(F.sum(F.size("words"))).first()[0]
+        settings = search.edit_share, repetitions_for(search.edit_share, search.recall)
+        if not n_words:
+            hits = empty_frame(docs.sparkSession, _HITS)
+        elif n_words <= search.broadcast_words:
+            hits = _search_all(texts, LeakIndex(items.toArrow().to_struct_array().combine_chunks(), *settings))
+        else:
+            hits = _search_each(texts.join(materialize(_suspects(texts, items)), DOCUMENT_KEY), *settings)
         closest = hits.groupBy(*DOCUMENT_KEY, "item_id").agg(F.min("distance").alias("distance"))
         leaks = F.array_sort(F.collect_list(F.struct("item_id", "distance")))
         return keep(closest.groupBy(*DOCUMENT_KEY).agg(leaks.alias("leaks")))
 
 
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    block, size = [], 0
-    for item in benchmark.select(F.col("item_id").cast("bigint"), readable_text()).distinct().toLocalIterator():
-        block.append(item)
-        size += len(item.text) + 1
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def _index(items: list[Row], search: LeakSearch) -> tuple[PassageIndex, pa.Array]:
-    """The index of the items' passages, and the item that each belongs to."""
-    words, bounds = word_hashes(pa.array([item.text for item in items]), fine=True)
-    passages, item_ids = [], []
-    for item, own in zip(items, np.split(words, bounds[1:-1])):
-        if len(own) >= search.min_words:
-            parts = np.array_split(own, -(-len(own) // MAX_WORDS))
-            passages += parts
-            item_ids += [item.item_id] * len(parts)
-    return PassageIndex(passages, search.edit_share, search.recall), pa.array(item_ids, pa.int64())
-
-
-def _scan(texts: DataFrame, shipped: Broadcast) -> DataFrame:
-    def search_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, item_ids = cloudpickle.loads(shipped.value)
-        for block in text_blocks(batches):
-            if found := list(index.search(*word_hashes(block["text"], fine=True))):
-                rows, passages, distances = np.unique(np.concatenate(found, axis=1), axis=1)
-                hits = block.select(DOCUMENT_KEY).take(rows).append_column("item_id", item_ids.take(passages))
-                yield hits.append_column("distance", distances.astype(np.int32))
-
-    return texts.mapInArrow(search_texts, _HITS)
+def _indexed(benchmark: DataFrame, edit_share: float) -> DataFrame:
+    """The distinct items that have words, each with its `words`, its `anchors` and an `item_no`."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            words = _words(block)
+            lists = pa.ListArray.from_arrays(words.bounds, words.hashes.view(np.int64))
+            columns = {"item_id": block["item_id"], "words": lists, "anchors": choose_anchors(words, edit_share)}
+            yield pa.record_batch(columns).filter(np.diff(words.bounds) > 0)
+
+    items = benchmark.select(F.col("item_id").cast("bigint"), readable_text()).distinct()
+    return items.mapInArrow(index, _ITEMS).withColumn("item_no", F.monotonically_increasing_id())
+
+
+def _search_all(texts: DataFrame, index: LeakIndex) -> DataFrame:
+    shipped = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local = cloudpickle.loads(shipped.value)
+        return (_hits(block, local) for block in text_blocks(batches, _BLOCK_BYTES))
+
+    return texts.mapInArrow(search, _HITS)
+
+
+def _search_each(suspects: DataFrame, edit_share: float, n_repetitions: int) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, items in enumerate(batch["items"]):
+                yield _hits(batch.slice(row, 1), LeakIndex(items.values, edit_share, n_repetitions))
+
+    return suspects.mapInArrow(search, _HITS)
+
+
+def _suspects(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Each document with lots of the `items` of which it has enough anchors."""
+    anchors = items.select("item_no", F.inline("anchors"))
+    shared = salted_join(materialize(_screened_grams(texts, anchors)), anchors, ["gram"], spread_by=DOCUMENT_KEY)
+    passages = shared.groupBy(*DOCUMENT_KEY, "item_no", "passage", "n_intact").count().where("count >= n_intact")
+    pairs = materialize(passages.select(*DOCUMENT_KEY, "item_no").distinct())
+    place = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("item_no"))
+    lots = salted_join(pairs, items, ["item_no"], DOCUMENT_KEY).withColumn("lot", F.floor(place / _ITEMS_PER_SEARCH))
+    return lots.groupBy(*DOCUMENT_KEY, "lot").agg(F.collect_list(F.struct(*items.columns)).alias("items"))
+
+
+def _screened_grams(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each document's distinct n-grams, without most of those that are no anchor: a bitmap of fixed size tells."""
+    slot = F.shiftrightunsigned("gram", 64 - _SCREEN_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+    marks = anchors.groupBy(F.shiftright(slot, 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << _SCREEN_BITS - 6, np.int64)
+    bitmap[marks["cell"].to_numpy()] = marks["bits"].to_numpy()
+    shipped = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            words = _words(block)
+            for grams in map(words.grams, range(1, GRAM_WORDS + 1)):
+                slots = (grams >> np.uint64(64 - _SCREEN_BITS)).view(np.int64)
+                places = np.flatnonzero(shipped.value[slots >> 6] >> (slots & 63) & 1)
+                keys = block.select(DOCUMENT_KEY).take(words.owners(places))
+                yield keys.append_column("gram", pa.array(grams[places].view(np.int64)))
+
+    return texts.mapInArrow(screen, f"{_DOCUMENT}, gram bigint").distinct()
+
+
+def _words(block: pa.RecordBatch) -> Words:
+    return Words(*word_hashes(block["text"], fine=True))
+
+
+def _hits(block: pa.RecordBatch, index: LeakIndex) -> pa.RecordBatch:
+    rows, items, distances = index.search(_words(block))
+    hits = block.select(DOCUMENT_KEY).take(rows).append_column("item_id", index.item_ids.take(items))
+    return hits.append_column("distance", pa.array(distances, pa.int32()))

@@ -1,5 +1,9 @@
 """DuckDB SQL that states, by brute force, what two of the corpus jobs return."""
 
+from platewise.llm.words import UNSPACED
+
+_WORD = rf"[{UNSPACED}]|[^{UNSPACED}\pZ\t-\r\x1c-\x1f\x85]+"
+
 EXACT_DUPLICATES = """
 WITH texts AS (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 SELECT doc_id,
@@ -12,10 +16,10 @@ WINDOW copies AS (PARTITION BY text)
 """
 
 # For documents with distinct ids.
-SIMILARITY_CLASSES = r"""
+SIMILARITY_CLASSES = f"""
 WITH RECURSIVE
 words AS (
-    SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^\pZ\t-\r\x1c-\x1f\x85]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '{_WORD}') AS words FROM documents
 ),
 grams AS (
     SELECT DISTINCT doc_id, words[place : place + 4] AS gram

@@ -34,10 +34,10 @@ _TEXT_KEY = ["doc_order", "digest"]
 class JaccardJoin:
     """Two documents are linked if their sets of `n_words`-grams have a similarity of `threshold` or more.
 
-    Words are lower-cased and separated by white space. A text with fewer words is a single n-gram, so
-    all null, empty and blank texts are alike. A pair exactly at the threshold is found with probability
-    `recall`, and closer pairs more surely. No link is false. `block_texts` and `block_bytes` only set the
-    size of a task's tiles.
+    Words are lower-cased and separated by white space, and in scripts without spaces each character is one.
+    A text with fewer words is a single n-gram, so all null, empty and blank texts are alike. A pair exactly
+    at the threshold is found with probability `recall`, and closer pairs more surely. No link is false.
+    `block_texts` and `block_bytes` only set the size of a task's tiles.
     """
 
     n_words: int = 5

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 import unicodedata
 
@@ -15,6 +16,10 @@ from platewise.llm.arrays import bounds_of, eight_bytes, flat_bytes, odd_numbers
 _SIGNS = "".join(map(chr, range(0x10000)))
 _IS_SPACE = np.array([sign.isspace() for sign in _SIGNS])
 _IS_PUNCTUATION = np.array([sign in string.punctuation or unicodedata.category(sign)[0] == "P" for sign in _SIGNS])
+# Thai and Lao, Burmese, Khmer, and the kana and ideographs of Chinese and Japanese, as a class of a pattern.
+UNSPACED = "\u0e00-\u0eff\u1000-\u107f\u1780-\u17ff\u3040-\u9fff"
+# Each of these takes three bytes, of which the first two tell it: by block of 64 code points.
+_IS_UNSPACED = np.array([bool(re.match(f"[{UNSPACED}]", sign)) for sign in _SIGNS[::64]])
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _PLACE_FACTOR = odd_numbers(0, 1)[0]
@@ -23,8 +28,8 @@ _PLACE_FACTOR = odd_numbers(0, 1)[0]
 def word_hashes(texts: pa.Array, fine: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words end to end, and each text's bounds among them.
 
-    Words are lower-cased and separated by Unicode white space. `fine` words are also separated by ASCII,
-    Latin-1, general, CJK and full-width punctuation, and each kana or ideograph is a word of its own.
+    Words are lower-cased and separated by Unicode white space, and in scripts without spaces each character
+    is one. `fine` words are also separated by ASCII, Latin-1, general, CJK and full-width punctuation.
     Arrow's own splitter won't do: at the end of a text it looks at the bytes beyond.
     """
     data, bounds = flat_bytes(pc.utf8_lower(texts))
@@ -32,9 +37,8 @@ def word_hashes(texts: pa.Array, fine: bool = False) -> tuple[np.ndarray, np.nda
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
     continues[bounds] = False
-    if fine:
-        unspaced = _unspaced_starts(data)
-        continues[unspaced] = continues[unspaced + 3] = False
+    unspaced = _unspaced_starts(data)
+    continues[unspaced] = continues[unspaced + 3] = False
     starts, ends = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
     return _hash_stretches(data, starts, ends), np.searchsorted(starts, bounds)
 
@@ -50,9 +54,8 @@ def _is_separator(data: np.ndarray, by_code_point: np.ndarray) -> np.ndarray:
 
 
 def _unspaced_starts(data: np.ndarray) -> np.ndarray:
-    """Where the three-byte characters U+3040 to U+9FFF start, in which Chinese and Japanese are written."""
-    starts = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
-    return starts[(data[starts] > 0xE3) | (data[starts + 1] > 0x80)]
+    starts = np.flatnonzero(data >> 4 == 0xE)
+    return starts[_IS_UNSPACED[(data[starts].astype(np.int64) & 0x0F) << 6 | data[starts + 1] & 0x3F]]
 
 
 def _hash_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +52,44 @@ def test_leaks_with_the_most_edits_reach_the_recall_and_none_is_false(spark):
     assert len(found) >= 0.99 * len(distances)
 
 
-@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(block_chars=1000)])
+def test_each_kind_of_edit_alone_reaches_the_recall(spark):
+    draw, items, rows = random.Random(0), [prose(number + 0.5, 60).split() for number in range(500)], []
+    for (n_out, n_in), spread in product([(1, 0), (0, 1), (1, 1)], ["even", "scattered", "burst"]):
+        for item in items:
+            first, copy = draw.randrange(49), list(item)
+            places = {"even": range(4, 60, 5), "scattered": draw.sample(range(60), 12), "burst": range(first, first + 12)}
+            for place in sorted(places[spread], reverse=True):
+                copy[place : place + n_out] = [f"new{place}"] * n_in
+            rows.append((len(rows), " ".join([prose(len(rows), len(rows) % 2 * 20), *copy])))
+    verdicts = find_leaks(documents(spark, rows), frame(spark, enumerate(map(" ".join, items)), ITEMS))
+    found = Counter(doc_id // 500 for doc_id, ids in tuples_of(verdicts, "doc_id", "leaks.item_id") if ids)
+    assert len(found) == 9 and min(found.values()) >= 0.99 * 500
+
+
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(broadcast_words=0)])
+def test_items_of_every_length_give_what_comparing_all_pairs_gives(spark, search):
+    items = [prose(length, length) for length in (1, 2, 3, 4, 5, 7, 64, 65, 640)] + ["a b " * 6, "a a b a a c a"]
+    draw, texts = random.Random(0), [" ".join(items[-3].split()[:64])]
+    for seed, words in enumerate(map(str.split, items)):
+        copies = [" ".join(words[: len(words) // 2]), *(edited(items[seed], len(words) // n, seed) for n in (999, 6, 2))]
+        texts += [f"{prose(seed + 0.5, seed % 2 * 30)} {copy}" for copy in copies]
+    texts += [" ".join(draw.choices("aabc", k=30)) for _ in range(40)]
+    expected = {
+        (doc_id, item_id, distance)
+        for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items))
+        if (distance := least_distance(item.split(), text.split())) <= len(item.split()) // 5
+    }
+    verdicts = find_leaks(documents(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS), search)
+    assert set(tuples_of(verdicts.selectExpr("doc_id", "inline(leaks)"))) == expected
+
+
+def test_a_text_that_repeats_one_word_is_searched_in_lots(spark):
+    docs = documents(spark, [(1, "a " * 60_000 + "b c")])
+    verdicts = find_leaks(docs, frame(spark, [(1, "a " * 40), (2, "a " * 30 + "b c")], ITEMS))
+    assert tuples_of(verdicts, "leaks.distance") == [([0, 0],)]
+
+
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(broadcast_words=100)])
 def test_odd_items_and_documents(spark, search):
     item, long_item = prose(1, 20, "de"), prose(2, 500)
     words = item.split()
@@ -60,6 +99,7 @@ def test_odd_items_and_documents(spark, search):
         (2, edited(long_item, 100, 0)),
         (None, item),
         (4, "this is too short"),
+        (7, "short, too"),
         (5, " ".join(words[:10])),
         (6, " ".join(words[10:])),
         *odd_rows(),
@@ -67,22 +107,24 @@ def test_odd_items_and_documents(spark, search):
     docs, benchmark = documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id"), frame(spark, items, ITEMS)
     verdicts = find_leaks(docs, benchmark, search)
     assert verdicts.count() == len(rows)
-    assert tuples_of(verdicts.where("contaminated"), "doc_id", "leaks.item_id") == [(1, [1]), (2, [None]), (None, [1])]
+    leaked = [(1, [1]), (2, [None]), (4, [5]), (None, [1])]
+    assert tuples_of(verdicts.where("contaminated"), "doc_id", "leaks.item_id") == leaked
     clean = drop_contaminated(docs, benchmark, search)
-    assert clean.dtypes == docs.dtypes and tuples_of(clean, "doc_id", "text") == sorted(rows[3:], key=repr)
+    assert clean.dtypes == docs.dtypes and tuples_of(clean, "doc_id", "text") == sorted(rows[4:], key=repr)
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aÄ맛Ａ🦄のカ一鿿 ,。，", max_size=30), min_size=1, max_size=4))
+@given(st.lists(st.text("aÄ맛Ａ🦄のカ一鿿กກក ,。，", max_size=30), min_size=1, max_size=4))
 def test_fine_words_end_at_punctuation_and_around_each_ideograph(texts):
-    words = [re.findall("[のカ一鿿]|[aä맛ａ🦄]+", text.lower()) for text in texts]
+    words = [re.findall("[のカ一鿿กກក]|[aä맛ａ🦄]+", text.lower()) for text in texts]
     found, spaced = word_hashes(pa.array(texts), fine=True), word_hashes(pa.array(map(" ".join, words), pa.string()))
     assert [part.tolist() for part in found] == [part.tolist() for part in spaced]
 
 
-def test_items_without_spaces_are_found_inside_running_text(spark):
+@pytest.mark.parametrize("script", [range(0x4E00, 0x5000), range(0x0E01, 0x0E2F)], ids=["Chinese", "Thai"])
+def test_items_without_spaces_are_found_inside_running_text(spark, script):
     def ideographs(seed, length):
-        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5000), k=length)))
+        return "".join(map(chr, random.Random(seed).choices(script, k=length)))
 
     item = ideographs(0, 30)
     copies = [item, f"{item[:9]}，{item[9:]}！", f"{item[:10]}の{item[11:20]}{item[21:]}", item[:15]]

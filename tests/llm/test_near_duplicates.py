@@ -73,6 +73,12 @@ def test_the_threshold_is_inclusive_and_classes_are_transitive(spark):
     assert tuples_of(similarity_classes(documents(spark, rows))) == [(1, 1, 1), (2, 1, 2), (3, 1, 1), (4, 4, 0)]
 
 
+def test_near_copies_in_scripts_without_spaces_are_linked(spark):
+    texts = ["".join(map(chr, random.Random(0).choices(range(first, first + 40), k=200))) for first in (0x4E00, 0x0E01)]
+    rows = enumerate([*texts, *(text[:100] + text[101:] for text in texts)])
+    assert tuples_of(similarity_classes(documents(spark, rows))) == [(0, 0, 1), (1, 1, 1), (2, 0, 1), (3, 1, 1)]
+
+
 @pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(block_texts=16)])
 def test_large_groups_and_odd_rows_match_brute_force(splitting_spark, join):
     rows = [(doc_id, edited(prose(-1, 200), 1 + doc_id % 5, doc_id)) for doc_id in range(100)]
