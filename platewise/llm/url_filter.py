@@ -20,7 +20,7 @@ from platewise.workspace import materialize, staging
 # Comments and scripts are matched too, with an empty group, so that links inside them are passed over.
 _LINK = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
-    r"""|a(?=\s)[^<>]*?\shref\s*=\s*["']?\s*(?:https?:)?//([^\s"'<>]+))"""
+    r"""|a(?=\s)[^<>]*?\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^\s"'<>]+))"""
 )
 
 
@@ -44,6 +44,8 @@ def judge_urls(
 
     A URL that is null or has no `://` has an empty host and path, takes no part in the graph and is
     allowed. Null html has no links. Repeated rows and null ids are judged like any other row.
+
+    Pages of any length are scanned whole, in linear time. Other columns are ignored, and no pages give no rows.
     """
     with staging(pages.sparkSession) as keep:
         after_scheme = F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^?#]*)", 1)
