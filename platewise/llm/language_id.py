@@ -19,6 +19,7 @@ from platewise.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
+_EVIDENCE_BYTES = 8
 _SLOTS = 64
 
 
@@ -41,15 +42,17 @@ class LanguageModel:
         return bits
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self.trees:
             bits = self.code_lengths(texts)
-            rivals = np.vstack([bits, 8.0 * pc.binary_length(texts).to_numpy()])
-            odds = np.exp2(rivals.min(axis=0) - rivals)
+            n_bytes = pc.binary_length(texts).to_numpy()
+            rivals = np.vstack([bits, 8.0 * n_bytes])
             names[has_letter] = np.array(list(self.trees), object)[bits.argmin(axis=0)][has_letter]
-            scores[has_letter] = (odds[:-1].max(axis=0) / odds.sum(axis=0))[has_letter]
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+            for own, weight in zip(scores, (_EVIDENCE_BYTES / np.maximum(n_bytes, _EVIDENCE_BYTES), 1)):
+                odds = np.exp2(weight * (rivals.min(axis=0) - rivals))
+                own[has_letter] = (odds[:-1].max(axis=0) / odds.sum(axis=0))[has_letter]
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), *scores], ["lang_pred", "score", "posterior"])
 
 
 def train_language_model(labelled: DataFrame, order: int = 4, sample_bytes: int = 16 << 20) -> LanguageModel:
@@ -82,21 +85,24 @@ def train_language_model(labelled: DataFrame, order: int = 4, sample_bytes: int
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row, from its whole text alone: `doc_id`, `lang_pred` and `score`.
 
-    The score is the language's posterior probability, with "no language", at eight bits a byte, as one
-    more rival. Of languages that tie, the first by name wins. A text that is null or has no letter
-    gets `und` and 0, as does every text if the model knows no language.
+    Over a whole text even the slightest lead makes a language certain. So the score is the probability that
+    its lead per byte would give it over eight bytes, with "no language", at eight bits a byte, as one more
+    rival. Of languages that tie, the first by name wins. A text that is null or has no letter gets `und`
+    and 0, as does every text if the model knows no language.
+
+    Texts of any length are priced whole. Other columns are ignored, and an empty table gives no rows.
     """
-    return docs.select(doc_id(), _prediction(docs.sparkSession, model)).select("doc_id", "prediction.*")
+    return docs.select(doc_id(), _prediction(docs.sparkSession, model)).select("doc_id", "prediction.*").drop("posterior")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows whose language is identified with at least `min_score`, with all their columns.
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_posterior: float = 0.5) -> DataFrame:
+    """The rows whose whole text gives one language a probability of `min_posterior`, with all their columns.
 
     A model without languages has no ground to reject a text, so then only those without a letter go.
     """
     if not model.trees:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    is_identified = (F.col("prediction.lang_pred") != UNDETERMINED) & (F.col("prediction.score") >= min_score)
+    is_identified = (F.col("prediction.lang_pred") != UNDETERMINED) & (F.col("prediction.posterior") >= min_posterior)
     return boxed(docs, _prediction(docs.sparkSession, model)).where(is_identified).select("row.*")
 
 
@@ -125,6 +131,6 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
         for block in text_blocks(pa.record_batch({"text": texts}) for texts in chunks):
             yield local.predict(block["text"])
 
-    function = F.arrow_udf(predict, "lang_pred string, score double")
+    function = F.arrow_udf(predict, "lang_pred string, score double, posterior double")
     # The mark keeps the optimizer from copying the call into a filter on its result.
     return function.asNondeterministic()(readable_text()).alias("prediction")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,11 +74,11 @@ def test_the_whole_text_decides_and_a_text_without_letters_is_undetermined(spark
     rows = [(1, mostly_german, "en"), (2, "12 + 3½ 🦄"), (3, None), (3, None), (None, prose(4, 3, "ko"))]
     assert list(model.trees) == ["de", "en", "ko"]
     assert tuples_of(identify_languages(documents(spark, rows), model)) == [
-        (1, "de", 1.0),
+        (1, "de", pytest.approx(1.0, abs=0.01)),
         (2, "und", 0.0),
         (3, "und", 0.0),
         (3, "und", 0.0),
-        (None, "ko", pytest.approx(1.0)),
+        (None, "ko", pytest.approx(1.0, abs=0.01)),
     ]
 
 
@@ -105,6 +106,25 @@ def test_without_labels_nothing_is_identified_and_no_prose_is_rejected(spark, mo
     assert rows_of(identify_languages(documents(spark, []), model)) == []
 
 
+def test_the_job_equals_brute_force_and_doubts_a_mixed_text(spark, tmp_path):
+    rows = [(doc_id, prose(doc_id, 20, lang), lang) for doc_id, _, lang in LABELLED[:30]]
+    rows += [(100 + n, f"{prose(n + 0.5, 20)} {prose(n + 0.5, n, 'de')}", None) for n in range(5, 20)]
+    pq.write_table(pa.table(list(zip(*rows)), names=["doc_id", "text", "lang"]), tmp_path / "documents.parquet")
+    held_out, training, expected = {}, defaultdict(list), []
+    for doc_id, text, lang in rows:
+        held_out[doc_id] = zlib.crc32(str(doc_id).encode()) % 3 == 1
+        if lang and not held_out[doc_id]:
+            training[lang].append(text.encode())
+    for doc_id, text, _ in rows:
+        size = len(text.encode())
+        per_byte = {lang: plain_code_length(known, text.encode(), 4) / size for lang, known in training.items()}
+        best = min(per_byte, key=per_byte.get)
+        score = 1 / sum(2 ** (8 * (per_byte[best] - bits)) for bits in [*per_byte.values(), 8])
+        expected.append((doc_id, held_out[doc_id], best, pytest.approx(score)))
+    predictions = sorted(tuples_of(jobs.language_id(spark, str(tmp_path))))
+    assert predictions == expected and min(score for *_, score in predictions) < 0.9
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in table_rows(sample_dir, "documents")}
     predictions = rows_of(jobs.language_id(spark, sample_dir))
