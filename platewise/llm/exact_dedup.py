@@ -25,6 +25,8 @@ def exact_duplicates(docs: DataFrame, n_counters: int | None = None) -> DataFram
 
     Texts are compared unchanged, by SHA-256, and null equals empty. The row with the largest id stays,
     and a null id loses to any other. If several rows have that id and text, exactly one is `kept`.
+
+    Texts of any length are hashed whole. Other columns are ignored, and an empty table gives no rows.
     """
     with staging(docs.sparkSession) as keep:
         digests = _numbered_digests(docs)

@@ -57,6 +57,8 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 
     A class is a connected component of the links, named by its least id. Repeated rows are linked like
     any other copies. A class in which no row has an id has a null `class_id`.
+
+    Texts of any length are compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     with staging(docs.sparkSession) as keep:
         signed = materialize(_sign(docs, join))

@@ -34,6 +34,8 @@ def cut_documents(
     A document is its text's ids and `end_id`, so a null or empty text is one token long. Only a
     document over `capacity` is cut, into full pieces after a first that may be shorter. Rows with a
     null or repeated id are documents like any other.
+
+    An empty table gives no pieces, and so no sequences.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")

@@ -40,6 +40,8 @@ def scan_for_secrets(
     start, then as the rules are listed. Null and empty texts have none. Paths may be null or repeated:
     each row gets the findings of its own text. What other rules found earlier stays in the ledger but
     isn't reported. One scan at a time may use a ledger.
+
+    Texts of any length are scanned whole. Other columns are ignored, and an empty table gives no rows.
     """
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("There must be at least one rule, and only one of each kind.")

@@ -50,6 +50,8 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 100, crowd: int =
     ordered by their hash, and null ids come last.
 
     An anchor with over `crowd` fragments is spread window by window, which changes no result.
+
+    Texts of any length are searched whole. Other columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < 8:
         raise ValueError("Repeats must be at least 8 bytes long.")

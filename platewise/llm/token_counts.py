@@ -35,6 +35,8 @@ def count_tokens(
     The count is the library's for the whole text, whatever the two sizes. A chunk reaches
     `overlap_chars` beyond each of its ends. Null and empty texts have no tokens, and rows with a null
     or repeated id are counted like any other.
+
+    Other columns are ignored, and an empty table gives no rows.
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("Chunks and overlaps need at least one character.")

@@ -38,6 +38,8 @@ def write_token_store(
     A null or empty text is the end id alone. Repeated rows are written as often as they occur,
     different texts under one id in the order of their hash, and null ids last. An empty table gives
     a store without shards. An existing store is never replaced.
+
+    A text of any length is one record. Other columns are ignored.
     """
     if (folder / "manifest").exists():
         raise FileExistsError(f"{folder} already holds a token store.")
