@@ -6,7 +6,9 @@ Both lie in the shared folder `spark.checkpoint.dir`, so they outlive any execut
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -19,6 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _open_scope: ContextVar[ScratchFolder | None] = ContextVar("open_scope", default=None)
+_cleanup_before: dict[SparkSession, list[str]] = defaultdict(list)
+_cleanup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -95,14 +99,17 @@ def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame | None]) ->
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each action's shuffle files when it ends, instead of at some later garbage collection.
 
-    A job whose steps are materialized then needs the disk of its largest step, not of all together.
+    A job whose steps are materialized then needs the disk of its largest step, not of all together. The
+    setting is the session's, and is restored when the last of any overlapping blocks ends.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    with _cleanup_lock:
+        _cleanup_before[spark].append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _cleanup_lock:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, _cleanup_before[spark].pop())
 
 
 def _new_table(spark: SparkSession) -> Folder:

@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from contextlib import ExitStack
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -19,7 +20,15 @@ from platewise.sources.review_csv import csv_folder, read_site_csv, write_site_c
 from platewise.sources.tables import read_table
 from platewise.sources.user_store import read_store, write_store
 from platewise.sources.versions import AppendTable, UpsertTable
-from platewise.workspace import iterate, materialize, scratch_scope, shared_folder, staging
+from platewise.workspace import (
+    SHUFFLE_CLEANUP_SETTING,
+    iterate,
+    materialize,
+    prompt_shuffle_cleanup,
+    scratch_scope,
+    shared_folder,
+    staging,
+)
 from tests.markup_samples import run_snapshots
 from tests.models.exports import BOM, read_csv
 from tests.support import frame, tuples_of
@@ -284,6 +293,17 @@ def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path,
     assert Path(shared_folder(session).path).parent == tmp_path
 
 
+def test_overlapping_shuffle_cleanups_restore_the_setting(spark):
+    session = spark.newSession()
+    before, first, second = session.conf.get(SHUFFLE_CLEANUP_SETTING), ExitStack(), ExitStack()
+    first.enter_context(prompt_shuffle_cleanup(session))
+    second.enter_context(prompt_shuffle_cleanup(session))
+    first.close()
+    assert session.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    second.close()
+    assert session.conf.get(SHUFFLE_CLEANUP_SETTING) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
