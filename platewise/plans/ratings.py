@@ -52,9 +52,12 @@ def site_adjusted_ratings(
         return (out / "adjusted_ratings").write(effects.places)
 
 
-def similar_places(spark: SparkSession, data_dir: str, per_place: int = 5) -> DataFrame:
-    """Recommend for each restaurant the others that reviewers describe in the most similar words."""
-    return most_similar_places(_reviews(spark, data_dir), per_place)
+def similar_places(spark: SparkSession, data_dir: str, per_place: int = 5, min_quality: float = 0.95) -> DataFrame:
+    """Recommend for each restaurant the others that reviewers describe in the most similar words.
+
+    About `min_quality` of the truly closest are found, and at 1 all of them, by comparing all places.
+    """
+    return most_similar_places(_reviews(spark, data_dir), per_place, min_quality)
 
 
 def cross_site_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +76,11 @@ def rating_keywords(spark: SparkSession, data_dir: str, min_reviews: int = 5) ->
 
 
 def predict_review_ratings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, train_before: str = "2025-01-01"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_before: str = "2025-01-01",
+    n_weights: int = 2**18,
 ) -> DataFrame:
     """Learn stars from the text of early reviews, then predict them for later and for unrated ones.
 
@@ -87,7 +94,8 @@ def predict_review_ratings(
         model = None
         if n_training:
             model_path = (out / "rating_model").path
-            rating_model.train_model(reviews.where(is_training), n_training).write().overwrite().save(model_path)
+            trained = rating_model.train_model(reviews.where(is_training), n_training, n_weights)
+            trained.write().overwrite().save(model_path)
             model = PipelineModel.load(model_path)
         predicted = rating_model.predict_stars(reviews.where(~is_training), model)
         columns = ["site", "place_id", "date_text", "content", "role", "stars", "predicted_stars"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,8 +12,6 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import words
 
-log = logging.getLogger(__name__)
-
 
 def prepare_reviews(reviews: DataFrame, train_before: date) -> DataFrame:
     """The current reviews that have text, with the `terms` that the model sees and a `role`.
@@ -29,15 +26,18 @@ def prepare_reviews(reviews: DataFrame, train_before: date) -> DataFrame:
 
 
 def train_model(
-    training: DataFrame, n_reviews: int, penalty: float = 2.0, tolerance: float = 1e-5, max_passes: int = 10_000
+    training: DataFrame,
+    n_reviews: int,
+    n_weights: int = 2**18,
+    penalty: float = 2.0,
+    tolerance: float = 1e-5,
+    max_passes: int = 10_000,
 ) -> PipelineModel:
     """Fit on `n_reviews` rated reviews, until passes improve the objective by under `tolerance` of itself.
 
-    Every word is hashed to a weight, so none is left out however many there are. Word vectors get unit
-    length, so long reviews aren't extreme. A fit that hasn't settled after `max_passes` is reported.
+    Every word is hashed to one of `n_weights`, so none is left out however many there are. Word vectors get
+    unit length, so long reviews aren't extreme. A fit that hasn't settled after `max_passes` is an error.
     """
-    n_words = training.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    n_weights = 1 << min(max(n_words.bit_length() + 3, 12), 22)
     regression = LinearRegression(
         labelCol="stars", regParam=penalty / n_reviews, standardization=False, solver="l-bfgs", tol=tolerance
     )
@@ -48,7 +48,7 @@ def train_model(
     ]
     model = Pipeline(stages=stages).fit(training.select("terms", "stars"))
     if model.stages[-1].summary.totalIterations >= max_passes:
-        log.warning("The rating model did not reach a tolerance of %g in %d passes", tolerance, max_passes)
+        raise RuntimeError(f"The rating model did not reach a tolerance of {tolerance} in {max_passes} passes")
     return model
 
 

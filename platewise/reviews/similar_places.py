@@ -3,12 +3,13 @@
 Everyday words tie nearly every two places, so joining on words would compare them all. Instead each word
 nominates its *champions*, the few places that give it the most weight. A place shortlists those that its
 own words nominate most strongly, and only the shortlist gets exact cosines. A fixed number of places is
-also compared with all others, and both lists are doubled until the search comes close enough to that.
+first compared with all others, and both lists are doubled until they hold enough of these places' closest.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,37 +21,44 @@ from platewise.workspace import materialize, staging
 log = logging.getLogger(__name__)
 
 _PAIR = ["place_id", "similar_place_id"]
+_CHAMPIONS_PER_ENTRY = 4
 
 
 def most_similar_places(
-    reviews: DataFrame, per_place: int = 5, min_quality: float = 0.95, n_audited: int = 64
+    reviews: DataFrame, per_place: int = 5, min_quality: float = 0.95, n_audited: int = 256
 ) -> DataFrame:
     """Per place, `per_place` others or all that share a telling word, with the true cosine of their TF-IDF weights.
 
-    For `n_audited` places drawn by hash, the similarities add up to at least `min_quality` of the best possible.
+    For `n_audited` places drawn by hash, at least `min_quality` of the truly closest are found. A quality of 1
+    gives exactly the closest for every place, by comparing that many at a time with all others.
     """
-    if per_place < 1 or not 0 <= min_quality < 1:
-        raise ValueError("Ask for at least one place, and for a quality below 1.")
+    if per_place < 1 or not 0 <= min_quality <= 1:
+        raise ValueError("Ask for at least one place, and for a quality from 0 to 1.")
     with staging(reviews.sparkSession) as keep:
         weights = _unit_weights(reviews)
         everyday = HotKeys.find(weights, ["word"])
-        audited = weights.select("place_id").distinct().orderBy(F.xxhash64("place_id")).take(n_audited)
-        is_audited = F.col("place_id").isin([row.place_id for row in audited])
-
-        def audited_total(pairs: DataFrame) -> float:
-            return pairs.where(is_audited).agg(F.sum("similarity")).first()[0] or 0.0
-
-        with_everyone = everyday.join(_as_partners(weights), weights.where(is_audited), ["similar_place_id"])
-        best_total = audited_total(_closest(with_everyone, per_place))
-        n_shortlisted = 3 * per_place + 1
-        while True:
-            nominated = everyday.join(weights, _champions(weights, 2 * n_shortlisted), ["place_id"])
-            shortlist = materialize(_closest(nominated, n_shortlisted, "n_words", "partner_words"))
-            found = materialize(_closest(_shared_words(shortlist, weights), per_place))
-            if (total := audited_total(found)) >= min_quality * best_total:
-                log.info("The audited places reach a total similarity of %.4g out of %.4g", total, best_total)
-                return keep(found.select(*_PAIR, "similar_rank", "similarity"))
-            n_shortlisted *= 2
+        n_blocks = weights.select("place_id").distinct().count() // n_audited + 1
+        block = F.pmod(F.xxhash64("place_id"), n_blocks)
+
+        def exactly(own: DataFrame) -> DataFrame:
+            return materialize(_closest(everyday.join(_as_partners(weights), own, ["similar_place_id"]), per_place))
+
+        def shortlist(own: DataFrame, size: int) -> DataFrame:
+            nominated = everyday.join(own, _champions(weights, _CHAMPIONS_PER_ENTRY * size), ["place_id"])
+            return materialize(_closest(nominated, size, "n_words", "partner_words"))
+
+        if min_quality == 1:
+            found = reduce(DataFrame.union, [exactly(weights.where(block == number)) for number in range(n_blocks)])
+        else:
+            audited = weights.select("place_id").distinct().orderBy(F.xxhash64("place_id")).take(n_audited)
+            sample = weights.where(F.col("place_id").isin([row.place_id for row in audited]))
+            closest, size = exactly(sample), 3 * per_place + 1
+            n_closest = closest.count()
+            while (n_found := shortlist(sample, size).join(closest, _PAIR).count()) < min_quality * n_closest:
+                size *= 2
+            log.info("Shortlists of %d hold %d of the audited places' %d closest", size, n_found, n_closest)
+            found = _closest(_shared_words(shortlist(weights, size), weights), per_place)
+        return keep(found.select(*_PAIR, "similar_rank", "similarity"))
 
 
 def _unit_weights(reviews: DataFrame) -> DataFrame:

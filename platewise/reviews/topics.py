@@ -10,7 +10,6 @@ with a row for every word.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -28,8 +27,6 @@ from platewise.operators.skew import HotKeys, salted_join
 from platewise.sources.local import empty_frame
 from platewise.workspace import iterate, materialize
 
-log = logging.getLogger(__name__)
-
 # A word belongs to a topic if its loading is at least this share of the topic's strongest.
 _MIN_LOADING = 0.1
 # Twice as many factors as topics are grown from random starts. Those this alike have found the same topic.
@@ -57,7 +54,7 @@ class TopicModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, n_topics: int, tolerance: float = 0.003, max_passes: int = 200, seed: int = 0
+        cls, documents: DataFrame, n_topics: int, tolerance: float = 0.003, max_passes: int = 1000, seed: int = 0
     ) -> TopicModel:
         """Learn from all words of `review_words`, until a pass moves the factors by under `tolerance` in cosine."""
         commonest = _uses(documents).groupBy("word").count().orderBy(F.desc("count"), "word").take(_WORDS_SHOWN)
@@ -144,8 +141,7 @@ def _factorize(documents: DataFrame, n_factors: int, tolerance: float, max_passe
         if sums.turn < tolerance:
             return None
         if (n_done := next(passes)) == max_passes:
-            log.warning("After %d passes the topics still turn by %.2g, not %.2g", max_passes, sums.turn, tolerance)
-            return None
+            raise RuntimeError(f"After {max_passes} passes the topics still turn by {sums.turn:.2g}, not {tolerance}")
         return _refit(factors.join(_company(uses, factors, n_factors, everyday), "word"), sums, all_uses, n_done)
 
     # Few words dominate each start, so that the starts differ.

@@ -214,4 +214,7 @@ def test_similar_places_have_true_cosines_close_to_the_best(tables, result):
         assert [row["similar_rank"] for row in partners] == list(range(1, 1 + min(5, (true > 0).sum())))
         true = true[np.searchsorted(places, [row["similar_place_id"] for row in partners])]
         assert [row["similarity"] for row in partners] == pytest.approx(true, abs=1e-10)
-    assert sum(row["similarity"] for row in result) >= 0.93 * np.sort(cosines)[:, -5:].sum()
+    best_five = np.sort(cosines)[:, -5:]
+    assert sum(row["similarity"] for row in result) >= 0.93 * best_five.sum()
+    bar = dict(zip(places.tolist(), best_five.min(axis=1, initial=1)))
+    assert sum(row["similarity"] >= bar[row["place_id"]] - 1e-9 for row in result) >= 0.9 * len(result)

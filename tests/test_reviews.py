@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from platewise.plans.ratings import predict_review_ratings, site_adjusted_rating
 from platewise.plans.recrawls import append_new_reviews
 from platewise.reviews.rating_model import train_model
 from platewise.reviews.recrawls import MasterTable
+from platewise.reviews.similar_places import most_similar_places
 from platewise.reviews.topics import TopicModel
 from tests.support import Tables, frame, rows_of, tuples_of
 
@@ -82,7 +84,7 @@ def test_without_training_reviews_nothing_is_predicted(spark, tmp_path):
     assert tuples_of(predict_review_ratings(spark, str(tmp_path)), "role", "predicted_stars") == [("test", None)]
 
 
-def test_planted_topics_are_found_among_everyday_words_and_label_unseen_reviews(spark, caplog):
+def test_planted_topics_are_found_among_everyday_words_and_label_unseen_reviews(spark):
     random, subjects = Random(0), ["bread", "price", "queue", "staff"]
 
     def review(subject):
@@ -93,7 +95,6 @@ def test_planted_topics_are_found_among_everyday_words_and_label_unseen_reviews(
         frame(spark, [(number, *review(s)) for number, s in enumerate(subjects * n)], WORDED) for n in (300, 50)
     )
     model = TopicModel.fit(seen, n_topics=4, max_passes=20)
-    assert "still turn" not in caplog.text
     found = [{word[:-1] for word in words} for words in model.top_words[1:]]
     assert sorted(map(sorted, found)) == [[subject] for subject in subjects]
     labelled = tuples_of(model.mixes(unseen), "subject", "mix")
@@ -111,9 +112,22 @@ def test_a_topic_of_words_that_are_all_rarer_than_thousands_of_others_is_found(s
     assert sorted(model.top_words[1]) == rare
 
 
-def test_a_fit_that_is_cut_short_is_reported(spark, caplog):
+def test_a_fit_that_is_cut_short_is_an_error(spark):
     rows = [([f"w{n % 7}", f"v{n % 3}"], float(n % 5)) for n in range(40)]
     training = frame(spark, rows, "terms array<string>, stars double")
-    assert train_model(training, 40).stages[-1].summary.totalIterations > 2 and not caplog.text
-    train_model(training, 40, max_passes=2)
-    assert "did not reach a tolerance" in caplog.text
+    assert train_model(training, 40).stages[-1].summary.totalIterations > 2
+    with pytest.raises(RuntimeError, match="did not reach a tolerance"):
+        train_model(training, 40, max_passes=2)
+    with pytest.raises(RuntimeError, match="still turn"):
+        TopicModel.fit(frame(spark, [(n, None, row[0]) for n, row in enumerate(rows)], WORDED), 2, max_passes=1)
+
+
+def test_the_exact_search_for_similar_places_equals_brute_force(spark):
+    uses = np.random.default_rng(0).random((30, 40)) < 0.3
+    rows = [(place_id, " ".join(f"w{word}" for word in np.flatnonzero(own))) for place_id, own in enumerate(uses)]
+    weights = uses * np.log(30 / uses.sum(axis=0))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    closest = np.argsort(-(weights @ weights.T))[:, 1:3].tolist()
+    found = most_similar_places(frame(spark, rows, "place_id bigint, content string"), 2, min_quality=1, n_audited=16)
+    expected = [(place_id, rank + 1, other) for place_id, own in enumerate(closest) for rank, other in enumerate(own)]
+    assert sorted(tuples_of(found, "place_id", "similar_rank", "similar_place_id")) == expected
