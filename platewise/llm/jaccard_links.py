@@ -4,18 +4,18 @@ Jaccard distance is a metric, so all texts within half the allowed distance of o
 other. In a large circle, those around its consensus form a *core*, whose links are simply counted. Any
 number of close copies thus costs one comparison each.
 
-In a circle that is crowded with other texts, one text stands for all its *twins* (see `twins`). If the
-circle stays crowded, as boilerplate makes it, it is divided into *families* between which there can be
-no link (see `prefix_filter`). Any other circle is one family.
+The other candidates are verified pair by pair. A circle is dealt into blocks, and each two blocks meet in a
+*tile* of bounded size, unless both belong to the core. A pair counts in one tile only: in the circle of
+the first band in which the two collide.
 
-The remaining candidates are verified pair by pair. A family is dealt into blocks, and each two blocks
-meet in a *tile* of bounded size, unless both belong to the core. A pair counts in one tile only: in the
-circle of the first band in which the two collide.
+Loose copies and boilerplate crowd many circles with the same texts. All of these form one *crowd*, which its
+circles treat like a core. Its own links are found once, within *families* between which there can be none
+(see `prefix_filter`), and its tiles hold small differences instead of texts (see `crowds`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +23,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import text_blocks
+from platewise.llm.crowds import as_variants, compare_variants, inherited_links, mutual_links
 from platewise.llm.minhash import gram_sets, shingles, similarities
-from platewise.llm.prefix_filter import find_families
-from platewise.llm.twins import find_twins, inherited_links, merge_twins, mutual_links
 from platewise.operators.skew import salted_join
 from platewise.workspace import materialize
 
 _LINKS = "node bigint, neighbour bigint, n_links bigint"
-_FAMILY_KEY = ["circle", "family"]
-_UNDIVIDED = -1
 _NO_CORE = -1
 # Distinctive texts are dealt like a core, as their pairs need no comparison either: none of them is a link.
 _DISTINCTIVE = -2
+_CROWD = -3
 # Beyond this many blocks, counting a circle's n-grams moves less data than sending each text to all its tiles.
 _CROWD_BLOCKS = 8
+# A block holds this many variants for each text that it could, but at most this many n-grams of differences.
+_VARIANTS_PER_TEXT = 16
+_BLOCK_GRAMS = 1 << 18
 # Any set would do as a centre. The votes of a few members only make it a good one.
 _VOTERS = 15
 
@@ -64,20 +65,34 @@ def verify_circles(members: DataFrame, n_words: int, threshold: float) -> DataFr
 
 def _links_beyond_cores(members: DataFrame, n_words: int, threshold: float) -> DataFrame:
     """The links whose ends aren't of one core."""
-    crowded = _crowded_nodes(members)
-    if crowded is None:
+    crowd = _crowd(members)
+    if crowd is None:
         return _verify(_tiles(_places(members)), n_words, threshold)
-    chosen = members.join(crowded, "node", "semi")
-    twins = find_twins(chosen, _neighbourhood(members, chosen), n_words)
-    merged = materialize(merge_twins(members, twins))
-    verified = materialize(_verify(_tiles(_divide_crowds(merged, n_words, threshold)), n_words, threshold))
-    among_twins = mutual_links(twins.where(F.col("core") == _NO_CORE), threshold)
-    return verified.union(inherited_links(twins, verified)).union(among_twins)
+    as_one_core = materialize(members.join(crowd, "node", "anti").unionByName(crowd.withColumn("core", F.lit(_CROWD))))
+    return _verify(_tiles(_places(as_one_core)), n_words, threshold).union(_links_in_crowd(crowd, n_words, threshold))
+
+
+def _links_in_crowd(crowd: DataFrame, n_words: int, threshold: float) -> DataFrame:
+    def compare(tile: pa.Table) -> pa.Table:
+        cores = tile["core"].to_numpy()
+        return compare_variants(tile, np.where(cores == _NO_CORE, _CROWD - np.arange(len(tile)), cores), threshold)
+
+    variants = as_variants(crowd, n_words, threshold)
+    is_loose, bulk = F.col("core") == _NO_CORE, F.least(F.size("difference") / _BLOCK_GRAMS, F.lit(1))
+    proxies = variants.where("node = proxy").withColumns(
+        {
+            "circle": F.col("family"),
+            "core": F.when(is_loose & F.col("is_distinctive"), _DISTINCTIVE).otherwise(F.col("core")),
+            "load": F.greatest(F.col("load") / _VARIANTS_PER_TEXT, bulk),
+        }
+    )
+    found = materialize(_in_each_tile(_tiles(proxies), ["all_copies", "size", "n_own", "difference"], compare))
+    return found.union(inherited_links(variants, found)).union(mutual_links(variants.where(is_loose), threshold))
 
 
 def _places(members: DataFrame) -> DataFrame:
-    """Each member once per `circle`, with the whole circle as its `family`."""
-    return members.withColumn("circle", F.explode("circles")).withColumn("family", F.lit(_UNDIVIDED)).drop("circles")
+    """Each member once per `circle`."""
+    return members.withColumn("circle", F.explode("circles")).drop("circles")
 
 
 def _near_consensus(homed: DataFrame, n_words: int, radius: float) -> DataFrame:
@@ -104,42 +119,25 @@ def _near_consensus(homed: DataFrame, n_words: int, radius: float) -> DataFrame:
     return paired.mapInArrow(keep_near, "node bigint, core bigint, n_copies bigint")
 
 
-def _crowded_nodes(members: DataFrame) -> DataFrame | None:
-    """Each `node` that is in crowded circles, with these as its `crowds`. None if no circle is crowded."""
+def _crowd(members: DataFrame) -> DataFrame | None:
+    """The members of crowded circles, and of the cores that reach into them. None if no circle is crowded."""
     places = _places(members)
-    crowds = materialize(_blocks(places).where(F.col("n_outer") > _CROWD_BLOCKS).select("circle"))
-    if crowds.isEmpty():
+    crowded = materialize(_blocks(places).where(F.col("n_outer") > _CROWD_BLOCKS).select("circle"))
+    if crowded.isEmpty():
         return None
-    crowded = salted_join(places.select("node", "circle"), crowds, ["circle"], spread_by=["node"])
-    return materialize(crowded.groupBy("node").agg(F.collect_list("circle").alias("crowds")))
-
-
-def _neighbourhood(members: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The members that have a circle in common with one of the `chosen`."""
-    circles = materialize(_places(chosen).select("circle").distinct())
-    near = salted_join(_places(members).select("node", "circle"), circles, ["circle"], spread_by=["node"], how="semi")
-    return members.join(near.select("node").distinct(), "node", "semi")
-
-
-def _divide_crowds(members: DataFrame, n_words: int, threshold: float) -> DataFrame:
-    """The members' places, with their own families in the crowded circles."""
-    crowded = _crowded_nodes(members)
-    if crowded is None:
-        return _places(members)
-    families = find_families(members.join(crowded, "node", "semi"), n_words, threshold)
-    marks = crowded.join(families.withColumnRenamed("family", "own_family"), "node")
-    family = F.when(F.array_contains("crowds", F.col("circle")), F.col("own_family")).otherwise(_UNDIVIDED)
-    core = F.when((F.col("core") == _NO_CORE) & F.col("is_distinctive"), _DISTINCTIVE).otherwise(F.col("core"))
-    return _places(materialize(members.join(marks, "node", "left"))).withColumns({"family": family, "core": core})
+    party = F.struct("core", F.when(F.col("core") == _NO_CORE, F.col("node")).alias("node")).alias("party")
+    present = salted_join(places.select("node", "circle", party), crowded, ["circle"], spread_by=["node"])
+    parties = materialize(present.select("party").distinct())
+    return materialize(salted_join(members.select("*", party), parties, ["party"], spread_by=["node"]).drop("party"))
 
 
 def _blocks(places: DataFrame) -> DataFrame:
-    """Per family with pairs to compare: its `main_core`, which fills `n_inner` blocks, and the rest's `n_outer`."""
+    """Per circle with pairs to compare: its `main_core`, which fills `n_inner` blocks, and the rest's `n_outer`."""
     core_load = F.when(F.col("core") != _NO_CORE, F.col("load"))
     return (
-        places.groupBy(*_FAMILY_KEY, "core")
+        places.groupBy("circle", "core")
         .agg(F.sum("load").alias("load"), F.count("*").alias("n_members"))
-        .groupBy(*_FAMILY_KEY)
+        .groupBy("circle")
         .agg(
             F.sum("n_members").alias("n_members"),
             F.max_by("core", core_load).alias("main_core"),
@@ -151,11 +149,11 @@ def _blocks(places: DataFrame) -> DataFrame:
 
 
 def _tiles(places: DataFrame) -> DataFrame:
-    """Each member once per tile that it takes part in. A family's largest core fills its last blocks."""
+    """Each member once per tile that it takes part in. A circle's largest core fills its last blocks."""
     is_inner, n_outer, lot = F.col("core").eqNullSafe(F.col("main_core")), F.col("n_outer"), F.xxhash64("node")
     n_met = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
     return (
-        salted_join(places, materialize(_blocks(places)), _FAMILY_KEY, spread_by=["node"])
+        salted_join(places, materialize(_blocks(places)), ["circle"], spread_by=["node"])
         .withColumn("block", F.when(is_inner, n_outer + F.pmod(lot, "n_inner")).otherwise(F.pmod(lot, n_outer)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -177,10 +175,14 @@ def _verify(tiles: DataFrame, n_words: int, threshold: float) -> DataFrame:
         least = nodes[_least_connected(len(tile), ends, others)]
         return pa.table({"node": nodes, "neighbour": least, "n_links": n_links}).filter(n_links > 0)
 
-    tile_key = [*_FAMILY_KEY, "low", "high"]
-    needed = tiles.select(*tile_key, "block", "node", "core", "n_copies", "leaders", "text")
-    # Left to itself, Spark would reuse the partitioning of the join by family, and keep a family's tiles in one task.
-    return needed.repartition(*tile_key).groupBy(*tile_key).applyInArrow(verify_tile, _LINKS)
+    return _in_each_tile(tiles, ["n_copies", "leaders", "text"], verify_tile)
+
+
+def _in_each_tile(tiles: DataFrame, columns: list[str], find_links: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    tile_key = ["circle", "low", "high"]
+    needed = tiles.select(*tile_key, "block", "node", "core", *columns)
+    # Left to itself, Spark would reuse the partitioning of the join by circle, and keep a circle's tiles in one task.
+    return needed.repartition(*tile_key).groupBy(*tile_key).applyInArrow(find_links, _LINKS)
 
 
 def _own_candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -10,24 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.llm.shared_grams import shared_grams
 from platewise.operators.components import connected_components
 from platewise.operators.skew import salted_join
-from platewise.workspace import staging
+from platewise.workspace import materialize, staging
 
 # N-grams are ranked by the number of texts that have them, and then by the least of those texts.
 _RANK = ["n_texts", "first_node"]
 
 
-def find_families(texts: DataFrame, n_words: int, threshold: float) -> DataFrame:
-    """For each `node` with its `text`: its `family`, and whether it `is_distinctive`.
+def find_families(texts: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
+    """For each `node` of `texts`, whose `shared_grams` are given: its `family`, and whether it `is_distinctive`.
 
     Two of these texts with a similarity of `threshold` always have the same family, and are never both
     distinctive. A distinctive text has too much of its own to be the smaller of such a pair.
     """
     can_be_smaller = F.col("rest") >= 2 * threshold / (1 + threshold) - 1e-9
     with staging(texts.sparkSession) as keep:
-        prefixes = _shared_prefixes(texts, n_words, threshold)
+        prefixes = _shared_prefixes(grams, threshold)
         smaller = prefixes.where(can_be_smaller)
         ties = salted_join(prefixes, smaller.select(*_RANK).distinct(), _RANK, spread_by=["node"], how="semi")
         return keep(
@@ -38,10 +37,9 @@ def find_families(texts: DataFrame, n_words: int, threshold: float) -> DataFrame
         )
 
 
-def _shared_prefixes(texts: DataFrame, n_words: int, threshold: float) -> DataFrame:
+def _shared_prefixes(grams: DataFrame, threshold: float) -> DataFrame:
     """The ranks at which a node can first meet a partner, each with the share of its n-grams from there on, `rest`."""
-    with staging(texts.sparkSession) as keep:
-        commonest_first = Window.partitionBy("node").orderBy(*map(F.desc, _RANK))
-        rest = (F.sum("count").over(commonest_first) / F.col("size")).alias("rest")
-        ranked = shared_grams(texts, n_words).groupBy("node", "size", *_RANK).count().select("node", *_RANK, rest)
-        return keep(ranked.where(F.col("rest") >= threshold))
+    commonest_first = Window.partitionBy("node").orderBy(*map(F.desc, _RANK))
+    rest = (F.sum("count").over(commonest_first) / F.col("size")).alias("rest")
+    ranked = grams.groupBy("node", "size", *_RANK).count().select("node", *_RANK, rest)
+    return materialize(ranked.where(F.col("rest") >= threshold))

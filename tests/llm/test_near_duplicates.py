@@ -16,6 +16,7 @@ from platewise.llm.jobs_sql import SIMILARITY_CLASSES
 from platewise.llm.minhash import Banding, band_hashes, shingles
 from platewise.llm.near_duplicates import JaccardJoin, drop_near_duplicates, similarity_classes
 from platewise.llm.prefix_filter import find_families
+from platewise.llm.shared_grams import shared_grams
 from platewise.llm.words import word_hashes
 from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.support import assert_same_rows, rows_of, tuples_of
@@ -95,7 +96,7 @@ def test_large_groups_and_odd_rows_match_brute_force(splitting_spark, join):
 
 @pytest.fixture
 def n_tiled(monkeypatch):
-    """For each join, how many texts it sent to tiles."""
+    """How many texts each join sent to tiles and then, if it met a crowd, how many variants."""
     counts, deal = [], jaccard_links._tiles
 
     def counted(places):
@@ -121,7 +122,7 @@ def test_texts_that_only_share_boilerplate_are_not_compared_pair_by_pair(spark,
     assert tuples_of(with_copy.where("n_links > 0 OR class_id != doc_id")) == [(3000, 7, 1), (7, 7, 1)]
     with_hub = similarity_classes(documents(spark, [*rows, (3000, boilerplate)]), join)
     assert tuples_of(with_hub.groupBy("class_id", "n_links").count()) == [(0, 1, 3000), (0, 3000, 1)]
-    assert n_tiled[0] < len(rows) and n_tiled[1] < 10 * len(rows)
+    assert len(n_tiled) == 4 and sum(n_tiled[:2]) < len(rows) and sum(n_tiled[2:]) < 10 * len(rows)
 
 
 def filled_in(form, places, doc_id):
@@ -146,7 +147,26 @@ def test_the_work_on_loose_copies_depends_on_their_variety_and_not_their_number(
     # A copy is linked to those whose field is at the same or the next place.
     expected = [(0, 2 * n_each - 1, 2 * n_each), (0, 3 * n_each - 1, 38 * n_each)]
     assert tuples_of(classes.groupBy("class_id", "n_links").count()) == expected
-    assert n_tiled[0] <= 40 * JaccardJoin().banding.n_bands
+    assert sum(n_tiled) <= 40 * JaccardJoin().banding.n_bands
+
+
+def test_spun_copies_are_tiled_once_as_small_differences_and_match_brute_force(spark, n_tiled):
+    draw, words, rows = random.Random(0), prose(7000, 150).split(), []
+    for doc_id in range(4000):
+        changes = {place: f"other{draw.randrange(5)}" for place in draw.sample(range(150), 2)}
+        rows.append((doc_id, " ".join(changes.get(place, word) for place, word in enumerate(words))))
+    sets = [five_grams(text) for _, text in rows]
+    column_of = {gram: column for column, gram in enumerate(set().union(*sets))}
+    holds = np.zeros((len(rows), len(column_of)), np.float32)
+    for row, own in enumerate(sets):
+        holds[row, [column_of[gram] for gram in own]] = 1
+    is_link = 9 * holds @ holds.T >= 4 * (holds.sum(axis=1) + holds.sum(axis=1)[:, None])
+    classes = np.arange(len(rows))
+    while ((lowered := np.where(is_link, classes, len(rows)).min(axis=1)) != classes).any():
+        classes = lowered
+    expected = list(zip(range(len(rows)), classes.tolist(), (is_link.sum(axis=1) - 1).tolist()))
+    assert sorted(tuples_of(similarity_classes(documents(spark, rows)))) == expected
+    assert sum(n_tiled) < 3 * len(rows)
 
 
 def templated(seed, n_texts):
@@ -169,7 +189,8 @@ def test_crowded_circles_match_brute_force(splitting_spark):
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_families_separate_no_linked_pair(spark, threshold):
     rows = templated(1, 300)
-    found = find_families(documents(spark, rows).selectExpr("doc_id AS node", "text"), 5, threshold)
+    texts = documents(spark, rows).selectExpr("doc_id AS node", "text")
+    found = find_families(texts, shared_grams(texts, 5), threshold)
     marks, sets = {row["node"]: row for row in rows_of(found)}, [five_grams(text) for _, text in rows]
     links = [(a, b) for a, b in combinations(marks, 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold]
     assert len(marks) == len(rows) and links
