@@ -92,7 +92,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Texts of any length are priced whole. Other columns are ignored, and an empty table gives no rows.
     """
-    return docs.select(doc_id(), _prediction(docs.sparkSession, model)).select("doc_id", "prediction.*").drop("posterior")
+    predicted = docs.select(doc_id(), _prediction(docs.sparkSession, model))
+    return predicted.select("doc_id", "prediction.lang_pred", "prediction.score")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_posterior: float = 0.5) -> DataFrame:

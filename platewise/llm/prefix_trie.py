@@ -1,15 +1,20 @@
 """The trie of conversations' shared beginnings, which a trainer need store and compute only once.
 
 A turn's id is a 128-bit big-endian number, taken from the SHA-256 of its role and text, so texts stay
-where they are read. The distinct conversations are sorted by their ids and cut into equal ranges, whatever
-they begin with. Tasks build adaptive radix trees of bounded size from them (see `trie_lots`), and the few
-nodes that reach across a cut are summed afterwards.
+where they are read. The distinct sequences of ids are sorted and cut into equal ranges, whatever they
+begin with. Tasks build adaptive radix trees of bounded size from them (see `trie_lots`), and the few nodes
+that reach across a cut are summed afterwards.
+
+So that no conversation has to fit into a task, the trie is also cut by depth into *layers*. A conversation
+has a *segment* in each, whose first id names the whole beginning so far. If it goes on, the segment ends
+in a *stub*, which stands for the top of the next.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -28,16 +33,29 @@ from platewise.workspace import materialize, staging
 NO_ENDS = hashlib.sha256().hexdigest()
 
 _COUNTS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
-_PATHS = "key binary, lengths array<int>, first_conv bigint, n_convs bigint, ends_sha256 string"
-_SHARES = f"""lot bigint, name binary, parent_name binary, conv_id bigint, depth bigint, parent_conv_id bigint,
-    {", ".join(f"{name} bigint" for name in _COUNTS)}, ends_sha256 string"""
+_SUMS = ["n_convs", "more_leaves", "more_saved"]
+_PATHS = f"""key binary, first_depth bigint, lengths array<int>, first_conv bigint,
+    {", ".join(f"{name} bigint" for name in _SUMS)}, ends_sha256 string"""
+_SHARES = f"""lot bigint, name binary, parent_name binary, step int, conv_id bigint, depth bigint,
+    parent_conv_id bigint, {", ".join(f"{name} bigint" for name in _COUNTS)}, ends_sha256 string"""
+_ID_DIGITS = 2 * TURN_ID_BYTES
 _ID_BLOCK_BITS = 16
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 256
+
+
+@dataclass(frozen=True)
+class TrieCuts:
+    """How the work is divided, which never changes the result.
+
+    A layer is `layer_turns` deep, a range has `range_paths` distinct segments, and a radix tree about `lot_turns`.
+    """
 
+    layer_turns: int = 1024
+    range_paths: int = 2048
+    lot_turns: int = 32_768
 
-def prefix_trie(
-    turns: DataFrame, conv_ids: DataFrame | None = None, range_paths: int = 2048, lot_turns: int = 32_768
-) -> DataFrame:
+
+def prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, cuts: TrieCuts = TrieCuts()) -> DataFrame:
     """One row per distinct sequence of first turns in `turns` (conv_id, turn, role, text), the empty one included.
 
     Its members are the conversations that start with it, and with its `depth` the least of them, `conv_id`,
@@ -49,13 +67,14 @@ def prefix_trie(
     and ties by role and text. A null role or text is empty, texts of any length are compared whole, and a
     repeated row is a further turn. Rows without a `conv_id` form one conversation, whose id counts as the
     greatest and is left out of digests. Other columns are ignored. Without conversations there is no root.
-
-    A task gets `range_paths` distinct conversations at a time and holds about `lot_turns` of their turns.
-    The ids and lengths of one conversation, 20 bytes a turn, are one row and must fit into a task.
     """
     with staging(turns.sparkSession) as keep:
-        paths = ranked(_distinct_paths(_keys(turns, conv_ids)), [], ["key"])
-        nodes = _joined_up(materialize(_shares_of_nodes(paths, range_paths, lot_turns)))
+        segments = materialize(_segments(_steps(turns, conv_ids), cuts.layer_turns))
+        deep = segments.where("first_depth > 0")
+        if deep.isEmpty():
+            nodes = _layers(segments, cuts)
+        else:
+            nodes = _stacked(materialize(_layers(_with_deeper_totals(segments, _layers(deep, cuts)), cuts)), cuts)
         ends = F.coalesce("ends_sha256", F.lit(NO_ENDS)).alias("ends_sha256")
         return keep(nodes.select("conv_id", "depth", "parent_conv_id", *_COUNTS, ends))
 
@@ -80,8 +99,8 @@ def _tidy(turns: DataFrame) -> DataFrame:
     return turns.select(F.col("conv_id").cast("bigint"), "turn", *texts)
 
 
-def _keys(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Per conversation: its turn ids end to end as `key`, and the `lengths` of its texts.
+def _steps(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
+    """The `depth`, hexadecimal `id` and `length` of each turn, and of the root that each conversation starts at.
 
     Only the turns that share their number with another take their text along, to be ordered by it.
     """
@@ -91,21 +110,56 @@ def _keys(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
         "conv_id",
         "turn",
         F.when(F.col("n_tied") > 1, F.struct("role", "text")).alias("tie_break"),
-        F.substring(fingerprint("role", "text"), 1, TURN_ID_BYTES).alias("id"),
+        F.hex(F.substring(fingerprint("role", "text"), 1, TURN_ID_BYTES)).alias("id"),
         F.length("text").alias("length"),
     )
-    if conv_ids is not None:
-        named = conv_ids.select(F.col("conv_id").cast("bigint")).distinct()
-        steps = steps.unionByName(named, allowMissingColumns=True)
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "tie_break"))
-    in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("id"), F.struct("place", "id", "length"))))
-    conversations = steps.withColumn("place", place).groupBy("conv_id").agg(in_order.alias("steps"))
-    key = F.unhex(F.array_join(F.transform("steps.id", lambda turn_id: F.hex(turn_id)), ""))
-    return conversations.select("conv_id", key.alias("key"), F.col("steps.length").alias("lengths"))
-
-
-def _distinct_paths(conversations: DataFrame) -> DataFrame:
-    """Equal conversations as one path, with their least id, their number and the digest of their ids.
+    numbered = ranked(steps, ["conv_id"], ["turn", "tie_break"]).withColumn("depth", F.col("rank") + 1)
+    named = rows.select("conv_id") if conv_ids is None else rows.select("conv_id").union(conv_ids.select("conv_id"))
+    roots = named.distinct().select("conv_id", F.lit(0), F.lit("0" * _ID_DIGITS), F.lit(0))
+    return numbered.select("conv_id", "depth", "id", "length").union(roots)
+
+
+def _segments(steps: DataFrame, layer_turns: int) -> DataFrame:
+    """Per conversation and layer: its `first_depth`, its ids end to end as `key`, and the `lengths` of its texts."""
+    first_depth = (F.col("depth") - F.col("depth") % layer_turns).alias("first_depth")
+    own = F.sort_array(F.collect_list(F.struct("depth", "id", "length"))).alias("steps")
+    ids, top = F.array_join("steps.id", ""), F.col("steps.id")[0]
+    in_order = Window.partitionBy("conv_id").orderBy("first_depth")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    past = [F.bit_xor(F.xxhash64(F.lit(seed), "first_depth", ids)).over(earlier) for seed in range(2)]
+    beginning = F.substring(F.sha2(F.concat_ws(":", *past, top), 256), 1, _ID_DIGITS)
+    key = F.unhex(F.concat_ws("", beginning, F.substr(ids, F.lit(_ID_DIGITS + 1)), F.lead(top).over(in_order)))
+    segments = steps.groupBy("conv_id", first_depth).agg(own)
+    nothing_more = dict.fromkeys(["more_leaves", "more_saved"], F.lit(0))
+    columns = {"key": key, "lengths": F.array_append("steps.length", 0), **nothing_more}
+    return segments.withColumns(columns).drop("steps")
+
+
+def _layers(segments: DataFrame, cuts: TrieCuts) -> DataFrame:
+    """The nodes of each layer, with their `step` from its top. That of a stub is the layer's depth."""
+    return _joined_up(materialize(_shares_of_nodes(ranked(_distinct_paths(segments), [], ["key"]), cuts)))
+
+
+def _with_deeper_totals(segments: DataFrame, deep_nodes: DataFrame) -> DataFrame:
+    """Hand what each top adds to its stub to the segments above it, by way of its least member, who is in all."""
+    place = F.struct("conv_id", "first_depth").alias("place")
+    tops = deep_nodes.where("step = 0").withColumnRenamed("depth", "first_depth")
+    gains = tops.select(place, (F.col("n_leaves") - 1).alias("more_leaves"), F.col("saved_tokens").alias("more_saved"))
+    deeper = Window.partitionBy("conv_id").orderBy(F.desc("first_depth")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.zeroifnull(F.sum(name).over(deeper)) for name in ("more_leaves", "more_saved")}
+    return segments.drop(*totals).select("*", place).join(gains, "place", "left").withColumns(totals)
+
+
+def _stacked(nodes: DataFrame, cuts: TrieCuts) -> DataFrame:
+    """Put each top in the place of its stub, which knows its parent."""
+    named = nodes.withColumn("node", F.struct("conv_id", "depth"))
+    stubs = named.where(F.col("step") == cuts.layer_turns).select("node", "parent_conv_id")
+    tops = named.where("step = 0").drop("parent_conv_id").join(stubs, "node", "left")
+    return named.where(F.col("step") % cuts.layer_turns > 0).unionByName(tops)
+
+
+def _distinct_paths(segments: DataFrame) -> DataFrame:
+    """Equal segments as one path, with the least, the number and the digest of their conversations' ids.
 
     A SHA-256 can't be put together from parts. So the ids of a path are sorted and joined in blocks, in
     any number of tasks, and only the finished blocks pass one by one through the task that hashes them.
@@ -116,7 +170,7 @@ def _distinct_paths(conversations: DataFrame) -> DataFrame:
         path = next(blocks)
         ids = hashlib.sha256(path["ids"].encode())
         for block in blocks:
-            path["n_convs"] += block["n_convs"]
+            path |= {name: path[name] + block[name] for name in _SUMS}
             ids.update(f",{block['ids']}".encode() if block["ids"] else b"")
         return {**path, "ends_sha256": ids.hexdigest()}
 
@@ -125,8 +179,9 @@ def _distinct_paths(conversations: DataFrame) -> DataFrame:
         for some in batched(paths, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    blocks = conversations.groupBy("key", F.shiftright("conv_id", _ID_BLOCK_BITS).alias("block")).agg(
-        F.first("lengths").alias("lengths"),
+    blocks = segments.groupBy("key", F.shiftright("conv_id", _ID_BLOCK_BITS).alias("block")).agg(
+        *[F.first(name).alias(name) for name in ("first_depth", "lengths")],
+        *[F.sum(name).alias(name) for name in ("more_leaves", "more_saved")],
         F.min("conv_id").alias("first_conv"),
         F.count("*").alias("n_convs"),
         F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"),
@@ -135,16 +190,16 @@ def _distinct_paths(conversations: DataFrame) -> DataFrame:
     return in_order.mapInArrow(merge_all, _PATHS)
 
 
-def _shares_of_nodes(paths: DataFrame, range_paths: int, lot_turns: int) -> DataFrame:
+def _shares_of_nodes(paths: DataFrame, cuts: TrieCuts) -> DataFrame:
     """The nodes of every lot. The first and last path of a range are also lent to the range next to it."""
     schema = to_arrow_schema(StructType.fromDDL(_SHARES))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in lots((Path(**row) for row in _rows_of(batches)), lot_turns):
+        for lot in lots((Path(**row) for row in _rows_of(batches)), cuts.lot_turns):
             yield pa.RecordBatch.from_pylist(lot_nodes(lot), schema)
 
     def range_at(step: int) -> Column:
-        return F.expr(f"least(greatest(rank + {step}, 0), n_ranked - 1) DIV {range_paths}")
+        return F.expr(f"least(greatest(rank + {step}, 0), n_ranked - 1) DIV {cuts.range_paths}")
 
     sent = paths.withColumn("range", F.explode(F.sequence(range_at(-1), range_at(1))))
     n_tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -158,7 +213,7 @@ def _joined_up(shares: DataFrame) -> DataFrame:
     Children find their parent by way of their lot, so those of the root don't all meet in one task.
     """
     shared = shares.where(F.isnotnull("name"))
-    sums = shared.groupBy("name", "parent_name", "depth").agg(
+    sums = shared.groupBy("name", "parent_name", "step", "depth").agg(
         *[F.min(name).alias(name) for name in ("lot", "conv_id", "ends_sha256")],
         *[F.sum(name).alias(name) for name in _COUNTS],
     )

@@ -1,8 +1,8 @@
 """The part of a conversation trie that one lot of consecutive paths spans.
 
-A *path* is a distinct conversation, and its key is its turn ids end to end. The lot's keys go into a radix
-tree, and so do the two keys next to the lot. Those bring no members, but mark the nodes that other lots
-have a share in. The figures of these nodes are partial, in such a way that the shares add up.
+A *path* is a distinct segment of conversations, and its key is its turn ids end to end. The lot's keys go into
+a radix tree, and so do the two keys next to the lot. Those bring no members, but mark the nodes that other
+lots have a share in. The figures of these nodes are partial, in such a way that the shares add up.
 """
 
 from __future__ import annotations
@@ -19,14 +19,20 @@ TURN_ID_BYTES = 16
 
 
 class Path(NamedTuple):
-    """`lengths` are the code points of each turn's text. A path that isn't `own` only borders on a range."""
+    """`lengths` are the code points of each turn's text. A path that isn't `own` only borders on a range.
+
+    `more_leaves` and `more_saved` are what deeper layers add to all nodes on the path.
+    """
 
     rank: int
     own: bool
     key: bytes
+    first_depth: int
     lengths: list[int]
     first_conv: int | None
     n_convs: int
+    more_leaves: int
+    more_saved: int
     ends_sha256: str
 
 
@@ -37,7 +43,7 @@ class Lot(NamedTuple):
 
 
 class _Border(NamedTuple):
-    """A path next to the lot, with a name for each of its nodes by depth."""
+    """A path next to the lot, with a name for each of its nodes."""
 
     is_before: bool
     names: list[bytes]
@@ -54,7 +60,7 @@ class _Branch:
     saved: int = 0
     began_before: bool = False
     names: list[bytes] | None = None
-    lengths: list[int] | None = None
+    any_path: Path | None = None
     tops: list[dict] = field(default_factory=list)
 
     def absorb(self, other: _Branch) -> None:
@@ -64,7 +70,7 @@ class _Branch:
         self.n_leaves += other.n_leaves
         self.saved += other.saved
         self.began_before |= other.began_before
-        self.names, self.lengths = self.names or other.names, self.lengths or other.lengths
+        self.names, self.any_path = self.names or other.names, self.any_path or other.any_path
         self.tops += other.tops
 
 
@@ -95,18 +101,19 @@ def lot_nodes(lot: Lot) -> list[dict]:
     for border in filter(None, (lot.before, lot.after)):
         tree.insert(border.key, _Border(border is lot.before, _prefix_names(border.key)))
 
-    def emit(branch: _Branch, depth: int, ends_sha256: str | None) -> None:
+    def emit(branch: _Branch, step: int, ends_sha256: str | None) -> None:
         is_new = not branch.began_before
         conv_id = None if branch.first_conv == math.inf else branch.first_conv
-        name = branch.names and branch.names[depth]
-        branch.saved += (branch.n_convs - is_new) * branch.lengths[depth - 1] if depth else 0
+        name = branch.names and branch.names[step]
+        branch.saved += (branch.n_convs - is_new) * branch.any_path.lengths[step]
         for child in branch.tops:
             child.update(parent_conv_id=conv_id, parent_name=name)
         row = {
             "lot": lot.paths[0].rank,
             "name": name,
             "conv_id": conv_id,
-            "depth": depth,
+            "step": step,
+            "depth": branch.any_path.first_depth + step,
             "n_convs": branch.n_convs,
             "n_children": branch.n_new_tops,
             "n_leaves": branch.n_leaves,
@@ -122,9 +129,8 @@ def lot_nodes(lot: Lot) -> list[dict]:
             branch.absorb(child)
         if branch.n_convs:
             # Only the depths at which a turn id ends are nodes of the trie. A compressed path may hold many, or none.
-            turns_above = -1 if node is tree else bytes_above // TURN_ID_BYTES
-            for depth in range((bytes_above + len(node.path)) // TURN_ID_BYTES, turns_above, -1):
-                emit(branch, depth, ends_sha256)
+            for step in reversed(range(bytes_above // TURN_ID_BYTES, (bytes_above + len(node.path)) // TURN_ID_BYTES)):
+                emit(branch, step, ends_sha256)
                 ends_sha256 = None
         return branch
 
@@ -136,13 +142,13 @@ def _end_of(value: Path | _Border | None, is_leaf: bool) -> tuple[_Branch, str |
     """What the key that ends at a node brings to it, and the digest of the conversations that end there."""
     if isinstance(value, Path):
         first_conv = math.inf if value.first_conv is None else value.first_conv
-        return _Branch(first_conv, value.n_convs, n_leaves=int(is_leaf), lengths=value.lengths), value.ends_sha256
+        below = {"n_leaves": is_leaf + value.more_leaves, "saved": value.more_saved}
+        return _Branch(first_conv, value.n_convs, any_path=value, **below), value.ends_sha256
     return (_Branch(began_before=value.is_before, names=value.names) if value else _Branch()), None
 
 
 def _prefix_names(key: bytes) -> list[bytes]:
-    prefix = hashlib.sha256()
-    names = [prefix.digest()]
+    prefix, names = hashlib.sha256(), []
     for start in range(0, len(key), TURN_ID_BYTES):
         prefix.update(key[start : start + TURN_ID_BYTES])
         names.append(prefix.digest())

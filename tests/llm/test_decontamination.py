@@ -54,10 +54,10 @@ def test_leaks_with_the_most_edits_reach_the_recall_and_none_is_false(spark):
 
 def test_each_kind_of_edit_alone_reaches_the_recall(spark):
     draw, items, rows = random.Random(0), [prose(number + 0.5, 60).split() for number in range(500)], []
-    for (n_out, n_in), spread in product([(1, 0), (0, 1), (1, 1)], ["even", "scattered", "burst"]):
+    for (n_out, n_in), spread in product([(1, 0), (0, 1), (1, 1)], ["even", "random", "burst"]):
         for item in items:
             first, copy = draw.randrange(49), list(item)
-            places = {"even": range(4, 60, 5), "scattered": draw.sample(range(60), 12), "burst": range(first, first + 12)}
+            places = {"even": range(4, 60, 5), "random": draw.sample(range(60), 12), "burst": range(first, first + 12)}
             for place in sorted(places[spread], reverse=True):
                 copy[place : place + n_out] = [f"new{place}"] * n_in
             rows.append((len(rows), " ".join([prose(len(rows), len(rows) % 2 * 20), *copy])))
@@ -71,7 +71,8 @@ def test_items_of_every_length_give_what_comparing_all_pairs_gives(spark, search
     items = [prose(length, length) for length in (1, 2, 3, 4, 5, 7, 64, 65, 640)] + ["a b " * 6, "a a b a a c a"]
     draw, texts = random.Random(0), [" ".join(items[-3].split()[:64])]
     for seed, words in enumerate(map(str.split, items)):
-        copies = [" ".join(words[: len(words) // 2]), *(edited(items[seed], len(words) // n, seed) for n in (999, 6, 2))]
+        half = " ".join(words[: len(words) // 2])
+        copies = [half, *(edited(items[seed], len(words) // n, seed) for n in (999, 6, 2))]
         texts += [f"{prose(seed + 0.5, seed % 2 * 30)} {copy}" for copy in copies]
     texts += [" ".join(draw.choices("aabc", k=30)) for _ in range(40)]
     expected = {

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from platewise.llm import jobs, radix_tree
-from platewise.llm.prefix_trie import prefix_trie, with_last_turns
+from platewise.llm.prefix_trie import TrieCuts, prefix_trie, with_last_turns
 from tests.llm.corpus import table_rows
 from tests.llm.models import conversations_of, sha256, trie_of
 from tests.support import assert_same_rows, frame, rows_of, tuples_of
@@ -51,7 +51,7 @@ def test_a_node_takes_the_smallest_layout_that_holds_its_children():
 
 
 def test_a_small_trie_by_hand(spark):
-    rows = [(9, 0, "user", "hi"), (9, 1, "bot", "yes"), (10, 0, "user", "hi"), (2, 0, "user", "hi"), (3, 5, "bot", "hi")]
+    rows = [(conv_id, 0, "user", "hi") for conv_id in (9, 10, 2)] + [(9, 1, "bot", "yes"), (3, 5, "bot", "hi")]
     turns = turns_of(spark, rows)
     assert tuples_of(with_last_turns(prefix_trie(turns), turns)) == [
         (2, 0, None, 4, 2, 2, 4, sha256(""), None, None),
@@ -61,9 +61,9 @@ def test_a_small_trie_by_hand(spark):
     ]
 
 
-@pytest.mark.parametrize("range_paths, lot_turns", [(1, 1), (7, 9), (2048, 32_768)])
-def test_the_trie_is_the_same_wherever_it_is_cut(spark, range_paths, lot_turns):
-    draw = Random(range_paths)
+@pytest.mark.parametrize("cuts", [TrieCuts(9, 1, 1), TrieCuts(2, 7, 9), TrieCuts(1), TrieCuts()])
+def test_the_trie_is_the_same_wherever_it_is_cut(spark, cuts):
+    draw = Random(cuts.layer_turns)
     ids = draw.sample(range(-300_000, 300_000), 600)
     rows = [
         (conv_id, 3 * turn, draw.choice(["user", "user", "bot"]), draw.choice(["a", "a", "🦄 bb", str(conv_id)]))
@@ -71,7 +71,7 @@ def test_the_trie_is_the_same_wherever_it_is_cut(spark, range_paths, lot_turns):
         for turn in range(draw.randrange(6))
     ]
     conv_ids = frame(spark, [(conv_id,) for conv_id in ids], "conv_id bigint")
-    nodes = prefix_trie(turns_of(spark, rows), conv_ids, range_paths, lot_turns)
+    nodes = prefix_trie(turns_of(spark, rows), conv_ids, cuts)
     assert_same_rows(rows_of(nodes), expected_trie(rows, turnless=ids))
 
 
@@ -81,7 +81,7 @@ def test_nulls_ties_repeats_and_long_conversations(spark):
     rows += [(5, 1, "user", text) for text in "zyxxw"] + [(6, 1, "user", "w"), (6, None, None, ""), (6, 1, "bot", "z")]
     rows += [(None, 0, "", ""), (None, 1, "user", "alone"), (7, 0, "", long + "a"), (8, 0, "", long + "b")]
     rows += [(conv_id, turn, "user", "again") for conv_id in (2**63 - 1, 11) for turn in range(300 + conv_id % 5)]
-    assert_same_rows(rows_of(prefix_trie(turns_of(spark, rows), range_paths=3)), expected_trie(rows))
+    assert_same_rows(rows_of(prefix_trie(turns_of(spark, rows), cuts=TrieCuts(100, 3))), expected_trie(rows))
 
 
 def test_no_conversations_give_no_root(spark):
