@@ -8,6 +8,7 @@ step at which the number of matching elements multiplies the most. All of this i
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from platewise.collection import layouts, markup, outlines
+from platewise.collection import layouts, outlines
 from platewise.collection.pages import PAGE_KEY
 from platewise.functions.core import last_where
 from platewise.functions.text import or_empty
@@ -30,6 +31,7 @@ cloudpickle.register_pickle_by_value(outlines)
 
 _PAGE = "run_id bigint, site string, snapshot_seq int"
 _CHAINS = "array<struct<tags: array<string>, names: array<array<string>>, n_elements: bigint, prose: bigint>>"
+_SELECTABLE_TAG = r"\A[\w-]+\z"
 _NEARLY_AS_COMMON = 0.98
 
 
@@ -40,8 +42,9 @@ def propose_selectors(snapshots: DataFrame, min_share: float = 0.8) -> DataFrame
     """
     with staging(snapshots.sparkSession) as keep:
         chains = materialize(_chains(snapshots))
-        by_tags = chains.groupBy("site", "tags").agg(F.sum("prose").alias("all_prose")).where("all_prose > 0")
-        chosen = last_by(by_tags, ["site"], ["all_prose", "tags"]).withColumnRenamed("tags", "chosen")
+        by_tags = chains.groupBy("site", "tags").agg(F.sum("prose").alias("all_prose"))
+        usable = by_tags.where((F.col("all_prose") > 0) & F.forall("tags", lambda tag: tag.rlike(_SELECTABLE_TAG)))
+        chosen = last_by(usable, ["site"], ["all_prose", "tags"]).withColumnRenamed("tags", "chosen")
         large_sites = HotKeys.find(chains, ["site"])
         along = large_sites.join(chains, chosen, ["names"]).where("slice(chosen, 1, size(tags)) = tags")
         along = materialize(along)
@@ -63,9 +66,13 @@ def propose_selectors(snapshots: DataFrame, min_share: float = 0.8) -> DataFrame
 def count_matches(snapshots: DataFrame, proposals: DataFrame) -> DataFrame:
     """Per site: its proposal if it has one, `n_pages`, the `n_items` it matches and the `n_texts` that aren't blank."""
 
+    def new_reader(item: str, content: str) -> layouts.PageReader:
+        item_tag = re.match(r"[\w-]*", item.rpartition(" ")[2])[0]
+        return layouts.PageReader(layouts.Layout(item, content, seam=f"</{item_tag}>"))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reader_of = cache(lambda item, content: layouts.PageReader(layouts.Layout(item, content)))
+            reader_of = cache(new_reader)
             pages = zip(batch["item_selector"].to_pylist(), batch["content_selector"].to_pylist(), batch["html"])
             found = (reader_of(item, content).read(html.as_py())[-1] if item else [] for item, content, html in pages)
             counts = [(len(items), sum(bool(text) for _, _, text, _ in items)) for items in found]
@@ -101,8 +108,8 @@ def _chains(snapshots: DataFrame) -> DataFrame:
 
     def outline_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            root = markup.Context.root(())
-            chains = [outlines.outline(html.as_py(), root) for html in batch["html"]]
+            outliner = outlines.Outliner()
+            chains = [outliner.outline(html.as_py()) for html in batch["html"]]
             yield batch.select(PAGE_KEY).append_column("chains", pa.array(chains, chains_type))
 
     pages = _readable(snapshots).mapInArrow(outline_all, f"{_PAGE}, chains {_CHAINS}").dropDuplicates(PAGE_KEY)

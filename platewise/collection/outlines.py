@@ -3,31 +3,46 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from dataclasses import dataclass
+from functools import cache
 
 from platewise.collection.markup import Context, names_in, split_page
 
 MAX_DEPTH = 64
 
 
-def outline(html: str, root: Context) -> list[tuple[list[str], list[tuple[str, ...]], int, int]]:
-    """Per chain: its tags, the classes and id of each, its number of elements, and the letters of their own text.
-
-    A text counts once per page, so labels that every item repeats weigh little. Elements below `MAX_DEPTH`
-    count as part of their ancestor there.
-    """
-    parts, context, chain = split_page(html, root), root, ()
-    depth_of, n_elements, texts = {id(root): 0}, Counter(), defaultdict(set)
-    for tag, text in zip(parts[1::2], parts[2::2]):
-        context, _, _, stays_open = context[tag]
-        if stays_open:
-            depth = depth_of[id(context)] = depth_of[id(context.parent)] + 1
-            if depth <= MAX_DEPTH:
-                chain = (*chain[: depth - 1], (context.name, tuple(sorted(names_in(tag)))))
-                n_elements[chain] += 1
-        else:
-            chain = chain[: depth_of[id(context)]]
-        texts[chain].add(text)
-    return [
-        (*map(list, zip(*chain)), count, sum(map(str.isalpha, "".join(texts[chain]))))
-        for chain, count in n_elements.items()
-    ]
+@dataclass(frozen=True, eq=False)
+class _Chain:
+    tags: tuple[str, ...] = ()
+    names: tuple[tuple[str, ...], ...] = ()
+
+
+class Outliner:
+    """It remembers every chain that it has met, so use a new one for each batch of pages."""
+
+    def __init__(self) -> None:
+        self._root, self._top = Context.root(()), _Chain()
+        self._names_in = cache(lambda tag: tuple(sorted(names_in(tag))))
+        self._below = cache(lambda chain, tag, names: _Chain((*chain.tags, tag), (*chain.names, names)))
+
+    def outline(self, html: str) -> list[tuple]:
+        """Per chain: its tags, the classes and id of each, its number of elements, and the letters of their own text.
+
+        A text counts once per page, so labels that every item repeats weigh little. Elements below `MAX_DEPTH`
+        count as part of their ancestor there.
+        """
+        parts, context, stack = split_page(html, self._root), self._root, [self._top]
+        depth_of, n_elements, texts = {id(context): 0}, Counter(), defaultdict(set)
+        for tag, text in zip(parts[1::2], parts[2::2]):
+            context, _, _, stays_open = context[tag]
+            if not stays_open:
+                del stack[depth_of[id(context)] + 1 :]
+            elif (depth := depth_of.setdefault(id(context), depth_of[id(context.parent)] + 1)) <= MAX_DEPTH:
+                stack[depth:] = [self._below(stack[depth - 1], context.name, self._names_in(tag))]
+                n_elements[stack[-1]] += 1
+            if text:
+                texts[stack[-1]].add(text)
+        return [
+            (chain.tags, chain.names, count, sum(map(str.isalpha, "".join(texts[chain]))))
+            for chain, count in n_elements.items()
+        ]
