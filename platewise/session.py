@@ -15,7 +15,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream that is started for a few batches never gets to a snapshot, and would replay its whole change log.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
     # With a class loader per session, every start of a stream would compile all its code again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

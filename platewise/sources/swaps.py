@@ -68,7 +68,12 @@ def publish_table(rows: DataFrame, folder: Folder) -> DataFrame:
     SwappedFolder(folder).replace(
         lambda draft: draft.write(rows), lambda draft, target: target.write(draft.read(rows.schema))
     )
-    return folder.read(rows.schema)
+    return read_published(folder)
+
+
+def read_published(folder: Folder) -> DataFrame:
+    """The table that `publish_table` put there, whole also while a swap is unfinished."""
+    return folder.spark.read.parquet(SwappedFolder(folder).current().path)
 
 
 def _sealed(folder: Folder, write: Callable[[Folder], object], notes: dict) -> None:

@@ -49,7 +49,8 @@ def test_consolidating_again_changes_nothing_and_rejects_are_quarantined(spark,
     captured = [{**samples.run_snapshots("diningcode", run, [html])[0], **place} for run, html in runs.items()]
     bodies = {3: "rating,date,content\n2,2025년 7월 3일,warm\n", 4: 'rating,date,content\n1,,"open'}
     files = [{**place, "run_id": run, "written_at": datetime(2030, 1, 1), "body": body} for run, body in bodies.items()]
-    sources = frame(spark, captured, "snapshots"), frame(spark, files, "export_files"), frame(spark, [], "saved_reviews")
+    tables = {"snapshots": captured, "export_files": files, "saved_reviews": []}
+    sources = [frame(spark, rows, name) for name, rows in tables.items()]
     for _ in range(2):
         published = consolidate(*sources, out)
         assert tuples_of(published, "stars", "last_run_id", "n_runs", "sources") == [(2, 3, 2, ["export", "pages"])]

@@ -17,6 +17,7 @@ from platewise.sources.folders import Folder
 from platewise.sources.json_ranges import object_parts
 from platewise.sources.page_files import announce_page_files, scan_page_files, write_page_files
 from platewise.sources.review_csv import csv_folder, read_site_csv, write_site_csv, write_sites_csv
+from platewise.sources.swaps import publish_table, read_published
 from platewise.sources.tables import read_table
 from platewise.sources.user_store import read_store, write_store
 from platewise.sources.versions import AppendTable, UpsertTable
@@ -135,6 +136,17 @@ def test_a_replacement_that_breaks_off_leaves_a_whole_store_readable(spark, out,
     assert passwords_below(tmp_path) == {"last"} and [path.name for path in tmp_path.iterdir()] == ["out"]
 
 
+def test_a_published_table_is_whole_while_its_swap_is_unfinished(spark, out, monkeypatch):
+    def fail_to_copy(folder, rows, write=Folder.write):
+        return write(folder, rows.where(F.assert_true(F.col("id") < 0).isNull()) if folder == out else rows)
+
+    publish_table(spark.range(1), out)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(Folder, "write", fail_to_copy)
+        publish_table(spark.range(2), out)
+    assert (read_published(out).count(), publish_table(spark.range(3), out).count()) == (2, 3)
+
+
 def test_a_store_that_has_lost_a_shard_does_not_pass_for_a_smaller_one(spark, out, tmp_path):
     write_store(frame(spark, [(f"{n}@example.com", "", "") for n in range(20)], "user_accounts"), out, shard_bytes=500)
     next(Path(out.path).glob("part-*")).rename(tmp_path / "mislaid")

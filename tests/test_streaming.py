@@ -141,8 +141,9 @@ def test_a_running_stream_sees_in_each_batch_what_the_one_before_it_changed(spar
     requests = spark.readStream.schema("seq bigint, op string, body string").option("maxFilesPerTrigger", 1)
     job = accounts.serve_requests(requests.parquet(str(tmp_path / "inbox")), out, frame(spark, [ANN], "user_accounts"))
     for seq, op in enumerate(["delete", "register", "register"]):
-        write_rows(tmp_path / f"inbox/{seq}.parquet", "user_requests", [{"seq": seq, "op": op, "body": json.dumps(ANN)}])
-        os.utime(tmp_path / f"inbox/{seq}.parquet", (seq + 1, seq + 1))
+        file = tmp_path / f"inbox/{seq}.parquet"
+        write_rows(file, "user_requests", [{"seq": seq, "op": op, "body": json.dumps(ANN)}])
+        os.utime(file, (seq + 1, seq + 1))
     job.catch_up()
     assert tuples_of(job.result(), "seq", "outcome") == [(0, "ok"), (1, "ok"), (2, "exists")]
 
