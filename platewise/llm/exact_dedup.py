@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.llm.documents import boxed, doc_id, text_digest, unbox_first
+from platewise.llm.documents import boxed, doc_id, doc_order, text_digest
+from platewise.llm.removals import apply_removals, list_removals
 from platewise.workspace import materialize, staging
 
 DEFAULT_COUNTERS = 1024
@@ -28,28 +29,20 @@ def exact_duplicates(docs: DataFrame, n_counters: int | None = None) -> DataFram
 
     Texts of any length are hashed whole. Other columns are ignored, and an empty table gives no rows.
     """
-    with staging(docs.sparkSession) as keep:
-        digests = _numbered_digests(docs)
-        marked = digests.join(F.broadcast(materialize(heavy_winners(digests, n_counters))), "digest", "left")
-        heavy = marked.where("group_size IS NOT NULL").withColumn("kept", F.col("row_no") == F.col("keep_row"))
-        best_first = Window.partitionBy("digest").orderBy(F.desc("doc_id"), F.desc("row_no"))
-        group = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        light = marked.where("group_size IS NULL").withColumns(
-            {
-                "keep_id": F.max("doc_id").over(group),
-                "group_size": F.count("*").over(group),
-                "kept": F.row_number().over(best_first) == 1,
-            }
-        )
-        return keep(heavy.unionByName(light).select("doc_id", "keep_id", "group_size", "kept", "digest"))
+    return _verdicts(docs, n_counters).drop("is_heavy")
 
 
 def drop_exact_duplicates(docs: DataFrame, n_counters: int | None = None) -> DataFrame:
-    """The rows that `exact_duplicates` keeps, with all their columns."""
+    """The rows that `exact_duplicates` keeps, with all their columns.
+
+    The copies of a heavy text go by its broadcast winner, so only the other losers need to be listed.
+    """
+    verdicts = _verdicts(docs, n_counters).select("*", doc_order())
     with staging(docs.sparkSession) as keep:
-        winners = keep(heavy_winners(_numbered_digests(docs), n_counters))
-    rows = boxed(docs, doc_id(), text_digest()).join(F.broadcast(winners), "digest", "left")
-    return unbox_first(rows.where("group_size IS NULL OR doc_id <=> keep_id"), ["digest"], F.desc("doc_id"))
+        removals = keep(list_removals(verdicts.where("NOT is_heavy OR doc_id <=> keep_id"), verdicts.where("kept")))
+    heavy = verdicts.where("is_heavy AND kept").select("digest", "keep_id", "is_heavy")
+    rows = boxed(docs, doc_id(), doc_order(), text_digest()).join(F.broadcast(heavy), "digest", "left")
+    return apply_removals(rows.where("is_heavy IS NULL OR doc_id <=> keep_id"), removals)
 
 
 def heavy_winners(digests: DataFrame, n_counters: int | None = None) -> DataFrame:
@@ -93,6 +86,25 @@ def misra_gries(chunks: Iterable[pa.Array], n_counters: int) -> pa.Table:
     return counters
 
 
+def _verdicts(docs: DataFrame, n_counters: int | None) -> DataFrame:
+    """What `exact_duplicates` gives, and whether the digest `is_heavy`, which few enough are to be broadcast."""
+    with staging(docs.sparkSession) as keep:
+        digests = _numbered_digests(docs)
+        marked = digests.join(F.broadcast(materialize(heavy_winners(digests, n_counters))), "digest", "left")
+        marked = marked.withColumn("is_heavy", F.isnotnull("group_size"))
+        heavy = marked.where("is_heavy").withColumn("kept", F.col("row_no") == F.col("keep_row"))
+        best_first = Window.partitionBy("digest").orderBy(F.desc("doc_id"), F.desc("row_no"))
+        group = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        light = marked.where("NOT is_heavy").withColumns(
+            {
+                "keep_id": F.max("doc_id").over(group),
+                "group_size": F.count("*").over(group),
+                "kept": F.row_number().over(best_first) == 1,
+            }
+        )
+        return keep(heavy.unionByName(light).select("doc_id", "keep_id", "group_size", "kept", "digest", "is_heavy"))
+
+
 def _numbered_digests(docs: DataFrame) -> DataFrame:
     """The row numbers are stored, so a retried task sees the same ones."""
     return materialize(docs.select(doc_id(), text_digest(), F.monotonically_increasing_id().alias("row_no")))

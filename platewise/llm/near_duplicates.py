@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import text_blocks
-from platewise.llm.documents import boxed, doc_id, doc_order, readable_text, text_digest, unbox_first
+from platewise.llm.documents import boxed, doc_id, doc_order, readable_text, text_digest
 from platewise.llm.jaccard_links import verify_circles
 from platewise.llm.minhash import Banding, band_hashes, shingles
+from platewise.llm.removals import TEXT_KEY, apply_removals, list_removals
 from platewise.operators.components import connected_components
 from platewise.operators.skew import salted_join
 from platewise.workspace import materialize, staging
 
 _SIGNING_BYTES = 1 << 19
-_TEXT_KEY = ["doc_order", "digest"]
 
 
 @dataclass(frozen=True)
@@ -70,9 +70,10 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row of each class, with all its columns: the one with the least id, then the least digest."""
     with staging(docs.sparkSession) as keep:
-        texts = _classify_texts(docs, materialize(_sign(docs, join)), join)
-        firsts = keep(texts.where("is_first").select(*_TEXT_KEY))
-    return unbox_first(boxed(docs, doc_order(), text_digest()).join(firsts, _TEXT_KEY, "semi"), _TEXT_KEY)
+        signed = materialize(_sign(docs, join))
+        firsts = materialize(_classify_texts(docs, signed, join).where("is_first").select(*TEXT_KEY))
+        removals = keep(list_removals(signed.select(doc_order()), firsts))
+    return apply_removals(boxed(docs, doc_order(), text_digest()), removals)
 
 
 def _sign(docs: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -95,17 +96,17 @@ def _classify_texts(docs: DataFrame, signed: DataFrame, join: JaccardJoin) -> Da
     )
     nodes = materialize(distinct.select("*", doc_order(), F.monotonically_increasing_id().alias("node")))
     texts = docs.select(doc_order(), text_digest(), readable_text())
-    members = texts.join(materialize(_bucket_sharers(nodes, join)), _TEXT_KEY).drop(*_TEXT_KEY)
+    members = texts.join(materialize(_bucket_sharers(nodes, join)), TEXT_KEY).drop(*TEXT_KEY)
     found = materialize(verify_circles(materialize(members.dropDuplicates(["node"])), join.n_words, join.threshold))
 
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(found.select("node", "neighbour"))
-    linked = nodes.select("node", "doc_id", *_TEXT_KEY).join(links, "node").join(roots, "node", "left")
+    linked = nodes.select("node", "doc_id", *TEXT_KEY).join(links, "node").join(roots, "node", "left")
     linked = materialize(linked.withColumn("root", F.coalesce("root", "node")))
-    firsts = linked.groupBy("root").agg(F.min(F.struct(*_TEXT_KEY, "doc_id")).alias("first"))
+    firsts = linked.groupBy("root").agg(F.min(F.struct(*TEXT_KEY, "doc_id")).alias("first"))
     classes = salted_join(linked.select("node", "root", "n_links"), firsts, ["root"], spread_by=["node"])
     return nodes.join(classes, "node", "left").selectExpr(
-        *_TEXT_KEY,
+        *TEXT_KEY,
         "coalesce(first.doc_id, doc_id) AS class_id",
         "n_copies - 1 + coalesce(n_links, 0) AS n_links",
         "first IS NULL OR first.digest = digest AS is_first",
@@ -121,7 +122,7 @@ def _bucket_sharers(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     leaders = F.array(*[F.coalesce(F.col("led")[band], "node") for band in range(join.banding.n_bands)])
     return nodes.join(by_band, "node").select(
         "node",
-        *_TEXT_KEY,
+        *TEXT_KEY,
         "n_copies",
         leaders.alias("leaders"),
         F.array_distinct(F.map_values("led")).alias("circles"),
