@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.arrays import text_blocks
 from platewise.llm.documents import readable_text, text_digest
+from platewise.llm.removals import losing_keys
 from platewise.llm.secret_rules import DEFAULT_RULES, SecretRule
 from platewise.operators.skew import salted_join
 from platewise.sources.folders import Folder
@@ -51,7 +52,7 @@ def scan_for_secrets(
         paths = materialize(versions.select(F.struct(*path_columns).alias("path"), place, text_digest()))
         due = materialize(_unseen_pairs(paths, ledger.read(), rules))
         if not due.isEmpty():
-            blobs = versions.select(place, text_digest(), readable_text()).join(due, ["digest", "place"])
+            blobs = _due_blobs(versions.select(place, text_digest(), readable_text()), paths, due)
             ledger.append(_apply_rules(blobs, rules), max(ledger.versions.committed(), default=-1) + 1)
         findings = materialize(_findings(ledger.read(), rules))
         answered = salted_join(paths, findings, ["digest"], spread_by=["place"], how="left")
@@ -66,6 +67,21 @@ def _unseen_pairs(paths: DataFrame, ledger: DataFrame, rules: Sequence[SecretRul
     return blobs.join(done, "digest", "left").select("digest", "place", due.alias("due")).where("size(due) > 0")
 
 
+def _due_blobs(texts: DataFrame, paths: DataFrame, due: DataFrame) -> DataFrame:
+    """The `texts` at the places in `due`, with the rules that are due for them.
+
+    In a first scan, or after a rule has changed, most rows need the same rules. It is then the other places
+    that make the small side of a join, so that the texts can be scanned where they are read.
+    """
+    usual, n_usual = due.groupBy("due").count().orderBy(F.desc("count"), "due").first()
+    if 2 * n_usual <= paths.count():
+        return texts.join(due, ["digest", "place"])
+    other_places = materialize(losing_keys(paths, due.where(F.col("due") == F.lit(usual)), "place"))
+    blobs = salted_join(texts, other_places, ["place"], ["digest"], "anti").withColumn("due", F.lit(usual))
+    rest = materialize(salted_join(due, other_places, ["place"], ["digest"], "semi"))
+    return blobs if rest.isEmpty() else blobs.unionByName(texts.join(rest, ["digest", "place"]))
+
+
 def _apply_rules(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """Ledger rows. RE2 tells which texts match at all, and only those are searched for offsets."""
 

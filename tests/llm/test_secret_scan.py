@@ -91,6 +91,19 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, out):
     assert applied(1) == [[stricter.version]] * 2
 
 
+def test_blobs_that_differ_in_what_is_due_are_each_scanned_once(splitting_spark, out):
+    def scan(rows, rules):
+        found = scan_for_secrets(documents(splitting_spark, rows), out, rules=rules)
+        return tuples_of(found, "doc_id", "findings.kind")
+
+    scan([(0, f"0 {HEX}")], BASE_RULES[:2])
+    rows = [(number if number < 20 else None, f"{number} {HEX}") for number in range(40)]
+    rows += [(None, f"1 {HEX}"), (50, f"2 {HEX}"), (3, f"3 {HEX}")]
+    assert scan(rows, BASE_RULES) == sorted(((doc_id, ["hex"]) for doc_id, _ in rows), key=repr)
+    added = rows_of(AppendTable(out, LEDGER_SCHEMA).read_versions([1]))
+    assert sorted(len(row["applied"]) for row in added) == [1] + [3] * 39
+
+
 def test_an_empty_table_gives_no_rows(spark, out):
     assert rows_of(scan_for_secrets(documents(spark, []), out)) == []
 
