@@ -69,10 +69,15 @@ def _count_whole(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
 
 def _cut(texts: DataFrame, size: int, overlap: int) -> DataFrame:
-    """Chunks that stand for the characters from `own_start` to `own_end` and begin at `offset`, once each."""
+    """Chunks that stand for the characters from `own_start` to `own_end` and begin at `offset`, once each.
+
+    Their number of partitions is stated. Spark would merge them by size, blind to what encoding a byte costs.
+    """
 
     def cut_chunks(batches: Batches) -> Batches:
+        seen: set[tuple[int, int]] = set()
         for block in text_blocks(batches):
+            rows = {(row["doc_order"], row["text_hash"]): row for row in block.to_pylist()}
             chunks = [
                 row
                 | {
@@ -81,13 +86,18 @@ def _cut(texts: DataFrame, size: int, overlap: int) -> DataFrame:
                     "own_start": start,
                     "own_end": start + size,
                 }
-                for row in block.to_pylist()
+                for key, row in rows.items()
+                if key not in seen
                 for start in range(0, max(1, len(row["text"]) - overlap), size)
             ]
-            yield pa.RecordBatch.from_pylist(chunks)
+            seen.update(rows)
+            if chunks:
+                yield pa.RecordBatch.from_pylist(chunks)
 
     schema = "doc_order bigint, text_hash bigint, text string, offset bigint, own_start bigint, own_end bigint"
-    return texts.select(*DOCUMENT_KEY, "text").mapInArrow(cut_chunks, schema).distinct()
+    chunks = texts.select(*DOCUMENT_KEY, "text").mapInArrow(cut_chunks, schema)
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunks.repartition(n_partitions, *DOCUMENT_KEY, "own_start").distinct()
 
 
 def _encode_chunks(chunks: DataFrame, tokenizer: Broadcast, overlap: int) -> DataFrame:
