@@ -28,6 +28,7 @@ from platewise.functions.core import fingerprint
 from platewise.functions.text import or_empty
 from platewise.llm.ranks import ranked
 from platewise.llm.trie_lots import TURN_ID_BYTES, Path, lot_nodes, lots
+from platewise.operators.skew import HotKeys
 from platewise.workspace import materialize, staging
 
 NO_ENDS = hashlib.sha256().hexdigest()
@@ -89,9 +90,17 @@ def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
 
 
 def numbered_turns(turns: DataFrame) -> DataFrame:
-    """`conv_id`, `role` and `text` of each turn, and its `depth` from 1 in the order that `prefix_trie` states."""
-    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    return _tidy(turns).withColumn("depth", F.row_number().over(in_order).cast("bigint")).drop("turn")
+    """`conv_id`, `role` and `text` of each turn, and its `depth` from 1 in the order that `prefix_trie` states.
+
+    A conversation that is too large for one task is sorted by range. The others need only a window.
+    """
+    rows, order = _tidy(turns), ["turn", "role", "text"]
+    hot, in_order = HotKeys.find(rows, ["conv_id"]), Window.partitionBy("conv_id").orderBy(*order)
+    numbered = rows.where(~hot.is_hot()).withColumn("depth", F.row_number().over(in_order).cast("bigint"))
+    if hot:
+        large = ranked(rows.where(hot.is_hot()), ["conv_id"], order)
+        numbered = numbered.union(large.select(*rows.columns, F.col("rank") + 1))
+    return numbered.drop("turn")
 
 
 def _tidy(turns: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from random import Random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from platewise.llm import jobs, radix_tree
-from platewise.llm.prefix_trie import TrieCuts, prefix_trie, with_last_turns
+from platewise.llm.prefix_trie import TrieCuts, numbered_turns, prefix_trie, with_last_turns
+from platewise.operators.skew import PIECE_ROWS_SETTING
 from tests.llm.corpus import table_rows
 from tests.llm.models import conversations_of, sha256, trie_of
 from tests.support import assert_same_rows, frame, rows_of, tuples_of
@@ -84,6 +86,19 @@ def test_nulls_ties_repeats_and_long_conversations(spark):
     assert_same_rows(rows_of(prefix_trie(turns_of(spark, rows), cuts=TrieCuts(100, 3))), expected_trie(rows))
 
 
+@pytest.mark.parametrize("large_id", [7, None])
+def test_a_conversation_with_a_third_of_the_turns_is_numbered_by_several_tasks(spark, large_id):
+    session = spark.newSession()
+    session.conf.set(PIECE_ROWS_SETTING, 100)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(100 + n % 200 if n % 3 else large_id, n // 600 or None, None, str(n % 50)) for n in range(3000)]
+    numbered = rows_of(numbered_turns(turns_of(session, rows)).withColumn("task", F.spark_partition_id()))
+    expected = conversations_of([dict(zip(NAMES, row)) for row in rows])
+    assert len({(row["conv_id"], row["depth"]) for row in numbered if row["depth"] > 0}) == len(numbered) == len(rows)
+    assert all(expected[row["conv_id"]][row["depth"] - 1] == (row["role"], row["text"]) for row in numbered)
+    assert len({row["task"] for row in numbered if row["conv_id"] == large_id}) > 1
+
+
 def test_no_conversations_give_no_root(spark):
     assert prefix_trie(turns_of(spark, [])).count() == 0
 
