@@ -26,6 +26,7 @@ from platewise.sources.tables import read_table, stream_table
 from platewise.streaming import accounts, reviews, runs, traffic
 from platewise.streaming.backfill import backfill
 from platewise.streaming.jobs import StreamJob, stream_session
+from platewise.streaming.rollover import roll_over
 from platewise.workspace import output_folder
 
 _MAX_BATCH_BYTES = 8 << 30
@@ -146,6 +147,14 @@ def unanswered_commands(spark: SparkSession, out_dir: str) -> DataFrame:
     return accounts.unanswered(Folder(spark, out_dir))
 
 
+def roll_over_stream(spark: SparkSession, out_dir: str, next_dir: str) -> DataFrame:
+    """Move a stopped, ordered stream on to a new folder whose state holds only live accounts or open runs.
+
+    Start it there with a new inbox, and with any number of state partitions. `out_dir` is left as it is.
+    """
+    return roll_over(Folder(spark, out_dir), Folder(spark, next_dir))
+
+
 def _run(
     spark: SparkSession,
     data_dir: str,

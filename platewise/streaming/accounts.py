@@ -97,7 +97,19 @@ def apply_on_arrival(commands: DataFrame, out: Folder, users: DataFrame) -> Stre
 
 def unanswered(out: Folder) -> DataFrame:
     """The commands that one of the two streams above set aside and never answered: they came out of order."""
-    return _set_aside(out).read().distinct().join(AppendTable(out / "outcomes", _OUTCOMES).read(), "seq", "anti")
+    return _set_aside(out).read().distinct().join(_answered(out), "seq", "anti")
+
+
+def hand_over_accounts(old: Folder, new: Folder) -> dict[str, DataFrame]:
+    """Fill `new` with what one of those two streams needs to go on from `old`, and return these tables by name.
+
+    That is each email's current row, the mark, and the bare `seq` of all answered commands, to tell their
+    repeats by. No replaced password and no deleted account is among it.
+    """
+    accounts, successor = _accounts_in(old), _accounts_in(new)
+    successor.seed(accounts.read())
+    answered = _answered_earlier(new).append(_answered(old), 0, mark=_mark_before(old, accounts.next_version()))
+    return {"accounts": successor.read(), "answered_earlier": answered}
 
 
 def mirror_accounts(commands: DataFrame, out: Folder, users: DataFrame, registrations_kept: int = 16) -> StreamJob:
@@ -154,7 +166,7 @@ def _past_high_water(batch: DataFrame, position: Column, out: Folder, batch_no:
 
     The others are set aside.
     """
-    mark = AppendTable(out / "outcomes", _OUTCOMES).versions.notes(batch_no - 1)["mark"] if batch_no else None
+    mark = _mark_before(out, batch_no)
     is_fresh = F.lit(True) if mark is None else position > F.lit(mark).cast("array<bigint>")
     highest, n_behind = batch.agg(F.max(F.when(is_fresh, position)), F.count_if(~is_fresh)).first()
     if n_behind:
@@ -162,12 +174,32 @@ def _past_high_water(batch: DataFrame, position: Column, out: Folder, batch_no:
     return _Admitted(batch.where(is_fresh), highest or mark)
 
 
+def _mark_before(out: Folder, batch_no: int) -> list[int] | None:
+    """The first batch has a mark only if it was handed over from an earlier folder."""
+    if batch_no:
+        return AppendTable(out / "outcomes", _OUTCOMES).versions.notes(batch_no - 1)["mark"]
+    handed_over = _answered_earlier(out).versions
+    return handed_over.notes(0)["mark"] if handed_over.has(0) else None
+
+
+def _answered(out: Folder) -> DataFrame:
+    return AppendTable(out / "outcomes", _OUTCOMES).read().select("seq").union(_answered_earlier(out).read())
+
+
+def _answered_earlier(out: Folder) -> AppendTable:
+    return AppendTable(out / "answered_earlier", "seq bigint")
+
+
 def _set_aside(out: Folder) -> AppendTable:
     return AppendTable(out / "set_aside", _COMMANDS)
 
 
+def _accounts_in(out: Folder) -> UpsertTable:
+    return UpsertTable(out / "accounts", _ACCOUNTS, ["email"])
+
+
 def _account_table(out: Folder, users: DataFrame) -> UpsertTable:
-    table = UpsertTable(out / "accounts", _ACCOUNTS, ["email"])
+    table = _accounts_in(out)
     table.seed(users.select(*ACCOUNT_COLUMNS, F.lit(None).cast("bigint").alias("last_seq")))
     return table
 

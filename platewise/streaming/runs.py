@@ -36,6 +36,7 @@ from platewise.workspace import materialize
 
 _END_SCHEMA = "site string, run_id bigint, stop_seq int, reason string"
 _RUN_SCHEMA = f"{_END_SCHEMA}, n_rounds bigint, n_collected bigint, n_idle bigint, seen array<binary>"
+_RETIRED = "retired_runs"
 
 # What a batch leads to: the new states of its runs, and the rows to append to other tables.
 Effects = tuple[DataFrame, dict[AppendTable, DataFrame]]
@@ -140,6 +141,17 @@ def set_aside_rounds(out: Folder) -> AppendTable:
     return AppendTable(out / "set_aside", "site string, run_id bigint, snapshot_seq int, last_seq int")
 
 
+def hand_over_runs(old: Folder, new: Folder) -> dict[str, DataFrame]:
+    """Fill `new` with what a stream that follows runs needs to go on from `old`, and return these tables by name.
+
+    Only the open runs enter the new state store. The stopped ones are retired to a table in the order of their ids.
+    """
+    runs, successor = materialize(_runs_in(old).read()), _runs_in(new)
+    successor.seed(runs.where(_is_open()))
+    stopped = runs.where(~_is_open()).unionByName((old / _RETIRED).read(_RUN_SCHEMA))
+    return {"runs": successor.read(), _RETIRED: (new / _RETIRED).write(stopped.orderBy("run_id"))}
+
+
 def _follow_runs(
     source: DataFrame,
     read: Callable[[DataFrame, Sequence[Site]], DataFrame],
@@ -149,10 +161,10 @@ def _follow_runs(
     result: AppendTable,
 ) -> StreamJob:
     """Settle what `read` makes of each batch. Runs are looked up from the source itself, which parses no page."""
-    runs = UpsertTable(out / "runs", _RUN_SCHEMA, RUN_KEY, merge_every=None)
+    runs = _runs_in(out)
 
     def apply(rows: DataFrame, batch_no: int, states: DataFrame) -> None:
-        batch = RunBatch(rows, states, sites)
+        batch = RunBatch(rows, _with_retired(states, rows, out / _RETIRED), sites)
         ends, additions = settle(batch)
         additions[set_aside_rounds(out)] = batch.behind()
         appends = [partial(table.append, added, batch_no) for table, added in additions.items()]
@@ -162,6 +174,23 @@ def _follow_runs(
     return with_state(read(source, sites), [lookup], out, apply, result.read, F.col("snapshot_seq"))
 
 
+def _runs_in(out: Folder) -> UpsertTable:
+    return UpsertTable(out / "runs", _RUN_SCHEMA, RUN_KEY, merge_every=None)
+
+
+def _with_retired(states: DataFrame, rows: DataFrame, retired: Folder) -> DataFrame:
+    """Add the states of the retired runs among `rows`, so that a late page can't start one again.
+
+    Only the range of ids that the state store doesn't know is scanned. While ids rise, that is next to nothing.
+    """
+    if not retired.exists():
+        return states
+    unknown = materialize(rows.select(*RUN_KEY).distinct().join(states, RUN_KEY, "anti"))
+    lowest, highest = unknown.agg(F.min("run_id"), F.max("run_id")).first()
+    in_range = retired.read(_RUN_SCHEMA).where(F.col("run_id").between(lowest, highest))
+    return states.unionByName(materialize(in_range.join(unknown, RUN_KEY, "semi")))
+
+
 def _is_open(reason: str = "reason") -> Column:
     return F.col(reason) == "open"
 

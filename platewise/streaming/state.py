@@ -32,7 +32,7 @@ MAX_SPLITS_SETTING = "spark.platewise.maxBatchSplits"
 class Lookup:
     """A table of the job's own, and the stream of `keys` whose rows each batch needs from it.
 
-    A deleted row leaves the state store. Its key stays, as does a key that was asked for in vain.
+    A deleted row leaves the state store. Its key stays until a `rollover`, as does a key that was asked for in vain.
     """
 
     table: UpsertTable

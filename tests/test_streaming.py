@@ -6,6 +6,8 @@ import time
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from platewise.collection.sites import KAKAOMAP
 from platewise.plans import streams
+from platewise.sources.folders import Folder
 from platewise.sources.tables import stream_table
 from platewise.sources.versions import Versions
 from platewise.streaming import accounts, reviews, runs, traffic
@@ -38,6 +41,22 @@ def deliver(spark, tmp_path, out):
     return run
 
 
+@pytest.fixture
+def roll_over(spark, tmp_path):
+    """Roll a stream over. Gives the next folder, the sizes of its tables, and a way to deliver to it once."""
+
+    def run(old):
+        new = old.with_suffix("-next")
+
+        def deliver(job, table, rows, **options):
+            write_rows(Path(f"{new}-inbox/0.parquet"), table, rows)
+            return job(spark, str(tmp_path / "tables"), new.path, f"{new}-inbox", **options)
+
+        return new, dict(tuples_of(streams.roll_over_stream(spark, old.path, new.path))), deliver
+
+    return run
+
+
 @pytest.fixture
 def crash_after_commit(monkeypatch):
     """Make the job fail once, right after a batch's write to the named table, and see it fail."""
@@ -276,3 +295,64 @@ def test_reviews_that_have_left_a_bounded_state_are_neither_lost_nor_doubled(del
     crash_after_commit("reviews", lambda: feed(items(1, "cd"), days_old=30))
     emitted = feed(items(1, "ade") + items(2, "ab"))
     assert tuples_of(emitted, "run_id", "content") == [(1, text) for text in "abcde"] + [(2, "a"), (2, "b")]
+
+
+def test_a_roll_over_forgets_deleted_and_unknown_emails_and_applies_no_request_again(spark, deliver, out, roll_over):
+    steps = [("register", "bob"), ("delete", "ann"), ("login", "nobody"), ("update_password", "bob")]
+    steps += [("login", "ann"), ("login", "bob")]
+    bodies = [json.dumps({**ANN, "email": f"{name}@example.com", "new_password": "new"}) for _, name in steps]
+    log = [{"seq": 2 * n, "op": op, "body": bodies[n]} for n, (op, _) in enumerate(steps)]
+    deliver(streams.stream_account_service, "user_requests", log[:4])
+    assert state_of(out).count() == 3
+
+    second, sizes, feed = roll_over(out)
+    assert sizes == {"accounts": 1, "answered_earlier": 4}
+    assert feed(streams.stream_account_service, "user_requests", log[:1], state_partitions=2).count() == 0
+    assert tuples_of(state_of(second), "email", "max.row.password") == [("bob@example.com", "new")]
+
+    third, _, feed = roll_over(second)
+    outcomes = feed(streams.stream_account_service, "user_requests", [*log, {**log[0], "seq": 3}])
+    assert sorted(tuples_of(outcomes, "seq", "outcome")) == [(8, "not_found"), (10, "bad_password")]
+    assert tuples_of(streams.unanswered_commands(spark, third.path), "seq") == [(3,)]
+
+
+def test_lateness_is_remembered_after_a_roll_over(deliver, out, roll_over):
+    log = [command(5, "delete"), command(3, "register", arrival=1), command(6, "login", arrival=1)]
+    deliver(streams.stream_late_commands, "user_commands", log[:1])
+    *_, feed = roll_over(out)
+    outcomes = feed(streams.stream_late_commands, "user_commands", log)
+    assert tuples_of(outcomes, "seq", "outcome") == [(3, "late"), (6, "not_found")]
+
+
+def test_after_a_roll_over_only_open_runs_are_in_the_state_and_stopped_ones_stay_stopped(deliver, out, roll_over):
+    job = partial(streams.stream_kakaomap_reviews, target=3)
+    pages = [samples.kakaomap_page(map(samples.kakaomap_item, texts)) for texts in ("a", "ab", "abc", "abcd")]
+    stopped, running, unseen = (samples.run_snapshots("kakaomap", run_id, pages) for run_id in (2, 3, 1))
+    deliver(job, "snapshots", stopped[:3] + running[:1])
+
+    second, sizes, feed = roll_over(out)
+    assert sizes == {"runs": 1, "retired_runs": 1}
+    assert tuples_of(feed(job, "snapshots", running[:3]), "run_id", "content") == [(3, "b"), (3, "c")]
+    assert tuples_of(state_of(second), "run_id") == [(3,)]
+
+    _, sizes, feed = roll_over(second)
+    assert sizes == {"runs": 0, "retired_runs": 2}
+    assert tuples_of(feed(job, "snapshots", stopped + running + unseen[:1]), "run_id", "content") == [(1, "a")]
+
+
+def test_a_roll_over_is_whole_or_refused(deliver, out, tmp_path, roll_over, crash_after_commit, monkeypatch):
+    feed = partial(deliver, streams.stream_run_cutoffs, "load_rounds")
+    with pytest.raises(ValueError, match="No stream"):
+        roll_over(out)
+    crash_after_commit("runs", lambda: feed([{"site": "kakaomap", "run_id": 1, "snapshot_seq": 0, "n_new": 1}]))
+    with pytest.raises(ValueError, match="unfinished batch"):
+        roll_over(out)
+    feed([])
+    before = set(tmp_path.iterdir())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "move_to", Mock(side_effect=OSError("power cut")))
+        roll_over(out)
+    assert set(tmp_path.iterdir()) == before
+    assert roll_over(out)[1] == {"runs": 1, "retired_runs": 0}
+    with pytest.raises(ValueError, match="exists already"):
+        roll_over(out)
