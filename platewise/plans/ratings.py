@@ -55,7 +55,7 @@ def site_adjusted_ratings(
 def similar_places(spark: SparkSession, data_dir: str, per_place: int = 5, min_quality: float = 0.95) -> DataFrame:
     """Recommend for each restaurant the others that reviewers describe in the most similar words.
 
-    About `min_quality` of the truly closest are found, and at 1 all of them, by comparing all places.
+    All places are compared, so all of the truly closest are found and any `min_quality` is met.
     """
     return most_similar_places(_reviews(spark, data_dir), per_place, min_quality)
 

@@ -1,27 +1,30 @@
 """For each place, the others that reviewers describe in the most similar words.
 
-Everyday words tie nearly every two places, so joining on words would compare them all. Instead each word
-nominates its *champions*, the few places that give it the most weight. A place shortlists those that its
-own words nominate most strongly, and only the shortlist gets exact cosines. A fixed number of places is
-first compared with all others, and both lists are doubled until they hold enough of these places' closest.
+Everyday words tie nearly every two places, so a join on words would shuffle a row for each pair and word.
+Instead the places are stored in blocks of bounded size. Tasks read the blocks two by two and multiply them,
+and only each place's best partners are shuffled. The arithmetic grows with the square of the places.
 """
 
 from __future__ import annotations
 
-import logging
-from functools import reduce
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from platewise.functions.text import words
-from platewise.operators.skew import HotKeys, salted_join
+from platewise.operators.skew import salted_join
+from platewise.reviews import cosines
 from platewise.workspace import materialize, staging
 
-log = logging.getLogger(__name__)
+cloudpickle.register_pickle_by_value(cosines)
 
 _PAIR = ["place_id", "similar_place_id"]
-_CHAMPIONS_PER_ENTRY = 4
+_BLOCK_PLACES = 4096
+_BLOCK_WEIGHTS = 1 << 20
 
 
 def most_similar_places(
@@ -29,74 +32,69 @@ def most_similar_places(
 ) -> DataFrame:
     """Per place, `per_place` others or all that share a telling word, with the true cosine of their TF-IDF weights.
 
-    For `n_audited` places drawn by hash, at least `min_quality` of the truly closest are found. A quality of 1
-    gives exactly the closest for every place, by comparing that many at a time with all others.
+    Every place is compared with all others, `n_audited` at a time. So all of the truly closest are found,
+    which meets whatever share of them `min_quality` asks for.
     """
     if per_place < 1 or not 0 <= min_quality <= 1:
         raise ValueError("Ask for at least one place, and for a quality from 0 to 1.")
     with staging(reviews.sparkSession) as keep:
-        weights = _unit_weights(reviews)
-        everyday = HotKeys.find(weights, ["word"])
-        n_blocks = weights.select("place_id").distinct().count() // n_audited + 1
-        block = F.pmod(F.xxhash64("place_id"), n_blocks)
-
-        def exactly(own: DataFrame) -> DataFrame:
-            return materialize(_closest(everyday.join(_as_partners(weights), own, ["similar_place_id"]), per_place))
-
-        def shortlist(own: DataFrame, size: int) -> DataFrame:
-            nominated = everyday.join(own, _champions(weights, _CHAMPIONS_PER_ENTRY * size), ["place_id"])
-            return materialize(_closest(nominated, size, "n_words", "partner_words"))
-
-        if min_quality == 1:
-            found = reduce(DataFrame.union, [exactly(weights.where(block == number)) for number in range(n_blocks)])
-        else:
-            audited = weights.select("place_id").distinct().orderBy(F.xxhash64("place_id")).take(n_audited)
-            sample = weights.where(F.col("place_id").isin([row.place_id for row in audited]))
-            closest, size = exactly(sample), 3 * per_place + 1
-            n_closest = closest.count()
-            while (n_found := shortlist(sample, size).join(closest, _PAIR).count()) < min_quality * n_closest:
-                size *= 2
-            log.info("Shortlists of %d hold %d of the audited places' %d closest", size, n_found, n_closest)
-            found = _closest(_shared_words(shortlist(weights, size), weights), per_place)
-        return keep(found.select(*_PAIR, "similar_rank", "similarity"))
-
-
-def _unit_weights(reviews: DataFrame) -> DataFrame:
-    """Per place and word that not all places have: a `weight` in a vector of length 1, and the place's `n_words`."""
+        pairs = _closest_by_block(_blocks(reviews), per_place, max(n_audited, 1))
+        rank = F.row_number().over(Window.partitionBy("place_id").orderBy(F.desc("similarity"), "similar_place_id"))
+        ranked = pairs.select(*_PAIR, rank.alias("similar_rank"), "similarity")
+        return keep(ranked.where(F.col("similar_rank") <= per_place))
+
+
+def _blocks(reviews: DataFrame) -> DataFrame:
+    """A stored row per `block` with its `vectors`, laid out as `cosines.Block.of` reads them."""
     uses = reviews.select("place_id", F.explode(F.array_distinct(words("content"))).alias("word"))
     counts = materialize(uses.groupBy("place_id", "word").count())
     n_places = counts.select("place_id").distinct().count()
-    rarity = counts.groupBy("word").agg(F.log(n_places / F.count("*")).alias("rarity")).where("rarity > 0")
-    raw = salted_join(counts, rarity, ["word"], spread_by=["place_id"])
-    raw = materialize(raw.selectExpr("place_id", "word", "count * rarity AS weight"))
-    sizes = raw.groupBy("place_id").agg(F.expr("sqrt(sum(weight * weight)) AS norm"), F.count("*").alias("n_words"))
-    scaled = salted_join(raw, sizes, ["place_id"], spread_by=["word"])
-    return materialize(scaled.selectExpr("place_id", "word", "weight / norm AS weight", "n_words"))
-
-
-def _as_partners(weights: DataFrame) -> DataFrame:
-    return weights.toDF("similar_place_id", "word", "partner_weight", "partner_words")
+    telling = counts.groupBy("word").agg(F.count("*").alias("n_holders")).where(F.col("n_holders") < n_places)
+    columns = {"rarity": F.log(n_places / F.col("n_holders")), "word_no": F.monotonically_increasing_id()}
+    vocabulary = materialize(telling.withColumns(columns))
+    n_weights = vocabulary.where("n_holders > 1").agg(F.zeroifnull(F.sum("n_holders"))).first()[0]
+    n_blocks = max(n_places // _BLOCK_PLACES, n_weights // _BLOCK_WEIGHTS) + 1
+    vectors = F.struct(
+        F.col("members.place_id").alias("places"),
+        F.transform("members.words", lambda own: F.size(own)).alias("sizes"),
+        *[F.flatten(f"members.{name}").alias(name) for name in ("words", "weights")],
+    )
+    return materialize(
+        _unit_vectors(counts, vocabulary)
+        .withColumn("block", F.pmod(F.xxhash64("place_id"), n_blocks).cast("int"))
+        .repartitionById(n_blocks, F.col("block"))
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("place_id", "words", "weights"))).alias("members"))
+        .select("block", vectors.alias("vectors"))
+    )
 
 
-def _champions(weights: DataFrame, per_word: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("weight"), "place_id"))
-    return _as_partners(weights.withColumn("place", place).where(F.col("place") <= per_word).drop("place"))
+def _unit_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per place, the numbers of the `words` that it shares, and their `weights` in its whole vector of length 1."""
+    terms = salted_join(counts.where(F.isnotnull("place_id")), vocabulary, ["word"], spread_by=["place_id"])
+    shared = F.collect_list(F.when(F.col("n_holders") > 1, F.struct("word_no", "weight")))
+    weights = F.transform("shared.weight", lambda weight: weight / F.col("norm"))
+    return (
+        terms.withColumn("weight", F.col("count") * F.col("rarity"))
+        .groupBy("place_id")
+        .agg(F.expr("sqrt(sum(weight * weight)) AS norm"), shared.alias("shared"))
+        .where(F.size("shared") > 0)
+        .select("place_id", F.col("shared.word_no").alias("words"), weights.alias("weights"))
+    )
 
 
-def _shared_words(shortlist: DataFrame, weights: DataFrame) -> DataFrame:
-    """Both weights of every word that a pair shares. The words of the smaller place are looked up in the larger."""
-    ends = F.when(F.col("n_words") <= F.col("partner_words"), F.array(*_PAIR)).otherwise(F.array(*_PAIR[::-1]))
-    pairs = shortlist.select(*_PAIR, ends[0].alias("smaller"), ends[1].alias("larger"))
-    smaller, larger = (
-        weights.select(F.col("place_id").alias(end), "word", F.col("weight").alias(name))
-        for end, name in (("smaller", "weight"), ("larger", "partner_weight"))
-    )
-    return salted_join(pairs, smaller, ["smaller"], spread_by=_PAIR).join(larger, ["larger", "word"])
+def _closest_by_block(blocks: DataFrame, per_place: int, n_at_once: int) -> DataFrame:
+    """Each place's best partners in each block. Two blocks meet once, and are read again instead of shuffled."""
+    place = F.col("vectors.places")[0]
+    schema = blocks.select(*map(place.alias, _PAIR), F.lit(0.0).alias("similarity")).schema
+    arrow_schema = to_arrow_schema(schema)
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for both in zip(batch["vectors"], batch["partner_vectors"]):
+                for found in cosines.closest(*map(cosines.Block.of, both), per_place, n_at_once):
+                    yield pa.record_batch(found, schema=arrow_schema)
 
-def _closest(terms: DataFrame, per_place: int, *keep: str) -> DataFrame:
-    """Add up each pair's products of weights, and rank a place's best partners."""
-    similarity = F.least(F.round(F.sum(F.col("weight") * F.col("partner_weight")), 12), F.lit(1.0))
-    pairs = terms.where("place_id != similar_place_id").groupBy(*_PAIR, *keep).agg(similarity.alias("similarity"))
-    rank = F.row_number().over(Window.partitionBy("place_id").orderBy(F.desc("similarity"), "similar_place_id"))
-    return pairs.withColumn("similar_rank", rank).where(F.col("similar_rank") <= per_place)
+    partners = blocks.toDF("partner_block", "partner_vectors").hint("shuffle_replicate_nl")
+    meetings = blocks.join(partners, F.col("block") <= F.col("partner_block"))
+    return meetings.mapInArrow(compare, schema)

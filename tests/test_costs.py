@@ -2,6 +2,7 @@
 
 import json
 from contextlib import contextmanager
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,7 @@ from platewise.collection.sites import KAKAOMAP, NAVERMAP
 from platewise.operators.skew import PIECE_ROWS_SETTING
 from platewise.plans import collecting, recrawls, streams
 from platewise.reviews.recrawls import MasterTable
+from platewise.reviews.similar_places import most_similar_places
 from tests import markup_samples as samples
 from tests.support import Tables, frame, tuples_of, write_rows
 from tests.unruly import unruly_tables
@@ -19,7 +21,7 @@ from tests.unruly import unruly_tables
 
 @contextmanager
 def measured(spark, folder):
-    """The block's jobs, its rows read from files and the most shuffled to one task, logged to a new `folder`."""
+    """The block's jobs, its rows read and shuffled and the most shuffled to one task, logged to a new `folder`."""
     folder.mkdir()
     jvm, context, cost = spark._jvm, spark._jsc.sc(), SimpleNamespace()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -38,6 +40,7 @@ def measured(spark, folder):
     cost.n_jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     cost.n_rows = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    cost.n_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     cost.largest_shuffle_read = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 
@@ -133,3 +136,11 @@ def test_the_bounds_of_each_load_reach_the_scan(spark, tmp_path, monkeypatch, ca
     recrawls.merge_recrawled_reviews(session, str(tmp_path))
     middle_load = capsys.readouterr().out.split("PushedFilters: ")[2].split("]")[0]
     assert "GreaterThan(saved_at" in middle_load and "LessThanOrEqual(saved_at" in middle_load
+
+
+def test_places_that_share_everyday_words_are_not_shuffled_pair_by_pair(quiet_spark, tmp_path):
+    random, everyday = Random(0), [f"word{n}" for n in range(40)]
+    rows = [(place_id, " ".join(random.sample(everyday, 10))) for place_id in range(1000)]
+    with measured(quiet_spark, tmp_path / "events") as cost:
+        assert most_similar_places(frame(quiet_spark, rows, "place_id bigint, content string")).count() == 5 * 1000
+    assert cost.n_shuffled < 4 * 10 * 1000

@@ -131,3 +131,21 @@ def test_the_exact_search_for_similar_places_equals_brute_force(spark):
     found = most_similar_places(frame(spark, rows, "place_id bigint, content string"), 2, min_quality=1, n_audited=16)
     expected = [(place_id, rank + 1, other) for place_id, own in enumerate(closest) for rank, other in enumerate(own)]
     assert sorted(tuples_of(found, "place_id", "similar_rank", "similar_place_id")) == expected
+
+
+def test_similar_places_are_exact_across_blocks_with_rare_words_and_ties(spark, monkeypatch):
+    monkeypatch.setattr("platewise.reviews.similar_places._BLOCK_PLACES", 70)
+    uses = np.random.default_rng(0).random((200, 400)) < 0.4 / np.arange(1, 401) ** 0.7
+    uses[:12] = uses[12]
+    uses = uses[uses.any(axis=1)][:, uses.any(axis=0)]
+    rows = [(place_id, " ".join(f"w{word}" for word in np.flatnonzero(own))) for place_id, own in enumerate(uses)]
+    weights = uses * np.log(len(uses) / uses.sum(axis=0))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    expected = [
+        (place_id, rank + 1, other, pytest.approx(own[other], abs=1e-11))
+        for place_id, own in enumerate((weights @ weights.T * (1 - np.eye(len(uses)))).round(12))
+        for rank, other in enumerate(np.argsort(-own, kind="stable")[:5].tolist())
+        if own[other] > 0
+    ]
+    found = most_similar_places(frame(spark, rows, "place_id bigint, content string"), n_audited=16)
+    assert sorted(tuples_of(found, "place_id", "similar_rank", "similar_place_id", "similarity")) == expected
