@@ -5,7 +5,8 @@ their subjects. Here a topic is a set of words that occur together more often th
 have it (Yan et al., "Learning Topics in Short Texts by Non-negative Matrix Factorization on Term
 Correlation Matrix", SDM 2013). The matrix of word pairs is never built. Multiplying by it is a sum
 over each review's words followed by a sum over each word's reviews, and the factors stay in a table
-with a row for every word.
+with a row for every word. The reviews are packed into blocks, so that a pass moves a word's factors
+once per block instead of once per use.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from platewise.functions.core import computed_once
 from platewise.functions.review_fields import remove_marker
 from platewise.functions.text import words
-from platewise.operators.skew import HotKeys, salted_join
+from platewise.operators.skew import salted_join
 from platewise.sources.local import empty_frame
 from platewise.workspace import iterate, materialize
 
@@ -33,6 +34,7 @@ _MIN_LOADING = 0.1
 _SAME_TOPIC = 0.4
 _WORDS_SHOWN = 10
 _TINY = 1e-150
+_BLOCK_USES = 1 << 21
 
 
 def review_words(reviews: DataFrame) -> DataFrame:
@@ -134,7 +136,7 @@ def _factorize(documents: DataFrame, n_factors: int, tolerance: float, max_passe
     all_uses, mean_uses = vocabulary.agg(F.sum("n_uses"), F.avg("n_uses")).first()
     if all_uses is None:
         return None
-    everyday, passes = HotKeys.find(uses, ["word"]), count()
+    blocks, passes = _blocks(documents), count()
 
     def improve(factors: DataFrame) -> DataFrame | None:
         sums = _Sums.of(factors, n_factors)
@@ -142,7 +144,8 @@ def _factorize(documents: DataFrame, n_factors: int, tolerance: float, max_passe
             return None
         if (n_done := next(passes)) == max_passes:
             raise RuntimeError(f"After {max_passes} passes the topics still turn by {sums.turn:.2g}, not {tolerance}")
-        return _refit(factors.join(_company(uses, factors, n_factors, everyday), "word"), sums, all_uses, n_done)
+        company = _company(blocks, factors, n_factors)
+        return _refit(factors.drop("before").join(company, "word"), sums, all_uses, n_done)
 
     # Few words dominate each start, so that the starts differ.
     starts = [F.pow(F.xxhash64("word", F.lit(seed), F.lit(index)) / 2.0**63, 8) for index in range(n_factors)]
@@ -151,13 +154,52 @@ def _factorize(documents: DataFrame, n_factors: int, tolerance: float, max_passe
     return iterate(vocabulary.withColumns(columns | {"before": F.array_repeat(F.lit(0.0), n_factors)}), improve)
 
 
-def _company(uses: DataFrame, factors: DataFrame, n_factors: int, everyday: HotKeys) -> DataFrame:
+def _blocks(documents: DataFrame) -> DataFrame:
+    """A stored row per `block` of reviews: its `vocabulary`, the reviews' `sizes`, and their words' `slots` in it."""
+
+    def packed(parts: list[pa.Array]) -> pa.RecordBatch:
+        uses = pa.chunked_array([part.flatten() for part in parts]).dictionary_encode("encode").combine_chunks()
+        sizes = np.concatenate([part.value_lengths() for part in parts]).astype(np.int32)
+        slots = uses.indices.to_numpy().astype(np.min_scalar_type(len(uses.dictionary)))
+        vocabulary = pa.ListArray.from_arrays([0, len(uses.dictionary)], uses.dictionary)
+        return pa.record_batch({"vocabulary": vocabulary, "sizes": [sizes.tobytes()], "slots": [slots.tobytes()]})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, n_uses = [], 0
+        for batch in batches:
+            parts.append(batch["words"])
+            n_uses += len(batch["words"].flatten())
+            if n_uses >= _BLOCK_USES:
+                yield packed(parts)
+                parts, n_uses = [], 0
+        if n_uses:
+            yield packed(parts)
+
+    blocks = documents.select("words").mapInArrow(pack, "vocabulary array<string>, sizes binary, slots binary")
+    return materialize(blocks.withColumns({"block": F.monotonically_increasing_id(), "n_words": F.size("vocabulary")}))
+
+
+def _company(blocks: DataFrame, factors: DataFrame, n_factors: int) -> DataFrame:
     """Per word, the weighted sum of the scaled factors of all words in its reviews, itself included."""
+
+    def multiply(block: pa.Table, known: pa.Table) -> pa.Table:
+        n_words, own_slots = block["n_words"][0].as_py(), known["slot"].to_numpy()
+        sizes = np.frombuffer(block["sizes"][0].as_py(), np.int32)
+        slots = np.frombuffer(block["slots"][0].as_py(), np.min_scalar_type(n_words)).astype(np.intp)
+        starts, sums = np.cumsum(sizes) - sizes, np.zeros((n_factors, n_words))
+        sums[:, own_slots] = known["sums"].combine_chunks().flatten().to_numpy().reshape(-1, n_factors).T
+        for factor in sums:
+            by_review = np.add.reduceat(factor[slots], starts) / (sizes - 1)
+            factor[:] = np.bincount(slots, np.repeat(by_review, sizes), n_words)
+        values = sums.T[own_slots].ravel()
+        bounds = np.arange(0, values.size + 1, n_factors)
+        return pa.table({"word": known["word"], "sums": pa.ListArray.from_arrays(bounds, values)})
+
     scaled = factors.select("word", F.array(*[x / F.col("scale") for x in _each("factors", n_factors)]).alias("sums"))
-    weighted = F.array(*[F.sum(x * F.col("weight")) for x in _each("sums", n_factors)]).alias("sums")
-    reviews = everyday.join(uses, scaled, ["review_no"]).groupBy("review_no")
-    reviews = reviews.agg(F.collect_list("word").alias("words"), weighted)
-    return _uses(reviews).groupBy("word").agg(F.array(*map(F.sum, _each("sums", n_factors))).alias("company"))
+    wanted = blocks.select(F.col("block").alias("wanted_by"), F.posexplode("vocabulary").alias("slot", "word"))
+    together = blocks.drop("vocabulary").groupBy("block").cogroup(wanted.join(scaled, "word").groupBy("wanted_by"))
+    parts = together.applyInArrow(multiply, "word string, sums array<double>")
+    return parts.groupBy("word").agg(F.array(*map(F.sum, _each("sums", n_factors))).alias("company"))
 
 
 def _refit(rows: DataFrame, sums: _Sums, all_uses: int, n_done: int) -> DataFrame:
@@ -181,13 +223,13 @@ def _refit(rows: DataFrame, sums: _Sums, all_uses: int, n_done: int) -> DataFram
             fitted = current.copy()
             for index, overlap in enumerate(cosines):
                 fitted[:, index] = np.maximum(0, fitted[:, index] + excess[:, index] - fitted @ overlap)
-            result = batch.drop_columns(["factors", "before", "company"])
+            result = batch.drop_columns(["factors", "company"])
             for name, values in (("factors", current + step * (fitted - current)), ("before", factors / norms)):
                 bounds = np.arange(0, values.size + 1, len(norms))
                 result = result.append_column(name, pa.ListArray.from_arrays(bounds, values.ravel()))
             yield result
 
-    return rows.mapInArrow(descend, rows.drop("company").schema)
+    return rows.mapInArrow(descend, rows.withColumnRenamed("company", "before").schema)
 
 
 def _strongest_topics(factors: DataFrame, n_factors: int, n_topics: int) -> DataFrame:

@@ -14,8 +14,9 @@ from platewise.operators.skew import PIECE_ROWS_SETTING
 from platewise.plans import collecting, recrawls, streams
 from platewise.reviews.recrawls import MasterTable
 from platewise.reviews.similar_places import most_similar_places
+from platewise.reviews.topics import TopicModel
 from tests import markup_samples as samples
-from tests.support import Tables, frame, tuples_of, write_rows
+from tests.support import Tables, assert_same_rows, frame, rows_of, tuples_of, write_rows
 from tests.unruly import unruly_tables
 
 
@@ -144,3 +145,15 @@ def test_places_that_share_everyday_words_are_not_shuffled_pair_by_pair(quiet_sp
     with measured(quiet_spark, tmp_path / "events") as cost:
         assert most_similar_places(frame(quiet_spark, rows, "place_id bigint, content string")).count() == 5 * 1000
     assert cost.n_shuffled < 4 * 10 * 1000
+
+
+def test_all_passes_of_a_topic_fit_shuffle_fewer_rows_than_there_are_reviews(quiet_spark, tmp_path, monkeypatch):
+    quiet_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    random = Random(0)
+    rows = [(n, [f"subject{n % 2}word{word}" for word in random.sample(range(10), 2 + n % 3)]) for n in range(30_000)]
+    documents = frame(quiet_spark, rows, "review_no bigint, words array<string>").coalesce(1)
+    with measured(quiet_spark, tmp_path / "events") as cost:
+        whole = TopicModel.fit(documents, n_topics=2)
+    assert len(whole.top_words) == 3 and cost.n_shuffled < len(rows)
+    monkeypatch.setattr("platewise.reviews.topics._BLOCK_USES", 1000)
+    assert_same_rows(rows_of(TopicModel.fit(documents, n_topics=2).loadings), rows_of(whole.loadings))
