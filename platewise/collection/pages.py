@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from platewise.collection import layouts, markup
+from platewise.collection.page_batches import in_slices
 from platewise.collection.sites import Site
 from platewise.operators.skew import salted_join, use_all_cores
 from platewise.workspace import materialize
@@ -50,6 +51,8 @@ def parse_pages(
 
     A page of the sites in `as_differences` leaves out the items that the task has just seen, unchanged, on an
     earlier page of the run. `item_places` has the positions of the rest, and is null for a whole page.
+
+    A task reads a few megabytes of pages at a time. Under `SMALL_BATCHES` it also receives no more than that.
     """
     layout_of = {site.name: site.layout for site in sites}
     differenced = {site.name for site in as_differences}
@@ -75,19 +78,23 @@ def parse_pages(
             parsed[row] = (*facts, [items[place] for place in places], places)
         return first_seen
 
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.append_column("has_later", find_later(batch))
+            yield from in_slices(batch.filter(pc.invert(batch["has_later"])) if skip_superseded else batch)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_seen = {}
-        for batch in batches:
-            batch = batch.filter(pc.invert(find_later(batch))) if skip_superseded else batch
+        for batch in slices(batches):
             names = batch.column("site").to_pylist()
             readers = {name: layouts.PageReader(layout_of[name], with_items) for name in set(names)}
             pages = ((html.as_py() or b"").decode(errors="replace") for html in batch.column("html"))
             parsed = [(*readers[name].read(page), None)[: len(added_type)] for name, page in zip(names, pages)]
             first_seen = keep_differences(batch, parsed, first_seen)
-            result = batch.drop_columns("html")
+            result = batch.drop_columns(["html", "has_later"])
             for field, column in zip(added_type, pa.array(parsed, added_type).flatten()):
                 result = result.append_column(field, column)
-            yield result.append_column("has_later", find_later(batch)) if with_items else result
+            yield result.append_column("has_later", batch["has_later"]) if with_items else result
 
     schema = StructType(chosen.drop("html").schema.fields + added.fields)
     schema = schema.add("has_later", "boolean") if with_items else schema

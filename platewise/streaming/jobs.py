@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platewise.sources.folders import Folder
 from platewise.sources.versions import UpsertTable
-from platewise.workspace import scratch_scope
+from platewise.workspace import scratch_scope, with_settings
 
 
 @dataclass(frozen=True)
@@ -20,12 +20,14 @@ class StreamJob:
     """A stream that writes below `out`, where it also keeps its checkpoint. `result` reads its output.
 
     One that `feeds_itself` has some of its own output among its sources; see `streaming.state`.
+    Its `settings` hold for the stream alone, which copies the session's when it starts.
     """
 
     writer: DataStreamWriter
     out: Folder
     result: Callable[[], DataFrame]
     feeds_itself: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run until stopped."""
@@ -44,7 +46,8 @@ class StreamJob:
             query.stop()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.option("checkpointLocation", (self.out / "checkpoint").path).start()
+        with with_settings(self.out.spark, self.settings):
+            return writer.option("checkpointLocation", (self.out / "checkpoint").path).start()
 
 
 def stream_session(spark: SparkSession, state_partitions: int = 0) -> SparkSession:

@@ -10,6 +10,7 @@ as the batch jobs, so the stop rules have one definition and a long run is still
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from platewise.collection.collect import (
     up_to_end,
 )
 from platewise.collection.items import ITEM_ORDER, columns_of
+from platewise.collection.page_batches import SMALL_BATCHES
 from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, KAKAOMAP, NAVERMAP, Site, only_sites, stop_rules_of
 from platewise.collection.stop_rules import RUN_KEY, find_ends, logged_rounds, plan_runs, track_progress
 from platewise.functions.core import fingerprint
@@ -117,7 +119,7 @@ def collect_while_loading(snapshots: DataFrame, out: Folder, site: Site = KAKAOM
         seen = still_open.groupBy(*RUN_KEY).agg(F.collect_list("digest").alias("seen"))
         return ends.drop("seen").join(seen, RUN_KEY, "left"), {reviews: up_to_end(sightings, ends, batch.timeline)}
 
-    return _follow_runs(snapshots, read_pages, out, [site], settle, reviews)
+    return replace(_follow_runs(snapshots, read_pages, out, [site], settle, reviews), settings=SMALL_BATCHES)
 
 
 def collect_when_stopped(
