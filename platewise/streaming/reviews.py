@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.collection.items import stored_reviews
+from platewise.collection.page_batches import SMALL_BATCHES
 from platewise.collection.pages import parse_pages
 from platewise.collection.sites import BUILT_IN_SITES, KAKAOMAP, Site
 from platewise.functions.core import fingerprint
@@ -79,7 +81,7 @@ def watch_pages(snapshots: DataFrame, out: Folder, sites: Sequence[Site] = BUILT
         )
         .withColumn("alert", 2 * F.col("n_no_marker") > F.col("n_pages"))
     )
-    return upsert_updates(days, out, table)
+    return replace(upsert_updates(days, out, table), settings=SMALL_BATCHES)
 
 
 def rate_listings(saved_reviews: DataFrame, out: Folder) -> StreamJob:

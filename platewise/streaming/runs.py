@@ -135,7 +135,7 @@ def collect_when_stopped(
         last_pages = materialize(final_pages(pages, ends.where(~_is_open()), sites))
         return ends, {reviews: final_page_reviews(last_pages, sites), lost_runs: last_pages.dropna(subset=["error"])}
 
-    return _follow_runs(snapshots, read_pages, out, sites, settle, reviews)
+    return replace(_follow_runs(snapshots, read_pages, out, sites, settle, reviews), settings=SMALL_BATCHES)
 
 
 def set_aside_rounds(out: Folder) -> AppendTable:

@@ -66,3 +66,12 @@ def test_a_stream_of_scrolling_pages_holds_few_at_a_time(largest_batch, tmp_path
     session, largest = largest_batch
     assert tuples_of(streams.stream_kakaomap_reviews(session, scrolling_run(tmp_path)), "content") == NUMBERED
     assert largest("in") < MOST_BYTES
+
+
+def test_a_stream_that_awaits_final_pages_holds_few_at_a_time(largest_batch, tmp_path):
+    session, largest = largest_batch
+    items = list(map(samples.navermap_item, range(N_PAGES)))
+    html = [samples.navermap_page(items[: n + 1], more=n < N_PAGES - 3) for n in range(N_PAGES)]
+    reviews = streams.stream_final_page_reviews(session, stored_run(tmp_path, "navermap", html))
+    assert tuples_of(reviews, "content") == NUMBERED
+    assert largest("in") < MOST_BYTES
