@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from functools import cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,17 +22,19 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from platewise.collection import layouts, outlines
+from platewise.collection.page_batches import SMALL_BATCHES, in_slices
 from platewise.collection.pages import PAGE_KEY
 from platewise.functions.core import last_where
 from platewise.functions.text import or_empty
 from platewise.operators.picks import last_by
 from platewise.operators.skew import HotKeys, salted_join
-from platewise.workspace import materialize, staging
+from platewise.workspace import materialize, staging, with_settings
 
 cloudpickle.register_pickle_by_value(outlines)
 
 _PAGE = "run_id bigint, site string, snapshot_seq int"
-_CHAINS = "array<struct<tags: array<string>, names: array<array<string>>, n_elements: bigint, prose: bigint>>"
+_COUNTS = "array<struct<digest: binary, n_elements: bigint, prose: bigint>>"
+_CHAINS = "array<struct<digest: binary, tags: array<string>, names: array<array<string>>>>"
 _SELECTABLE_TAG = r"\A[\w-]+\z"
 _NEARLY_AS_COMMON = 0.98
 
@@ -71,7 +75,7 @@ def count_matches(snapshots: DataFrame, proposals: DataFrame) -> DataFrame:
         return layouts.PageReader(layouts.Layout(item, content, seam=f"</{item_tag}>"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(in_slices, batches)):
             reader_of = cache(new_reader)
             pages = zip(batch["item_selector"].to_pylist(), batch["content_selector"].to_pylist(), batch["html"])
             found = (reader_of(item, content).read(html.as_py())[-1] if item else [] for item, content, html in pages)
@@ -103,18 +107,31 @@ def _readable(snapshots: DataFrame) -> DataFrame:
 
 
 def _chains(snapshots: DataFrame) -> DataFrame:
-    """The outlines of each site's distinct pages, added up."""
-    chains_type = to_arrow_type(DataType.fromDDL(_CHAINS))
+    """The outlines of each site's distinct pages, added up.
 
-    def outline_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outliner = outlines.Outliner()
-            chains = [outliner.outline(html.as_py()) for html in batch["html"]]
-            yield batch.select(PAGE_KEY).append_column("chains", pa.array(chains, chains_type))
+    Pages share most of their chains, so a digest stands in for each. Only the first page in a batch spells it out.
+    """
+    counts_type, chains_type = (to_arrow_type(DataType.fromDDL(kind)) for kind in (_COUNTS, _CHAINS))
 
-    pages = _readable(snapshots).mapInArrow(outline_all, f"{_PAGE}, chains {_CHAINS}").dropDuplicates(PAGE_KEY)
+    def outline_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chain.from_iterable(map(in_slices, batches)):
+            counts, chains, met = [], [], set()
+            with closing(outlines.Outliner()) as outliner:
+                for html in batch["html"]:
+                    outline = outliner.outline(html.as_py())
+                    counts.append([(one.digest, n_elements, prose) for one, n_elements, prose in outline])
+                    chains.append([(one.digest, one.tags, one.names) for one, _, _ in outline if one not in met])
+                    met.update(one for one, _, _ in outline)
+            counted = batch.select(PAGE_KEY).append_column("counts", pa.array(counts, counts_type))
+            yield counted.append_column("chains", pa.array(chains, chains_type))
+
+    with with_settings(snapshots.sparkSession, SMALL_BATCHES):
+        schema = f"{_PAGE}, counts {_COUNTS}, chains {_CHAINS}"
+        pages = materialize(_readable(snapshots).mapInArrow(outline_all, schema))
     sums = [F.sum(name).alias(name) for name in ("n_elements", "prose")]
-    return pages.select("site", F.inline("chains")).groupBy("site", "tags", "names").agg(*sums)
+    by_page = pages.drop("chains").dropDuplicates(PAGE_KEY).select("site", F.inline("counts"))
+    spelled_out = pages.select(F.inline("chains")).distinct()
+    return by_page.groupBy("site", "digest").agg(*sums).join(spelled_out, "digest").drop("digest")
 
 
 def _steps(holders: DataFrame, min_share: float) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from platewise.collection import outlines
 from platewise.collection.layouts import Layout, PageReader
-from platewise.collection.markup import is_selector
+from platewise.collection.markup import is_selector, split_page
 from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, KAKAOMAP, NAVERMAP
 from tests import markup_samples as samples
 
@@ -126,3 +127,37 @@ def test_seams_and_earlier_pages_never_change_a_result(pages, site):
     reader = PageReader(site.layout)
     for page in pages:
         assert reader.read(page) == PageReader(replace(site.layout, seam="")).read(page)
+
+
+def outline_of(outliner, html):
+    return [(chain.tags, chain.names, n_elements, prose) for chain, n_elements, prose in outliner.outline(html)]
+
+
+def test_outlining_a_growing_page_reads_little_more_than_what_was_added(monkeypatch):
+    read, outliner = [], outlines.Outliner()
+    monkeypatch.setattr(outlines, "split_page", lambda html, context: read.append(html) or split_page(html, context))
+    items = [f"<li class=review><b>by</b><p>{n} crisp and warm</p></li>" for n in range(1000)]
+    for n in range(20, 1001, 20):
+        assert outline_of(outliner, f"<ul>{''.join(items[:n])}</ul>") == [
+            (("ul",), ((),), 1, 0),
+            (("ul", "li"), ((), (".review",)), n, 0),
+            (("ul", "li", "b"), ((), (".review",), ()), n, 2),
+            (("ul", "li", "p"), ((), (".review",), ()), n, 12 * n),
+        ]
+    assert sum(map(len, read)) < 3 * sum(map(len, items))
+
+
+ODD_MARKUP = """<div> </div> <li> <p> </p> <table> <td> </td> <svg> </svg> <title> </title> <script> </script>
+    <!-- --> " > </ </br> text""".split() + ['<a class="', "<div>" * 40]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(ODD_MARKUP), max_size=30).map("".join), max_size=4))
+def test_where_a_page_is_cut_never_changes_its_outline(pages):
+    def outlined(piece_chars):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(outlines, "_PIECE_CHARS", piece_chars)
+            outliner = outlines.Outliner()
+            return [outline_of(outliner, html) for html in pages]
+
+    assert outlined(1) == outlined(1_000_000)
