@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.collection.items import ITEM_KEY, fail_on_error, keep_reviews, union_reviews
+from platewise.collection.page_batches import SMALL_BATCHES
 from platewise.collection.pages import PAGE_KEY, explode_items, parse_pages
 from platewise.collection.sites import Site, only_sites, stop_rules_of
 from platewise.collection.stop_rules import RUN_KEY, find_ends, plan_runs, track_progress, with_may_stop
 from platewise.functions.core import first_present, switch
 from platewise.operators.picks import last_by
 from platewise.operators.timeline import Timeline
-from platewise.workspace import materialize
+from platewise.workspace import materialize, with_settings
 
 OnError = Literal["drop_run", "drop_row", "fail"]
 
@@ -43,7 +44,8 @@ class Collection:
         self._rules = stop_rules_of(sites)
         self._cumulative = [site for site in sites if site.cumulative]
         self._final_page = [site for site in sites if not site.cumulative]
-        self._pages = materialize((read_last_pages if last_only else read_pages)(snapshots, sites))
+        with with_settings(snapshots.sparkSession, SMALL_BATCHES):
+            self._pages = materialize((read_last_pages if last_only else read_pages)(snapshots, sites))
 
     def progress(self) -> DataFrame:
         """Per page, those past the end too: `n_items`, `n_new` reviews and the running counts."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platewise.collection.pages import parse_pages
 from platewise.collection.sites import KAKAOMAP
-from platewise.plans import streams
+from platewise.plans import collecting, streams
 from platewise.sources.tables import read_table
 from tests import markup_samples as samples
 from tests.support import Tables, tuples_of
@@ -75,3 +75,9 @@ def test_a_stream_that_awaits_final_pages_holds_few_at_a_time(largest_batch, tmp
     reviews = streams.stream_final_page_reviews(session, stored_run(tmp_path, "navermap", html))
     assert tuples_of(reviews, "content") == NUMBERED
     assert largest("in") < MOST_BYTES
+
+
+def test_collecting_reviews_holds_few_pages_at_a_time(largest_batch, tmp_path):
+    session, largest = largest_batch
+    assert tuples_of(collecting.kakaomap_reviews(session, scrolling_run(tmp_path)), "content") == NUMBERED
+    assert largest("in") < MOST_BYTES
