@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platewise.collection.pages import parse_pages
 from platewise.collection.sites import KAKAOMAP
-from platewise.plans import collecting, streams
+from platewise.plans import collecting, pages, streams
 from platewise.sources.tables import read_table
 from tests import markup_samples as samples
 from tests.support import Tables, tuples_of
@@ -81,3 +81,11 @@ def test_collecting_reviews_holds_few_pages_at_a_time(largest_batch, tmp_path):
     session, largest = largest_batch
     assert tuples_of(collecting.kakaomap_reviews(session, scrolling_run(tmp_path)), "content") == NUMBERED
     assert largest("in") < MOST_BYTES
+
+
+def test_checking_buttons_holds_few_pages_at_a_time(largest_batch, tmp_path):
+    session, largest = largest_batch
+    html = ['<div id="div_more_review"><a class="More__Review__Button">more</a></div>'] * N_PAGES
+    checked = pages.check_more_buttons(session, stored_run(tmp_path, "diningcode", html))
+    assert tuples_of(checked, "state", "reached") == [("ready", True)] * N_PAGES
+    assert largest("in") < MOST_BYTES
