@@ -27,7 +27,7 @@ from platewise.streaming import accounts, reviews, runs, traffic
 from platewise.streaming.backfill import backfill
 from platewise.streaming.jobs import StreamJob, stream_session
 from platewise.streaming.rollover import roll_over
-from platewise.workspace import output_folder
+from platewise.workspace import output_folder, without_write_sorts
 
 _MAX_BATCH_BYTES = 8 << 30
 
@@ -87,7 +87,8 @@ def stream_page_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Keep daily counts of pages that lack their review markup, to notice blocks and redesigns early."""
-    spark = stream_session(spark, state_partitions)
+    # A backfill writes three batches, and Spark would sort all the HTML of a split just to tell them apart.
+    spark = without_write_sorts(stream_session(spark, state_partitions), max_files=4)
     return _run(spark, data_dir, out_dir, inbox, reviews.watch_pages, "snapshots", BUILT_IN_SITES)
 
 

@@ -43,6 +43,7 @@ def measured(spark, folder):
     cost.n_rows = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     cost.n_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     cost.largest_shuffle_read = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    cost.peak_memory = max(task["Peak Execution Memory"] for task in tasks)
 
 
 @pytest.fixture
@@ -113,6 +114,21 @@ def test_a_long_run_keeps_the_items_of_few_pages(spark):
     assert sorted(tuples_of(reviews, "snapshot_seq", "item_pos", "content")) == [(199, n, str(n)) for n in range(200)]
 
 
+def long_pages():
+    """One run of 60 pages with 120 MB of HTML."""
+    page = samples.kakaomap_page([]) + f"<!--{'x' * 2_000_000}-->"
+    return samples.run_snapshots("kakaomap", 1, [page] * 60)
+
+
+def test_a_backfill_of_page_health_never_holds_all_its_html(quiet_spark, tmp_path):
+    folder, settings = Tables.create(tmp_path, snapshots=long_pages()).path, quiet_spark.conf.getAll
+    with measured(quiet_spark, folder / "events") as cost:
+        health = streams.stream_page_health(quiet_spark, str(folder), str(folder / "out"))
+    assert tuples_of(health, "n_pages", "n_no_marker") == [(60, 0)]
+    assert len(list((folder / "out" / "inbox").iterdir())) == 3
+    assert cost.peak_memory < 100_000_000 and quiet_spark.conf.getAll == settings
+
+
 def test_the_number_of_jobs_does_not_grow_with_the_sites(quiet_spark, tmp_path):
     quiet_spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 1000)
     quiet_spark.conf.set("spark.sql.adaptive.enabled", "false")

@@ -271,6 +271,14 @@ def test_a_row_repeated_after_a_restart_counts_once(spark, tmp_path, out, build,
     assert results[0] == results[1] and set(results[0]) == {(1,)}
 
 
+def test_a_backfill_of_page_health_counts_blank_repeated_and_unnumbered_pages(spark, tmp_path):
+    pages = samples.run_snapshots("kakaomap", 1, [None, "", "<p>", samples.kakaomap_page([])])
+    odd = [{**pages[3], "snapshot_seq": None}, {**pages[3], "run_id": None}, {**pages[3], "run_id": 2, "site": None}]
+    folder = Tables.create(tmp_path, snapshots=pages * 2 + odd).path
+    health = streams.stream_page_health(spark, str(folder))
+    assert tuples_of(health, "site", "n_pages", "n_blank", "n_no_marker", "alert") == [("kakaomap", 5, 2, 3, True)]
+
+
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path, out):
     item = {"run_id": 1, "site": "kakaomap", "content_nodes": [("a", "text")]}
     write_rows(tmp_path / "inbox" / "flood.parquet", "review_items", [item] * 30_000)
