Shuffle only repeated pages in extract_review_items

Symptom: extract_review_items shuffles six times what it reads: 257 MB for 41 MB of Parquet with 100,000 pages.
Evidence: All of it is one exchange, which sorts and moves the items of every page to drop copies, though only 2% of the pages have one.
Fix: Repeats are found on the page keys and put in a Bloom filter of at most 4 MB of bits. Flagged pages go through the exact duplicate removal; the others go straight from the parser to the result. Each page is still parsed once, but the HTML is scanned twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 608 -> 601 s, shuffle 2.85 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.83 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 707 -> 38 MB; at 6 GB of input CPU 2928 -> 2724 s, shuffle 16.71 -> 0.45 GB, spill 7.67 -> 0.00 GB, read 2.42 -> 4.90 GB, longest task 83 -> 77 s, peak JVM execution memory of a task 1216 -> 101 MB; with hot keys, at 1 GB of input CPU 585 -> 561 s, shuffle 2.85 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.83 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 707 -> 38 MB.

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from platewise.collection import layouts, markup
 from platewise.collection.page_batches import SMALL_BATCHES, in_slices
-from platewise.collection.sites import Site
+from platewise.collection.sites import Site, only_sites
+from platewise.operators.bloom import flag_keys
 from platewise.operators.skew import salted_join, use_all_cores
 from platewise.workspace import materialize, with_settings
 
@@ -141,10 +142,23 @@ def check_buttons(snapshots: DataFrame, site: Site, max_clicks: int = 1000) -> D
     return placed.select("run_id", seq, "state", reached.alias("reached"), loses_run.alias("loses_run"))
 
 
-def raw_items(snapshots: DataFrame, sites: Sequence[Site]) -> DataFrame:
-    """Every item of every page with its texts untouched, so that cleaning can be redone later."""
+def split_repeats(snapshots: DataFrame, sites: Sequence[Site]) -> tuple[DataFrame, DataFrame]:
+    """The snapshots of `sites` that are sure to have come once, and all the others. Only page keys are shuffled."""
+    chosen = only_sites(snapshots, sites)
+    repeated = chosen.groupBy(*PAGE_KEY).count().where("count > 1").select(*PAGE_KEY)
+    flagged = flag_keys(chosen, repeated, "may_repeat")
+    return flagged.where("NOT may_repeat").drop("may_repeat"), flagged.where("may_repeat").drop("may_repeat")
+
+
+def raw_items(snapshots: DataFrame, sites: Sequence[Site], may_repeat: bool = True) -> DataFrame:
+    """Every item of every page with its texts untouched, so that cleaning can be redone later.
+
+    If pages `may_repeat`, their items are shuffled to keep one copy of each page.
+    """
     untouched = [replace(site, layout=replace(site.layout, reading="raw", content_without=None)) for site in sites]
-    pages = parse_pages(snapshots, untouched).select(*PAGE_KEY, "items").dropDuplicates(PAGE_KEY)
+    pages = parse_pages(snapshots, untouched).select(*PAGE_KEY, "items")
+    if may_repeat:
+        pages = pages.dropDuplicates(PAGE_KEY)
     return explode_items(pages).select(
         "site",
         "run_id",

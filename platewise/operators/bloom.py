@@ -12,14 +12,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.workspace import materialize
+
 _WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 _KEYS_PER_BLOCK = 16
+_MAX_BROADCAST_BLOCKS = 1 << 17
 
 
-def build_filter(rows: DataFrame, key_hash: Column) -> DataFrame:
+def build_filter(rows: DataFrame, key_hash: Column, max_blocks: int | None = None) -> DataFrame:
     """The blocks that summarise the 64-bit `key_hash` of all rows, sized to their distinct keys."""
     hashes = rows.select(key_hash.alias("key_hash"))
     n_blocks = hashes.agg(F.approx_count_distinct("key_hash")).first()[0] // _KEYS_PER_BLOCK + 1
+    if max_blocks is not None:
+        n_blocks = min(n_blocks, max_blocks)
     words = [F.bit_or(mask).alias(word) for word, mask in _masks(F.col("key_hash")).items()]
     blocks = hashes.groupBy(F.pmod("key_hash", n_blocks).alias("block")).agg(*words)
     return blocks.select(F.lit(n_blocks).cast("bigint").alias("n_blocks"), "*")
@@ -34,6 +39,17 @@ def probe_filter(rows: DataFrame, key_hash: Column, blocks: DataFrame, result: s
     return hashed.join(blocks, "block", "left").select(*rows.columns, all_set.eqNullSafe(True).alias(result))
 
 
+def flag_keys(rows: DataFrame, keys: DataFrame, result: str) -> DataFrame:
+    """Add the column `result`, true for every row that has one of `keys` and for some others, without a shuffle.
+
+    The filter is broadcast, so it has at most 4 MB of bits however many keys there are. Beyond two million
+    keys it flags more and more other rows, about a third of them at eight million. Null equals null.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    blocks = materialize(build_filter(materialize(keys), key_hash, _MAX_BROADCAST_BLOCKS))
+    return probe_filter(rows, key_hash, F.broadcast(blocks), result)
+
+
 def _masks(key_hash: Column) -> dict[str, Column]:
     """Two bits for each word, taken from a second hash so that they don't depend on the block."""
     source = F.xxhash64(key_hash)

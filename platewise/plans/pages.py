@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewise.collection import induction, ingest
 from platewise.collection.diff_archive import DiffArchive
-from platewise.collection.pages import check_buttons, check_pages, raw_items, spread_pages
+from platewise.collection.pages import check_buttons, check_pages, raw_items, split_repeats, spread_pages
 from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, only_sites
 from platewise.sources.folders import Folder
 from platewise.sources.page_files import announce_page_files, scan_page_files, write_page_files
@@ -76,7 +76,8 @@ def infer_site_selectors(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def extract_review_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every page into its review elements with their raw texts, so that cleaning can be redone."""
-    return raw_items(spread_pages(read_table(spark, data_dir, "snapshots")), BUILT_IN_SITES)
+    single, others = split_repeats(spread_pages(read_table(spark, data_dir, "snapshots")), BUILT_IN_SITES)
+    return raw_items(single, BUILT_IN_SITES, may_repeat=False).unionByName(raw_items(others, BUILT_IN_SITES))
 
 
 def check_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:

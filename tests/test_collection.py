@@ -169,6 +169,16 @@ def test_reviews_are_collected_from_html_files(spark, out):
     assert tuples_of(reviews, "run_id", "snapshot_seq", "content") == [(1, 1, "warmbread")]
 
 
+def test_items_come_once_from_repeated_and_unnumbered_pages(spark, tmp_path):
+    html = [samples.kakaomap_page([samples.kakaomap_item(text)]) for text in "abc"]
+    a, b, c, *blank = samples.run_snapshots("kakaomap", 1, [*html, "", None])
+    unnumbered = [{**a, "snapshot_seq": None}] * 2 + [{**b, "run_id": None}] * 2 + [{**c, "run_id": None}]
+    rows = [a, b, b, c, {**c, "html": html[0]}, {**a, "site": None}, *blank * 2, *unnumbered]
+    items = pages.extract_review_items(spark, str(Tables.create(tmp_path, snapshots=rows).path))
+    numbered, others = [(1, 0, "a"), (1, 1, "b"), (1, 2, "c")], [(1, None, "a"), (None, 1, "b"), (None, 2, "c")]
+    assert tuples_of(items, "run_id", "snapshot_seq", "content_text") == numbered + others
+
+
 def test_a_second_load_of_a_delivery_adds_nothing(spark, data_dir, out):
     first = tuples_of(pages.ingest_snapshots(spark, data_dir, out.path))
     assert tuples_of(pages.ingest_snapshots(spark, data_dir, out.path)) == first

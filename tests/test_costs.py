@@ -12,6 +12,7 @@ from platewise.collection.collect import Collection, read_pages
 from platewise.collection.sites import KAKAOMAP, NAVERMAP
 from platewise.operators.skew import PIECE_ROWS_SETTING
 from platewise.plans import collecting, recrawls, streams
+from platewise.plans.pages import extract_review_items
 from platewise.reviews.recrawls import MasterTable
 from platewise.reviews.similar_places import most_similar_places
 from platewise.reviews.topics import TopicModel
@@ -42,6 +43,7 @@ def measured(spark, folder):
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     cost.n_rows = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     cost.n_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    cost.shuffled_bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
     cost.largest_shuffle_read = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
     cost.peak_memory = max(task["Peak Execution Memory"] for task in tasks)
 
@@ -129,6 +131,18 @@ def test_a_backfill_of_page_health_never_holds_all_its_html(quiet_spark, tmp_pat
     assert cost.peak_memory < 100_000_000 and quiet_spark.conf.getAll == settings
 
 
+def test_only_the_items_of_repeated_pages_are_shuffled(quiet_spark, tmp_path):
+    texts = [Random(number).randbytes(10_000).hex() for number in range(200)]
+    pages = [samples.kakaomap_page([samples.kakaomap_item(text)]) for text in texts]
+    rows = samples.run_snapshots("kakaomap", 1, pages)
+    for part in range(4):
+        write_rows(tmp_path / "snapshots.parquet" / f"{part}.parquet", "snapshots", rows[part::4] + rows[:1] * 50)
+    with measured(quiet_spark, tmp_path / "events") as cost:
+        items = tuples_of(extract_review_items(quiet_spark, str(tmp_path)), "snapshot_seq", "content_text")
+    assert sorted(items) == list(enumerate(texts))
+    assert cost.shuffled_bytes < sum(map(len, texts)) / 10
+
+
 def test_the_number_of_jobs_does_not_grow_with_the_sites(quiet_spark, tmp_path):
     quiet_spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 1000)
     quiet_spark.conf.set("spark.sql.adaptive.enabled", "false")

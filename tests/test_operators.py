@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from platewise.operators.batches import batch_limits, batch_number
-from platewise.operators.bloom import build_filter, probe_filter
+from platewise.operators.bloom import build_filter, flag_keys, probe_filter
 from platewise.operators.components import connected_components
 from platewise.operators.skew import HotKeys, use_all_cores
 from platewise.operators.timeline import Timeline, highest, lowest, total
@@ -84,6 +84,12 @@ def test_components_of_long_chains_and_hubs(spark, chunk_edges):
     assert tuples_of(found) == sorted(expected, key=repr)
 
 
+def test_a_broadcast_filter_stops_growing_and_still_misses_no_key(spark, monkeypatch):
+    monkeypatch.setattr("platewise.operators.bloom._MAX_BROADCAST_BLOCKS", 16)
+    cleared = tuples_of(flag_keys(spark.range(2000), spark.range(1000), "listed").where("NOT listed"), "id")
+    assert min(cleared) >= (1000,) and 500 < len(cleared) < 900
+
+
 def test_a_bloom_table_misses_no_key_and_admits_few_others(spark):
     blocks = build_filter(spark.range(100_000), F.xxhash64("id"))
     probed = probe_filter(spark.range(200_000), F.xxhash64("id"), blocks, "passes")
