@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platewise.collection.sites import BUILT_IN_SITES
 from platewise.collection.stop_rules import RUN_KEY
 from platewise.functions.text import or_empty
+from platewise.operators.bloom import flag_keys
 from platewise.operators.skew import HotKeys
 from platewise.sources.folders import Folder
 from platewise.sources.tables import SCHEMAS
@@ -26,8 +27,8 @@ def read_archive(archive: Folder) -> DataFrame:
 def archive_snapshots(delivery: DataFrame, crawl_runs: DataFrame, site_specs: DataFrame, archive: Folder) -> None:
     """Append the snapshots that the archive lacks, divided by area and site, in one commit.
 
-    Sites, runs and earlier loads are checked on the keys alone, so the HTML is shuffled at most once,
-    evenly by page. If few pages are new, Spark broadcasts their keys and only their HTML travels.
+    Sites, runs and earlier loads are checked on the keys alone, so most HTML goes straight from the scan to
+    the archive. Read a large `delivery` in a session from `without_write_sorts`, or Spark sorts it on the way.
     """
     keys = delivery.select(*_KEY, "site")
     new_keys = keys.groupBy(*keys.columns).agg(F.count("*").alias("n_copies")).join(read_archive(archive), _KEY, "anti")
@@ -47,9 +48,28 @@ def archive_snapshots(delivery: DataFrame, crawl_runs: DataFrame, site_specs: Da
     page_status = F.when(or_empty("html") == "", "no_html").otherwise("ok")
     with scratch_scope(archive.spark):
         rows = (
-            delivery.join(materialize(verdicts), _KEY)
-            .dropDuplicates(_KEY)
+            _new_pages(delivery, materialize(verdicts), read_archive(archive))
             .withColumn("status", F.coalesce("status", page_status))
             .withColumn("area", F.when(F.col("status") == "ok", "accepted").otherwise("quarantine"))
         )
         archive.write(rows, "area", "site", mode="append")
+
+
+def _new_pages(delivery: DataFrame, verdicts: DataFrame, archived: DataFrame) -> DataFrame:
+    """One copy of each page that isn't `archived`, with its verdict.
+
+    A new page that came once, from a started run, needs no join to learn that. The others are shuffled once,
+    evenly by page. So are those of added sites, which may be more than a task can keep files open for.
+    """
+    disputed = (
+        verdicts.groupBy(*_KEY)
+        .agg(F.sum("n_copies").alias("n_copies"), F.count("status").alias("n_faults"))
+        .where("n_copies > 1 OR n_faults > 0")
+        .select(*_KEY)
+    )
+    redelivered = archived.select(*_KEY).join(delivery.select(*_KEY).distinct(), _KEY, "semi")
+    flagged = flag_keys(delivery.dropna(subset=_KEY), disputed.union(redelivered), "needs_verdict")
+    is_plain = or_empty("site").isin([site.name for site in BUILT_IN_SITES]) & ~F.col("needs_verdict")
+    plain = flagged.where(is_plain).select(*delivery.columns, F.lit(1).alias("n_copies"))
+    others = flagged.where(~is_plain).select(*delivery.columns).join(verdicts, _KEY).dropDuplicates(_KEY)
+    return plain.unionByName(others, allowMissingColumns=True)

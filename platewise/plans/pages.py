@@ -12,7 +12,7 @@ from platewise.collection.sites import BUILT_IN_SITES, DININGCODE, only_sites
 from platewise.sources.folders import Folder
 from platewise.sources.page_files import announce_page_files, scan_page_files, write_page_files
 from platewise.sources.tables import read_table, read_tables
-from platewise.workspace import output_folder, scratch_scope
+from platewise.workspace import output_folder, scratch_scope, without_write_sorts
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,6 +21,8 @@ def ingest_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Unusable ones go to its quarantine area. Loading a delivery again adds nothing.
     """
     archive = output_folder(spark, out_dir) / "snapshots"
+    # Spark would sort all the HTML of a task just to tell its few areas and sites apart.
+    spark = without_write_sorts(spark, max_files=16)
     delivery = read_table(spark, data_dir, "snapshots", verify=True)
     ingest.archive_snapshots(delivery, *read_tables(spark, data_dir, "crawl_runs", "site_specs"), archive)
     return ingest.read_archive(archive).select(

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import ANY
 
 import pytest
 from pyspark.sql import functions as F
@@ -184,3 +185,26 @@ def test_a_second_load_of_a_delivery_adds_nothing(spark, data_dir, out):
     assert tuples_of(pages.ingest_snapshots(spark, data_dir, out.path)) == first
     accepted = spark.read.parquet((out / "snapshots" / "area=accepted" / "site=kakaomap").path)
     assert tuples_of(accepted, "html") == [(SNAPSHOTS[1]["html"],)]
+
+
+def test_overlapping_deliveries_of_odd_rows_leave_each_numbered_page_once(spark, tmp_path, out):
+    a, b, c, d, empty, null, late = samples.run_snapshots("kakaomap", 1, [*["<p>"] * 4, "", None, "<p>"])
+    repeats = [b, {**c, "site": None}, {**d, "html": None}]
+    odd = [{**a, "snapshot_seq": None}, {**a, "run_id": None}, {**a, "run_id": 2}, {**a, "run_id": 3, "site": None}]
+    strays = [{**a, "run_id": run_id, "site": f"site{run_id}"} for run_id in range(40, 60)]
+    first, runs = [a, b, c, d, empty, null, *repeats, *odd, *strays], [{"run_id": 1, "site": "kakaomap"}]
+    for name, rows in {"first": first, "second": [*first, late]}.items():
+        folder = Tables.create(tmp_path / name, snapshots=rows, crawl_runs=runs).path
+        archived = pages.ingest_snapshots(spark, str(folder), out.path)
+    assert tuples_of(archived, "run_id", "snapshot_seq", "site", "status", "n_copies", "n_bytes") == [
+        (1, 0, "kakaomap", "ok", 1, 3),
+        (1, 1, "kakaomap", "ok", 2, 3),
+        (1, 2, "kakaomap", ANY, 1, 3),
+        (1, 3, "kakaomap", "ok", 2, 3),
+        (1, 4, "kakaomap", "no_html", 1, 0),
+        (1, 5, "kakaomap", "no_html", 1, None),
+        (1, 6, "kakaomap", "ok", 1, 3),
+        (2, 0, "kakaomap", "unknown_run", 1, 3),
+        (3, 0, "", "unknown_run", 1, 3),
+        *[(row["run_id"], 0, row["site"], "unknown_site", 1, 3) for row in strays],
+    ]

@@ -12,7 +12,7 @@ from platewise.collection.collect import Collection, read_pages
 from platewise.collection.sites import KAKAOMAP, NAVERMAP
 from platewise.operators.skew import PIECE_ROWS_SETTING
 from platewise.plans import collecting, recrawls, streams
-from platewise.plans.pages import extract_review_items
+from platewise.plans.pages import extract_review_items, ingest_snapshots
 from platewise.reviews.recrawls import MasterTable
 from platewise.reviews.similar_places import most_similar_places
 from platewise.reviews.topics import TopicModel
@@ -131,6 +131,15 @@ def test_a_backfill_of_page_health_never_holds_all_its_html(quiet_spark, tmp_pat
     assert cost.peak_memory < 100_000_000 and quiet_spark.conf.getAll == settings
 
 
+def test_an_ingest_never_holds_all_its_html(quiet_spark, tmp_path):
+    rows, settings = long_pages(), quiet_spark.conf.getAll
+    folder = Tables.create(tmp_path, snapshots=rows + rows[:1], crawl_runs=[{"run_id": 1, "site": "kakaomap"}]).path
+    with measured(quiet_spark, folder / "events") as cost:
+        archived = ingest_snapshots(quiet_spark, str(folder), str(folder / "out"))
+    assert tuples_of(archived, "status", "n_copies") == [("ok", 1)] * 59 + [("ok", 2)]
+    assert cost.peak_memory < 100_000_000 and quiet_spark.conf.getAll == settings
+
+
 def test_only_the_items_of_repeated_pages_are_shuffled(quiet_spark, tmp_path):
     texts = [Random(number).randbytes(10_000).hex() for number in range(200)]
     pages = [samples.kakaomap_page([samples.kakaomap_item(text)]) for text in texts]
